@@ -1,0 +1,19 @@
+"""Adding costly columns so that they are computed once per row.
+
+Catalyst pushes a filter below the projection it depends on by copying the expression into the
+filter, so a parse that is both tested and used would run twice or more. A filter cannot pass a
+generator that makes its input, and a one-element array is the cheapest generator there is.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a column whose expression later filters must not repeat."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `with_computed`, leaving out the rows where the value is null."""
+    return with_computed(rows, name, value).where(F.col(name).isNotNull())

@@ -1,0 +1,89 @@
+"""Running totals and exact quantiles over groups of any size.
+
+A window sends a whole group through one task. Here a group is cut into *blocks*, consecutive
+ranges of its order. Each block is reduced to one subtotal, the few subtotals are accumulated, and
+each block then continues on its own from what the blocks before it carried over.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCK = "block"
+_BLOCKS_PER_TASK = 4
+
+
+def with_equal_blocks(rows: DataFrame, order: str, blocks: int | None = None) -> DataFrame:
+    """Add `block`, cutting the numeric column `order` into ranges of about equally many rows.
+
+    The cuts are quantiles, found in one pass over that column, so gaps and bursts do no harm.
+    By default there are a few blocks for each shuffle partition.
+    """
+    if blocks is None:
+        blocks = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [step / blocks for step in range(1, blocks)]
+    cuts = sorted(set(rows.approxQuantile(order, shares, 0.1 / blocks))) if shares else []
+    if not cuts:
+        return rows.withColumn(BLOCK, F.lit(0))
+    splits = [float("-inf"), *cuts, float("inf")]
+    blocked = Bucketizer(splits=splits, inputCol=order, outputCol=BLOCK).transform(rows)
+    return blocked.select(*rows.columns, F.col(BLOCK).cast("int").alias(BLOCK, metadata={}))
+
+
+def magnitude_block(value: Column) -> Column:
+    """A block for an integer that needs no look at the data: its square root, keeping the sign.
+
+    Values up to v fall into √v blocks of about 2√v distinct values each.
+    """
+    return (F.signum(value) * F.sqrt(F.abs(value.cast("double")))).cast("bigint")
+
+
+def with_running(
+    rows: DataFrame,
+    aggregate: Callable[[str], Column],
+    value: str,
+    order: str,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Add `running`, the aggregate of `value` up to each row, and `overall`, that of its group.
+
+    `aggregate` is `F.sum`, `F.min` or `F.max`. `order` is unique in each group and never null,
+    and the `block` column never falls as `order` rises.
+    """
+    group = Window.partitionBy(*keys)
+    earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = (
+        rows.groupBy(*keys, BLOCK)
+        .agg(aggregate(value).alias("subtotal"))
+        .select(
+            *keys,
+            BLOCK,
+            aggregate("subtotal").over(earlier_blocks).alias(value),
+            aggregate("subtotal").over(all_blocks).alias("overall"),
+        )
+    )
+    # A carried row has no `order`, so it sorts first in its block.
+    so_far = (
+        Window.partitionBy(*keys, BLOCK)
+        .orderBy(F.asc_nulls_first(order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns(
+            {"running": aggregate(value).over(so_far), "overall": F.max("overall").over(so_far)}
+        )
+        .where(F.col(order).isNotNull())
+    )
+
+
+def exact_percentile(value: str, percent: int) -> Column:
+    """Aggregate: the first value, ascending, at which the count reaches `percent` of its group.
+
+    It reads rows on which `with_running` has summed the counts of the distinct values.
+    """
+    reached = (F.col("running") > 0) & (F.col("running") * 100 >= F.col("overall") * percent)
+    return F.min(F.when(reached, F.col(value)))

@@ -1,0 +1,88 @@
+"""Folders on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A path, with the few file operations that DataFrame readers and writers lack."""
+
+    def __init__(self, spark: SparkSession, path: object):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._made_here = False
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._file_system.exists(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted names of its entries, without those that Spark treats as hidden."""
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._hadoop_path)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def temporary_child(self, label: str) -> Folder:
+        """Make a new, uniquely named folder inside this one, to go when the application ends."""
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        child._file_system.mkdirs(child._hadoop_path)
+        child._file_system.deleteOnExit(child._hadoop_path)
+        child._made_here = True
+        return child
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder to `target`, which must not exist yet."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    @contextmanager
+    def appearing_whole(self) -> Iterator[Folder]:
+        """Yield a hidden folder to fill, and rename it to this one if the block succeeds.
+
+        Readers see all of the contents or none, wherever renaming a folder is atomic.
+        """
+        parent = Folder(self.spark, self._hadoop_path.getParent().toString())
+        pending = parent / f"_pending-{uuid.uuid4().hex}"
+        pending._made_here = True
+        try:
+            yield pending
+            pending.move_to(self)
+        except BaseException:
+            pending.discard()
+            raise
+        self._made_here = True
+
+    def write_table(self, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Create this folder as a table of `rows`. An existing folder is never replaced."""
+        with self.appearing_whole() as pending:
+            rows.write.format(file_format).save(pending.path)
+
+    def discard(self) -> None:
+        """Delete the folder, which this very object must have made."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._file_system.delete(self._hadoop_path, True)

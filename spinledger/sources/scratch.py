@@ -1,0 +1,44 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from spinledger.sources.folders import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that the session names for checkpoints. Only a local session may lack one."""
+    context = spark.sparkContext
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if path is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spinledger-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new, empty folder in the shared one. It lasts until the application ends."""
+    return shared_folder(spark).temporary_child(label)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and return them as a written table.
+
+    This cuts the lineage and, unlike `checkpoint`, gives the optimizer the true size, so that a
+    join broadcasts the table only while it is under the session's threshold.
+    """
+    path = (scratch_folder(rows.sparkSession, "table") / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also return the named aggregates, taken in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
+    return materialize(observed), observation.get

@@ -1,0 +1,35 @@
+"""Cutting a table into consecutive ranges of one column, each in a folder of its own."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spinledger.operators.ordered import BLOCK, with_equal_blocks
+from spinledger.sources.folders import Folder
+from spinledger.sources.scratch import scratch_folder
+
+SliceWriter = Callable[[DataFrame, Folder, Sequence[str]], None]
+
+
+def write_parquet(rows: DataFrame, folder: Folder, subfolders: Sequence[str]) -> None:
+    """Write rows as Parquet, in one folder for each value of the `subfolders` columns."""
+    rows.write.partitionBy(*subfolders).parquet(folder.path)
+
+
+def slices_in_order(
+    rows: DataFrame, order: str | Column, count: int, write: SliceWriter = write_parquet
+) -> Iterator[Folder]:
+    """Yield up to `count` folders of about equally many rows, by ascending numeric `order`.
+
+    All are written in one pass with no shuffle, and are removed when the iteration ends.
+    """
+    scratch = scratch_folder(rows.sparkSession, "slices")
+    folder = scratch / "slices"
+    ordered = rows.withColumn("slice_order", F.col(order) if isinstance(order, str) else order)
+    try:
+        write(with_equal_blocks(ordered, "slice_order", count).drop("slice_order"), folder, [BLOCK])
+        for name in sorted(folder.names(), key=lambda name: int(name.partition("=")[2])):
+            yield folder / name
+    finally:
+        scratch.discard()
