@@ -1,0 +1,59 @@
+"""Joins that stay parallel when one key holds a large part of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The members of a group are dealt into tiles of about this many.
+TILE_SIZE = 500
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Add to `rows` the columns that `table` has for their key. Null keys match each other.
+
+    Adaptive execution splits a hot key over many tasks, but only in a join whose two sides come
+    straight from a shuffle, and a table that was just aggregated by the key does not. Null-safe
+    keys are shuffled anew, so this join can always be split.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    renamed = {key: f"{key}_looked_up" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def tile_of(member: Column, members: Column, tile_size: int = TILE_SIZE) -> Column:
+    """The tile of one member in a group of `members`."""
+    return F.pmod(F.xxhash64(member), F.ceil(members / tile_size))
+
+
+def every_tile(members: Column, tile_size: int = TILE_SIZE) -> Column:
+    """Generates a row for each tile of a group of `members`."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(members / tile_size) - 1))
+
+
+def matches_within(
+    rows: DataFrame, key: str, member: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The rows that share `key`, two at a time as structs `a` and `b`, the lower `member` first.
+
+    It is meant for groups that the caller has made small. Should one be large all the same, its
+    work is spread over the cluster in squares of `tile_size` by `tile_size`.
+    """
+    members, tiles = F.col("members"), [key, "tile_a", "tile_b"]
+    sizes = rows.groupBy(key).agg(F.count("*").alias("members")).where(members > 1)
+    shared = lookup(rows, sizes, key)
+    own, each = tile_of(F.col(member), members, tile_size), every_tile(members, tile_size)
+    row = F.struct(*[name for name in rows.columns if name != key])
+    first = shared.select(key, own.alias("tile_a"), each.alias("tile_b"), row.alias("a"))
+    second = shared.select(key, each.alias("tile_a"), own.alias("tile_b"), row.alias("b"))
+    # A fixed number of tasks: the input is no measure of the output, so it must not be coalesced.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        first.repartition(tasks, *tiles)
+        .join(second.hint("merge"), tiles)
+        .where(F.col(f"a.{member}") < F.col(f"b.{member}"))
+        .select("a", "b")
+    )

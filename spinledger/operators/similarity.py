@@ -1,0 +1,210 @@
+"""Jaccard similarity: of artists by their audiences, and of listeners by their libraries."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spinledger.operators.joins import every_tile, lookup, matches_within, tile_of
+from spinledger.operators.plays import of_known_artists
+from spinledger.operators.ranking import top_rows, top_rows_per_group, with_positions
+from spinledger.sources.scratch import materialize, materialize_and_measure
+
+_MASK_BITS = 63
+
+# How alike unrelated libraries may be, and how many pairs right at the threshold are to be found.
+_CHANCE_SIMILARITY = 0.04
+_RECALL = 0.995
+
+
+def similar_artists(
+    plays: DataFrame, limit: int = 10, least_shared: int = 3, broad_from: int = 500
+) -> DataFrame:
+    """For each artist, exactly the `limit` artists whose audiences overlap most with theirs.
+
+    Ordinary listeners are counted pair by pair. The broadest accounts, with over `broad_from`
+    artists each, would give pairs by the square of the catalogue, so they are never paired: each
+    becomes one bit in a mask on its artists, and two masks show how many of them a pair shares.
+    """
+    heard = materialize(of_known_artists(plays).select("listener_id", "artist_name").distinct())
+    sizes = heard.groupBy("artist_name").agg(F.count("*").alias("listeners"))
+    # Numbered by name, so that the number also breaks ties.
+    artists = materialize(
+        with_positions(sizes.where(F.col("listeners") >= least_shared), ["artist_name"])
+    ).withColumnRenamed("pos", "artist")
+    audience = materialize(lookup(heard, artists, "artist_name").drop("artist_name"))
+
+    breadth = audience.groupBy("listener_id").count().where(F.col("count") > broad_from)
+    broad = F.broadcast(
+        materialize(
+            top_rows(breadth, [F.desc("count"), "listener_id"], _MASK_BITS).select(
+                "listener_id", F.expr("shiftleft(1L, CAST(pos - 1 AS INT))").alias("bit")
+            )
+        )
+    )
+    masks = materialize(
+        audience.join(broad, "listener_id")
+        .groupBy("artist", "listeners")
+        .agg(F.bit_or("bit").alias("mask"))
+    )
+    ordinary = audience.join(broad, "listener_id", "left_anti")
+    ordinary = lookup(ordinary, masks.drop("listeners"), "artist", "left").fillna({"mask": 0})
+
+    overlaps = (
+        _overlaps_with_ordinary_listeners(ordinary, least_shared)
+        .unionByName(_best_overlaps_of_masks(masks, limit, least_shared))
+        .groupBy("artist", "other", "listeners")
+        .agg(F.max("shared").alias("shared_listeners"))
+        .withColumn("similarity", _jaccard(F.col("shared_listeners"), F.col("listeners")))
+    )
+    order = [F.desc("similarity"), F.desc("shared_listeners"), "other"]
+    names = artists.drop("listeners")
+    other_names = names.withColumnsRenamed({"artist": "other", "artist_name": "similar_artist"})
+    best = top_rows_per_group(overlaps, ["artist"], order, limit).join(names, "artist")
+    return lookup(best, other_names, "other").select(
+        "artist_name", "pos", "similar_artist", "shared_listeners", "similarity"
+    )
+
+
+def _overlaps_with_ordinary_listeners(audience: DataFrame, least_shared: int) -> DataFrame:
+    """The full overlap, in both directions, of artists who share at least one ordinary listener."""
+    by_masks = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
+    pairs = (
+        matches_within(audience, "listener_id", "artist")
+        .groupBy(F.col("a.artist").alias("low"), F.col("b.artist").alias("high"))
+        .agg(
+            (F.count("*") + F.max(by_masks)).alias("shared"),
+            F.max(F.col("a.listeners") + F.col("b.listeners")).alias("listeners"),
+        )
+        .where(F.col("shared") >= least_shared)
+    )
+    directions = F.explode(F.create_map("low", "high", "high", "low")).alias("artist", "other")
+    return pairs.select(directions, "listeners", "shared")
+
+
+def _best_overlaps_of_masks(masks: DataFrame, limit: int, least_shared: int) -> DataFrame:
+    """The only pairs that can make a list by sharing broad accounts and nobody else.
+
+    At a given overlap a smaller audience is the more similar one. So for each mask and overlap
+    just the `limit` smallest artists matter, and one more in case an artist meets itself.
+    """
+    masks = masks.where(F.bit_count("mask") >= least_shared)
+    bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda i: F.getbit("mask", i) == 1)
+    # Masks that share n bits share one beyond the n - 1 broadest, so those need not be searched.
+    rarer_bit = F.explode(F.slice(bits, least_shared, _MASK_BITS)).alias("bit")
+    smallest = top_rows_per_group(masks, ["mask"], ["listeners", "artist"], limit + 1).select(
+        rarer_bit,
+        F.col("artist").alias("other"),
+        F.col("listeners").alias("other_listeners"),
+        F.col("mask").alias("other_mask"),
+    )
+    common = F.col("mask").bitwiseAND(F.col("other_mask"))
+    partners = (
+        masks.select("mask")
+        .distinct()
+        .select("mask", rarer_bit)
+        .join(smallest, "bit")
+        .where(F.call_function("shiftright", common, F.col("bit")) == 1)
+        .select("mask", "other", "other_listeners", F.bit_count(common).alias("shared"))
+        .where(F.col("shared") >= least_shared)
+    )
+    best = top_rows_per_group(partners, ["mask", "shared"], ["other_listeners", "other"], limit + 1)
+    both_audiences = (F.col("listeners") + F.col("other_listeners")).alias("listeners")
+    return (
+        lookup(masks, best, "mask")
+        .where(F.col("artist") != F.col("other"))
+        .select("artist", "other", both_audiences, "shared")
+    )
+
+
+def similar_listeners(plays: DataFrame, threshold: float = 0.5, least_tracks: int = 10) -> DataFrame:
+    """Pairs of listeners whose libraries of distinct tracks are at least `threshold` alike.
+
+    MinHash bands propose the pairs and each is then counted exactly, so no row is wrong and about
+    one in 200 of those right at the threshold is missed. Identical libraries are never missed: they
+    are found by fingerprint, and searched for as one.
+    """
+    track = F.xxhash64("artist_name", F.length("artist_name"), "track_name").alias("track")
+    tracks = materialize(of_known_artists(plays).select("listener_id", track).distinct())
+    fingerprint = F.struct(F.bit_xor("track"), F.bit_xor(F.xxhash64("track"))).alias("fingerprint")
+    owners = materialize(
+        tracks.groupBy("listener_id")
+        .agg(F.count("*").alias("size"), fingerprint)
+        .where(F.col("size") >= least_tracks)
+    )
+    # A library goes by the number of its first owner.
+    libraries, found = materialize_and_measure(
+        owners.groupBy("size", "fingerprint").agg(
+            F.min("listener_id").alias("library"), F.count("*").alias("owners")
+        ),
+        libraries=F.count("*"),
+    )
+    contents = lookup(
+        tracks.withColumnRenamed("listener_id", "library"), libraries.drop("fingerprint"), "library"
+    )
+    candidates = _candidates(contents, threshold, found["libraries"])
+    itself = F.struct("library", "size", "owners")
+    identical = libraries.where(F.col("owners") > 1).select(
+        itself.alias("a"), itself.alias("b"), F.col("size").alias("shared_tracks")
+    )
+    alike = (
+        _with_shared_tracks(candidates, tracks)
+        .unionByName(identical)
+        .withColumn("similarity", _jaccard(F.col("shared_tracks"), F.col("a.size") + F.col("b.size")))
+        .where(F.col("similarity") >= threshold)
+    )
+    return _owner_pairs(alike, lookup(owners, libraries, ["size", "fingerprint"]))
+
+
+def _candidates(contents: DataFrame, threshold: float, libraries: int) -> DataFrame:
+    """Libraries of like size that agree in a band of MinHash values.
+
+    Bands widen with the number of libraries, so that chance matches stay in proportion to it.
+    """
+    width = max(3, math.ceil(math.log(max(libraries, 1), 1 / _CHANCE_SIMILARITY)))
+    miss = 1 - threshold**width
+    bands = math.ceil(math.log(1 - _RECALL, miss)) if miss else 1
+    least = [F.min(F.xxhash64("track", F.col("band") * width + row)) for row in range(width)]
+    # With a library's tracks side by side, the bands are reduced before any of them is shuffled.
+    buckets = materialize(
+        contents.repartition("library", tile_of(F.col("track"), F.col("size"), 100_000))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .groupBy("library", "size", "owners", "band")
+        .agg(F.xxhash64(*least).alias("bucket"))
+        .drop("band")
+    )
+    sizes = F.col("a.size"), F.col("b.size")
+    like_size = F.least(*sizes) / F.greatest(*sizes) >= threshold
+    return matches_within(buckets, "bucket", "library").where(like_size).distinct()
+
+
+def _with_shared_tracks(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
+    of_a = lookup(tracks, pairs.withColumn("listener_id", F.col("a.library")), "listener_id")
+    return (
+        of_a.withColumn("listener_id", F.col("b.library"))
+        .join(tracks, ["listener_id", "track"], "left_semi")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared_tracks"))
+    )
+
+
+def _owner_pairs(alike: DataFrame, owners: DataFrame) -> DataFrame:
+    """From pairs of libraries to pairs of their owners, in tiles in case one has very many."""
+    tile = tile_of(F.col("listener_id"), F.col("owners")).alias("tile")
+    for side in ("a", "b"):
+        wanted = alike.withColumn("library", F.col(f"{side}.library")).withColumn(
+            "tile", every_tile(F.col(f"{side}.owners"))
+        )
+        members = owners.select("library", tile, F.col("listener_id").alias(f"owner_{side}"))
+        alike = wanted.join(members, ["library", "tile"]).drop("library", "tile")
+    once = (F.col("a.library") != F.col("b.library")) | (F.col("owner_a") < F.col("owner_b"))
+    return alike.where(once).select(
+        F.least("owner_a", "owner_b").alias("listener_a"),
+        F.greatest("owner_a", "owner_b").alias("listener_b"),
+        "shared_tracks",
+        "similarity",
+    )
+
+
+def _jaccard(shared: Column, summed_sizes: Column) -> Column:
+    return shared / (summed_sizes - shared)
