@@ -1,12 +1,9 @@
-"""The wire format: writing events as keyed JSON messages, and reading untrusted JSON back."""
-
-from collections.abc import Iterable
-from dataclasses import dataclass
+"""The wire format: an event is a JSON object of seven fields, keyed by its artist."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spinledger.functions.text import non_empty, parse_integer
+from spinledger.functions.text import non_empty
 
 # The fields of a wire event. `timestamp` is when it was played, `event_time` when it was sent.
 WIRE_SCHEMA = (
@@ -15,20 +12,6 @@ WIRE_SCHEMA = (
 )
 WIRE_FIELDS = tuple(field.split()[0] for field in WIRE_SCHEMA.split(","))
 
-# How the JSON reader prints the values, other than null and "", that count as blank.
-_BLANK_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
-
-# The first character of each kind of JSON value. Any other begins a number.
-_TYPE_BY_OPENING = {
-    '"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object",
-}
-
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-
 
 def message_key(artist: Column) -> Column:
     """The artist as a UTF-8 message key; null if the artist is null or empty."""
@@ -41,100 +24,12 @@ def encode_event() -> Column:
     return to_json_with_nulls(event).cast("binary")
 
 
-def decode_event(value: Column) -> list[Column]:
-    """The seven event columns of a message that `encode_event` wrote."""
-    event = F.from_json(value.cast("string"), WIRE_SCHEMA, _STRICT_JSON)
-    return [event["timestamp"].alias("play_time")] + [
-        event[name].alias(name) for name in WIRE_FIELDS[1:]
-    ]
+def decode_event(value: Column) -> Column:
+    """The seven event columns, as a struct, of a message that `encode_event` wrote."""
+    as_columns = WIRE_SCHEMA.replace("timestamp STRING", "play_time STRING")
+    return F.from_json(value.cast("string"), WIRE_SCHEMA).cast(f"STRUCT<{as_columns}>")
 
 
 def to_json_with_nulls(value: Column) -> Column:
     """JSON text in which null fields are kept."""
     return F.to_json(value, {"ignoreNullFields": "false"})
-
-
-def parse_framed(value: Column, data_type: str) -> Column:
-    """Parse message bytes as one JSON value of `data_type`; read the result with `is_intact`.
-
-    Spark's reader stops after the first value and ignores whatever follows. Inside a frame that
-    ends in the message's own hash, trailing text is a syntax error or a second item instead.
-    """
-    framed = F.concat(
-        F.lit('{"items":['),
-        value.cast("string"),
-        F.lit('],"seal":'),
-        F.xxhash64(value).cast("string"),
-        F.lit("}"),
-    )
-    schema = f"items ARRAY<{data_type}>, seal BIGINT, corrupt STRING"
-    return F.from_json(F.try_validate_utf8(framed), schema, _STRICT_JSON)
-
-
-def is_intact(frame: Column, value: Column) -> Column:
-    """Whether the frame of `value` holds exactly one well-formed item, `frame["items"][0]`."""
-    sealed = frame["corrupt"].isNull() & frame["seal"].eqNullSafe(F.xxhash64(value))
-    return sealed & F.size(frame["items"]).eqNullSafe(1)
-
-
-def text_fields(names: Iterable[str]) -> str:
-    """The type that reads the named fields as text, whatever JSON types they hold."""
-    return "STRUCT<" + ", ".join(f"`{name}`: STRING" for name in names) + ">"
-
-
-def json_type(variant: Column) -> Column:
-    """`string`, `number`, `boolean`, `null`, `array` or `object`."""
-    by_opening = F.create_map(*[F.lit(part) for pair in _TYPE_BY_OPENING.items() for part in pair])
-    opening = F.substring(F.to_json(variant), 1, 1)
-    return F.coalesce(F.try_element_at(by_opening, opening), F.lit("number"))
-
-
-@dataclass(frozen=True)
-class JsonField:
-    """One top-level field of a message that is a JSON object.
-
-    `text` settles nearly every question. It cannot tell `0` from `"0"` or null from absent, and
-    only the few rows where that matters are parsed again for the field's type.
-    """
-
-    message: Column
-    name: str
-    text: Column
-
-    def is_blank(self) -> Column:
-        """Whether it is absent, null, false, numeric zero or empty. The text "0" is not blank."""
-        return (
-            self.text.isNull()
-            | (self.text == "")
-            | (self.text.isin(*_BLANK_VALUES) & ~self._is_string())
-        )
-
-    def is_absent(self) -> Column:
-        """Whether the object lacks the field, as opposed to holding null in it."""
-        has_no_nulls = ~self.message.cast("string").contains("null")
-        return self.text.isNull() & (has_no_nulls | self._typed().isNull())
-
-    def unless_blank(self) -> Column:
-        """The text, or null if the field is blank."""
-        return F.when(~self.is_blank(), self.text)
-
-    def or_if_absent(self, default: str) -> Column:
-        """The text as it stands, null and empty too; `default` only if the field is absent."""
-        return F.when(self.is_absent(), default).otherwise(self.text)
-
-    def as_integer(self) -> Column:
-        """A number cut toward zero, a boolean as 1 or 0, or integer text; otherwise null."""
-        fraction = F.when(self.text.contains("."), self.text.try_cast("double"))
-        converted = (
-            F.when(self.text == "true", 1)
-            .when(self.text == "false", 0)
-            .when(fraction < 2.0**63, fraction.try_cast("bigint"))
-        )
-        return F.coalesce(parse_integer(self.text), F.when(~self._is_string(), converted))
-
-    def _is_string(self) -> Column:
-        return F.schema_of_variant(self._typed()).eqNullSafe("STRING")
-
-    def _typed(self) -> Column:
-        schema = f"`{self.name}` VARIANT"
-        return F.from_json(self.message.cast("string"), schema, _STRICT_JSON)[self.name]

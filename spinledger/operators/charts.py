@@ -7,6 +7,7 @@ from spinledger.functions.durations import SKIP_MS
 from spinledger.functions.times import utc_date
 from spinledger.operators import ranking
 from spinledger.operators.dashboard import LEADERBOARD_ARTISTS, merge_totals, single_plays
+from spinledger.operators.joins import lookup
 from spinledger.operators.ordered import BLOCK, exact_percentile, magnitude_block, with_running
 from spinledger.sources.scratch import materialize
 
@@ -165,7 +166,7 @@ def track_skip_rates(archive: DataFrame, skip_ms: int = SKIP_MS) -> DataFrame:
         (F.count_if(duration < skip_ms) / F.count("*")).alias("artist_skip_rate")
     )
     skip_rate = (F.col("skips") / F.col("plays")).alias("skip_rate")
-    return tracks.join(materialize(artists), "artist_name").select(
+    return lookup(tracks, artists, "artist_name").select(
         *track, "plays", "skips", skip_rate, "artist_skip_rate", "median_ms"
     )
 

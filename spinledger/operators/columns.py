@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add or replace a column whose expression later filters must not repeat."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -5,14 +5,20 @@ understand both spellings of the fields and forgive a blank duration. The *windo
 only the short names and drops a message whose duration is present but unusable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.messages import JsonField, is_intact, parse_framed, text_fields
+from spinledger.functions.json_fields import (
+    JsonField,
+    is_intact,
+    only_item,
+    parse_framed,
+    text_fields,
+)
 from spinledger.functions.text import UNKNOWN
-from spinledger.operators.columns import with_computed
+from spinledger.operators.columns import with_computed, with_required
 
 EXPORT_ARTIST = "master_metadata_album_artist_name"
 EXPORT_TRACK = "master_metadata_track_name"
@@ -25,16 +31,18 @@ PLAY_TIME_FIRST = ("ts", "timestamp", "event_time")
 
 EVENT_COLUMNS = ("seq", "artist_name", "track_name", "duration_ms", "event_time", "platform")
 
-_WINDOW_FIELDS = ("artist_name", "duration_ms")
-_TOTALS_FIELDS = (*_WINDOW_FIELDS, EXPORT_ARTIST, "ms_played")
+_DURATION_FIELDS = ("ms_played", "duration_ms")
 
 
 def with_object(messages: DataFrame, data_type: str) -> DataFrame:
     """Add `object`: the message read as a struct or map, or null unless it is a JSON object."""
-    value, frame = F.col("msg_value"), F.col("frame")
-    framed = with_computed(messages, "frame", parse_framed(value, data_type))
-    only_item = F.when(is_intact(frame, value), F.get(frame["items"], 0))
-    return with_computed(framed, "object", only_item).drop("frame")
+    framed = messages.withColumn("object", parse_framed("msg_value", data_type))
+    return framed.withColumn("object", only_item(F.col("object"), "msg_value"))
+
+
+def objects_only(parsed: DataFrame) -> DataFrame:
+    """The rows of `with_object` or `with_fields` whose message is a JSON object."""
+    return with_required(parsed, "object", F.col("object"))
 
 
 def with_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -44,16 +52,15 @@ def with_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def field(name: str) -> JsonField:
     """One of the fields that `with_fields` has read."""
-    return JsonField(F.col("msg_value"), name, F.col("object")[name])
+    return JsonField("msg_value", "object", name)
 
 
 def unreadable_reason() -> Column:
     """`empty`, `malformed_json` or `not_object`; null for a JSON object."""
-    value = F.col("msg_value")
     return (
         F.when(F.col("object").isNotNull(), F.lit(None))
         .when(value_bytes() == 0, "empty")
-        .when(is_intact(parse_framed(value, "STRING"), value), "not_object")
+        .when(is_intact(parse_framed("msg_value", "STRING"), "msg_value"), "not_object")
         .otherwise("malformed_json")
     )
 
@@ -63,21 +70,28 @@ def value_bytes() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("bigint")
 
 
-def with_events(messages: DataFrame, time_fields: Sequence[str] = SEND_TIME_FIRST) -> DataFrame:
-    """Add the five event fields as the statistics read them, and `reject_reason` if they cannot."""
-    parsed = with_fields(
-        messages, [*_TOTALS_FIELDS, EXPORT_TRACK, "track_name", "platform", *time_fields]
-    )
-    *preferred_times, last_time = map(field, time_fields)
+def with_events(
+    messages: DataFrame,
+    time_fields: Sequence[str] = SEND_TIME_FIRST,
+    columns: Collection[str] = EVENT_COLUMNS,
+) -> DataFrame:
+    """Add the event fields as the statistics read them, and `reject_reason` if they cannot.
+
+    The duration decides whether a message is usable, so it is read even if `columns` omits it.
+    """
+    readers = {
+        "artist_name": ([EXPORT_ARTIST, "artist_name"], _stats_name),
+        "track_name": ([EXPORT_TRACK, "track_name"], _stats_name),
+        "event_time": (time_fields, _stats_time),
+        "platform": (["platform"], lambda name: field(name).or_if_absent(DEFAULT_PLATFORM)),
+    }
+    wanted = {column: reader for column, reader in readers.items() if column in columns}
+    sources = [name for names, _ in wanted.values() for name in names]
+    parsed = with_fields(messages, [*_DURATION_FIELDS, *sources])
     return with_computed(parsed, "duration_ms", _stats_duration()).select(
         *messages.columns,
-        _stats_name(EXPORT_ARTIST, "artist_name").alias("artist_name"),
-        _stats_name(EXPORT_TRACK, "track_name").alias("track_name"),
         "duration_ms",
-        F.coalesce(*[time.unless_blank() for time in preferred_times], last_time.text).alias(
-            "event_time"
-        ),
-        field("platform").or_if_absent(DEFAULT_PLATFORM).alias("platform"),
+        *[read(*names).alias(column) for column, (names, read) in wanted.items()],
         _reject_reason("duration_ms").alias("reject_reason"),
     )
 
@@ -96,7 +110,7 @@ def normalize_events(
 
 def with_pairs(messages: DataFrame) -> DataFrame:
     """Add artist and duration as the window report reads them, and `reject_reason` if it cannot."""
-    parsed = with_fields(messages, _WINDOW_FIELDS)
+    parsed = with_fields(messages, ["artist_name", "duration_ms"])
     return with_computed(parsed, "duration_ms", _window_duration()).select(
         *messages.columns,
         _window_artist().alias("artist_name"),
@@ -112,7 +126,7 @@ def artist_duration_pairs(messages: DataFrame) -> DataFrame:
 
 def with_both_readings(messages: DataFrame) -> DataFrame:
     """Add each consumer's artist, milliseconds and reason for rejecting, from a single parse."""
-    parsed = with_fields(messages, _TOTALS_FIELDS)
+    parsed = with_fields(messages, [EXPORT_ARTIST, "artist_name", *_DURATION_FIELDS])
     parsed = with_computed(parsed, "stats_ms", _stats_duration())
     parsed = with_computed(parsed, "window_ms", _window_duration())
     return parsed.withColumns(
@@ -133,9 +147,14 @@ def _stats_name(export_name: str, short_name: str) -> Column:
     return F.coalesce(field(export_name).unless_blank(), field(short_name).or_if_absent(UNKNOWN))
 
 
+def _stats_time(*names: str) -> Column:
+    *preferred, last = map(field, names)
+    return F.coalesce(*[time.unless_blank() for time in preferred], last.text())
+
+
 def _stats_duration() -> Column:
     # The field is chosen before it is converted, so a bad `ms_played` has no fallback.
-    played, duration = field("ms_played"), field("duration_ms")
+    played, duration = map(field, _DURATION_FIELDS)
     return (
         F.when(~played.is_blank(), played.as_integer())
         .when(~duration.is_blank(), duration.as_integer())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import HOUR_US, MINUTE_US, epoch_micros, moment_at, period_number
+from spinledger.operators.joins import lookup
 from spinledger.operators.plays import of_known_artists
 from spinledger.sources.scratch import materialize
 
@@ -43,7 +44,7 @@ def sessions(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
         .select(*slot, F.sum("opens").over(in_order).alias("session_no"))
     )
     return (
-        heard.join(numbered, slot)
+        lookup(heard, numbered, slot)
         .groupBy("listener_id", "session_no")
         .agg(
             moment_at(F.min("first_us")).alias("first_play_at"),
@@ -102,7 +103,7 @@ def artist_transitions(plays: DataFrame) -> DataFrame:
         .groupBy("from_artist", "to_artist")
         .agg(F.count("*").alias("transitions"), F.count_distinct("listener_id").alias("listeners"))
     )
-    leaving = materialize(counts.groupBy("from_artist").agg(F.sum("transitions").alias("leaving")))
-    return counts.join(leaving, "from_artist").select(
+    leaving = counts.groupBy("from_artist").agg(F.sum("transitions").alias("leaving"))
+    return lookup(counts, leaving, "from_artist").select(
         *counts.columns, (F.col("transitions") / F.col("leaving")).alias("probability")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.functions.messages import json_type
+from spinledger.functions.json_fields import json_type
 from spinledger.functions.times import (
     HOUR_US,
     MINUTE_US,
@@ -38,7 +38,7 @@ def unusable_messages(messages: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in use, with its share of all JSON objects."""
-    objects = decode.with_object(messages, "MAP<STRING, VARIANT>").where("object IS NOT NULL")
+    objects = decode.objects_only(decode.with_object(messages, "MAP<STRING, VARIANT>"))
     names, entries = F.map_keys("object"), F.map_entries("object")
     last_of_each_name = F.filter(
         entries,
@@ -52,7 +52,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     # Every object, `{}` too, gives exactly one opening row, so the same pass counts the objects.
     census = materialize(
         fields.groupBy(
-            F.col("col.key").alias("field_name"), json_type(F.col("col.value")).alias("json_type")
+            F.col("col.key").alias("field_name"), json_type("col.value").alias("json_type")
         ).agg(
             F.count("*").alias("messages"),
             F.min("seq").alias("first_seq"),
@@ -157,7 +157,7 @@ def delivery_latency(messages: DataFrame) -> DataFrame:
 
     A negative delay comes from a wrong clock. It counts as `early` and stays out of the percentiles.
     """
-    sent_at = parse_moment(decode.field("event_time").text)
+    sent_at = parse_moment(decode.field("event_time").text())
     delays = with_required(
         decode.with_fields(messages, ["event_time"]),
         "delay_us",

@@ -14,6 +14,7 @@ from spinledger.sources.folders import Folder
 from spinledger.sources.scratch import materialize, materialize_and_measure, scratch_folder
 from spinledger.sources.slices import slices_in_order
 from spinledger.sources.topics import FolderTopic
+from spinledger.sources.uploads import unpack_uploads, upload_id
 from spinledger.streaming.history_store import DETAILS, PLAY_KEY, HistoryStore
 from spinledger.streaming.ingest import HistoryIngest, republish_archive
 from spinledger.streaming.replay import BATCHES, replay_uploads
@@ -28,7 +29,7 @@ BACKFILL_CLOCK = datetime(2024, 4, 15, 8, 30, 0, 250_000)
 def history_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of every uploaded file, read from a folder of CSV files by their own headers."""
     cells = history_csv.read_history(spark, _csv_folder(spark, data_dir).path)
-    file_id = history_csv.upload_id(F.col("file_path")).alias("file_id")
+    file_id = upload_id(F.col("file_path")).alias("file_id")
     return cells.select(file_id, "row_no", *history_csv.HEADERS.values())
 
 
@@ -39,11 +40,11 @@ def history_ingest_job(
     folder = scratch_folder(spark, "history-ingest")
     topic = FolderTopic((folder / "topic").path)
     HistoryIngest(folder, topic, clock).publish_folder(_csv_folder(spark, data_dir).path)
-    return topic.read(spark).select(
-        history_csv.upload_id(F.col("headers")["file_path"]).alias("file_id"),
+    return _read_back(spark, topic).select(
+        upload_id(F.col("headers")["file_path"]).alias("file_id"),
         F.col("headers")["row_no"].cast("bigint").alias("row_no"),
-        F.col("msg_key").cast("string").alias("message_key"),
-        *messages.decode_event(F.col("msg_value")),
+        "message_key",
+        "event.*",
     )
 
 
@@ -53,12 +54,11 @@ def history_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic((folder / "topic").path)
     replay_uploads(tables.history_files(spark, data_dir), HistoryIngest(folder, topic))
     return (
-        topic.read(spark)
-        .select("msg_key", "headers", *messages.decode_event(F.col("msg_value")))
-        .groupBy(F.col("msg_key").cast("string").alias("message_key"))
+        _read_back(spark, topic)
+        .groupBy("message_key")
         .agg(
             F.count("*").alias("messages"),
-            F.sum("duration_ms").alias("total_ms"),
+            F.sum("event.duration_ms").alias("total_ms"),
             F.count_distinct(F.col("headers")["file_path"]).alias("files"),
         )
     )
@@ -90,7 +90,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, sent and failed for every uploaded file. The totals are logged."""
     counts, totals = materialize_and_measure(
-        ingest.counts_per_upload(tables.history_files(spark, data_dir)),
+        ingest.counts_per_upload(tables.spread(tables.history_files(spark, data_dir))),
         **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("rows_read", "sent", "errors")},
     )
     log.info("All uploads: %(rows_read)d rows read, %(sent)d sent, %(errors)d errors", totals)
@@ -112,7 +112,7 @@ def history_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = tables.history_files(spark, data_dir)
     store = HistoryStore(scratch_folder(spark, "history-store"))
     for load in slices_in_order(uploads, "file_id", BATCHES):
-        store.load(spark.read.schema(uploads.schema).parquet(load.path))
+        store.load(tables.spread(spark.read.schema(uploads.schema).parquet(load.path)))
     return store.plays.read().select(*PLAY_KEY, *DETAILS, "file_id")
 
 
@@ -120,12 +120,12 @@ def keyed_message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the archive as messages keyed by artist, and return them as read back."""
     topic = FolderTopic(scratch_folder(spark, "topic").path)
     republish_archive(tables.play_events(spark, data_dir), topic)
-    return topic.read(spark).select(
+    return _read_back(spark, topic).select(
         F.col("headers")["seq"].cast("bigint").alias("seq"),
-        F.col("msg_key").cast("string").alias("message_key"),
+        "message_key",
         "topic_partition",
         F.col("msg_value").cast("string").alias("message_json"),
-        *messages.decode_event(F.col("msg_value")),
+        "event.*",
     )
 
 
@@ -163,12 +163,17 @@ def message_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.play_events(spark, data_dir).select("seq", key_hex)
 
 
+def _read_back(spark: SparkSession, topic: FolderTopic) -> DataFrame:
+    key, event = F.col("msg_key").cast("string"), messages.decode_event(F.col("msg_value"))
+    return topic.read(spark).withColumns({"message_key": key, "event": event})
+
+
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    uploads = tables.history_files(spark, data_dir)
+    uploads = tables.spread(tables.history_files(spark, data_dir))
     return history_csv.split_files(uploads.select("file_id", "csv_text"))
 
 
 def _csv_folder(spark: SparkSession, data_dir: str) -> Folder:
     folder = scratch_folder(spark, "uploads") / "files"
-    history_csv.unpack_uploads(tables.history_files(spark, data_dir), folder)
+    unpack_uploads(tables.history_files(spark, data_dir), folder)
     return folder

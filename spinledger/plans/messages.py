@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 
 from spinledger.operators import decode, topic_health
 from spinledger.sources.scratch import materialize
-from spinledger.sources.tables import offset_commits, topic_messages
+from spinledger.sources.tables import offset_commits, spread, topic_messages
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages in either spelling as the five-field events that all statistics use."""
-    return decode.normalize_events(topic_messages(spark, data_dir))
+    return decode.normalize_events(_to_parse(spark, data_dir))
 
 
 def artist_duration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist and duration that the window report takes from each message it can read."""
-    return decode.artist_duration_pairs(topic_messages(spark, data_dir))
+    return decode.artist_duration_pairs(_to_parse(spark, data_dir))
 
 
 def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each topic the window report keeps, and drops for each reason."""
     outcome = F.coalesce("reject_reason", F.lit("kept")).alias("outcome")
-    pairs = decode.with_pairs(topic_messages(spark, data_dir))
+    pairs = decode.with_pairs(_to_parse(spark, data_dir))
     return pairs.groupBy("topic", outcome).agg(F.count("*").alias("messages"))
 
 
 def event_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's top-level field names, or the reason why it is not a JSON object."""
-    objects = decode.with_object(topic_messages(spark, data_dir), "MAP<STRING, STRING>")
+    objects = decode.with_object(_to_parse(spark, data_dir), "MAP<STRING, STRING>")
     names = F.array_join(F.sort_array(F.array_distinct(F.map_keys("object"))), ",")
     return objects.select(
         "seq", names.alias("field_names"), decode.unreadable_reason().alias("reject_reason")
@@ -36,18 +36,18 @@ def event_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, bytes untouched, the messages that either consumer rejects, and list the reasons."""
-    quarantine = materialize(topic_health.unusable_messages(topic_messages(spark, data_dir)))
+    quarantine = materialize(topic_health.unusable_messages(_to_parse(spark, data_dir)))
     return quarantine.drop("arrived_at", "msg_key", "msg_value")
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders use, to catch drift before it makes Unknown artists."""
-    return topic_health.field_census(topic_messages(spark, data_dir))
+    return topic_health.field_census(_to_parse(spark, data_dir))
 
 
 def path_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists on whom the statistics and the window report disagree, and by how much."""
-    return topic_health.consumer_differences(topic_messages(spark, data_dir))
+    return topic_health.consumer_differences(_to_parse(spark, data_dir))
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay from sending to arrival in each hour, against the goal of two seconds."""
-    return topic_health.delivery_latency(topic_messages(spark, data_dir))
+    return topic_health.delivery_latency(_to_parse(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.consumer_lag(
         topic_messages(spark, data_dir), offset_commits(spark, data_dir)
     )
+
+
+def _to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(topic_messages(spark, data_dir))

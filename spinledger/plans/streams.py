@@ -32,7 +32,7 @@ def json_event_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic and keep the wire fields of each JSON object as sent, no defaults."""
 
     def wire_fields(messages: DataFrame) -> DataFrame:
-        objects = decode.with_fields(messages, WIRE_FIELDS).where(F.col("object").isNotNull())
+        objects = decode.objects_only(decode.with_fields(messages, WIRE_FIELDS))
         return objects.select("seq", "object.*").withColumnRenamed("timestamp", "play_time")
 
     job = TopicCopy(scratch_folder(spark, "objects"), wire_fields)
@@ -53,7 +53,7 @@ def artist_window_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text that the minute report has written, one line per artist and minute."""
+    """The lines of the minute report's text files. A line break in a name is written as it is."""
     return _window_report(spark, data_dir).lines.read()
 
 

@@ -28,7 +28,9 @@ windows AS (
     FROM pairs GROUP BY window_start, artist_name)
 SELECT *, {sql.REPORT_LINE} AS report_line FROM windows"""
 
-REPORT_SINK = f"SELECT report_line FROM ({ARTIST_WINDOW_REPORT_JOB})"
+REPORT_SINK = rf"""
+SELECT unnest(regexp_split_to_array(report_line, '\r\n|\r|\n')) AS report_line
+FROM ({ARTIST_WINDOW_REPORT_JOB})"""
 
 LISTENING_STATS_JOB = f"""
 WITH {CONSUMED}

@@ -26,6 +26,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block only, those of `settings` that the session has left unset."""
@@ -40,9 +45,9 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List folders with one task per core. Spark's default is one task per path, up to 10,000."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    """List folders with two tasks per core. Spark's default is one task per path, up to 10,000."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
 def run_together(spark: SparkSession, actions: list[Callable[[], object]]) -> list:

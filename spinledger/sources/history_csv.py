@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from spinledger.operators.columns import with_computed
 from spinledger.operators.ordered import BLOCK, with_running
 from spinledger.session import fallback_settings, listing_settings
-from spinledger.sources.folders import Folder
 from spinledger.sources.scratch import materialize
 
 # The headers that are read, in their export and their short spelling, and the column for each.
@@ -65,11 +64,12 @@ def read_history(
     with fallback_settings(spark, listing_settings(spark)):
         files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
         small = files.where(~is_large).select(_file_path(), F.col("value").alias("csv_text"))
+        cells = split_files(small.coalesce(_tasks_for(files)))
         # Sizes are known from the listing, so this opens no file.
         if files.where(is_large).rdd.getNumPartitions() == 0:
-            return split_files(small)
+            return cells
         lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return split_files(small).unionByName(_split_lines(lines))
+    return cells.unionByName(_split_lines(lines))
 
 
 def watch_history(
@@ -91,16 +91,11 @@ def read_landed(landed: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     return read_history(landed.sparkSession, paths, large_file_bytes)
 
 
-def unpack_uploads(uploads: DataFrame, folder: Folder, subfolders: Sequence[str] = ()) -> None:
-    """Write each upload's `csv_text` as a file of its own, under `file_id=<id>`."""
-    tasks = uploads.sparkSession.sparkContext.defaultParallelism
-    files = uploads.select(*subfolders, "file_id", "csv_text").repartition(tasks, "file_id")
-    files.write.partitionBy(*subfolders, "file_id").text(folder.path)
-
-
-def upload_id(file_path: Column) -> Column:
-    """The `file_id` of a file that `unpack_uploads` wrote."""
-    return F.regexp_extract(file_path, r"/file_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint")
+def _tasks_for(files: DataFrame) -> int:
+    """Spark gives a task 32 files at most, however small, and each task's output is a file again."""
+    total_bytes = int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(cores, total_bytes // LARGE_FILE_BYTES, files.rdd.getNumPartitions() // 64)
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
@@ -135,7 +130,7 @@ def _split_lines(lines: DataFrame) -> DataFrame:
 def _named_cells(records: DataFrame, others: Sequence[str]) -> DataFrame:
     def cell(index: int) -> Column:
         place = F.col("places")[index]
-        return F.when(place.isNotNull(), F.coalesce(_unquote(F.get("cells", place)), F.lit("")))
+        return F.when(place.isNotNull(), F.coalesce(F.get("cells", place), F.lit("")))
 
     data = records.where(F.col("row_no") > 0).withColumn("cells", _cells(F.col("record")))
     return data.select(
@@ -147,7 +142,7 @@ def _named_cells(records: DataFrame, others: Sequence[str]) -> DataFrame:
 
 def _header_places(header: Column) -> Column:
     """Where each of HEADERS stands in the record, from 0; the last place if it stands twice."""
-    names = F.reverse(F.transform(_cells(header), _unquote))
+    names = F.reverse(_cells(header))
     return F.transform(
         F.lit(list(HEADERS)),
         lambda name: (F.size(names) - F.nullif(F.array_position(names, name), F.lit(0))).cast("int"),
@@ -155,8 +150,9 @@ def _header_places(header: Column) -> Column:
 
 
 def _cells(record: Column) -> Column:
-    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(record.contains('"'), quoted_cells).otherwise(F.split(record, ","))
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
 def _unquote(cell: Column) -> Column:

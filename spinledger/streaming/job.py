@@ -11,18 +11,21 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spinledger.session import fallback_settings, listing_settings
+from spinledger.session import fallback_settings, is_local
 from spinledger.sources.folders import Folder
 from spinledger.sources.topics import POSITION_SCHEMA, Topic
 
 LIVE_INTERVAL = "1 second"
 
-# For state that grows with the data: keep it on disk, and checkpoint only what has changed.
-LARGE_STATE_SETTINGS = {
+# Used where the session does not say otherwise.
+STREAM_SETTINGS = {
+    # State grows with the data, so keep it on disk and checkpoint only what has changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A cached batch lives for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -40,12 +43,10 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, live: bool = False) -> StreamingQuery:
         """Start a live or a catch-up run and return at once."""
         trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
-        settings = {
-            # Streaming state is never coalesced, so Spark's default of 200 suits hardly any cluster.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            **LARGE_STATE_SETTINGS,
-            **listing_settings(self.spark),
-        }
+        settings = dict(STREAM_SETTINGS)
+        if is_local(self.spark):
+            # State is never coalesced, and Spark's default of 200 stores is too many for one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         writer = self.writer(stream, live).trigger(**trigger)
         with fallback_settings(self.spark, settings):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").path)

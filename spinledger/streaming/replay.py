@@ -4,14 +4,18 @@ The table is cut into consecutive slices, which are moved one at a time into a f
 reads. The job catches up and stops after each, so each slice resumes it from its checkpoint.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from spinledger.sources.history_csv import unpack_uploads, watch_history
+from spinledger.session import fallback_settings, listing_settings
+from spinledger.sources.folders import Folder
+from spinledger.sources.history_csv import watch_history
 from spinledger.sources.scratch import scratch_folder
 from spinledger.sources.slices import SliceWriter, slices_in_order, write_parquet
+from spinledger.sources.tables import spread
 from spinledger.sources.topics import FolderTopic
+from spinledger.sources.uploads import unpack_uploads
 from spinledger.streaming.job import StreamJob
 
 BATCHES = 3
@@ -21,7 +25,7 @@ def replay_messages(
     messages: DataFrame, job: StreamJob, order: str | Column = "seq", batches: int = BATCHES
 ) -> None:
     """Feed stored messages, of all topics together, to a consumer."""
-    for inbox in _deliveries(messages, order, batches):
+    for inbox in _deliveries(messages, order, batches, _write_for_all_cores):
         job.consume(FolderTopic(inbox, name=None)).awaitTermination()
 
 
@@ -36,8 +40,14 @@ def replay_plays(
 
 def replay_uploads(uploads: DataFrame, job: StreamJob, batches: int = BATCHES) -> None:
     """Let stored uploads land as CSV files in the folder that an ingest job watches."""
-    for inbox in _deliveries(uploads, "file_id", batches, unpack_uploads):
-        job.catch_up(watch_history(uploads.sparkSession, inbox))
+    spark = uploads.sparkSession
+    with fallback_settings(spark, listing_settings(spark)):
+        for inbox in _deliveries(uploads, "file_id", batches, unpack_uploads):
+            job.catch_up(watch_history(spark, inbox))
+
+
+def _write_for_all_cores(rows: DataFrame, folder: Folder, subfolders: Sequence[str]) -> None:
+    write_parquet(spread(rows), folder, subfolders)
 
 
 def _deliveries(

@@ -13,7 +13,7 @@ from spinledger.operators.topic_health import saved_positions
 from spinledger.session import run_together
 from spinledger.sources.folders import Folder
 from spinledger.sources.stored import AppendLog, Snapshots
-from spinledger.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES
+from spinledger.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, column_names
 from spinledger.sources.topics import PARTITION_KEYS, Topic
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.streaming.views import RECENT_SCHEMA, ArtistTotals, HourlyCounts, RecentEvents, View
@@ -27,6 +27,8 @@ RESULT_SCHEMAS = {
     "recent": RECENT_SCHEMA,
 }
 
+_MESSAGE_COLUMNS = column_names(TOPIC_MESSAGES)
+
 
 class EventConsumer(BatchwiseJob):
     """Feeds each batch of events to `views`. Bad messages go to `quarantine` and stop nothing."""
@@ -46,13 +48,14 @@ class EventConsumer(BatchwiseJob):
         # Only the quarantine needs the bytes, so the cached batch is spared them for good messages.
         is_bad = F.col("duration_ms").isNull()
         raw = {name: F.when(is_bad, F.col(name)) for name in ("msg_key", "msg_value")}
-        return decode.with_events(stream.drop("headers"), self.time_fields).withColumns(raw)
+        columns = {column for view in self.views for column in view.columns}
+        messages = stream.select(*_MESSAGE_COLUMNS)
+        return decode.with_events(messages, self.time_fields, columns).withColumns(raw)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            events = decode.usable(batch).select(*decode.EVENT_COLUMNS)
-            updates = [partial(view.update, events, batch_id) for view in self.views]
-            bad = batch.where(F.col("reject_reason").isNotNull()).drop(*decode.EVENT_COLUMNS[1:])
+            updates = [partial(view.update, decode.usable(batch), batch_id) for view in self.views]
+            bad = batch.where("reject_reason IS NOT NULL").select(*_MESSAGE_COLUMNS, "reject_reason")
             if set_aside := bad.count():
                 log.info("Batch %d: %d messages set aside", batch_id, set_aside)
                 updates.append(partial(self.quarantine.append, bad, batch_id))

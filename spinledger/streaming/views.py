@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators import dashboard
+from spinledger.operators.decode import EVENT_COLUMNS
 from spinledger.sources.folders import Folder
 from spinledger.sources.stored import MergedTable, Snapshots
 
@@ -24,13 +25,21 @@ RECENT_SCHEMA = (
 class View(Protocol):
     """Something that takes in batches of events, each batch once however often it is offered."""
 
+    # The event columns that it uses. The consumer decodes no others.
+    columns: tuple[str, ...]
+
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Take in one batch."""
 
+    def read(self) -> DataFrame:
+        """The view as of the last finished batch."""
+
 
 class ArtistTotals(MergedTable):
     """All-time plays, milliseconds and first `seq` per artist."""
 
+    columns = ("seq", "artist_name", "duration_ms")
+
     def __init__(self, folder: Folder):
         super().__init__(
             folder / "artist_totals",
@@ -45,6 +54,8 @@ class ArtistTotals(MergedTable):
 class HourlyCounts(MergedTable):
     """Plays per wall-clock hour of the events' own time."""
 
+    columns = ("event_time",)
+
     def __init__(self, folder: Folder):
         super().__init__(
             folder / "hourly_counts",
@@ -59,6 +70,8 @@ class HourlyCounts(MergedTable):
 class RecentEvents:
     """The events with the greatest `seq` so far, newest first."""
 
+    columns = EVENT_COLUMNS
+
     def __init__(self, folder: Folder, size: int = BUFFERED_EVENTS):
         self.size = size
         self._snapshots = Snapshots(folder / "recent_events", {"events": RECENT_SCHEMA})
@@ -69,13 +82,14 @@ class RecentEvents:
         self._snapshots.publish({"events": newest}, batch_id)
 
     def read(self) -> DataFrame:
-        """The buffer as of the last finished batch."""
         return self._snapshots.read()["events"]
 
 
 class RebuiltArtistTotals(MergedTable):
     """Artist totals that start from the archive and go on from the topic, keeping both apart."""
 
+    columns = ArtistTotals.columns
+
     def __init__(self, folder: Folder, archived_events: DataFrame):
         """Open the table, and fill it from the archive if it is new."""
         super().__init__(

@@ -5,6 +5,7 @@ import pytest
 
 from spinledger.session import build_session
 from spinledger.sources.folders import Folder
+from tests.samples import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,13 @@ def test_data() -> Path:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, tmp_path)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))

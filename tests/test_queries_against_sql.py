@@ -1,24 +1,33 @@
 """Every query that has an exact result gives what its plain SQL statement gives."""
 
-import importlib
-
 import pytest
 
+from spinledger.plans.catalog import named_queries, statement_of
 from tests.support import assert_same_table, run_sql
 
-AREAS = ("dashboard", "charts", "listeners", "messages", "ingest", "streams")
+STATED = [pytest.param(q, id=name) for name, q in named_queries().items() if statement_of(q)]
+UNSTATED = [pytest.param(q, id=name) for name, q in named_queries().items() if not statement_of(q)]
+
+
+def check(spark, query, data_dir):
+    assert_same_table(query(spark, str(data_dir)), run_sql(statement_of(query), data_dir))
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_sample_tables(spark, test_data, query):
+    check(spark, query, test_data / "sf0.01")
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_awkward_tables(spark, awkward_dir, query):
+    check(spark, query, awkward_dir)
 
 
-def stated_queries():
-    for area in AREAS:
-        queries = importlib.import_module(f"spinledger.plans.{area}")
-        statements = importlib.import_module(f"spinledger.plans.{area}_sql")
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+@pytest.mark.parametrize("query", STATED)
+def test_empty_tables(spark, empty_dir, query):
+    check(spark, query, empty_dir)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_sample_tables(spark, test_data, query, statement):
-    data_dir = test_data / "sf0.01"
-    assert_same_table(query(spark, str(data_dir)), run_sql(statement, data_dir))
+@pytest.mark.parametrize("query", UNSTATED)
+def test_the_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, query):
+    assert query(spark, str(empty_dir)).collect() == []
