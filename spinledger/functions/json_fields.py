@@ -49,9 +49,10 @@ def text_fields(names: Iterable[str]) -> str:
 def json_type(variant: str) -> Column:
     """The JSON type of the value in column `variant`."""
     return F.expr(
-        f"""CASE left(schema_of_variant({variant}), 4)
-            WHEN 'STRI' THEN 'string' WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean'
-            WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"""
+        f"""CASE left(to_json({variant}), 1)
+            WHEN '"' THEN 'string' WHEN 'n' THEN 'null'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+            WHEN '[' THEN 'array' WHEN '{{' THEN 'object' ELSE 'number' END"""
     )
 
 

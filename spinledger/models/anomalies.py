@@ -10,7 +10,7 @@ from spinledger.sources.scratch import materialize
 _SIGNS = {
     "volume": ("ln(plays_per_day)", 0.4),
     "repetition": ("repeat_chance", 0.03),
-    "round_the_clock": ("hours_per_day", 2.0),
+    "around_the_clock": ("hours_per_day", 2.0),
 }
 
 

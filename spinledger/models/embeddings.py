@@ -23,11 +23,14 @@ from spinledger.sources.scratch import materialize, materialize_and_measure
 
 TRACK = ("artist_name", "track_name")
 
+# Most tracks are played rarely, so each also gets this many of its artist's average neighbour.
+_ARTIST_CONTEXTS = 10
+
 
 def track_embeddings(plays: DataFrame, size: int = 32, steps: int = 4) -> DataFrame:
     """A unit-length `embedding` for each track that was played next to another in some session.
 
-    `contexts` counts those occasions, and so tells how far the vector can be trusted.
+    `contexts` counts those occasions. The fewer they are, the more the vector is the artist's.
     """
     named = of_known_artists(plays).where(F.col("track_name") != UNKNOWN)
     distinct = named.select("listener_id", "played_at", _track_id().alias("target")).distinct()
@@ -38,21 +41,10 @@ def track_embeddings(plays: DataFrame, size: int = 32, steps: int = 4) -> DataFr
     )
     edges = materialize(undirected(successions).groupBy("source", "target").count())
 
-    coordinates = range(size)
-    random_signs = F.array(*[F.signum(F.xxhash64("target", F.lit(i))) for i in coordinates])
-    offered = edges.withColumn("embedding", random_signs)
+    random_start = _array(size, "sign(xxhash64(target.artist, {i})) + sign(xxhash64(target, {i}))")
+    offered = edges.withColumn("embedding", random_start)
     for _ in range(steps):
-        weighted = [F.sum(F.col("embedding")[i] * F.col("count")) for i in coordinates]
-        sums, found = materialize_and_measure(
-            offered.groupBy(F.col("source").alias("target")).agg(
-                F.sum("count").alias("contexts"), F.array(*weighted).alias("total")
-            ),
-            mean=F.array(*[F.sum(F.col("total")[i]) / F.sum("contexts") for i in coordinates]),
-        )
-        # Without their common part the vectors tell tracks apart, instead of all pointing at hits.
-        mean = F.lit(found["mean"]).cast("array<double>")
-        centred = F.zip_with("total", mean, lambda total, usual: total - usual * F.col("contexts"))
-        vectors = _with_unit_vector(sums, centred).select("target", "contexts", "embedding")
+        vectors = _blend(offered, size)
         offered = lookup(edges, vectors.drop("contexts"), "target")
 
     names = named.select(*TRACK).distinct().withColumn("target", _track_id())
@@ -82,11 +74,32 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _with_unit_vector(rows: DataFrame, vector: Column) -> DataFrame:
+def _blend(offered: DataFrame, size: int) -> DataFrame:
+    """Each track's next vector, from the `embedding` that each of its edges offers."""
+    tracks, found = materialize_and_measure(
+        offered.groupBy(F.col("source").alias("target")).agg(
+            F.sum("count").alias("contexts"), _array(size, "sum(embedding[{i}] * count)").alias("total")
+        ),
+        mean=_array(size, "sum(total[{i}]) / sum(contexts)"),
+    )
+    tracks = tracks.withColumn("artist", F.col("target.artist"))
+    artists = tracks.groupBy("artist").agg(_array(size, "sum(total[{i}]) / sum(contexts)").alias("usual"))
+    # Without their common part the vectors tell tracks apart, instead of all pointing at the hits.
+    vector = f"total[{{i}}] - contexts * common[{{i}}] + {_ARTIST_CONTEXTS} * (usual[{{i}}] - common[{{i}}])"
+    blended = (
+        lookup(tracks, artists, "artist")
+        .withColumn("common", F.lit(found["mean"]).cast("array<double>"))
+        .withColumn("vector", _array(size, vector))
+    )
     length = F.greatest(F.sqrt(dot(F.col("vector"), F.col("vector"))), F.lit(1e-12))
-    measured = with_computed(with_computed(rows, "vector", vector), "length", length)
-    return measured.withColumn("embedding", F.transform("vector", lambda x: x / F.col("length")))
+    unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
+    return with_computed(blended, "length", length).select("target", "contexts", unit.alias("embedding"))
+
+
+def _array(size: int, element: str) -> Column:
+    """An array from the SQL for its element `{i}`."""
+    return F.expr(f"array({', '.join(element.format(i=i) for i in range(size))})")
 
 
 def _track_id() -> Column:
-    return F.xxhash64(*TRACK)
+    return F.struct(F.xxhash64("artist_name").alias("artist"), F.xxhash64("track_name").alias("track"))

@@ -16,7 +16,7 @@ from spinledger.operators.ranking import top_rows_per_group, with_positions
 from spinledger.sources.scratch import materialize
 
 # Rough scenes recommend as well as polished ones.
-_SCENE_TOLERANCE = 0.05
+_SCENE_TOLERANCE = 0.15
 # Added to each scene's audience, so that a large share of a tiny scene counts for little.
 _PRIOR_AUDIENCE = 20
 _PAGE = 10_000
@@ -44,7 +44,7 @@ def recommend_artists(plays: DataFrame, limit: int = 10, least_artists: int = 5)
         .agg(F.sum("played").alias("played"), F.sum("taste").alias("all_tastes"))
         .where(F.col("played") >= least_artists)
     )
-    wanted = lookup(tastes, listeners.drop("played"), "listener_id")
+    wanted = lookup(tastes, listeners.drop("played"), "listener_id", "inner")
     score = F.col("taste") / F.col("all_tastes") * F.col("share")
     by_taste = materialize(_best(_unplayed(wanted, artists, heard, limit), score, limit))
 

@@ -33,9 +33,9 @@ def segment_listeners(
             (F.array_position("counts", F.array_max("counts")) - 1).cast("int").alias("peak_hour"),
             F.transform("counts", lambda count: count / F.col("plays")).alias("profile"),
         ),
-        listeners=F.count("*"),
+        differ=F.min(F.xxhash64("profile")) != F.max(F.xxhash64("profile")),
     )
-    if found["listeners"] > 1:
+    if found["differ"]:
         assigned = _cluster(profiles, segments, starts)
     else:
         assigned = profiles.withColumn("segment", F.lit(0))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.text import is_known
 from spinledger.operators import graphs
+from spinledger.operators.communities import TOLERANCE, communities
 from spinledger.operators.dashboard import merge_totals, single_plays
 from spinledger.operators.joins import lookup
 from spinledger.operators.ranking import with_positions
@@ -36,7 +37,8 @@ def alias_groups(events: DataFrame) -> DataFrame:
     )
     mark = [*recording, "spelling"]
     firsts = marks.groupBy(*mark).agg(F.min("node").alias("target"), F.count("*").alias("names"))
-    edges = lookup(marks, firsts.where(F.col("names") > 1), mark).withColumnRenamed("node", "source")
+    shared = lookup(marks, firsts.where(F.col("names") > 1), mark, "inner")
+    edges = shared.withColumnRenamed("node", "source")
 
     grouped = names.join(graphs.connected_components(edges), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -57,10 +59,10 @@ def flow_rank(plays: DataFrame) -> DataFrame:
     return artists.join(graphs.page_rank(edges), "node").drop("node")
 
 
-def scenes(plays: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def scenes(plays: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Artists grouped by being played next to each other. A scene goes by its smallest name."""
     artists, edges = _step_graph(plays)
-    members = materialize(artists.join(graphs.communities(edges, tolerance), "node"))
+    members = materialize(artists.join(communities(edges, tolerance), "node"))
     titles = members.groupBy("community").agg(F.min("artist_name").alias("title"))
     return lookup(members, titles, "community").select(
         "artist_name",

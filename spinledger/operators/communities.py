@@ -1,0 +1,133 @@
+"""Communities of high modularity in a weighted graph.
+
+This is the Louvain method (Blondel et al., "Fast unfolding of communities in large networks", 2008)
+with many nodes moving at a time. In each *sweep*, nodes join the neighbouring community that gains
+most. When sweeps stop paying, the communities become the nodes of the next, smaller *level*.
+"""
+
+import itertools
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spinledger.operators.graphs import undirected
+from spinledger.operators.joins import lookup
+from spinledger.sources.scratch import materialize, materialize_and_measure
+
+log = logging.getLogger(__name__)
+
+TOLERANCE = 0.05
+
+# If all nodes moved at once, neighbours would keep swapping communities.
+_MOVING_PERCENT = 70
+_FRUITLESS_SWEEPS = 2
+
+
+def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """`(node, community)` for edges `(source, target, weight)`, which are taken as undirected.
+
+    Sweeps and levels go on while they raise the modularity by more than the share `tolerance`. The
+    bar is relative because in a dense graph the first steps are tiny, and only then gather pace.
+    """
+    edges, membership = undirected(edges), None
+    while True:
+        graph, nodes, total_weight = _level(edges)
+        grouping, has_paid = _settle(graph, nodes, total_weight, tolerance)
+        if membership is None:
+            membership = grouping
+        else:
+            merged = lookup(membership.toDF("member", "node"), grouping, "node")
+            membership = merged.select(F.col("member").alias("node"), "community")
+        if not has_paid:
+            return membership
+        edges = graph
+        for end in ("source", "target"):
+            edges = lookup(edges, grouping.withColumnRenamed("node", end), end)
+            edges = edges.drop(end).withColumnRenamed("community", end)
+
+
+def _level(edges: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The summed edges with their source's `strength`, each node on its own, and the total weight.
+
+    Every node gets a weightless loop, so that its own community is always among its neighbours.
+    """
+    summed = materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    strengths, found = materialize_and_measure(
+        summed.groupBy("source").agg(F.sum("weight").alias("strength")), weight=F.sum("strength")
+    )
+    loops = strengths.withColumns({"target": F.col("source"), "weight": F.lit(0)})
+    graph = materialize(lookup(summed, strengths, "source")).unionByName(loops)
+    nodes = strengths.selectExpr("source AS node", "strength", "source AS community")
+    return graph, nodes, found["weight"] or 1
+
+
+def _settle(
+    graph: DataFrame, nodes: DataFrame, total_weight: int, tolerance: float
+) -> tuple[DataFrame, bool]:
+    """The best grouping that sweeps reach, and whether it is worth another level."""
+    best, modularities, fruitless = nodes, [], 0
+    for sweep in itertools.count():
+        moved, found = materialize_and_measure(
+            _sweep(graph, nodes, total_weight, sweep),
+            modularity=F.coalesce(F.sum("modularity"), F.lit(0.0)),
+            prospect=F.coalesce(F.sum("prospect"), F.lit(0.0)),
+        )
+        log.debug("Before sweep %d: %s", sweep, found)
+        gain = found["modularity"] - max(modularities, default=float("-inf"))
+        modularities.append(found["modularity"])
+        best = nodes if gain > 0 else best
+        bar = tolerance * abs(max(modularities)) + 1e-9
+        fruitless = fruitless + 1 if gain < bar else 0
+        if found["prospect"] < bar or fruitless == _FRUITLESS_SWEEPS:
+            break
+        nodes = moved.select(*nodes.columns)
+    return best.select("node", "community"), max(modularities) - modularities[0] >= bar
+
+
+def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+    """Move nodes once.
+
+    Each node also gets its part of the `modularity` before the move, and its `prospect`: what its
+    best move would add if no other node moved.
+    """
+    source, volume, strength = F.col("source"), F.col("volume"), F.col("strength")
+    volumes = nodes.groupBy("community").agg(
+        F.sum(strength).alias("volume"), (F.count("*") == 1).alias("is_single")
+    )
+    placed = lookup(nodes.selectExpr("node AS target", "community"), volumes, "community")
+    is_loop = source == F.col("target")
+    links = (
+        lookup(graph, placed, "target")
+        .groupBy(source, strength, "community", volume, "is_single")
+        .agg(
+            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("weight"),
+            F.sum("weight").alias("with_loop"),
+            F.bool_or(is_loop).alias("is_own"),
+            F.max(F.hash("target", F.lit(sweep))).alias("luck"),
+        )
+    )
+
+    is_own, share, own_luck = F.col("is_own"), strength / total_weight, F.hash(source, F.lit(sweep))
+    value = F.col("weight") - share * (volume - F.when(is_own, strength).otherwise(0))
+    # Ties go to staying, and otherwise by luck.
+    preference = value + F.when(is_own, 1e-6).otherwise(F.col("luck") * 1e-16)
+    # Of two nodes that are each alone, only the lighter may join the other.
+    may_absorb = ~F.col("is_single") | is_own | (volume > strength)
+    may_absorb |= (volume == strength) & (F.col("luck") > own_luck)
+    community = (
+        F.when(
+            F.bool_or(is_own & F.col("is_single")),
+            F.max_by("community", F.when(may_absorb, preference)),
+        )
+        .when(F.pmod(own_luck, F.lit(100)) < _MOVING_PERCENT, F.max_by("community", preference))
+        .otherwise(F.max_by("community", is_own))
+    )
+    inside = F.max(F.when(is_own, F.col("with_loop") - share * volume))
+    prospect = 2 * (F.max(value) - F.max(F.when(is_own, value)))
+    moves = links.groupBy(source, strength).agg(
+        community.alias("community"),
+        (inside / total_weight).alias("modularity"),
+        (prospect / total_weight).alias("prospect"),
+    )
+    return moves.withColumnRenamed("source", "node")

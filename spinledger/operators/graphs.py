@@ -4,8 +4,6 @@ No node's neighbours are ever gathered, so a hub that touches most of the graph
 Every pass is written to the shared folder, which bounds the lineage and survives lost executors.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,6 @@ from spinledger.sources.scratch import materialize, materialize_and_measure
 
 _RANK_STEPS_PER_PASS = 6
 
-# If all nodes moved at once, neighbours would keep swapping communities.
-_MOVING_PERCENT = 70
-_FRUITLESS_SWEEPS = 2
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for every node that is linked to a smaller one; `component` is the least.
@@ -99,97 +93,3 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
             normalized = score / F.lit(found["total"]).cast("double")
             return scores.select(F.col("source").alias("node"), normalized.alias("score"))
         jump = found["jump"]
-
-
-def communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """`(node, community)` of high modularity, with the edges taken as undirected.
-
-    This is the Louvain method (Blondel et al., 2008) with many nodes moving at a time: nodes join
-    the neighbouring community that gains most, communities become the nodes of a smaller graph,
-    and so on until a level gains less than `tolerance`.
-    """
-    graph, found = materialize_and_measure(_summed(undirected(edges)), weight=F.sum("weight"))
-    membership = None
-    while True:
-        level, gain = _settle(graph, found["weight"] or 1, tolerance)
-        if membership is None:
-            membership = level
-        else:
-            merged = lookup(membership.toDF("member", "node"), level, "node")
-            membership = merged.select(F.col("member").alias("node"), "community")
-        if gain < tolerance:
-            return membership
-        for end in ("source", "target"):
-            graph = lookup(graph, level.withColumnRenamed("node", end), end)
-            graph = graph.drop(end).withColumnRenamed("community", end)
-        graph = materialize(_summed(graph))
-
-
-def _settle(graph: DataFrame, total_weight: int, tolerance: float) -> tuple[DataFrame, float]:
-    """The best grouping that sweeps reach from single nodes, and the modularity that it gains."""
-    nodes = materialize(
-        graph.groupBy(F.col("source").alias("node"))
-        .agg(F.sum("weight").alias("strength"))
-        .withColumn("community", F.col("node"))
-    )
-    best, modularities, fruitless = nodes, [], 0
-    for sweep in itertools.count():
-        moved, found = materialize_and_measure(
-            _sweep(graph, nodes, total_weight, sweep),
-            modularity=F.coalesce(F.sum("modularity"), F.lit(0.0)),
-            prospect=F.coalesce(F.sum("prospect"), F.lit(0.0)),
-        )
-        gain = found["modularity"] - max(modularities, default=-1.0 - tolerance)
-        modularities.append(found["modularity"])
-        best = nodes if gain > 0 else best
-        fruitless = fruitless + 1 if gain < tolerance else 0
-        if found["prospect"] < 2 * tolerance or fruitless == _FRUITLESS_SWEEPS:
-            break
-        nodes = moved.select(*nodes.columns)
-    return best.select("node", "community"), max(modularities) - modularities[0]
-
-
-def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) -> DataFrame:
-    """Move nodes once. Each also gets its part of the former `modularity` and its best `prospect`."""
-    node, community, own = F.col("node"), F.col("community"), F.col("own")
-    strength, weight, volume = F.col("strength"), F.col("weight"), F.col("volume")
-    volumes = nodes.groupBy(community).agg(
-        F.sum(strength).alias("volume"), F.count("*").alias("members")
-    )
-    placed = lookup(nodes, volumes, "community")
-    # A weightless loop makes staying an option for a node that has no link into its own community.
-    loops = nodes.select(node.alias("source"), node.alias("target"), F.lit(0).alias("weight"))
-    is_loop = F.col("source") == F.col("target")
-    links = (
-        lookup(graph.unionByName(loops), placed.withColumnRenamed("node", "target"), "target")
-        .groupBy(F.col("source").alias("node"), community, volume, "members")
-        .agg(
-            F.sum(F.when(is_loop, 0).otherwise(weight)).alias("weight"),
-            F.sum(weight).alias("with_loop"),
-        )
-    )
-    movers = placed.select(node, strength, community.alias("own"), (F.col("members") == 1).alias("alone"))
-
-    stays = community == own
-    share = strength / total_weight
-    value = weight - share * (volume - F.when(stays, strength).otherwise(0))
-    luck = F.xxhash64(community, F.lit(sweep))
-    # Of two nodes that are each alone, only the lighter may join the other.
-    outweighs = (volume > strength) | ((volume == strength) & (luck > F.xxhash64(own, F.lit(sweep))))
-    has_turn = F.pmod(F.hash(node, F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
-    allowed = stays | F.when(F.col("alone"), (F.col("members") > 1) | outweighs).otherwise(has_turn)
-    choice = F.max(F.when(allowed, F.struct(value, stays, luck, community)))
-    inside = F.col("with_loop") - share * volume
-    return (
-        lookup(links, movers, "node")
-        .groupBy(node, strength)
-        .agg(
-            choice["community"].alias("community"),
-            (F.max(F.when(stays, inside)) / total_weight).alias("modularity"),
-            ((F.max(value) - F.max(F.when(stays, value))) * 2 / total_weight).alias("prospect"),
-        )
-    )
-
-
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

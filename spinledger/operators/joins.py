@@ -10,13 +10,14 @@ TILE_SIZE = 500
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Add to `rows` the columns that `table` has for their key. Null keys match each other.
 
     Adaptive execution splits a hot key over many tasks, but only in a join whose two sides come
     straight from a shuffle, and a table that was just aggregated by the key does not. Null-safe
-    keys are shuffled anew, so this join can always be split.
+    keys are shuffled anew, so this join can always be split. As a left join, it also never
+    broadcasts `rows` for want of a size estimate of `table`.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     renamed = {key: f"{key}_looked_up" for key in keys}
@@ -44,7 +45,7 @@ def matches_within(
     """
     members, tiles = F.col("members"), [key, "tile_a", "tile_b"]
     sizes = rows.groupBy(key).agg(F.count("*").alias("members")).where(members > 1)
-    shared = lookup(rows, sizes, key)
+    shared = lookup(rows, sizes, key, "inner")
     own, each = tile_of(F.col(member), members, tile_size), every_tile(members, tile_size)
     row = F.struct(*[name for name in rows.columns if name != key])
     first = shared.select(key, own.alias("tile_a"), each.alias("tile_b"), row.alias("a"))

@@ -32,7 +32,7 @@ def similar_artists(
     artists = materialize(
         with_positions(sizes.where(F.col("listeners") >= least_shared), ["artist_name"])
     ).withColumnRenamed("pos", "artist")
-    audience = materialize(lookup(heard, artists, "artist_name").drop("artist_name"))
+    audience = materialize(lookup(heard, artists, "artist_name", "inner").drop("artist_name"))
 
     breadth = audience.groupBy("listener_id").count().where(F.col("count") > broad_from)
     broad = F.broadcast(
@@ -48,7 +48,7 @@ def similar_artists(
         .agg(F.bit_or("bit").alias("mask"))
     )
     ordinary = audience.join(broad, "listener_id", "left_anti")
-    ordinary = lookup(ordinary, masks.drop("listeners"), "artist", "left").fillna({"mask": 0})
+    ordinary = lookup(ordinary, masks.drop("listeners"), "artist").fillna({"mask": 0})
 
     overlaps = (
         _overlaps_with_ordinary_listeners(ordinary, least_shared)
@@ -111,7 +111,7 @@ def _best_overlaps_of_masks(masks: DataFrame, limit: int, least_shared: int) ->
     best = top_rows_per_group(partners, ["mask", "shared"], ["other_listeners", "other"], limit + 1)
     both_audiences = (F.col("listeners") + F.col("other_listeners")).alias("listeners")
     return (
-        lookup(masks, best, "mask")
+        lookup(masks, best, "mask", "inner")
         .where(F.col("artist") != F.col("other"))
         .select("artist", "other", both_audiences, "shared")
     )
@@ -139,9 +139,7 @@ def similar_listeners(plays: DataFrame, threshold: float = 0.5, least_tracks: in
         ),
         libraries=F.count("*"),
     )
-    contents = lookup(
-        tracks.withColumnRenamed("listener_id", "library"), libraries.drop("fingerprint"), "library"
-    )
+    contents = lookup(tracks.toDF("library", "track"), libraries, "library", "inner")
     candidates = _candidates(contents, threshold, found["libraries"])
     itself = F.struct("library", "size", "owners")
     identical = libraries.where(F.col("owners") > 1).select(
@@ -179,9 +177,9 @@ def _candidates(contents: DataFrame, threshold: float, libraries: int) -> DataFr
 
 
 def _with_shared_tracks(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
-    of_a = lookup(tracks, pairs.withColumn("listener_id", F.col("a.library")), "listener_id")
     return (
-        of_a.withColumn("listener_id", F.col("b.library"))
+        lookup(tracks, pairs.withColumn("listener_id", F.col("a.library")), "listener_id", "inner")
+        .withColumn("listener_id", F.col("b.library"))
         .join(tracks, ["listener_id", "track"], "left_semi")
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared_tracks"))

@@ -133,7 +133,7 @@ def artist_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     job = plays.ArtistDays(scratch_folder(spark, "artist-days"))
     archive = play_events(spark, data_dir)
     replay_plays(archive.select("seq", "play_time", "artist_name", "duration_ms"), job)
-    return job.table.read()
+    return job.read()
 
 
 def sliding_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def sliding_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     job = plays.SlidingTopArtists(scratch_folder(spark, "sliding-top"))
     archive = play_events(spark, data_dir)
     replay_plays(archive.select("seq", "arrived_at", "artist_name", "duration_ms"), job)
-    return job.rankings.read()
+    return job.read()
 
 
 def resend_free_artist_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def artist_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of the plays with which artists reached 10, 100, 1,000 and more plays."""
     job = plays.ArtistMilestones(scratch_folder(spark, "milestones"))
     replay_plays(play_events(spark, data_dir).select("seq", "arrived_at", "artist_name"), job)
-    return job.feed.read()
+    return job.read()
 
 
 def approx_heavy_artists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,9 +62,9 @@ def read_history(
     """
     is_large = F.col("_metadata.file_size") > large_file_bytes
     with fallback_settings(spark, listing_settings(spark)):
-        files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-        small = files.where(~is_large).select(_file_path(), F.col("value").alias("csv_text"))
-        cells = split_files(small.coalesce(_tasks_for(files)))
+        files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        text = F.col("content").cast("string").alias("csv_text")
+        cells = split_files(files.where(~is_large).select(_file_path(), text))
         # Sizes are known from the listing, so this opens no file.
         if files.where(is_large).rdd.getNumPartitions() == 0:
             return cells
@@ -91,13 +91,6 @@ def read_landed(landed: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     return read_history(landed.sparkSession, paths, large_file_bytes)
 
 
-def _tasks_for(files: DataFrame) -> int:
-    """Spark gives a task 32 files at most, however small, and each task's output is a file again."""
-    total_bytes = int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return max(cores, total_bytes // LARGE_FILE_BYTES, files.rdd.getNumPartitions() // 64)
-
-
 def _split_lines(lines: DataFrame) -> DataFrame:
     """Records from lines: one begins at each non-empty line with balanced quotes before it."""
     quoting = F.regexp_replace("value", _QUOTES_WITHIN_TEXT, "")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.operators import ingest
-from spinledger.session import run_together
+from spinledger.session import fallback_settings, run_together
 from spinledger.sources.folders import Folder
 from spinledger.sources.history_csv import read_history, read_landed, watch_history
 from spinledger.sources.stored import AppendLog
@@ -18,6 +18,9 @@ from spinledger.streaming.job import BatchwiseJob, cached
 
 log = logging.getLogger(__name__)
 
+# By default a task takes 32 files at most, however small, and would write a tiny file in turn.
+_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
+
 
 class HistoryIngest(BatchwiseJob):
     """Publishes every valid row of history CSV files as a JSON event keyed by artist.
@@ -52,7 +55,10 @@ class HistoryIngest(BatchwiseJob):
 
     def _publish(self, cells: DataFrame, token: str) -> Row:
         numbered = cells.withColumn("send_order", F.monotonically_increasing_id())
-        with cached(ingest.read_rows(numbered, self.clock)) as rows:
+        with (
+            fallback_settings(cells.sparkSession, _SMALL_FILE_SETTINGS),
+            cached(ingest.read_rows(numbered, self.clock)) as rows,
+        ):
             totals = rows.agg(*ingest.outcome_counts())
             counts = totals.first()
             messages = ingest.keyed_messages(

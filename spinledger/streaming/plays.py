@@ -17,19 +17,23 @@ MILESTONES = [10**power for power in range(1, 19)]
 
 
 class ArtistDays(BatchwiseJob):
-    """Keeps `table` of plays per artist and play date. A late play corrects its own day.
+    """Keeps a table of plays per artist and play date. A late play corrects its own day.
 
     Plays without a valid `play_time` count under a null date.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.table = MergedTable(
+        self._table = MergedTable(
             folder / "artist_days",
             "play_date DATE, artist_name STRING, plays BIGINT, total_ms BIGINT, last_seq BIGINT",
             self._merge,
         )
 
+    def read(self) -> DataFrame:
+        """One row per play date and artist."""
+        return self._table.read()
+
     def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
         return stream.select(
             parse_moment(F.col("play_time")).cast("date").alias("play_date"),
@@ -40,7 +44,7 @@ class ArtistDays(BatchwiseJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self._merge(batch), batch_id)
+        self._table.upsert(self._merge(batch), batch_id)
 
     @staticmethod
     def _merge(days: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ class ArtistDays(BatchwiseJob):
 
 
 class SlidingTopArtists(BatchwiseJob):
-    """Keeps `rankings` of the most played artists in overlapping windows of `arrived_at`.
+    """Keeps rankings of the most played artists in overlapping windows of `arrived_at`.
 
     A play is counted once, in its *pane* of `step_minutes`. Each batch ranks anew only the windows
     that hold its panes, so a play of any age corrects its windows and none has to stay in memory.
@@ -76,13 +80,17 @@ class SlidingTopArtists(BatchwiseJob):
             "pane BIGINT, artist_name STRING, plays BIGINT, total_ms BIGINT, first_seq BIGINT",
             self._merge_panes,
         )
-        self.rankings = MergedTable(
+        self._rankings = MergedTable(
             folder / "rankings",
             "window_start TIMESTAMP, window_end TIMESTAMP, pos BIGINT, artist STRING, "
             "plays BIGINT, total BIGINT",
             self._newest_rankings,
         )
 
+    def read(self) -> DataFrame:
+        """The leading artists of every window that has a play."""
+        return self._rankings.read()
+
     def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
         pane = period_number(F.unix_micros("arrived_at"), self._pane_us).alias("pane")
         return dashboard.single_plays(stream, pane, "artist_name")
@@ -90,7 +98,7 @@ class SlidingTopArtists(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._merge_panes(batch)) as counts:
             self._panes.upsert(counts, batch_id)
-            self.rankings.upsert(self._rank_windows_of(counts), batch_id)
+            self._rankings.upsert(self._rank_windows_of(counts), batch_id)
 
     def _rank_windows_of(self, counts: DataFrame) -> DataFrame:
         pane, reach = F.col("pane"), self._panes_per_window - 1
@@ -184,19 +192,23 @@ class ResendFreeStats(BatchwiseJob):
 
 
 class ArtistMilestones(BatchwiseJob):
-    """Appends to `feed` the play with which an artist reaches each power of ten, from 10 up.
+    """Appends to a feed the play with which an artist reaches each power of ten, from 10 up.
 
     Batches must come in `seq` order. Within one, an artist's plays are counted in parallel blocks.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.feed = AppendLog(
+        self._feed = AppendLog(
             folder / "milestones",
             "artist_name STRING, milestone BIGINT, seq BIGINT, arrived_at TIMESTAMP",
         )
         self._counts = MergedTable(folder / "counts", "artist_name STRING, plays BIGINT", _count_up)
 
+    def read(self) -> DataFrame:
+        """All milestones so far."""
+        return self._feed.read()
+
     def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
         return stream.select("artist_name", "seq", "arrived_at", F.lit(1).alias("plays"))
 
@@ -212,7 +224,7 @@ class ArtistMilestones(BatchwiseJob):
             run_together(
                 self.spark,
                 [
-                    lambda: self.feed.append(reached, batch_id),
+                    lambda: self._feed.append(reached, batch_id),
                     lambda: self._counts.upsert(_count_up(batch), batch_id),
                 ],
             )

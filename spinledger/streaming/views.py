@@ -78,7 +78,7 @@ class RecentEvents:
 
     def update(self, events: DataFrame, batch_id: int) -> None:
         kept = self._snapshots.read(before=batch_id)["events"].drop("pos")
-        newest = dashboard.recent_events(events.unionByName(kept), self.size)
+        newest = dashboard.recent_events(events.select(*self.columns).unionByName(kept), self.size)
         self._snapshots.publish({"events": newest}, batch_id)
 
     def read(self) -> DataFrame:

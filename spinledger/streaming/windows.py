@@ -57,12 +57,17 @@ class WindowReport(BatchwiseJob):
 
     def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
         pairs = decode.with_pairs(stream).select("arrived_at", "artist_name", "duration_ms")
-        return with_heartbeat(pairs) if live else pairs
+        # Catching up says nothing about the present, so only a live run goes by the wall clock.
+        now = F.current_timestamp()
+        is_heartbeat = F.col("arrived_at").isNull()
+        clock = F.when(~is_heartbeat, F.least("arrived_at", now))
+        return with_heartbeat(pairs).withColumns({"clock": clock, "idle": F.when(F.lit(live), now)})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            now = F.lit(int(time.time()))
-            clock = batch.agg(F.least(F.unix_seconds(F.max("arrived_at")), now)).first()[0]
+            clock = batch.agg(F.unix_seconds(F.coalesce(F.max("clock"), F.max("idle")))).first()[0]
+            if clock is None:
+                return
             through = (clock - self.grace_seconds) // self.window_seconds * self.window_seconds
             sums = window_totals(decode.usable(batch), "arrived_at", self.window_seconds)
             # Batches take the even steps, and leave the odd ones to `close_all`.
