@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
+import time
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -20,9 +21,8 @@ def run_sql(statement: str, data_dir: Path) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows, in any order."""
-    found = actual.toArrow()
     assert sorted(found.column_names) == sorted(expected.column_names)
     found, expected = _plain(found), _plain(expected.select(found.column_names))
     assert found.schema.types == expected.schema.types
@@ -38,6 +38,24 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def records(table: DataFrame | pa.Table) -> list[dict]:
+    """The rows as dictionaries, with instants as naive UTC times."""
+    return _plain(table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+
+
+def wait_until(condition: Callable[[], object], seconds: float = 90) -> None:
+    """Poll until the condition holds, and fail if it does not in time."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.3)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as text, in its final form if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings inside the block."""

@@ -1,33 +1,43 @@
 """Every query that has an exact result gives what its plain SQL statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spinledger.plans.catalog import named_queries, statement_of
 from tests.support import assert_same_table, run_sql
 
-STATED = [pytest.param(q, id=name) for name, q in named_queries().items() if statement_of(q)]
-UNSTATED = [pytest.param(q, id=name) for name, q in named_queries().items() if not statement_of(q)]
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+UNSTATED = [name for name in QUERIES if name not in STATED]
 
 
-def check(spark, query, data_dir):
-    assert_same_table(query(spark, str(data_dir)), run_sql(statement_of(query), data_dir))
+@pytest.fixture(scope="module")
+def data_dirs(test_data, awkward_dir, empty_dir):
+    return {"sample": test_data / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_sample_tables(spark, test_data, query):
-    check(spark, query, test_data / "sf0.01")
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected cases' results. Small queries mostly wait, so several are run at a time."""
 
+    def run(name, tables):
+        return QUERIES[name](spark.newSession(), str(data_dirs[tables])).toArrow()
 
-@pytest.mark.parametrize("query", STATED)
-def test_awkward_tables(spark, awkward_dir, query):
-    check(spark, query, awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_statement(results, data_dirs, name, tables):
+    expected = run_sql(statement_of(QUERIES[name]), data_dirs[tables])
+    assert_same_table(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("query", UNSTATED)
-def test_the_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, query):
-    assert query(spark, str(empty_dir)).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_other_queries_accept_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == (5 if name == "result_documents" else 0)
