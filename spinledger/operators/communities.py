@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 TOLERANCE = 0.05
 
 # If all nodes moved at once, neighbours would keep swapping communities.
-_MOVING_PERCENT = 70
-_FRUITLESS_SWEEPS = 2
+_MOVING_SHARE = 0.7
+_FRUITLESS_SWEEPS = 3
 
 
 def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -91,43 +91,41 @@ def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) ->
     Each node also gets its part of the `modularity` before the move, and its `prospect`: what its
     best move would add if no other node moved.
     """
-    source, volume, strength = F.col("source"), F.col("volume"), F.col("strength")
     volumes = nodes.groupBy("community").agg(
-        F.sum(strength).alias("volume"), (F.count("*") == 1).alias("is_single")
+        F.sum("strength").alias("volume"), (F.count("*") == 1).alias("is_single")
     )
     placed = lookup(nodes.selectExpr("node AS target", "community"), volumes, "community")
-    is_loop = source == F.col("target")
     links = (
         lookup(graph, placed, "target")
-        .groupBy(source, strength, "community", volume, "is_single")
+        .groupBy("source", "strength", "community", "volume", "is_single")
         .agg(
-            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("weight"),
-            F.sum("weight").alias("with_loop"),
-            F.bool_or(is_loop).alias("is_own"),
-            F.max(F.hash("target", F.lit(sweep))).alias("luck"),
+            F.expr("sum(if(source = target, 0, weight)) AS weight"),
+            F.expr("sum(weight) AS with_loop"),
+            F.expr("bool_or(source = target) AS is_own"),
+            F.expr(f"max(hash(target, 'sweep {sweep}')) AS luck"),
         )
     )
-
-    is_own, share, own_luck = F.col("is_own"), strength / total_weight, F.hash(source, F.lit(sweep))
-    value = F.col("weight") - share * (volume - F.when(is_own, strength).otherwise(0))
-    # Ties go to staying, and otherwise by luck.
-    preference = value + F.when(is_own, 1e-6).otherwise(F.col("luck") * 1e-16)
-    # Of two nodes that are each alone, only the lighter may join the other.
-    may_absorb = ~F.col("is_single") | is_own | (volume > strength)
-    may_absorb |= (volume == strength) & (F.col("luck") > own_luck)
-    community = (
-        F.when(
-            F.bool_or(is_own & F.col("is_single")),
-            F.max_by("community", F.when(may_absorb, preference)),
-        )
-        .when(F.pmod(own_luck, F.lit(100)) < _MOVING_PERCENT, F.max_by("community", preference))
-        .otherwise(F.max_by("community", is_own))
+    options = links.selectExpr(
+        "*",
+        f"hash(source, 'sweep {sweep}') AS own_luck",
+        f"with_loop - strength / {total_weight} * volume AS surplus",
+        f"weight - strength / {total_weight} * (volume - if(is_own, strength, 0)) AS gain",
+    ).selectExpr(
+        "*",
+        # Ties go to staying, and otherwise by luck.
+        "gain + if(is_own, 1e-6, luck * 1e-16) AS preference",
+        # Of two nodes that are each alone, only the lighter may join the other.
+        "is_own OR NOT is_single OR (volume, luck) > (strength, own_luck) AS takes_singles",
     )
-    inside = F.max(F.when(is_own, F.col("with_loop") - share * volume))
-    prospect = 2 * (F.max(value) - F.max(F.when(is_own, value)))
-    moves = links.groupBy(source, strength).agg(
-        community.alias("community"),
-        (inside / total_weight).alias("modularity"),
-        (prospect / total_weight).alias("prospect"),
+    return options.groupBy(F.col("source").alias("node"), "strength").agg(
+        F.expr(
+            f"""CASE
+                WHEN bool_or(is_own AND is_single)
+                    THEN max_by(community, if(takes_singles, preference, NULL))
+                WHEN max(own_luck) / pow(2, 32) + 0.5 < {_MOVING_SHARE}
+                    THEN max_by(community, preference)
+                ELSE max_by(community, is_own) END AS community"""
+        ),
+        F.expr(f"max_by(surplus, is_own) / {total_weight} AS modularity"),
+        F.expr(f"2 * (max(gain) - max_by(gain, is_own)) / {total_weight} AS prospect"),
     )
-    return moves.withColumnRenamed("source", "node")

@@ -4,13 +4,17 @@ No node's neighbours are ever gathered, so a hub that touches most of the graph
 Every pass is written to the shared folder, which bounds the lineage and survives lost executors.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import lookup
 from spinledger.sources.scratch import materialize, materialize_and_measure
 
-_RANK_STEPS_PER_PASS = 6
+log = logging.getLogger(__name__)
+
+_RANK_STEPS_PER_PASS = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,36 +64,46 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     If a step moves every score by between a and b times the score that a node gets from random
     jumps, then every relative error also lies between a and b. Passes go on until b - a is small.
     """
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    share = (F.col("weight") * damping / F.col("leaving")).alias("share")
-    links = materialize(lookup(edges, leaving, "source").select("source", "target", share))
-    nodes = materialize(
-        links.select(F.posexplode(F.array("target", "source")).alias("has_exit", "source"))
-        .groupBy("source")
-        .agg(F.max("has_exit").alias("has_exit"))
-    )
+    links, score, is_self = _walk(edges, damping), F.col("score"), F.col("is_self")
+    change = score - F.col("former")
 
-    def step(scores: DataFrame, basis: DataFrame) -> DataFrame:
-        flows = lookup(links, scores.select("source", "score"), "source").select(
-            F.col("target").alias("source"), (F.col("share") * F.col("score")).alias("score")
+    def step(scores: DataFrame, jump: float) -> DataFrame:
+        flows = lookup(links, scores.select("source", score), "source")
+        return flows.groupBy(F.col("target").alias("source")).agg(
+            (jump + F.sum(F.when(is_self, 0.0).otherwise(F.col("share") * score))).alias("score"),
+            F.sum(F.when(is_self, score)).alias("former"),
+            F.sum(F.when(is_self, F.col("share"))).alias("jumping"),
         )
-        sums = [F.sum(name).alias(name) for name in basis.columns if name != "source"]
-        return basis.unionByName(flows, allowMissingColumns=True).groupBy("source").agg(*sums)
 
-    score, change = F.col("score"), F.col("score") - F.col("former")
-    scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    scores, jump = links.where(is_self).withColumn("score", F.lit(1.0)), 1 - damping
     while True:
-        jumps = nodes.withColumn("score", F.lit(jump))
-        for _ in range(_RANK_STEPS_PER_PASS - 1):
-            scores = step(scores, jumps)
-        former = scores.select("source", score.alias("former"))
+        # The steps of one pass share a single shuffle of the links.
+        for _ in range(_RANK_STEPS_PER_PASS):
+            scores = step(scores, jump)
         scores, found = materialize_and_measure(
-            step(scores, jumps.unionByName(former, allowMissingColumns=True)),
+            scores,
             spread=F.max(change) - F.min(change),
             total=F.sum(score),
-            jump=F.avg(score * (1 - damping * F.col("has_exit"))),
+            jump=F.avg(score * F.col("jumping")),
         )
-        if found["total"] is None or found["spread"] <= jump * tolerance / 2:
+        log.debug("After a pass: %s", found)
+        if found["total"] is None or found["spread"] <= jump * tolerance * 0.9:
             normalized = score / F.lit(found["total"]).cast("double")
             return scores.select(F.col("source").alias("node"), normalized.alias("score"))
         jump = found["jump"]
+
+
+def _walk(edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` of a node's score that follows each edge and, in its row `is_self`, that jumps."""
+    nodes = (
+        edges.select(F.posexplode(F.array("target", "source")).alias("leaves", "source"), "weight")
+        .groupBy("source")
+        .agg(F.sum(F.col("weight") * F.col("leaves")).alias("leaving"))
+    )
+    follows = lookup(edges, nodes, "source").select(
+        "source", "target", F.col("weight") * damping / F.col("leaving"), F.lit(False)
+    )
+    jumps = nodes.select(
+        "source", "source", F.when(F.col("leaving") > 0, 1 - damping).otherwise(1.0), F.lit(True)
+    )
+    return materialize(follows.union(jumps).toDF("source", "target", "share", "is_self"))

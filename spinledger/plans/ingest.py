@@ -82,9 +82,9 @@ def history_to_events(
     return ingest.accepted(rows)
 
 
-def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store the rows that ingest skips, each with its place in its file and the offending cell."""
-    return materialize(ingest.rejected(ingest.read_rows(_cells(spark, data_dir))))
+    return materialize(ingest.rejected(ingest.read_rows(_cells(spark, data_dir))), destination)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

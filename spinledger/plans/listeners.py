@@ -53,9 +53,11 @@ def artist_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.artist_transitions(_plays(spark, data_dir))
 
 
-def approx_artist_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_artist_audience(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Each artist's distinct listeners per month and overall, from stored monthly sketches."""
-    stored = materialize(audience.monthly_sketches(_plays(spark, data_dir)))
+    stored = materialize(audience.monthly_sketches(_plays(spark, data_dir)), destination)
     return audience.audience_by_period(stored)
 
 

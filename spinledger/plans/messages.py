@@ -34,10 +34,12 @@ def event_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Store, bytes untouched, the messages that either consumer rejects, and list the reasons."""
-    quarantine = materialize(topic_health.unusable_messages(_to_parse(spark, data_dir)))
-    return quarantine.drop("arrived_at", "msg_key", "msg_value")
+    unusable = topic_health.unusable_messages(_to_parse(spark, data_dir))
+    return materialize(unusable, destination).drop("arrived_at", "msg_key", "msg_value")
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A file stream otherwise passes over files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class Folder:
     """A path, with the few file operations that DataFrame readers and writers lack."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spinledger.operators.columns import with_computed
 from spinledger.operators.ordered import BLOCK, with_running
 from spinledger.session import fallback_settings, listing_settings
+from spinledger.sources.folders import ANY_FILE_AGE
 from spinledger.sources.scratch import materialize
 
 # The headers that are read, in their export and their short spelling, and the column for each.
@@ -79,8 +80,8 @@ def watch_history(
     return (
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(path)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .load(path, recursiveFileLookup=True)
         .select("path")
     )
 

@@ -27,13 +27,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return shared_folder(spark).temporary_child(label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a written table.
+def materialize(rows: DataFrame, destination: str | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a table, written to a new folder or to scratch space.
 
     This cuts the lineage and, unlike `checkpoint`, gives the optimizer the true size, so that a
     join broadcasts the table only while it is under the session's threshold.
     """
-    path = (scratch_folder(rows.sparkSession, "table") / "rows").path
+    path = destination or (scratch_folder(rows.sparkSession, "table") / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

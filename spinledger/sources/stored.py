@@ -5,7 +5,6 @@ there is skipped, so a batch that Spark runs again after a failure changes nothi
 one writer and any number of readers.
 """
 
-import time
 from collections import deque
 from collections.abc import Callable, Iterable
 from functools import partial
@@ -15,14 +14,16 @@ from pyspark.sql import DataFrame
 
 from spinledger.session import run_together
 from spinledger.sources.folders import Folder
+from spinledger.sources.tables import empty_table
 
-# How long a superseded folder stays for the readers that are still on it.
-RETENTION_SECONDS = 600
+# For how many batches a superseded folder stays, for the readers that are still on it.
+GRACE_BATCHES = 60
 
 
-def _read(folder: Folder, names: Iterable[str], schema: str, file_format: str = "parquet"):
-    paths = [(folder / name).path for name in names]
-    return folder.spark.read.schema(schema).format(file_format).load(paths)
+def _read(folder: Folder, names: list[str], schema: str) -> DataFrame:
+    if not names:
+        return empty_table(folder.spark, schema)
+    return folder.spark.read.schema(schema).parquet(*[(folder / name).path for name in names])
 
 
 def _batch_name(batch_id: int) -> str:
@@ -45,37 +46,36 @@ class AppendLog:
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return _read(self.folder, self.folder.names(), self.schema, self.file_format)
+        if not self.folder.exists():
+            return empty_table(self.folder.spark, self.schema)
+        reader = self.folder.spark.read.schema(self.schema)
+        return reader.load(self.folder.path, self.file_format, recursiveFileLookup=True)
 
 
 class _Housekeeping:
-    """Deletes superseded folders after a delay, but only those that this run has written."""
+    """Deletes superseded folders some batches later, but only those that this run has written."""
 
-    def __init__(self, retention_seconds: float):
-        self._retention_seconds = retention_seconds
+    def __init__(self, grace_batches: int):
+        # What a batch replaces must outlive it, in case that batch is run again.
+        self._grace_batches = max(grace_batches, 1)
         self._current: dict[str, Folder] = {}
-        self._superseded: deque[tuple[float, Folder]] = deque()
+        self._superseded: deque[list[Folder]] = deque()
 
     def record(self, name: str, folder: Folder, replaces: Iterable[str]) -> None:
-        # Expire first: what this batch replaces must survive in case the batch is run again.
-        now = time.monotonic()
-        while self._superseded and self._superseded[0][0] <= now:
-            self._superseded.popleft()[1].discard()
-        for old in replaces:
-            if old in self._current:
-                self._superseded.append((now + self._retention_seconds, self._current.pop(old)))
+        self._superseded.append([self._current.pop(old) for old in self._current.keys() & replaces])
         self._current[name] = folder
+        if len(self._superseded) > self._grace_batches:
+            for expired in self._superseded.popleft():
+                expired.discard()
 
 
 class Snapshots:
     """Small tables that each batch replaces, all at once. `schemas` names the tables."""
 
-    def __init__(
-        self, folder: Folder, schemas: dict[str, str], retention_seconds: float = RETENTION_SECONDS
-    ):
+    def __init__(self, folder: Folder, schemas: dict[str, str], grace_batches: int = GRACE_BATCHES):
         self.folder = folder
         self.schemas = schemas
-        self._housekeeping = _Housekeeping(retention_seconds)
+        self._housekeeping = _Housekeeping(grace_batches)
 
     def publish(self, tables: dict[str, DataFrame], batch_id: int) -> None:
         """Make `tables` the newest snapshot, unless this batch has already published one."""
@@ -138,13 +138,13 @@ class MergedTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         fan_in: int = 8,
-        retention_seconds: float = RETENTION_SECONDS,
+        grace_batches: int = GRACE_BATCHES,
     ):
         self.folder = folder
         self.schema = schema
         self._merge = merge
         self._fan_in = fan_in
-        self._housekeeping = _Housekeeping(retention_seconds)
+        self._housekeeping = _Housekeeping(grace_batches)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in `rows`, one per key, unless this batch or a later one is already in."""

@@ -29,6 +29,11 @@ def column_names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(",")]
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty and runs no task for."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies."""
     return f"{data_dir}/{name}.parquet"
@@ -40,7 +45,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A table of any real size has more splits than there are cores and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:

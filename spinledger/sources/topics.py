@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.sources.folders import Folder
+from spinledger.sources.folders import ANY_FILE_AGE, Folder
 from spinledger.sources.slices import slices_in_order
-from spinledger.sources.tables import TOPIC_MESSAGES
+from spinledger.sources.tables import TOPIC_MESSAGES, empty_table
 
 MESSAGE_SCHEMA = f"{TOPIC_MESSAGES}, headers MAP<STRING, STRING>"
 POSITION_SCHEMA = "topic STRING, topic_partition BIGINT, next_offset BIGINT"
@@ -29,6 +29,7 @@ SEND_RETRIES = 5
 RETRY_BACKOFF_MS = 500
 
 _KAFKA_LATEST = -1
+_MESSAGES_PER_TASK = 500_000
 _SEQ_PER_MILLISECOND = 2**21
 
 
@@ -46,7 +47,7 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
         if not Folder(spark, self.path).exists():
-            return spark.read.schema(MESSAGE_SCHEMA).parquet()
+            return empty_table(spark, MESSAGE_SCHEMA)
         return self._load(spark.read)
 
     def end_positions(self, spark: SparkSession) -> DataFrame:
@@ -56,7 +57,10 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
         """A stream of the messages from `positions` on, or from the first if none are given."""
-        messages = self._load(spark.readStream)
+        folder = Folder(spark, self.path)
+        if not folder.exists():
+            folder.create()
+        messages = self._load(spark.readStream.option("maxFileAge", ANY_FILE_AGE))
         if positions is None:
             return messages
         already_read = F.col("topic_offset") < F.col("next_offset")
@@ -113,7 +117,7 @@ class KafkaTopic:
 
     def end_positions(self, spark: SparkSession) -> DataFrame:
         """No rows: the brokers start a partition that has no position at its end by themselves."""
-        return spark.read.schema(POSITION_SCHEMA).parquet()
+        return empty_table(spark, POSITION_SCHEMA)
 
     def subscribe(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
         """A stream of the messages from `positions` on, or from the first if none are given."""
@@ -128,20 +132,21 @@ class KafkaTopic:
         popular key. Delivery is at least once; the header `publication` carries the token, by
         which, with the other headers, a repeat can be recognised.
         """
-        spark = messages.sparkSession
+        reader = messages.sparkSession.read.schema(messages.schema)
         waves = math.ceil(messages.count() / self.messages_per_wave)
         if waves <= 1:
             self._send(to_kafka_records(messages, token))
             return
         for wave in slices_in_order(messages, "send_order", waves):
-            self._send(to_kafka_records(spark.read.schema(messages.schema).parquet(wave.path), token))
+            self._send(to_kafka_records(reader.parquet(wave.path), token))
 
     def read_options(self, positions: DataFrame | None) -> dict[str, str]:
-        """The options of Spark's Kafka source."""
+        """The options of Spark's Kafka source. A busy partition is read by several tasks."""
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "includeHeaders": "true",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             "startingOffsets": "earliest" if positions is None else self._offsets(positions),
         }
 

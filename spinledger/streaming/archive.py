@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spinledger.functions.times import utc_date
 from spinledger.sources.folders import Folder
+from spinledger.sources.tables import empty_table
 from spinledger.sources.topics import MESSAGE_SCHEMA
 from spinledger.streaming.job import StreamJob
 
@@ -26,13 +27,13 @@ class TopicCopy(StreamJob):
         self._partition_by = partition_by
         self.output = folder / "messages"
 
-    def writer(self, stream: DataFrame, live: bool) -> DataStreamWriter:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self._shape(stream).writeStream.format("parquet")
         return writer.partitionBy(list(self._partition_by)).option("path", self.output.path)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        nothing = self._shape(self.spark.read.schema(MESSAGE_SCHEMA).parquet())
+        nothing = self._shape(empty_table(self.spark, MESSAGE_SCHEMA))
         if not self.output.names():
             return nothing
         return self.spark.read.schema(nothing.schema).parquet(self.output.path)

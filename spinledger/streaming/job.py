@@ -35,21 +35,26 @@ class StreamJob(ABC):
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
+        self.is_live = False
+        self._checkpoint = folder / "checkpoint"
+        self._began_at = folder / "start_positions"
 
     @abstractmethod
-    def writer(self, stream: DataFrame, live: bool) -> DataStreamWriter:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and its sink."""
 
     def start(self, stream: DataFrame, live: bool = False) -> StreamingQuery:
         """Start a live or a catch-up run and return at once."""
+        self.is_live = live
         trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
+        writer = self.writer(stream).trigger(**trigger)
         settings = dict(STREAM_SETTINGS)
         if is_local(self.spark):
-            # State is never coalesced, and Spark's default of 200 stores is too many for one machine.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        writer = self.writer(stream, live).trigger(**trigger)
+            # State is never coalesced, and the default of 200 stores is too many for one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         with fallback_settings(self.spark, settings):
-            return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+            return writer.start(checkpointLocation=self._checkpoint.path)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that is there now, and return when it is done."""
@@ -63,22 +68,21 @@ class StreamJob(ABC):
         Unless `from_start` says otherwise, a job that first runs live begins at the newest message
         and one that first catches up begins at the oldest. Later runs always resume.
         """
-        positions = self.folder / "start_positions"
-        is_new = not (positions.exists() or (self.folder / "checkpoint").exists())
-        if is_new and not (not live if from_start is None else from_start):
-            positions.write_table(self.start_positions(topic))
-        return self.start(topic.subscribe(self.spark, self.pinned_positions()), live)
+        if from_start is None:
+            from_start = not live
+        if not (from_start or self._began_at.exists() or self._checkpoint.exists()):
+            self._began_at.write_table(self.start_positions(topic))
+        return self.start(topic.subscribe(self.spark, self.began_at()), live)
 
     def start_positions(self, topic: Topic) -> DataFrame:
-        """Where a new job that does not read from the start begins."""
+        """Where a new job that does not read from the start is to begin."""
         return topic.end_positions(self.spark)
 
-    def pinned_positions(self) -> DataFrame | None:
-        """Where this job began, or None if it reads from the start."""
-        positions = self.folder / "start_positions"
-        if not positions.exists():
+    def began_at(self) -> DataFrame | None:
+        """The positions at which this job began, or None if it reads from the start."""
+        if not self._began_at.exists():
             return None
-        return self.spark.read.schema(POSITION_SCHEMA).parquet(positions.path)
+        return self.spark.read.schema(POSITION_SCHEMA).parquet(self._began_at.path)
 
 
 class BatchwiseJob(StreamJob):
@@ -86,7 +90,7 @@ class BatchwiseJob(StreamJob):
 
     output_mode = "append"
 
-    def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark's streaming operators do."""
         return stream
 
@@ -94,8 +98,8 @@ class BatchwiseJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. After a failure the same batch comes again, and must count only once."""
 
-    def writer(self, stream: DataFrame, live: bool) -> DataStreamWriter:
-        rows = self.prepare(stream, live)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        rows = self.prepare(stream)
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
 
 

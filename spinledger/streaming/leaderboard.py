@@ -34,7 +34,7 @@ class LeaderboardFeed(BatchwiseJob):
         """The current entry, for a reader that has just joined; no rows before the first event."""
         return dashboard.leaderboard_entry(self._leaders.read()["leaders"])
 
-    def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         plays = dashboard.single_plays(normalize_events(stream), "artist_name")
         return ranking.with_group_totals(plays, [], "artist_name").drop("total_ms")
 

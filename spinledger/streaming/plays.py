@@ -34,7 +34,7 @@ class ArtistDays(BatchwiseJob):
         """One row per play date and artist."""
         return self._table.read()
 
-    def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
             parse_moment(F.col("play_time")).cast("date").alias("play_date"),
             "artist_name",
@@ -91,7 +91,7 @@ class SlidingTopArtists(BatchwiseJob):
         """The leading artists of every window that has a play."""
         return self._rankings.read()
 
-    def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         pane = period_number(F.unix_micros("arrived_at"), self._pane_us).alias("pane")
         return dashboard.single_plays(stream, pane, "artist_name")
 
@@ -158,7 +158,7 @@ class ResendFreeStats(BatchwiseJob):
         resent = (F.col("plays") - F.col("unique_plays")).alias("resent_plays")
         return self._table.read().select("artist_name", "plays", "unique_plays", resent, "unique_ms")
 
-    def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         own_identity = F.when(non_empty(F.col("event_time")).isNull(), F.col("seq"))
         fields = F.struct(*WIRE_COLUMNS, own_identity.alias("seq"))
         plays = stream.withColumns(
@@ -209,7 +209,7 @@ class ArtistMilestones(BatchwiseJob):
         """All milestones so far."""
         return self._feed.read()
 
-    def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("artist_name", "seq", "arrived_at", F.lit(1).alias("plays"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -250,7 +250,7 @@ class HeavyArtists(BatchwiseJob):
         counters = self.summary.read()["counters"].where(may_reach)
         return counters.withColumnRenamed("plays", "estimated_plays")
 
-    def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("artist_name", F.lit(1).alias("plays"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

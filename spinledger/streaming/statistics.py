@@ -13,7 +13,7 @@ from spinledger.operators.topic_health import saved_positions
 from spinledger.session import run_together
 from spinledger.sources.folders import Folder
 from spinledger.sources.stored import AppendLog, Snapshots
-from spinledger.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, column_names
+from spinledger.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, column_names, empty_table
 from spinledger.sources.topics import PARTITION_KEYS, Topic
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.streaming.views import RECENT_SCHEMA, ArtistTotals, HourlyCounts, RecentEvents, View
@@ -44,7 +44,7 @@ class EventConsumer(BatchwiseJob):
         self.time_fields = time_fields
         self.quarantine = AppendLog(folder / "quarantine", f"{TOPIC_MESSAGES}, reject_reason STRING")
 
-    def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         # Only the quarantine needs the bytes, so the cached batch is spared them for good messages.
         is_bad = F.col("duration_ms").isNull()
         raw = {name: F.when(is_bad, F.col(name)) for name in ("msg_key", "msg_value")}
@@ -90,11 +90,11 @@ class ListeningStats(EventConsumer):
 
     def results(self) -> dict[str, DataFrame]:
         """The tables last published, by name. Before the first batch: empty lists and zeros."""
-        nothing_yet = self._published.newest_batch() is None
-        results = self._published.read(before=0 if nothing_yet else None)
-        if nothing_yet:
-            results["totals"] = dashboard.listening_totals(self.artists.read(before=0))
-        return results
+        if self._published.newest_batch() is not None:
+            return self._published.read()
+        lists = {name: empty_table(self.spark, schema) for name, schema in RESULT_SCHEMAS.items()}
+        no_artists = empty_table(self.spark, self.artists.schema)
+        return lists | {"totals": dashboard.listening_totals(no_artists)}
 
     def overview(self) -> DataFrame:
         """The four results as one table, with a `section` for each."""
@@ -147,7 +147,7 @@ class GroupConsumer(EventConsumer):
 
     def conclude(self, batch: DataFrame, batch_id: int) -> None:
         reached = batch.select(*PARTITION_KEYS, (F.col("topic_offset") + 1).alias("next_offset"))
-        if batch_id == 0 and (began_at := self.pinned_positions()) is not None:
+        if batch_id == 0 and (began_at := self.began_at()) is not None:
             reached = reached.unionByName(began_at)
         commits = reached.groupBy(F.lit(self.group).alias("consumer_group"), *PARTITION_KEYS).agg(
             F.max("next_offset").alias("next_offset"), F.current_timestamp().alias("committed_at")

@@ -55,61 +55,63 @@ class WindowReport(BatchwiseJob):
         """All closed windows with their bounds, total and line."""
         return self.totals.read().withColumn("report_line", _line())
 
-    def prepare(self, stream: DataFrame, live: bool) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         pairs = decode.with_pairs(stream).select("arrived_at", "artist_name", "duration_ms")
-        # Catching up says nothing about the present, so only a live run goes by the wall clock.
-        now = F.current_timestamp()
-        is_heartbeat = F.col("arrived_at").isNull()
-        clock = F.when(~is_heartbeat, F.least("arrived_at", now))
-        return with_heartbeat(pairs).withColumns({"clock": clock, "idle": F.when(F.lit(live), now)})
+        return with_heartbeat(pairs).withColumn("now", F.current_timestamp())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            clock = batch.agg(F.unix_seconds(F.coalesce(F.max("clock"), F.max("idle")))).first()[0]
-            if clock is None:
-                return
-            through = (clock - self.grace_seconds) // self.window_seconds * self.window_seconds
-            sums = window_totals(decode.usable(batch), "arrived_at", self.window_seconds)
+            times = [F.unix_seconds(F.max(name)) for name in ("arrived_at", "now")]
+            newest, now = batch.agg(*times).first()
             # Batches take the even steps, and leave the odd ones to `close_all`.
-            self._advance(2 * batch_id, through, sums)
+            if newest is not None:
+                sums = window_totals(decode.usable(batch), "arrived_at", self.window_seconds)
+                self._advance(2 * batch_id, self._last_end_due(min(newest, now)), sums)
+            elif self.is_live and now is not None:
+                self._advance(2 * batch_id, self._last_end_due(now))
+        self._write_out(2 * batch_id)
 
     def close_all(self) -> None:
         """Close the windows that are still open. Call it when a bounded input has been read."""
-        step = self._pending.newest_batch()
-        if step is None:
-            return
         windows = self._pending.read()["windows"]
         last_end = windows.agg(F.unix_seconds(F.max("window_end"))).first()[0]
         if last_end is not None:
-            self._advance(step | 1, last_end, windows.drop("state").limit(0))
+            step = self._pending.newest_batch() | 1
+            self._advance(step, last_end)
+            self._write_out(step)
 
-    def _advance(self, step: int, through: int, sums: DataFrame) -> None:
-        """Add `sums` to the open windows, and close those that end at or before `through`.
+    def _last_end_due(self, clock: int) -> int:
+        return (clock - self.grace_seconds) // self.window_seconds * self.window_seconds
 
-        What closes is stored first and written out second, so a repeated step writes the same.
-        """
+    def _advance(self, step: int, through: int, sums: DataFrame | None = None) -> None:
+        """Add `sums` to the open windows, and mark those that end at or before `through`."""
         before = self._pending.read(before=step)
-        was_through = _closed_through(before)
+        (was_through,) = before["clock"].first() or [_BEFORE_ALL_TIME]
         through = max(through, was_through)
+        windows = before["windows"].where(F.col("state") == "open").drop("state")
+        if sums is not None:
+            windows = _summed(sums.unionByName(windows))
+        elif through == was_through:
+            return
         end = F.unix_seconds("window_end")
         state = F.when(end > through, "open").when(end > was_through, "closed").otherwise("late")
-        still_open = before["windows"].where(F.col("state") == "open").drop("state")
         clock = self.spark.range(through, through + 1, numPartitions=1).toDF("closed_through")
-        windows = _summed(sums.unionByName(still_open)).withColumn("state", state)
-        self._pending.publish({"windows": windows, "clock": clock}, step)
-        self._write_out(self._pending.read()["windows"], step)
+        self._pending.publish({"windows": windows.withColumn("state", state), "clock": clock}, step)
 
-    def _write_out(self, windows: DataFrame, step: int) -> None:
+    def _write_out(self, step: int) -> None:
+        """Write what the step has marked. That is already stored, so a repeat writes the same."""
+        if self._pending.newest_batch(before=step + 1) != step:
+            return
+        state = F.col("state")
+        finished = self._pending.read(before=step + 1)["windows"].where(state != "open")
         outputs = {"closed": self.lines, "late": self.late_lines}
-        finished = windows.where(F.col("state") != "open")
-        counts = finished.agg(*[F.count_if(F.col("state") == state) for state in outputs]).first()
         writes = [
-            partial(output.append, windows.where(F.col("state") == state).select(_line()), step)
-            for (state, output), count in zip(outputs.items(), counts, strict=True)
-            if count
+            partial(outputs[name].append, finished.where(state == name).select(_line()), step)
+            for name in finished.agg(F.collect_set(state)).first()[0]
         ]
         if writes:
-            run_together(self.spark, [*writes, partial(self.totals.upsert, finished.drop("state"), step)])
+            writes.append(partial(self.totals.upsert, finished.drop("state"), step))
+            run_together(self.spark, writes)
 
 
 class WallClockWindows(StreamJob):
@@ -125,7 +127,7 @@ class WallClockWindows(StreamJob):
         self.console = console
         self._output = folder / "windows"
 
-    def writer(self, stream: DataFrame, live: bool) -> DataStreamWriter:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         pairs = with_heartbeat(decode.artist_duration_pairs(stream))
         stamped = pairs.withColumn("now", F.current_timestamp()).withWatermark("now", "0 seconds")
         # Heartbeats have no duration, so a window that holds nothing else has no total.
@@ -155,8 +157,3 @@ def _line() -> Column:
 def _summed(windows: DataFrame) -> DataFrame:
     keys = ("window_start", "window_end", "artist_name")
     return windows.groupBy(*keys).agg(F.sum("total_ms").alias("total_ms"))
-
-
-def _closed_through(snapshot: dict[str, DataFrame]) -> int:
-    clock = snapshot["clock"].first()
-    return clock.closed_through if clock else _BEFORE_ALL_TIME

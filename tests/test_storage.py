@@ -63,7 +63,7 @@ def test_a_log_takes_each_batch_once(spark, folder):
 
 def test_snapshots_expire_only_where_this_run_wrote_them(spark, folder):
     Snapshots(folder, {"rows": SCHEMA}).publish({"rows": counts(spark, 0)}, 0)
-    snapshots = Snapshots(folder, {"rows": SCHEMA}, retention_seconds=0)
+    snapshots = Snapshots(folder, {"rows": SCHEMA}, grace_batches=1)
     for batch_id in (1, 2, 3, 4):
         snapshots.publish({"rows": counts(spark, batch_id)}, batch_id)
     snapshots.publish({"rows": counts(spark, 99)}, 4)
@@ -73,7 +73,7 @@ def test_snapshots_expire_only_where_this_run_wrote_them(spark, folder):
 
 
 def test_a_merged_table_stays_right_and_compact_over_many_batches(spark, folder):
-    table = MergedTable(folder, SCHEMA, summed, fan_in=3, retention_seconds=0)
+    table = MergedTable(folder, SCHEMA, summed, fan_in=3, grace_batches=1)
     batches = range(0, 22, 2)
     for done, batch_id in enumerate(batches):
         table.upsert(counts(spark, -1, batch_id), batch_id)
