@@ -12,7 +12,6 @@ from spinledger.operators import dashboard, decode
 from spinledger.operators.timeline import WINDOW_SECONDS
 from spinledger.plans.catalog import named_queries
 from spinledger.session import build_session
-from spinledger.sources.folders import Folder
 from spinledger.sources.tables import OFFSET_COMMITS
 from spinledger.sources.topics import DEFAULT_PARTITIONS, DEFAULT_TOPIC, Topic, open_topic
 from spinledger.streaming.archive import RawArchive
@@ -23,6 +22,7 @@ from spinledger.streaming.statistics import RESULT_SCHEMAS, GroupConsumer, Liste
 from spinledger.streaming.system import ListeningSystem
 from spinledger.streaming.views import ArtistTotals
 from spinledger.streaming.windows import GRACE_SECONDS, WallClockWindows, WindowReport
+from spinledger.toolkit.folders import Folder
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

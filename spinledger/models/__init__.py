@@ -1 +1 @@
-"""Jobs that learn from plays. Their results are judged by accuracy, not by exact values."""
+"""Jobs that learn from plays. Their results have an accuracy, not one right value."""

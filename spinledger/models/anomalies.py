@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.sources.scratch import materialize
+from spinledger.toolkit.scratch import materialize
 
 # Each sign of automation, the measure that shows it, and the least spread that counts as normal.
 # The floor keeps a very uniform population from making small differences look extreme.
@@ -38,9 +38,8 @@ def score_listeners(plays: DataFrame, threshold: float = 4.0, least_plays: int =
         median, high = norms[sign] or (0.0, 0.0)
         excess = (F.expr(measure) - median) / max(high - median, least_spread)
         scores[sign] = F.greatest(excess, F.lit(0.0))
-    strongest = F.greatest(
-        *[F.struct(score.alias("score"), F.lit(sign).alias("sign")) for sign, score in scores.items()]
-    )
+    named = [F.struct(scores[sign].alias("score"), F.lit(sign).alias("sign")) for sign in scores]
+    strongest = F.greatest(*named)
     return measures.withColumns(
         {
             **{f"{sign}_score": score for sign, score in scores.items()},

@@ -7,19 +7,19 @@ Word2Vec, it never needs the vocabulary on one machine.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.text import UNKNOWN
-from spinledger.operators.columns import with_computed
-from spinledger.operators.graphs import undirected
-from spinledger.operators.joins import lookup
 from spinledger.operators.plays import of_known_artists
-from spinledger.operators.ranking import top_rows
 from spinledger.operators.sessions import with_previous
-from spinledger.sources.scratch import materialize, materialize_and_measure
+from spinledger.toolkit.columns import with_computed
+from spinledger.toolkit.graphs import undirected
+from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.ranking import top_rows
+from spinledger.toolkit.scratch import materialize, materialize_and_measure
 
 TRACK = ("artist_name", "track_name")
 
@@ -58,13 +58,13 @@ def continue_queue(
 
     A queue of one track gives that track's most similar tracks. An unknown queue gives no rows.
     """
-    tests = ((F.col("artist_name") == artist) & (F.col("track_name") == track) for artist, track in queue)
-    is_queued = reduce(lambda either, test: either | test, tests, F.lit(False))
+    is_queued = F.lit(False)
+    for artist, track in queue:
+        is_queued |= (F.col("artist_name") == artist) & (F.col("track_name") == track)
     queued = [row.embedding for row in embeddings.where(is_queued).collect()]
-    centre = F.lit([sum(values) / len(queued) for values in zip(*queued, strict=True)])
-    scored = embeddings.where(~is_queued & F.lit(bool(queued))).select(
-        *TRACK, dot(F.col("embedding"), centre.cast("array<double>")).alias("similarity")
-    )
+    centre = F.lit([fmean(values) for values in zip(*queued, strict=True)]).cast("array<double>")
+    others = embeddings.where(~is_queued if queued else F.lit(False))
+    scored = others.select(*TRACK, dot(F.col("embedding"), centre).alias("similarity"))
     return top_rows(scored, [F.desc("similarity"), *TRACK], limit)
 
 
@@ -76,24 +76,28 @@ def dot(left: Column, right: Column) -> Column:
 
 def _blend(offered: DataFrame, size: int) -> DataFrame:
     """Each track's next vector, from the `embedding` that each of its edges offers."""
+    mean_neighbour = _array(size, "sum(total[{i}]) / sum(contexts)")
     tracks, found = materialize_and_measure(
-        offered.groupBy(F.col("source").alias("target")).agg(
-            F.sum("count").alias("contexts"), _array(size, "sum(embedding[{i}] * count)").alias("total")
+        offered.groupBy(F.col("source").alias("target"), F.col("source.artist")).agg(
+            F.sum("count").alias("contexts"),
+            _array(size, "sum(embedding[{i}] * count)").alias("total"),
         ),
-        mean=_array(size, "sum(total[{i}]) / sum(contexts)"),
+        common=mean_neighbour,
     )
-    tracks = tracks.withColumn("artist", F.col("target.artist"))
-    artists = tracks.groupBy("artist").agg(_array(size, "sum(total[{i}]) / sum(contexts)").alias("usual"))
-    # Without their common part the vectors tell tracks apart, instead of all pointing at the hits.
-    vector = f"total[{{i}}] - contexts * common[{{i}}] + {_ARTIST_CONTEXTS} * (usual[{{i}}] - common[{{i}}])"
-    blended = (
-        lookup(tracks, artists, "artist")
-        .withColumn("common", F.lit(found["mean"]).cast("array<double>"))
-        .withColumn("vector", _array(size, vector))
+    artists = tracks.groupBy("artist").agg(mean_neighbour.alias("usual"))
+    blended = lookup(tracks, artists, "artist").withColumns(
+        {"common": F.lit(found["common"]).cast("array<double>"), "lent": F.lit(_ARTIST_CONTEXTS)}
     )
+    # Without their common part the vectors tell tracks apart, instead of all pointing at the hits.
+    vector = _array(size, "total[{i}] + lent * usual[{i}] - (contexts + lent) * common[{i}]")
+    return _with_unit_vector(blended, vector).select("target", "contexts", "embedding")
+
+
+def _with_unit_vector(rows: DataFrame, vector: Column) -> DataFrame:
     length = F.greatest(F.sqrt(dot(F.col("vector"), F.col("vector"))), F.lit(1e-12))
     unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
-    return with_computed(blended, "length", length).select("target", "contexts", unit.alias("embedding"))
+    measured = with_computed(rows.withColumn("vector", vector), "length", length)
+    return measured.withColumn("embedding", unit)
 
 
 def _array(size: int, element: str) -> Column:
@@ -102,4 +106,5 @@ def _array(size: int, element: str) -> Column:
 
 
 def _track_id() -> Column:
-    return F.struct(F.xxhash64("artist_name").alias("artist"), F.xxhash64("track_name").alias("track"))
+    artist, track = map(F.xxhash64, TRACK)
+    return F.struct(artist.alias("artist"), track.alias("track"))

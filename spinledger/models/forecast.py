@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import HOUR_US, period_number
-from spinledger.sources.scratch import materialize
+from spinledger.toolkit.scratch import materialize
 
 WEEK_HOURS = 168
 
@@ -26,7 +26,7 @@ def forecast_last_week(events: DataFrame) -> DataFrame:
         F.explode("hours").alias("hour")
     )
     history = hourly.where(hour < hourly.select(end - WEEK_HOURS).scalar())
-    a_week_on = hourly.select((hour + WEEK_HOURS).alias("hour"), F.col("plays").alias("naive_plays"))
+    a_week_on = hourly.select(hour + WEEK_HOURS, "plays").toDF("hour", "naive_plays")
     return (
         forecast_hours(history, week)
         .join(hourly.withColumnRenamed("plays", "actual_plays"), "hour", "left")

@@ -6,14 +6,14 @@ artists lie at the head of the scene's chart, at most as far down as they have p
 gives the exact top of all artists with work in proportion to the plays, not listeners by artists.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.artist_graph import scenes
-from spinledger.operators.joins import lookup
 from spinledger.operators.plays import of_known_artists
-from spinledger.operators.ranking import top_rows_per_group, with_positions
-from spinledger.sources.scratch import materialize
+from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.ranking import top_rows_per_group, with_positions
+from spinledger.toolkit.scratch import materialize
 
 # Rough scenes recommend as well as polished ones.
 _SCENE_TOLERANCE = 0.15
@@ -45,38 +45,41 @@ def recommend_artists(plays: DataFrame, limit: int = 10, least_artists: int = 5)
         .where(F.col("played") >= least_artists)
     )
     wanted = lookup(tastes, listeners.drop("played"), "listener_id", "inner")
-    score = F.col("taste") / F.col("all_tastes") * F.col("share")
-    by_taste = materialize(_best(_unplayed(wanted, artists, heard, limit), score, limit))
+    by_taste = _unplayed(wanted, artists, heard, limit).withColumn(
+        "score", F.col("taste") / F.col("all_tastes") * F.col("share")
+    )
+    lists = materialize(_best(by_taste, limit))
 
-    served = by_taste.where(F.col("pos") == limit)
-    everyone = F.lit("")
-    underserved = listeners.join(served, "listener_id", "left_anti").withColumn("scene", everyone)
+    underserved = listeners.join(lists.where(F.col("pos") == limit), "listener_id", "left_anti")
     if underserved.isEmpty():
-        return by_taste
-    popular = _unplayed(underserved, artists.withColumn("scene", everyone), heard, limit)
+        return lists
+    one_scene = {"scene": F.lit("all")}
+    by_popularity = _unplayed(
+        underserved.withColumns(one_scene), artists.withColumns(one_scene), heard, limit
+    ).withColumn("score", F.col("share") - 1)
     offers = (
-        by_taste.drop("pos")
-        .unionByName(popular.select("listener_id", "artist_name", (F.col("share") - 1).alias("score")))
+        lists.unionByName(by_popularity, allowMissingColumns=True)
         .groupBy("listener_id", "artist_name")
         .agg(F.max("score").alias("score"))
     )
-    return _best(offers, F.col("score"), limit)
+    return _best(offers, limit)
 
 
 def _unplayed(wanted: DataFrame, artists: DataFrame, heard: DataFrame, limit: int) -> DataFrame:
-    """For each wanted listener and scene, the head of the scene's chart less what they have played."""
+    """For each wanted listener and scene, the unplayed artists at the head of the scene's chart."""
     chart = materialize(with_positions(artists, ["scene", F.desc("listeners"), "artist_name"]))
     extents = chart.groupBy("scene").agg(
-        F.min("pos").alias("first"), F.max("pos").alias("last"), F.sum("listeners").alias("audience")
+        F.min("pos").alias("top"),
+        F.max("pos").alias("bottom"),
+        F.sum("listeners").alias("audience"),
     )
-    last = F.least("last", F.col("first") + F.col("played") + limit - 1)
+    last = F.least("bottom", F.col("top") + F.col("played") + limit - 1)
     # In pages, so that an account that has played most of the chart is shared between tasks.
     places = (
         lookup(wanted, extents, "scene")
-        .withColumn("last", last)
-        .withColumn("page", F.explode(F.sequence("first", "last", F.lit(_PAGE))))
+        .withColumn("page", F.explode(F.sequence("top", last, F.lit(_PAGE))))
         .repartition("listener_id", "page")
-        .withColumn("pos", F.explode(F.sequence("page", F.least("last", F.col("page") + _PAGE - 1))))
+        .withColumn("pos", F.explode(F.sequence("page", F.least(last, F.col("page") + _PAGE - 1))))
     )
     return (
         lookup(places, chart.drop("scene"), "pos")
@@ -85,7 +88,6 @@ def _unplayed(wanted: DataFrame, artists: DataFrame, heard: DataFrame, limit: in
     )
 
 
-def _best(offers: DataFrame, score: Column, limit: int) -> DataFrame:
-    scored = offers.select("listener_id", "artist_name", score.alias("score"))
-    best = top_rows_per_group(scored, ["listener_id"], [F.desc("score"), "artist_name"], limit)
+def _best(offers: DataFrame, limit: int) -> DataFrame:
+    best = top_rows_per_group(offers, ["listener_id"], [F.desc("score"), "artist_name"], limit)
     return best.select("listener_id", "pos", "artist_name", "score")

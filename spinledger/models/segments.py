@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.session import run_together
-from spinledger.sources.scratch import materialize_and_measure
+from spinledger.toolkit.scratch import materialize_and_measure
 
 _HOURS = range(24)
 

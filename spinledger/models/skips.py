@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.durations import SKIP_MS
 from spinledger.functions.times import epoch_micros, hour_number
-from spinledger.operators.joins import lookup
-from spinledger.operators.ordered import BLOCK, with_running
 from spinledger.operators.sessions import with_previous
-from spinledger.sources.scratch import materialize, materialize_and_measure
+from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.ordered import BLOCK, with_running
+from spinledger.toolkit.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def predict_skips(plays: DataFrame, learn_before: date) -> DataFrame:
     if 0 < found["skips"] < found["training"]:
         probability = _fit(cases.where(is_training))
     else:
-        log.warning("No skips and full plays to compare before %s; using listeners' rates", learn_before)
+        log.warning("Nothing to learn from before %s; using each listener's own rate", learn_before)
         probability = _logistic(F.col("features")[0])
     return cases.where(~is_training).select(*CASE, "skipped", probability.alias("skip_probability"))
 
@@ -82,7 +82,7 @@ def _with_features(plays: DataFrame) -> DataFrame:
 
 
 def _earlier_odds(cases: DataFrame, keys: Sequence[str], period: str, name: str) -> DataFrame:
-    """The log odds of a skip over a key's earlier periods, of which the calendar allows only so many."""
+    """The log odds of a skip over a key's earlier periods. The calendar bounds their number."""
     earlier = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
     skips, full_plays = (
         F.coalesce(F.sum(F.count_if(outcome)).over(earlier), F.lit(0))

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They neither know nor care where rows are kept."""
+"""The analyses, each from DataFrames to a DataFrame."""

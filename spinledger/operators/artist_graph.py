@@ -3,48 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.aggregates import first_by
 from spinledger.functions.text import is_known
-from spinledger.operators import graphs
-from spinledger.operators.communities import TOLERANCE, communities
-from spinledger.operators.dashboard import merge_totals, single_plays
-from spinledger.operators.joins import lookup
-from spinledger.operators.ranking import with_positions
 from spinledger.operators.sessions import artist_steps
-from spinledger.sources.scratch import materialize
+from spinledger.operators.totals import merge_totals, totals_by
+from spinledger.toolkit import graphs
+from spinledger.toolkit.communities import TOLERANCE, communities
+from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.ranking import with_positions
+from spinledger.toolkit.scratch import materialize
+
+_RECORDING = ("album_name", "track_name")
 
 
 def alias_groups(events: DataFrame) -> DataFrame:
     """Each artist name with the most played name, size and plays of the group that it belongs to.
 
     Names are linked if they differ only in case and surrounding spaces, or share a track of one
-    album, and a group is all names that chains of links join. Each name is linked only to the
-    first name with the same spelling or track, which connects the same names with far fewer edges.
+    album, and a group is all names that chains of links join.
     """
-    recording = ["album_name", "track_name"]
     named = events.where(is_known(F.col("artist_name")))
-    credits = materialize(
-        merge_totals(single_plays(named, "artist_name", *recording), "artist_name", *recording)
-    )
+    credits = materialize(totals_by(named, "artist_name", *_RECORDING))
     # A name's first `seq` is unique, and serves as its node.
     names = materialize(merge_totals(credits, "artist_name").withColumnRenamed("first_seq", "node"))
-    titled = credits.where(is_known(F.col("album_name")) & is_known(F.col("track_name")))
-    marks = lookup(titled.select("artist_name", *recording), names, "artist_name").select(
-        "node", *recording
-    )
-    marks = marks.unionByName(
-        names.select("node", F.lower(F.trim("artist_name")).alias("spelling")),
-        allowMissingColumns=True,
-    )
-    mark = [*recording, "spelling"]
-    firsts = marks.groupBy(*mark).agg(F.min("node").alias("target"), F.count("*").alias("names"))
-    shared = lookup(marks, firsts.where(F.col("names") > 1), mark, "inner")
-    edges = shared.withColumnRenamed("node", "source")
-
-    grouped = names.join(graphs.connected_components(edges), "node", "left").withColumn(
+    components = graphs.connected_components(_alias_links(names, credits))
+    grouped = names.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     groups = grouped.groupBy("component").agg(
-        F.min(F.struct(-F.col("plays"), "node", "artist_name"))["artist_name"].alias("main_name"),
+        first_by("artist_name", -F.col("plays"), "node").alias("main_name"),
         F.count("*").alias("group_names"),
         F.sum("plays").alias("group_plays"),
     )
@@ -71,6 +58,24 @@ def scenes(plays: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     )
 
 
+def _alias_links(names: DataFrame, credits: DataFrame) -> DataFrame:
+    """An edge from each name to the first name with the same recording or the same spelling.
+
+    These connect the same names as edges between all of them would.
+    """
+    titled = credits.where(is_known(F.col("album_name")) & is_known(F.col("track_name")))
+    recordings = lookup(titled.select("artist_name", *_RECORDING), names, "artist_name")
+    spellings = names.withColumn("spelling", F.lower(F.trim("artist_name")))
+    marks = recordings.unionByName(spellings, allowMissingColumns=True)
+    mark = [*_RECORDING, "spelling"]
+    firsts = (
+        marks.groupBy(*mark)
+        .agg(F.min("node").alias("target"), F.count("*").alias("names"))
+        .where(F.col("names") > 1)
+    )
+    return lookup(marks, firsts, mark, "inner").select(F.col("node").alias("source"), "target")
+
+
 def _step_graph(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The artists with a number each, and the counted steps as edges between those numbers."""
     steps = materialize(

@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinledger.functions.aggregates import sum_where
 from spinledger.functions.durations import SKIP_MS
 from spinledger.functions.times import utc_date
-from spinledger.operators import ranking
-from spinledger.operators.dashboard import LEADERBOARD_ARTISTS, merge_totals, single_plays
-from spinledger.operators.joins import lookup
-from spinledger.operators.ordered import BLOCK, exact_percentile, magnitude_block, with_running
-from spinledger.sources.scratch import materialize
+from spinledger.operators.dashboard import LEADERBOARD_ARTISTS
+from spinledger.operators.totals import (
+    leaders_with_total,
+    merge_totals,
+    most_played,
+    single_plays,
+    totals_by,
+    with_group_totals,
+)
+from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.ordered import BLOCK, exact_percentile, magnitude_block, with_running
+from spinledger.toolkit.ranking import top_rows_per_group
+from spinledger.toolkit.scratch import materialize
 
 DURATION_PERCENTILES = (10, 50, 90, 99)
 
@@ -21,12 +30,8 @@ def leaderboard_history(events: DataFrame, limit: int = LEADERBOARD_ARTISTS) ->
     artists played on the day of their latest play. Only those few are carried across the dates on
     which they are silent, instead of every artist.
     """
-    arrival_date = utc_date(F.col("arrived_at")).alias("as_of_date")
-    daily = materialize(
-        merge_totals(
-            single_plays(events, arrival_date, "artist_name"), "as_of_date", "artist_name"
-        ).drop("total_ms")
-    )
+    dated = events.withColumn("as_of_date", utc_date(F.col("arrived_at")))
+    daily = materialize(totals_by(dated, "as_of_date", "artist_name").drop("total_ms"))
     by_date = Window.orderBy("as_of_date")
     calendar = materialize(
         daily.groupBy("as_of_date").agg(
@@ -43,10 +48,10 @@ def leaderboard_history(events: DataFrame, limit: int = LEADERBOARD_ARTISTS) ->
         F.min("first_seq").over(so_far).alias("first_seq"),
         F.coalesce(F.lead("day").over(so_far) - 1, "last_day").alias("holds_through"),
     )
-    contenders = ranking.top_rows_per_group(standings, ["day"], ranking.most_played(), limit)
+    contenders = top_rows_per_group(standings, ["day"], most_played(), limit)
     carried = contenders.withColumn("day", F.explode(F.sequence("day", "holds_through")))
     return (
-        ranking.top_rows_per_group(carried, ["day"], ranking.most_played(), limit)
+        top_rows_per_group(carried, ["day"], most_played(), limit)
         .join(calendar, "day")
         .select("as_of_date", "pos", F.col("artist_name").alias("artist"), "plays", "total")
     )
@@ -62,7 +67,7 @@ def weekly_artist_chart(plays: DataFrame, limit: int = 10) -> DataFrame:
         F.count_distinct("listener_id").alias("listeners"),
         F.min("played_at").alias("first_played_at"),
     )
-    chart = ranking.top_rows_per_group(
+    chart = top_rows_per_group(
         weekly, ["week_start"], [F.desc("plays"), "first_played_at", "artist"], limit
     )
     career = Window.partitionBy("artist").orderBy("week_start")
@@ -83,32 +88,27 @@ def top_tracks_and_albums(events: DataFrame, limit: int = 10) -> DataFrame:
     titles = F.create_map(F.lit("track"), "track_name", F.lit("album"), "album_name")
     entries = single_plays(events, "artist_name", F.explode(titles).alias("chart", "title"))
     totals = merge_totals(entries.where(F.col("title") != ""), "chart", "artist_name", "title")
-    return ranking.top_rows_per_group(totals, ["chart"], ranking.most_played(), limit).select(
+    return top_rows_per_group(totals, ["chart"], most_played(), limit).select(
         "chart", "pos", "artist_name", "title", "plays", "total_ms"
     )
 
 
 def artist_top_tracks(events: DataFrame, limit: int = 3) -> DataFrame:
     """Every artist's most played tracks and their share of the artist's plays."""
-    counts = ranking.with_group_totals(
+    counts = with_group_totals(
         single_plays(events, "artist_name", "track_name"), ["artist_name"], "track_name"
     )
     share = (F.col("plays") / F.col("total")).alias("share")
-    return ranking.leaders_with_total(counts, ["artist_name"], limit).select(
+    return leaders_with_total(counts, ["artist_name"], limit).select(
         "artist_name", "pos", "track_name", "plays", "total_ms", share
     )
 
 
 def platform_rollup(events: DataFrame) -> DataFrame:
-    """Listening by arrival date and platform, with both subtotals and the total, named by `grain`."""
-    arrival_date = utc_date(F.col("arrived_at")).alias("arrival_date")
+    """Listening by arrival date and platform, with subtotals and a total. `grain` says which."""
+    dated = events.withColumn("arrival_date", utc_date(F.col("arrived_at")))
     # Reducing first keeps the cube, which copies each row to every level, off the raw events.
-    finest = merge_totals(
-        single_plays(events, arrival_date, "platform", "artist_name"),
-        "arrival_date",
-        "platform",
-        "artist_name",
-    )
+    finest = totals_by(dated, "arrival_date", "platform", "artist_name")
     grains = F.lit(["date_platform", "date", "platform", "all"])
     return (
         finest.cube("arrival_date", "platform")
@@ -131,9 +131,8 @@ def artist_play_spikes(
     """
     dated = events.withColumn("arrival_date", utc_date(F.col("arrived_at")))
     first_date = dated.select(F.min("arrival_date")).scalar()
-    days_before = (
-        Window.partitionBy("artist_name").orderBy(F.unix_date("arrival_date")).rangeBetween(-days, -1)
-    )
+    by_date = Window.partitionBy("artist_name").orderBy(F.unix_date("arrival_date"))
+    days_before = by_date.rangeBetween(-days, -1)
     plays, prior = F.col("plays"), F.col("prior_plays")
     return (
         dated.groupBy("arrival_date", "artist_name")
@@ -151,14 +150,15 @@ def track_skip_rates(archive: DataFrame, skip_ms: int = SKIP_MS) -> DataFrame:
     Plays without both names, or with a null or negative duration, say nothing and are left out.
     """
     track, duration = ["artist_name", "track_name"], F.col("duration_ms")
-    plays = archive.where((F.col("artist_name") != "") & (F.col("track_name") != "") & (duration >= 0))
+    is_named = (F.col("artist_name") != "") & (F.col("track_name") != "")
+    plays = archive.where(is_named & (duration >= 0))
     lengths = plays.groupBy(*track, duration).count().withColumn(BLOCK, magnitude_block(duration))
     tracks = (
         with_running(lengths, F.sum, "count", "duration_ms", track)
         .groupBy(*track)
         .agg(
             F.sum("count").alias("plays"),
-            F.sum(F.when(duration < skip_ms, F.col("count")).otherwise(0)).alias("skips"),
+            sum_where("count", duration < skip_ms).alias("skips"),
             exact_percentile("duration_ms", 50).alias("median_ms"),
         )
     )

@@ -1,7 +1,7 @@
 """The dashboard's results. Archive queries and streaming jobs share these definitions.
 
 Everything derives from three reductions of the events: totals per artist, counts per hour and the
-newest few events. All three combine on the map side, so a popular artist costs no more than any.
+newest few events.
 """
 
 from functools import reduce
@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from spinledger.functions.durations import to_hours, to_minutes
 from spinledger.functions.messages import to_json_with_nulls
 from spinledger.functions.times import hour_key, hour_number
-from spinledger.operators import ranking
 from spinledger.operators.decode import EVENT_COLUMNS
 from spinledger.operators.plays import timed_events
+from spinledger.operators.totals import (
+    leaders_with_total,
+    most_played,
+    totals_by,
+    with_group_totals,
+)
+from spinledger.toolkit.ranking import top_rows
 
 # How many entries each list on the dashboard has.
 TOP_ARTISTS = 10
@@ -23,28 +29,9 @@ RECENT_EVENTS = 50
 LEADERBOARD_ARTISTS = 5
 
 
-def single_plays(events: DataFrame, *keys: str | Column) -> DataFrame:
-    """Each event as totals of its own: one play, its duration and its `seq`."""
-    return events.select(
-        *keys,
-        F.lit(1).cast("bigint").alias("plays"),
-        F.col("duration_ms").alias("total_ms"),
-        F.col("seq").alias("first_seq"),
-    )
-
-
-def merge_totals(totals: DataFrame, *keys: str) -> DataFrame:
-    """Combine partial totals into one row of `plays`, `total_ms` and `first_seq` per key."""
-    return totals.groupBy(*keys).agg(
-        F.sum("plays").alias("plays"),
-        F.sum("total_ms").alias("total_ms"),
-        F.min("first_seq").alias("first_seq"),
-    )
-
-
 def artist_totals(events: DataFrame) -> DataFrame:
     """Plays, milliseconds and first `seq` per artist. Null and empty are artists like any other."""
-    return merge_totals(single_plays(events, "artist_name"), "artist_name")
+    return totals_by(events, "artist_name")
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
@@ -69,7 +56,7 @@ def listening_totals(totals: DataFrame) -> DataFrame:
 
 def top_artists(totals: DataFrame, limit: int = TOP_ARTISTS) -> DataFrame:
     """The most played artists and their minutes. 0 gives none, and -k all but the last k."""
-    return ranking.top_rows(totals, ranking.most_played(), limit).select(
+    return top_rows(totals, most_played(), limit).select(
         "pos",
         F.col("artist_name").alias("artist"),
         "plays",
@@ -86,14 +73,14 @@ def latest_activity(hourly: DataFrame, hours: int = ACTIVITY_HOURS) -> DataFrame
 
 def recent_events(events: DataFrame, limit: int = RECENT_EVENTS) -> DataFrame:
     """The last events to arrive, newest first. Only `seq` decides, never a time in the event."""
-    newest = ranking.top_rows(events.select(*EVENT_COLUMNS), [F.desc("seq")], limit)
+    newest = top_rows(events.select(*EVENT_COLUMNS), [F.desc("seq")], limit)
     return newest.select("pos", *EVENT_COLUMNS)
 
 
 def leaderboard(totals: DataFrame, limit: int = LEADERBOARD_ARTISTS) -> DataFrame:
     """The most played artists, each row with the number of plays of all artists."""
-    counts = ranking.with_group_totals(totals, [], "artist_name")
-    return leaderboard_entry(ranking.leaders_with_total(counts, [], limit))
+    counts = with_group_totals(totals, [], "artist_name")
+    return leaderboard_entry(leaders_with_total(counts, [], limit))
 
 
 def leaderboard_entry(leaders: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from spinledger.functions.json_fields import (
     text_fields,
 )
 from spinledger.functions.text import UNKNOWN
-from spinledger.operators.columns import with_computed, with_required
+from spinledger.toolkit.columns import with_computed, with_required
 
 EXPORT_ARTIST = "master_metadata_album_artist_name"
 EXPORT_TRACK = "master_metadata_track_name"

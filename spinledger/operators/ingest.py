@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from spinledger.functions.messages import encode_event, message_key
 from spinledger.functions.text import UNKNOWN, non_empty, parse_integer
 from spinledger.functions.times import send_time
-from spinledger.operators.columns import with_computed
 from spinledger.sources.history_csv import HEADERS, split_files
-from spinledger.sources.scratch import materialize
+from spinledger.toolkit.columns import with_computed
+from spinledger.toolkit.scratch import materialize
 
 # The headers that can supply each event field, best first.
 FIELD_HEADERS = {
@@ -96,7 +96,7 @@ def outcome_counts() -> list[Column]:
 
 
 def keyed_messages(events: DataFrame, send_order: Column, headers: Sequence[str]) -> DataFrame:
-    """Wire events as JSON messages keyed by artist. The `headers` columns say where each is from."""
+    """Wire events as JSON messages keyed by artist. The `headers` columns name their origin."""
     values = [F.col(name).cast("string") for name in headers]
     return events.select(
         message_key(F.col("artist_name")).alias("msg_key"),

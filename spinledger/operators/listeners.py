@@ -7,36 +7,28 @@ opens a window on a listener: over rows that the calendar bounds, or for a top-k
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinledger.functions.aggregates import first_by
 from spinledger.functions.durations import to_minutes
 from spinledger.operators.dashboard import TOP_ARTISTS
 from spinledger.operators.plays import of_known_artists
-from spinledger.operators.ranking import top_rows_per_group
+from spinledger.toolkit.ranking import top_rows_per_group
 
 RETURN_DAYS = 30
 
 
 def weekday_hour_profile(plays: DataFrame) -> DataFrame:
     """Plays, listeners and time for all 168 hours of the week, from Monday (1) to Sunday (7)."""
-    slot = F.col("hour_of_week")
-    counts = plays.groupBy((F.weekday(_date()) * 24 + F.hour("played_at")).alias("hour_of_week")).agg(
+    counts = plays.groupBy(
+        (F.weekday(_date()) + 1).alias("day_of_week"), F.hour("played_at").alias("hour_of_day")
+    ).agg(
         F.count("*").alias("plays"),
         F.count_distinct("listener_id").alias("listeners"),
         F.sum("duration_ms").alias("total_ms"),
     )
-    week = plays.sparkSession.range(7 * 24, numPartitions=1).select(
-        F.col("id").cast("int").alias("hour_of_week")
-    )
-    return (
-        week.join(counts, "hour_of_week", "left")
-        .select(
-            (F.floor(slot / 24) + 1).cast("int").alias("day_of_week"),
-            (slot % 24).alias("hour_of_day"),
-            "plays",
-            "listeners",
-            "total_ms",
-        )
-        .fillna(0)
+    week = plays.sparkSession.range(7 * 24, numPartitions=1).selectExpr(
+        "int(id DIV 24 + 1) AS day_of_week", "int(id % 24) AS hour_of_day"
     )
+    return week.join(counts, week.columns, "left").fillna(0)
 
 
 def top_artists_per_listener(plays: DataFrame, limit: int = TOP_ARTISTS) -> DataFrame:
@@ -47,8 +39,9 @@ def top_artists_per_listener(plays: DataFrame, limit: int = TOP_ARTISTS) -> Data
         F.min("played_at").alias("first_played_at"),
     )
     order = [F.desc("plays"), "first_played_at", "artist"]
+    minutes = to_minutes(F.col("total_ms")).alias("total_minutes")
     return top_rows_per_group(totals, ["listener_id"], order, limit).select(
-        "listener_id", "pos", "artist", "plays", to_minutes(F.col("total_ms")).alias("total_minutes")
+        "listener_id", "pos", "artist", "plays", minutes
     )
 
 
@@ -63,10 +56,10 @@ def year_summary(plays: DataFrame) -> DataFrame:
         .agg(
             F.sum("day_ms").alias("total_ms"),
             F.count("*").alias("active_days"),
-            F.max(F.struct("day_ms", -F.unix_date("date"), "date"))["date"].alias("busiest_date"),
+            first_by("date", -F.col("day_ms"), "date").alias("busiest_date"),
         )
     )
-    favourite = F.min(F.struct(-F.col("plays"), "first_played_at", "artist_name"))["artist_name"]
+    favourite = first_by("artist_name", -F.col("plays"), "first_played_at", "artist_name")
     music = (
         plays.groupBy(*keys, "artist_name")
         .agg(
@@ -97,13 +90,12 @@ def streaks(plays: DataFrame) -> DataFrame:
         .groupBy("listener_id", "run")
         .agg(F.count("*").alias("days"), F.min("date").alias("start"), F.max("date").alias("end"))
     )
-    longest = F.min(F.struct(-F.col("days"), "start", "end"))
     return runs.groupBy("listener_id").agg(
         F.sum("days").alias("active_days"),
         F.count("*").alias("streaks"),
         F.max("days").alias("longest_days"),
-        longest["start"].alias("longest_start"),
-        longest["end"].alias("longest_end"),
+        first_by("start", -F.col("days"), "start").alias("longest_start"),
+        first_by("end", -F.col("days"), "start").alias("longest_end"),
     )
 
 

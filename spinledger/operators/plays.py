@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.durations import parse_duration
 from spinledger.functions.text import UNKNOWN, name_or_unknown, non_empty
 from spinledger.functions.times import parse_moment
-from spinledger.operators.columns import with_required
+from spinledger.toolkit.columns import with_required
 
 
 def archived_events(archive: DataFrame) -> DataFrame:

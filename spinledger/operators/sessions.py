@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import HOUR_US, MINUTE_US, epoch_micros, moment_at, period_number
-from spinledger.operators.joins import lookup
 from spinledger.operators.plays import of_known_artists
-from spinledger.sources.scratch import materialize
+from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.scratch import materialize
 
 # A longer pause between the starts of two plays ends a session.
 SESSION_GAP_US = 30 * MINUTE_US

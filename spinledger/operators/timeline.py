@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinledger.functions.aggregates import first_by, sum_where
 from spinledger.functions.times import (
     DAY_US,
     HOUR_US,
@@ -14,9 +15,9 @@ from spinledger.functions.times import (
     moment_at,
     parse_moment,
 )
-from spinledger.operators.columns import with_computed, with_required
-from spinledger.operators.ordered import BLOCK, with_equal_blocks, with_running
-from spinledger.sources.scratch import materialize
+from spinledger.toolkit.columns import with_computed, with_required
+from spinledger.toolkit.ordered import BLOCK, with_equal_blocks, with_running
+from spinledger.toolkit.scratch import materialize
 
 WINDOW_SECONDS = 60
 
@@ -50,20 +51,22 @@ def window_totals(pairs: DataFrame, time: str, seconds: int = WINDOW_SECONDS) ->
 def played_and_sent_hours(events: DataFrame) -> DataFrame:
     """Per hour, the plays that were played in it, those that were sent in it, and those both."""
     pairs = events.groupBy(
-        *[
-            hour_number(parse_moment(F.col(time))).alias(name)
-            for name, time in (("played_in", "play_time"), ("sent_in", "event_time"))
-        ]
+        hour_number(parse_moment(F.col("play_time"))).alias("played_in"),
+        hour_number(parse_moment(F.col("event_time"))).alias("sent_in"),
     ).count()
-    either_hour = F.explode(F.array_distinct(F.array("played_in", "sent_in")))
-    played, sent = F.col("played_in") == F.col("hour"), F.col("sent_in") == F.col("hour")
-    counts = {"played": played, "sent": sent, "same_hour": played & sent}
+    hour = F.col("hour")
+    played, sent = F.col("played_in") == hour, F.col("sent_in") == hour
     return (
-        pairs.withColumn("hour", either_hour)
-        .where(F.col("hour").isNotNull())
-        .groupBy("hour")
-        .agg(*[F.sum(F.when(test, F.col("count")).otherwise(0)).alias(n) for n, test in counts.items()])
-        .select(hour_key(F.col("hour")).alias("hour_key"), *counts)
+        pairs.withColumn("hour", F.explode(F.array_distinct(F.array("played_in", "sent_in"))))
+        .where(hour.isNotNull())
+        .groupBy(hour)
+        .agg(
+            hour_key(hour).alias("hour_key"),
+            sum_where("count", played).alias("played"),
+            sum_where("count", sent).alias("sent"),
+            sum_where("count", played & sent).alias("same_hour"),
+        )
+        .drop("hour")
     )
 
 
@@ -113,14 +116,13 @@ def peak_concurrency(archive: DataFrame) -> DataFrame:
             F.sum(1 - 2 * F.col("is_end")).alias("change"),
         )
     )
-    peak = F.min(F.struct(-F.col("running"), "at_us", "running"))
     return (
         with_running(with_equal_blocks(changes, "at_us"), F.sum, "change", "at_us")
         .where(F.col("started") > 0)
         .groupBy(moment_at(F.col("at_us")).cast("date").alias("play_date"))
         .agg(
             F.sum("started").alias("plays_started"),
-            peak["running"].alias("peak_plays"),
-            moment_at(peak["at_us"]).alias("peak_at"),
+            F.max("running").alias("peak_plays"),
+            moment_at(first_by("at_us", -F.col("running"), "at_us")).alias("peak_at"),
         )
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinledger.functions.aggregates import first_by, sum_where
 from spinledger.functions.json_fields import json_type
 from spinledger.functions.times import (
     HOUR_US,
@@ -13,10 +14,10 @@ from spinledger.functions.times import (
     utc_floor,
 )
 from spinledger.operators import decode
-from spinledger.operators.columns import with_required
-from spinledger.operators.ordered import BLOCK, exact_percentile, magnitude_block, with_running
-from spinledger.sources.scratch import materialize
 from spinledger.sources.topics import PARTITION_KEYS
+from spinledger.toolkit.columns import with_required
+from spinledger.toolkit.ordered import BLOCK, exact_percentile, magnitude_block, with_running
+from spinledger.toolkit.scratch import materialize
 
 LATENCY_GOAL_US = 2 * SECOND_US
 RETENTION_HOURS = 24
@@ -74,23 +75,24 @@ def consumer_differences(messages: DataFrame) -> DataFrame:
         decode.with_both_readings(messages)
         .groupBy("stats_artist", "window_artist")
         .agg(
-            *[F.count(f"{side}_ms").alias(f"{side}_plays") for side in ("stats", "window")],
-            *[F.sum(f"{side}_ms").alias(f"{side}_ms") for side in ("stats", "window")],
+            F.count("stats_ms").alias("stats_plays"),
+            F.sum("stats_ms").alias("stats_ms"),
+            F.count("window_ms").alias("window_plays"),
+            F.sum("window_ms").alias("window_ms"),
         )
     )
     either_artist = F.explode(F.array_distinct(F.array("stats_artist", "window_artist")))
-    sums = [
-        F.sum(
-            F.when(F.col(f"{side}_artist").eqNullSafe(F.col("artist_name")), F.col(f"{side}_{unit}"))
-        ).alias(f"{side}_{unit}")
-        for side in ("stats", "window")
-        for unit in ("plays", "ms")
-    ]
+    by_stats = F.col("stats_artist").eqNullSafe(F.col("artist_name"))
+    by_window = F.col("window_artist").eqNullSafe(F.col("artist_name"))
     return (
         readings.withColumn("artist_name", either_artist)
         .groupBy("artist_name")
-        .agg(*sums)
-        .fillna(0)
+        .agg(
+            sum_where("stats_plays", by_stats).alias("stats_plays"),
+            sum_where("stats_ms", by_stats).alias("stats_ms"),
+            sum_where("window_plays", by_window).alias("window_plays"),
+            sum_where("window_ms", by_window).alias("window_ms"),
+        )
         .withColumn("diff_ms", F.col("stats_ms") - F.col("window_ms"))
         .where((F.col("diff_ms") != 0) | (F.col("stats_plays") != F.col("window_plays")))
     )
@@ -113,14 +115,13 @@ def partition_skew(messages: DataFrame) -> DataFrame:
     per_key = messages.groupBy(*PARTITION_KEYS, key).agg(
         F.count("*").alias("key_messages"), F.min("seq").alias("first_seq")
     )
-    heaviest = F.min(
-        F.when(key.isNotNull(), F.struct(-F.col("key_messages"), "first_seq", key, "key_messages"))
-    )
+    keyed_messages = F.when(key.isNotNull(), F.col("key_messages")).otherwise(0)
     per_partition = per_key.groupBy(*PARTITION_KEYS).agg(
         F.sum("key_messages").alias("messages"),
-        F.sum(F.when(key.isNull(), F.col("key_messages")).otherwise(0)).alias("null_keys"),
+        sum_where("key_messages", key.isNull()).alias("null_keys"),
         F.count(key).alias("distinct_keys"),
-        heaviest.alias("top"),
+        first_by("msg_key", -keyed_messages, "first_seq").alias("top_key"),
+        F.max(keyed_messages).alias("top_key_messages"),
     )
     topic_messages = F.sum("messages").over(Window.partitionBy("topic"))
     return per_partition.select(
@@ -129,8 +130,8 @@ def partition_skew(messages: DataFrame) -> DataFrame:
         (F.col("messages") / topic_messages).alias("topic_share"),
         "null_keys",
         "distinct_keys",
-        F.make_valid_utf8(F.col("top.msg_key").cast("string")).alias("top_key"),
-        F.coalesce("top.key_messages", F.lit(0)).alias("top_key_messages"),
+        F.make_valid_utf8(F.col("top_key").cast("string")).alias("top_key"),
+        "top_key_messages",
     )
 
 
@@ -155,7 +156,7 @@ def throughput(messages: DataFrame) -> DataFrame:
 def delivery_latency(messages: DataFrame) -> DataFrame:
     """Per hour of arrival, the delay since sending: counts against the goal and exact percentiles.
 
-    A negative delay comes from a wrong clock. It counts as `early` and stays out of the percentiles.
+    A negative delay comes from a wrong clock. It counts as `early` and not in the percentiles.
     """
     sent_at = parse_moment(decode.field("event_time").text())
     delays = with_required(
@@ -175,8 +176,8 @@ def delivery_latency(messages: DataFrame) -> DataFrame:
         .groupBy("hour_start")
         .agg(
             F.sum("measured").alias("measured"),
-            F.sum(F.col("measured") - F.col("plausible")).alias("early"),
-            F.sum(F.when(delay < LATENCY_GOAL_US, F.col("plausible")).otherwise(0)).alias("under_2s"),
+            sum_where("measured", delay < 0).alias("early"),
+            sum_where("plausible", delay < LATENCY_GOAL_US).alias("under_2s"),
             exact_percentile("delay_us", 50).alias("p50_us"),
             exact_percentile("delay_us", 99).alias("p99_us"),
             exact_percentile("delay_us", 100).alias("max_us"),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from spinledger.functions import durations, times
 from spinledger.operators import dashboard, plays, timeline
-from spinledger.sources.scratch import materialize
+from spinledger.operators.totals import single_plays
 from spinledger.sources.tables import play_events
+from spinledger.toolkit.scratch import materialize
 
 
 def artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +28,11 @@ def artist_duration_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist's listening time in milliseconds, minutes and hours."""
     total_ms = F.col("total_ms")
-    return artist_duration_totals(spark, data_dir).withColumns(
-        {"total_minutes": durations.to_minutes(total_ms), "total_hours": durations.to_hours(total_ms)}
+    return artist_totals(spark, data_dir).select(
+        "artist_name",
+        total_ms,
+        durations.to_minutes(total_ms).alias("total_minutes"),
+        durations.to_hours(total_ms).alias("total_hours"),
     )
 
 
@@ -41,7 +45,7 @@ def top_artists(
 
 def listening_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total listening hours, minutes and events."""
-    return dashboard.listening_totals(dashboard.single_plays(_events(spark, data_dir)))
+    return dashboard.listening_totals(single_plays(_events(spark, data_dir)))
 
 
 def leaderboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

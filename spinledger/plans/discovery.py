@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.models import anomalies, embeddings, forecast, recommendations, segments, skips
-from spinledger.operators import artist_graph, similarity
+from spinledger.operators import artist_graph, artist_similarity, listener_similarity
 from spinledger.operators.plays import archived_events, listener_plays
 from spinledger.sources.tables import history_rows, play_events
 
 log = logging.getLogger(__name__)
 
-# Models learn from the plays before this date, which leaves the later ones to judge them by.
+# Models learn from the plays before this date, which leaves the later ones to test them on.
 LEARN_BEFORE = date(2024, 1, 1)
 
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each artist, the ten artists whose audiences overlap most with theirs."""
-    return similarity.similar_artists(_plays(spark, data_dir))
+    return artist_similarity.similar_artists(_plays(spark, data_dir))
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts with largely the same tracks, such as one export loaded twice."""
-    return similarity.similar_listeners(_plays(spark, data_dir))
+    return listener_similarity.similar_listeners(_plays(spark, data_dir))
 
 
 def artist_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_recommendations(
     spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
-    """Ten artists that each listener had not played by the date, chosen by their taste until then."""
+    """Ten artists that each listener had not played by the date, from their taste until then."""
     earlier = _plays(spark, data_dir).where(F.col("played_at").cast("date") < F.lit(learn_before))
     return recommendations.recommend_artists(earlier)
 
@@ -55,7 +55,8 @@ def skip_prediction(
 ) -> DataFrame:
     """The predicted chance of a skip for each play from the date on. The accuracy is logged."""
     predictions = skips.predict_skips(_plays(spark, data_dir), learn_before)
-    log.info("Area under the ROC curve from %s on: %s", learn_before, skips.area_under_roc(predictions))
+    area = skips.area_under_roc(predictions)
+    log.info("Area under the ROC curve from %s on: %s", learn_before, area)
     return predictions
 
 

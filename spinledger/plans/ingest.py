@@ -10,15 +10,15 @@ from spinledger.functions import messages
 from spinledger.functions.durations import parse_duration
 from spinledger.operators import ingest
 from spinledger.sources import history_csv, tables
-from spinledger.sources.folders import Folder
-from spinledger.sources.scratch import materialize, materialize_and_measure, scratch_folder
-from spinledger.sources.slices import slices_in_order
 from spinledger.sources.topics import FolderTopic
 from spinledger.sources.uploads import unpack_uploads, upload_id
 from spinledger.streaming.history_store import DETAILS, PLAY_KEY, HistoryStore
 from spinledger.streaming.ingest import HistoryIngest, republish_archive
 from spinledger.streaming.replay import BATCHES, replay_uploads
 from spinledger.streaming.system import ListeningSystem
+from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.scratch import materialize, materialize_and_measure, scratch_folder
+from spinledger.toolkit.slices import slices_in_order
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ BACKFILL_CLOCK = datetime(2024, 4, 15, 8, 30, 0, 250_000)
 
 
 def history_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw cells of every uploaded file, read from a folder of CSV files by their own headers."""
+    """The raw cells of every uploaded file, read from a CSV folder, each by its own header."""
     cells = history_csv.read_history(spark, _csv_folder(spark, data_dir).path)
     file_id = upload_id(F.col("file_path")).alias("file_id")
     return cells.select(file_id, "row_no", *history_csv.HEADERS.values())

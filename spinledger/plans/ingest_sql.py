@@ -14,7 +14,7 @@ def _name(export_column: str, short_column: str = "NULL") -> str:
     return f"coalesce(nullif({export_column}, ''), {short_column}, 'Unknown')"
 
 
-# The uploaded files as `cells`, those with their duration as `judged`, and the good ones as `sent`.
+# The uploaded files as `cells`, those with their duration as `parsed`, and the good ones as `sent`.
 _UPLOADED = rf"""
 records AS (
     SELECT file_id, generate_subscripts(lines, 1) - 1 AS row_no, unnest(lines) AS line
@@ -36,7 +36,7 @@ cells AS (
         {_cell("platform")} AS platform
     FROM split JOIN (SELECT file_id, fields AS header FROM split WHERE row_no = 0) USING (file_id)
     WHERE row_no > 0),
-judged AS (
+parsed AS (
     SELECT *, coalesce(nullif(ts, ''), nullif(short_timestamp, '')) AS own_time,
         coalesce(nullif(ms_played, ''), nullif(duration_ms, '')) AS duration_text,
         {integer("coalesce(duration_text, '0')")} AS ms
@@ -47,7 +47,7 @@ sent AS (
         {_name("master_metadata_album_artist_name", "artist_name")} AS artist_name,
         {_name("master_metadata_album_album_name", "album_name")} AS album_name,
         ms AS duration_ms, coalesce(platform, 'unknown') AS platform, {_CLOCK} AS event_time
-    FROM judged WHERE ms IS NOT NULL)"""
+    FROM parsed WHERE ms IS NOT NULL)"""
 
 HISTORY_CSV_SCAN = f"WITH {_UPLOADED} SELECT * FROM cells"
 
@@ -77,12 +77,12 @@ REJECTED_ROWS = f"""
 WITH {_UPLOADED}
 SELECT file_id, row_no, if(ms_played <> '', 'ms_played', 'duration_ms') AS source_column,
     duration_text AS bad_value, 'bad_duration' AS reject_reason
-FROM judged WHERE ms IS NULL"""
+FROM parsed WHERE ms IS NULL"""
 
 INGEST_COUNTS = f"""
 WITH {_UPLOADED}
 SELECT file_id, count(row_no) AS rows_read, count(ms) AS sent, count(row_no) - count(ms) AS errors
-FROM history_files LEFT JOIN judged USING (file_id) GROUP BY file_id"""
+FROM history_files LEFT JOIN parsed USING (file_id) GROUP BY file_id"""
 
 FIELD_FALLBACK_AUDIT = f"""
 WITH {_UPLOADED},
@@ -99,7 +99,7 @@ sources AS (
         CASE WHEN master_metadata_album_album_name <> '' THEN 'master_metadata_album_album_name'
             WHEN album_name IS NOT NULL THEN 'album_name' ELSE 'default' END AS album_name,
         CASE WHEN platform IS NOT NULL THEN 'platform' ELSE 'default' END AS platform
-    FROM judged WHERE ms IS NOT NULL)
+    FROM parsed WHERE ms IS NOT NULL)
 SELECT field_name, source, count(*) AS row_count, count(DISTINCT file_id) AS files
 FROM (UNPIVOT sources ON COLUMNS(* EXCLUDE (file_id)) INTO NAME field_name VALUE source)
 GROUP BY ALL"""
@@ -119,7 +119,7 @@ HISTORY_MERGE_UPSERT = f"""
 WITH {_UPLOADED}
 SELECT listener_id, play_time, artist_name, track_name, album_name, duration_ms, platform, file_id
 FROM sent JOIN history_files USING (file_id)
-    SEMI JOIN (SELECT * FROM judged WHERE own_time IS NOT NULL) USING (file_id, row_no)
+    SEMI JOIN (SELECT * FROM parsed WHERE own_time IS NOT NULL) USING (file_id, row_no)
 WHERE listener_id IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY listener_id, play_time, artist_name, track_name
@@ -132,7 +132,7 @@ SELECT file_id, row_no, own_time AS play_time,
     coalesce(nullif(master_metadata_album_artist_name, ''), artist_name) AS artist_name,
     coalesce(nullif(master_metadata_album_album_name, ''), album_name) AS album_name,
     duration_text AS duration_ms, platform
-FROM judged"""
+FROM parsed"""
 
 DURATION_COERCION = f"""
 SELECT ms_played, count(*) AS row_count,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.operators import audience, charts, listeners, sessions
 from spinledger.operators.plays import listener_plays
-from spinledger.sources.scratch import materialize
 from spinledger.sources.tables import history_rows
+from spinledger.toolkit.scratch import materialize
 
 
 def weekly_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators import decode, topic_health
-from spinledger.sources.scratch import materialize
 from spinledger.sources.tables import offset_commits, spread, topic_messages
+from spinledger.toolkit.scratch import materialize
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def message_quarantine(
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that senders use, to catch drift before it makes Unknown artists."""
+    """The fields and JSON types that senders use, to catch a drifting schema early."""
     return topic_health.field_census(_to_parse(spark, data_dir))
 
 

@@ -38,7 +38,8 @@ fields AS (
     FROM messages)
 SELECT field_name,
     CASE WHEN kind = 'VARCHAR' THEN 'string'
-        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END AS json_type,
     count(*) AS messages, min(seq) AS first_seq, max(seq) AS last_seq,
     count(*) / (SELECT count(doc) FROM messages) AS share
 FROM fields GROUP BY 1, 2"""
@@ -70,7 +71,8 @@ WITH {MESSAGES},
 minutes AS (
     SELECT topic, date_trunc('minute', arrived_at) AS minute_start, count(*) AS messages,
         sum(value_bytes)::BIGINT AS value_bytes, max(in_second) AS peak_per_second
-    FROM (SELECT *, count(*) OVER (PARTITION BY topic, date_trunc('second', arrived_at)) AS in_second
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY topic, date_trunc('second', arrived_at)) AS in_second
         FROM messages)
     GROUP BY ALL)
 SELECT now.*, sum(past.messages) / 300 AS rate_5m

@@ -1,4 +1,4 @@
-"""The streaming jobs run as backfills over the stored tables. Each returns the job's final table."""
+"""The streaming jobs as backfills over the stored tables. Each returns the job's final table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from spinledger.functions.messages import WIRE_FIELDS
 from spinledger.operators import decode, topic_health
 from spinledger.operators.plays import archived_events
-from spinledger.sources.folders import Folder
-from spinledger.sources.scratch import scratch_folder
 from spinledger.sources.tables import offset_commits, play_events, table_path, topic_messages
 from spinledger.sources.topics import FolderTopic
 from spinledger.streaming import plays, views
@@ -16,6 +14,8 @@ from spinledger.streaming.leaderboard import LeaderboardFeed
 from spinledger.streaming.replay import replay_messages, replay_plays
 from spinledger.streaming.statistics import EventConsumer, GroupConsumer, ListeningStats
 from spinledger.streaming.windows import WallClockWindows, WindowReport
+from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.scratch import scratch_folder
 
 STATS_GROUP = "live-stats"
 
@@ -181,7 +181,7 @@ def _listening_stats(spark: SparkSession, data_dir: str) -> ListeningStats:
 
 
 def _window_report(spark: SparkSession, data_dir: str) -> WindowReport:
-    """Replay in the order of the broker's clock, in which no window closes before it is complete."""
+    """Replay in the order of the broker's clock, so that no window closes before it is complete."""
     job = WindowReport(scratch_folder(spark, "window-report"))
     messages = topic_messages(spark, data_dir).select("arrived_at", "msg_value")
     replay_messages(messages, job, order=F.unix_seconds("arrived_at"))

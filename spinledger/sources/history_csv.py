@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.operators.columns import with_computed
-from spinledger.operators.ordered import BLOCK, with_running
 from spinledger.session import fallback_settings, listing_settings
-from spinledger.sources.folders import ANY_FILE_AGE
-from spinledger.sources.scratch import materialize
+from spinledger.toolkit.columns import with_computed
+from spinledger.toolkit.folders import ANY_FILE_AGE
+from spinledger.toolkit.ordered import BLOCK, with_running
+from spinledger.toolkit.scratch import materialize
 
 # The headers that are read, in their export and their short spelling, and the column for each.
 HEADERS = {
@@ -137,10 +137,12 @@ def _named_cells(records: DataFrame, others: Sequence[str]) -> DataFrame:
 def _header_places(header: Column) -> Column:
     """Where each of HEADERS stands in the record, from 0; the last place if it stands twice."""
     names = F.reverse(_cells(header))
-    return F.transform(
-        F.lit(list(HEADERS)),
-        lambda name: (F.size(names) - F.nullif(F.array_position(names, name), F.lit(0))).cast("int"),
-    )
+
+    def place(name: Column) -> Column:
+        from_the_end = F.nullif(F.array_position(names, name), F.lit(0))
+        return F.size(names) - from_the_end.cast("int")
+
+    return F.transform(F.lit(list(HEADERS)), place)
 
 
 def _cells(record: Column) -> Column:

@@ -13,8 +13,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 
 from spinledger.session import run_together
-from spinledger.sources.folders import Folder
 from spinledger.sources.tables import empty_table
+from spinledger.toolkit.folders import Folder
 
 # For how many batches a superseded folder stays, for the readers that are still on it.
 GRACE_BATCHES = 60

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.sources.folders import ANY_FILE_AGE, Folder
-from spinledger.sources.slices import slices_in_order
 from spinledger.sources.tables import TOPIC_MESSAGES, empty_table
+from spinledger.toolkit.folders import ANY_FILE_AGE, Folder
+from spinledger.toolkit.slices import slices_in_order
 
 MESSAGE_SCHEMA = f"{TOPIC_MESSAGES}, headers MAP<STRING, STRING>"
 POSITION_SCHEMA = "topic STRING, topic_partition BIGINT, next_offset BIGINT"

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from spinledger.sources.folders import Folder
+from spinledger.toolkit.folders import Folder
 
 
 def unpack_uploads(uploads: DataFrame, folder: Folder, subfolders: Sequence[str] = ()) -> None:

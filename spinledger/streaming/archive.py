@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinledger.functions.times import utc_date
-from spinledger.sources.folders import Folder
 from spinledger.sources.tables import empty_table
 from spinledger.sources.topics import MESSAGE_SCHEMA
 from spinledger.streaming.job import StreamJob
+from spinledger.toolkit.folders import Folder
 
 
 class TopicCopy(StreamJob):

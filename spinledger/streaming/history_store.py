@@ -1,14 +1,14 @@
-"""A table that holds each listener's play once, however often and however corrected it is uploaded."""
+"""A table that holds each listener's play once, in its latest version, however often uploaded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators import ingest
 from spinledger.session import run_together
-from spinledger.sources.folders import Folder
 from spinledger.sources.history_csv import split_files
 from spinledger.sources.stored import MergedTable
 from spinledger.streaming.job import cached
+from spinledger.toolkit.folders import Folder
 
 # What identifies a play, compared as written.
 PLAY_KEY = ("listener_id", "play_time", "artist_name", "track_name")
@@ -41,7 +41,8 @@ class HistoryStore:
     def load(self, uploads: DataFrame) -> None:
         """Insert the new plays of these uploads and update the known ones."""
         cells = split_files(uploads.select("file_id", "listener_id", "received_at", "csv_text"))
-        rows = ingest.read_rows(cells.withColumn("untimed", ingest.field_value("play_time").isNull()))
+        untimed = ingest.field_value("play_time").isNull()
+        rows = ingest.read_rows(cells.withColumn("untimed", untimed))
         reason = F.coalesce(
             "reject_reason",
             F.when(F.col("listener_id").isNull(), "no_listener").when(F.col("untimed"), "no_time"),

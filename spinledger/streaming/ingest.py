@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.operators import ingest
 from spinledger.session import fallback_settings, run_together
-from spinledger.sources.folders import Folder
 from spinledger.sources.history_csv import read_history, read_landed, watch_history
 from spinledger.sources.stored import AppendLog
 from spinledger.sources.topics import Topic
 from spinledger.streaming.job import BatchwiseJob, cached
+from spinledger.toolkit.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ class HistoryIngest(BatchwiseJob):
     """Publishes every valid row of history CSV files as a JSON event keyed by artist.
 
     Bad rows go to `rejected`, and each batch adds a row to `counts`. `clock` fixes the send time,
-    which is otherwise the time of the batch. Nothing is deduplicated: a file sent twice counts twice.
+    which is otherwise the time of the batch. Repeated rows and files are published each time.
     """
 
     def __init__(self, folder: Folder, topic: Topic, clock: datetime | None = None):

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spinledger.session import fallback_settings, is_local
-from spinledger.sources.folders import Folder
 from spinledger.sources.topics import POSITION_SCHEMA, Topic
+from spinledger.toolkit.folders import Folder
 
 LIVE_INTERVAL = "1 second"
 

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators import dashboard, ranking
+from spinledger.operators import dashboard
 from spinledger.operators.decode import normalize_events
-from spinledger.sources.folders import Folder
+from spinledger.operators.totals import leaders_with_total, single_plays, with_group_totals
 from spinledger.sources.stored import AppendLog, Snapshots
 from spinledger.streaming.job import BatchwiseJob, cached
+from spinledger.toolkit.folders import Folder
+
+ENTRY_SCHEMA = "total BIGINT, pos BIGINT, artist STRING, plays BIGINT"
+_LEADERS_SCHEMA = "total BIGINT, pos BIGINT, artist_name STRING, plays BIGINT, first_seq BIGINT"
 
 
 class LeaderboardFeed(BatchwiseJob):
@@ -22,32 +26,27 @@ class LeaderboardFeed(BatchwiseJob):
     def __init__(self, folder: Folder, limit: int = dashboard.LEADERBOARD_ARTISTS):
         super().__init__(folder)
         self.limit = limit
-        self.feed = AppendLog(
-            folder / "feed", "total BIGINT, pos BIGINT, artist STRING, plays BIGINT"
-        )
-        self._leaders = Snapshots(
-            folder / "leaders",
-            {"leaders": "total BIGINT, pos BIGINT, artist_name STRING, plays BIGINT, first_seq BIGINT"},
-        )
+        self.feed = AppendLog(folder / "feed", ENTRY_SCHEMA)
+        self._leaders = Snapshots(folder / "leaders", {"leaders": _LEADERS_SCHEMA})
 
     def newest(self) -> DataFrame:
         """The current entry, for a reader that has just joined; no rows before the first event."""
         return dashboard.leaderboard_entry(self._leaders.read()["leaders"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        plays = dashboard.single_plays(normalize_events(stream), "artist_name")
-        return ranking.with_group_totals(plays, [], "artist_name").drop("total_ms")
+        plays = single_plays(normalize_events(stream), "artist_name")
+        return with_group_totals(plays, [], "artist_name").drop("total_ms")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
             if changed.count() == 0:
                 return
-            former = self._leaders.read(before=batch_id)["leaders"]
+            former = self._leaders.read(before=batch_id)["leaders"].drop("total", "pos")
             contenders = (
-                changed.unionByName(former.withColumn("is_total", F.lit(False)).drop("total", "pos"))
+                changed.unionByName(former.withColumn("is_total", F.lit(False)))
                 .groupBy("is_total", "artist_name")
                 .agg(F.max("plays").alias("plays"), F.min("first_seq").alias("first_seq"))
             )
-            leaders = ranking.leaders_with_total(contenders, [], self.limit)
+            leaders = leaders_with_total(contenders, [], self.limit)
             self._leaders.publish({"leaders": leaders}, batch_id)
         self.feed.append(self.newest(), batch_id)

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.text import non_empty
 from spinledger.functions.times import MINUTE_US, parse_moment, period_number
-from spinledger.operators import dashboard, ranking
+from spinledger.operators import dashboard
 from spinledger.operators.ingest import WIRE_COLUMNS
-from spinledger.operators.ordered import BLOCK, with_equal_blocks, with_running
+from spinledger.operators.totals import (
+    leaders_with_total,
+    merge_totals,
+    single_plays,
+    with_group_totals,
+)
 from spinledger.session import run_together
-from spinledger.sources.folders import Folder
 from spinledger.sources.stored import AppendLog, MergedTable, Snapshots
 from spinledger.streaming.job import BatchwiseJob, cached
+from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.ordered import BLOCK, with_equal_blocks, with_running
+from spinledger.toolkit.ranking import top_rows
 
 MILESTONES = [10**power for power in range(1, 19)]
 
@@ -93,7 +100,7 @@ class SlidingTopArtists(BatchwiseJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pane = period_number(F.unix_micros("arrived_at"), self._pane_us).alias("pane")
-        return dashboard.single_plays(stream, pane, "artist_name")
+        return single_plays(stream, pane, "artist_name")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._merge_panes(batch)) as counts:
@@ -111,11 +118,12 @@ class SlidingTopArtists(BatchwiseJob):
             .select("*", first_pane)
             .join(touched, "first_pane", "left_semi")
         )
-        totals = ranking.with_group_totals(plays, ["first_pane"], "artist_name")
+        totals = with_group_totals(plays, ["first_pane"], "artist_name")
         start_us = F.col("first_pane") * self._pane_us
-        return ranking.leaders_with_total(totals, ["first_pane"], self.limit).select(
+        end_us = start_us + self._panes_per_window * self._pane_us
+        return leaders_with_total(totals, ["first_pane"], self.limit).select(
             F.timestamp_micros(start_us).alias("window_start"),
-            F.timestamp_micros(start_us + self._panes_per_window * self._pane_us).alias("window_end"),
+            F.timestamp_micros(end_us).alias("window_end"),
             "pos",
             F.col("artist_name").alias("artist"),
             "plays",
@@ -124,7 +132,7 @@ class SlidingTopArtists(BatchwiseJob):
 
     @staticmethod
     def _merge_panes(counts: DataFrame) -> DataFrame:
-        return dashboard.merge_totals(counts, "pane", "artist_name")
+        return merge_totals(counts, "pane", "artist_name")
 
     @staticmethod
     def _newest_rankings(rankings: DataFrame) -> DataFrame:
@@ -156,7 +164,8 @@ class ResendFreeStats(BatchwiseJob):
     def read(self) -> DataFrame:
         """Per artist: all plays, each event once, the difference, and the events' time."""
         resent = (F.col("plays") - F.col("unique_plays")).alias("resent_plays")
-        return self._table.read().select("artist_name", "plays", "unique_plays", resent, "unique_ms")
+        stats = self._table.read()
+        return stats.select("artist_name", "plays", "unique_plays", resent, "unique_ms")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         own_identity = F.when(non_empty(F.col("event_time")).isNull(), F.col("seq"))
@@ -165,8 +174,8 @@ class ResendFreeStats(BatchwiseJob):
             {"event": F.unhex(F.sha2(F.to_json(fields), 256)), "batch_time": F.current_timestamp()}
         )
         # One row for each event that the batch holds, and one with a null event for each artist.
-        seen = plays.groupingSets([["artist_name", "event"], ["artist_name"]], "artist_name", "event")
-        return seen.agg(
+        keys = ["artist_name", "event"]
+        return plays.groupingSets([keys, ["artist_name"]], *keys).agg(
             F.count("*").alias("plays"),
             F.max("duration_ms").alias("duration_ms"),
             (F.min("batch_time") == F.max("batch_time")).alias("first_seen"),
@@ -184,6 +193,7 @@ class ResendFreeStats(BatchwiseJob):
 
     @staticmethod
     def _merge(stats: DataFrame) -> DataFrame:
+        # `plays` is a count so far, and the artist's is never below an event's. The rest are gains.
         return stats.groupBy("artist_name").agg(
             F.max("plays").alias("plays"),
             F.sum("unique_plays").alias("unique_plays"),
@@ -257,7 +267,7 @@ class HeavyArtists(BatchwiseJob):
         kept = self.summary.read(before=batch_id)["counters"]
         total = F.lit(batch.count()) + F.coalesce(kept.select(F.max("total")).scalar(), F.lit(0))
         counts = _count_up(batch.unionByName(kept.drop("total")))
-        largest = ranking.top_rows(counts, [F.desc("plays"), "artist_name"], self.counters + 1)
+        largest = top_rows(counts, [F.desc("plays"), "artist_name"], self.counters + 1)
         surplus = F.col("pos") > self.counters
         decrement = F.max(F.when(surplus, F.col("plays")).otherwise(0)).over(Window.partitionBy())
         counters = (

@@ -9,14 +9,14 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 
 from spinledger.session import fallback_settings, listing_settings
-from spinledger.sources.folders import Folder
 from spinledger.sources.history_csv import watch_history
-from spinledger.sources.scratch import scratch_folder
-from spinledger.sources.slices import SliceWriter, slices_in_order, write_parquet
 from spinledger.sources.tables import spread
 from spinledger.sources.topics import FolderTopic
 from spinledger.sources.uploads import unpack_uploads
 from spinledger.streaming.job import StreamJob
+from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.scratch import scratch_folder
+from spinledger.toolkit.slices import SliceWriter, slices_in_order, write_parquet
 
 BATCHES = 3
 

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from spinledger.operators import dashboard, decode
 from spinledger.operators.topic_health import saved_positions
 from spinledger.session import run_together
-from spinledger.sources.folders import Folder
 from spinledger.sources.stored import AppendLog, Snapshots
 from spinledger.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, column_names, empty_table
 from spinledger.sources.topics import PARTITION_KEYS, Topic
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.streaming.views import RECENT_SCHEMA, ArtistTotals, HourlyCounts, RecentEvents, View
+from spinledger.toolkit.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ RESULT_SCHEMAS = {
     "recent": RECENT_SCHEMA,
 }
 
-_MESSAGE_COLUMNS = column_names(TOPIC_MESSAGES)
+QUARANTINE_SCHEMA = f"{TOPIC_MESSAGES}, reject_reason STRING"
 
 
 class EventConsumer(BatchwiseJob):
@@ -42,20 +42,20 @@ class EventConsumer(BatchwiseJob):
         super().__init__(folder)
         self.views = views
         self.time_fields = time_fields
-        self.quarantine = AppendLog(folder / "quarantine", f"{TOPIC_MESSAGES}, reject_reason STRING")
+        self.quarantine = AppendLog(folder / "quarantine", QUARANTINE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Only the quarantine needs the bytes, so the cached batch is spared them for good messages.
         is_bad = F.col("duration_ms").isNull()
         raw = {name: F.when(is_bad, F.col(name)) for name in ("msg_key", "msg_value")}
         columns = {column for view in self.views for column in view.columns}
-        messages = stream.select(*_MESSAGE_COLUMNS)
+        messages = stream.select(column_names(TOPIC_MESSAGES))
         return decode.with_events(messages, self.time_fields, columns).withColumns(raw)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             updates = [partial(view.update, decode.usable(batch), batch_id) for view in self.views]
-            bad = batch.where("reject_reason IS NOT NULL").select(*_MESSAGE_COLUMNS, "reject_reason")
+            bad = batch.where("reject_reason IS NOT NULL").select(column_names(QUARANTINE_SCHEMA))
             if set_aside := bad.count():
                 log.info("Batch %d: %d messages set aside", batch_id, set_aside)
                 updates.append(partial(self.quarantine.append, bad, batch_id))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.durations import to_minutes
-from spinledger.sources.folders import Folder
 from spinledger.sources.topics import Topic
 from spinledger.streaming.ingest import HistoryIngest
 from spinledger.streaming.statistics import ListeningStats
 from spinledger.streaming.windows import WindowReport
+from spinledger.toolkit.folders import Folder
 
 
 class ListeningSystem:
@@ -36,7 +36,7 @@ class ListeningSystem:
 
     def artists(self) -> DataFrame:
         """Each artist's plays and minutes by the statistics, beside their time by the report."""
-        windows = self.report.totals.read().select("artist_name", F.col("total_ms").alias("window_ms"))
+        windows = self.report.totals.read().withColumnRenamed("total_ms", "window_ms")
         return (
             self.stats.artists.read()
             .unionByName(windows, allowMissingColumns=True)

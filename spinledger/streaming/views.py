@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from spinledger.operators import dashboard
 from spinledger.operators.decode import EVENT_COLUMNS
-from spinledger.sources.folders import Folder
+from spinledger.operators.totals import merge_totals
 from spinledger.sources.stored import MergedTable, Snapshots
+from spinledger.toolkit.folders import Folder
 
 BUFFERED_EVENTS = 200
 
@@ -44,7 +45,7 @@ class ArtistTotals(MergedTable):
         super().__init__(
             folder / "artist_totals",
             "artist_name STRING, plays BIGINT, total_ms BIGINT, first_seq BIGINT",
-            lambda totals: dashboard.merge_totals(totals, "artist_name"),
+            lambda totals: merge_totals(totals, "artist_name"),
         )
 
     def update(self, events: DataFrame, batch_id: int) -> None:

@@ -15,10 +15,10 @@ from spinledger.functions.durations import report_line
 from spinledger.operators import decode
 from spinledger.operators.timeline import WINDOW_SECONDS, window_totals
 from spinledger.session import run_together
-from spinledger.sources.folders import Folder
 from spinledger.sources.stored import AppendLog, MergedTable, Snapshots
 from spinledger.sources.topics import Topic
 from spinledger.streaming.job import BatchwiseJob, StreamJob, cached, with_heartbeat
+from spinledger.toolkit.folders import Folder
 
 WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, artist_name STRING, total_ms BIGINT"
 GRACE_SECONDS = 5

@@ -11,9 +11,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.graphs import undirected
-from spinledger.operators.joins import lookup
-from spinledger.sources.scratch import materialize, materialize_and_measure
+from spinledger.toolkit.graphs import undirected
+from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import lookup
-from spinledger.sources.scratch import materialize, materialize_and_measure
+from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """`(node, score)`: weighted PageRank. The scores sum to 1, each within `tolerance` of its limit.
+    """`(node, score)`: weighted PageRank. Scores sum to 1, each within `tolerance` of its limit.
 
     If a step moves every score by between a and b times the score that a node gets from random
     jumps, then every relative error also lies between a and b. Passes go on until b - a is small.
@@ -94,7 +94,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
 
 def _walk(edges: DataFrame, damping: float) -> DataFrame:
-    """The `share` of a node's score that follows each edge and, in its row `is_self`, that jumps."""
+    """The `share` of a node's score that follows each edge or, in its `is_self` row, jumps."""
     nodes = (
         edges.select(F.posexplode(F.array("target", "source")).alias("leaves", "source"), "weight")
         .groupBy("source")

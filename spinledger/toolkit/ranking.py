@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.sources.scratch import materialize
+from spinledger.toolkit.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -13,11 +13,6 @@ Order = Sequence[Column | str]
 _LONGEST_TOP_K = 10_000
 
 
-def most_played() -> list[Column]:
-    """The order of every chart: most plays first, ties to whatever was seen first."""
-    return [F.desc("plays"), F.asc("first_seq")]
-
-
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows with `pos` from 1. As in a slice, -k means all but the last k."""
     if 0 <= limit <= _LONGEST_TOP_K:
@@ -49,31 +44,5 @@ def with_positions(rows: DataFrame, order: Order) -> DataFrame:
     rows_through = F.sum(F.count("*")).over(Window.orderBy("range_no"))
     shifts = ranges.groupBy("range_no").agg((rows_through - F.max("serial")).alias("shift"))
     # One row per shuffle partition, however large the data.
-    return (
-        ranges.join(F.broadcast(shifts), "range_no")
-        .select(*rows.columns, (F.col("serial") + F.col("shift")).alias("pos"))
-    )
-
-
-def with_group_totals(counts: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Sum `plays` and `total_ms` for each member and, in a row marked `is_total`, for each group.
-
-    One aggregation gives both, so it runs on a stream too and no join is needed for shares.
-    """
-    return counts.groupingSets([[*keys, member], [*keys]], *keys, member).agg(
-        (F.grouping(member) == 1).alias("is_total"),
-        F.sum("plays").alias("plays"),
-        F.sum("total_ms").alias("total_ms"),
-        F.min("first_seq").alias("first_seq"),
-    )
-
-
-def leaders_with_total(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The most played members from `with_group_totals`, with `pos` and their group's `total`."""
-    leading = top_rows_per_group(counts, keys, [F.desc("is_total"), *most_played()], limit + 1)
-    return (
-        leading.withColumn("total", F.max("plays").over(Window.partitionBy(*keys)))
-        .where(~F.col("is_total"))
-        .withColumn("pos", F.col("pos") - 1)
-        .drop("is_total")
-    )
+    numbered = ranges.join(F.broadcast(shifts), "range_no")
+    return numbered.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("pos"))

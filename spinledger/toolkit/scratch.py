@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from spinledger.session import is_local
-from spinledger.sources.folders import Folder
+from spinledger.toolkit.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -5,9 +5,9 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.ordered import BLOCK, with_equal_blocks
-from spinledger.sources.folders import Folder
-from spinledger.sources.scratch import scratch_folder
+from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.ordered import BLOCK, with_equal_blocks
+from spinledger.toolkit.scratch import scratch_folder
 
 SliceWriter = Callable[[DataFrame, Folder, Sequence[str]], None]
 

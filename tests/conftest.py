@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from spinledger.session import build_session
-from spinledger.sources.folders import Folder
+from spinledger.toolkit.folders import Folder
 from tests.samples import awkward_tables, write_tables
 
 

@@ -47,8 +47,12 @@ ODD_TIMES = [
     "2024-03-10", "2024-03-10T02", "2024-03-10 02:30", "2024-03-10T02:30:00+05:30",
     "2023-11-05T01:30:59.9999999Z", "1969-12-31T23:59:59.5", "0999-01-01T00:00", "2037-01-01T00:10",
 ]
-ODD_DURATION_TEXTS = [None, "", " ", " 12 ", "+5", "-7", "007", "0", "12.0", "2e5", "1,200", "9" * 21]
-ODD_JSON_DURATIONS = [None, "", "0", 0, 0.0, True, False, "true", 7.9, -7.9, "7.9", " 8 ", [], [1], {}]
+ODD_DURATION_TEXTS = [
+    None, "", " ", " 12 ", "+5", "-7", "007", "0", "12.0", "2e5", "1,200", "9" * 21,
+]
+ODD_JSON_DURATIONS = [
+    None, "", "0", 0, 0.0, True, False, "true", 7.9, -7.9, "7.9", " 8 ", [], [1], {}, 2**63,
+]
 BROKEN_MESSAGES = [
     None, b"", b" ", b"{", b"{}", b"[]", b"5", b"null", b'"text"', b"\xff\xfe{}", b"{'a': 1}",
     b'{"artist_name": "\xff"}', b'{"artist_name": "cut', b"{} trailing", b"{}{}", b"[{}]",
@@ -74,6 +78,11 @@ def write_tables(folder: Path, **rows: list[dict]) -> Path:
     return folder
 
 
+def iso_text(at: datetime) -> str:
+    """The wall clock without an offset, as senders write it."""
+    return at.replace(tzinfo=None).isoformat()
+
+
 def message(seq: int, value: dict | bytes | None, **columns) -> dict:
     """A row of topic_messages."""
     return {
@@ -95,12 +104,12 @@ def export_row(
     listener: int, at: datetime, artist: str, track: str = "Song", ms: int = 200_000
 ) -> dict:
     """A row of history_rows."""
-    cells = [at.replace(tzinfo=None).isoformat(), track, artist, "Album", str(ms), "phone"]
+    cells = [iso_text(at), track, artist, "Album", str(ms), "phone"]
     return {"listener_id": listener} | dict(zip(EXPORT_HEADERS, cells, strict=True))
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """Tables full of ties, repeats and odd values, where one artist and one listener hold a third."""
+    """Tables full of ties, repeats and odd values. One artist and one listener hold a third."""
     dice = _Dice(seed)
     messages = dice.messages(700)
     return {
@@ -113,6 +122,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 class _Dice(random.Random):
+    """Draws rows from few values, so that they collide often."""
+
     def mostly(self, usual, odd: list, odd_share: float = 0.2):
         return self.choice(odd) if self.random() < odd_share else usual
 
@@ -124,7 +135,7 @@ class _Dice(random.Random):
     def cells(self, at: datetime) -> list:
         artist = self.mostly(f"Band {self.randrange(14)}", ["Hit Maker"], 0.4)
         return [
-            self.mostly(at.replace(tzinfo=None).isoformat(), ODD_TIMES),
+            self.mostly(iso_text(at), ODD_TIMES),
             self.mostly(f"Song {self.randrange(4)}", ODD_NAMES, 0.1),
             self.mostly(artist, ODD_NAMES),
             self.mostly(f"{artist} {self.randrange(40)}", [None, "", "Unknown"]),
@@ -138,23 +149,28 @@ class _Dice(random.Random):
         return cells
 
     def seqs(self, count: int) -> list[int]:
-        return sorted(self.sample(range(-(2**40), 2**50), count - 20) + [2**60 + n for n in range(20)])
+        """Numbers with wide gaps, ending in some that a double cannot tell apart."""
+        return [*sorted(self.sample(range(-(2**40), 2**50), count - 20)), *range(2**60, 2**60 + 20)]
+
+    def message_value(self, at: datetime) -> dict:
+        sent = at - timedelta(seconds=self.choice([-1, 0, 0.5, 2, 90, 1e7 * self.random()]))
+        value = {"event_time": self.mostly(iso_text(sent), [*ODD_TIMES, 0, 17])}
+        spellings = [[SHORT_HEADERS]] * 3 + [[EXPORT_HEADERS], [SHORT_HEADERS, EXPORT_HEADERS]]
+        for headers in self.choice(spellings):
+            cells = self.cells(at)
+            cells[2] = self.mostly(cells[2], [0, 42, False, True], 0.05)
+            cells[4] = self.mostly(cells[4], ODD_JSON_DURATIONS)
+            value.update(field for field in zip(headers, cells, strict=True) if self.random() < 0.9)
+        return value
 
     def messages(self, count: int) -> list[dict]:
         rows = []
         for number, seq in enumerate(self.seqs(count)):
             at = NOON + timedelta(hours=number // 100 * 6, seconds=self.randrange(0, 400, 20))
-            sent = at - timedelta(seconds=self.choice([-1, 0, 0.5, 2, 90, 1e7 * self.random()]))
-            value = {"event_time": self.mostly(sent.replace(tzinfo=None).isoformat(), ODD_TIMES + [0, 17])}
-            for headers in self.choice([[SHORT_HEADERS]] * 3 + [[EXPORT_HEADERS], [SHORT_HEADERS, EXPORT_HEADERS]]):
-                cells = self.cells(at)
-                cells[2] = self.mostly(cells[2], [0, 42, False, True], 0.05)
-                cells[4] = self.mostly(cells[4], ODD_JSON_DURATIONS + [2**63])
-                value |= {n: c for n, c in zip(headers, cells, strict=True) if self.random() < 0.9}
             rows.append(
                 message(
                     seq,
-                    self.mostly(value, BROKEN_MESSAGES, 0.1),
+                    self.mostly(self.message_value(at), BROKEN_MESSAGES, 0.1),
                     topic=self.choice(["plays", "replays"]),
                     topic_partition=self.randrange(3),
                     topic_offset=1000 + number,
@@ -181,15 +197,16 @@ class _Dice(random.Random):
         )
 
     def events(self, count: int) -> list[dict]:
-        rows = []
+        rows, first_evening = [], datetime(2024, 3, 2, 23, tzinfo=UTC)
         for number, seq in enumerate(self.seqs(count)):
             day = [0, 1, 2, 7, 8, 9, 20, 20, 21][number * 9 // count]
-            at = datetime(2024, 3, 2, 23, tzinfo=UTC) + timedelta(day, minutes=self.randrange(0, 240, 5))
+            at = first_evening + timedelta(day, minutes=self.randrange(0, 240, 5))
             sent = at - timedelta(seconds=self.choice([-1, 0, 2, 60, 3600, 86_400, 200_000]))
             fields = dict(zip(["play_time", *SHORT_HEADERS[1:]], self.cells(at), strict=True))
             fields["duration_ms"] = self.mostly(fields["duration_ms"], [None], 0.1)
-            fields["event_time"] = self.mostly(sent.replace(tzinfo=None).isoformat(), ODD_TIMES)
-            rows.append(self.mostly(fields, rows or [fields], 0.15) | {"seq": seq, "arrived_at": at})
+            fields["event_time"] = self.mostly(iso_text(sent), ODD_TIMES)
+            new_or_resent = self.mostly(fields, rows or [fields], 0.15)
+            rows.append(new_or_resent | {"seq": seq, "arrived_at": at})
         self.shuffle(rows)
         return rows
 
@@ -227,7 +244,8 @@ class _Dice(random.Random):
             cells = self.text_cells(at) + self.text_cells(at)
             by_header = dict(zip(EXPORT_HEADERS + SHORT_HEADERS, cells, strict=True))
             record = [by_header.get(header, "ignored") for header in headers]
-            writer.writerow(self.mostly(record, [[], record[:2], [*record, "surplus"], [" "], [""]]))
+            misshapen = [[], record[:2], [*record, "surplus"], [" "], [""]]
+            writer.writerow(self.mostly(record, misshapen))
         return self.choice([text.getvalue(), text.getvalue().rstrip("\r\n")])
 
     def uploads(self, count: int) -> list[dict]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spinledger.operators import joins, ordered, ranking
+from spinledger.toolkit import joins, ordered, ranking
 from tests.support import executed_plan, rows_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -18,7 +18,8 @@ def values(spark):
     """Groups, one of them null and one large, ordered by numbers with a burst and wide gaps."""
     dice = random.Random(3)
     places = [*range(1000), *(sign * 3**power for sign in (-1, 1) for power in range(8, 39))]
-    rows = [(dice.choice([None, "a", "b", "b"]), at, dice.choice([None, -5, at % 97])) for at in places]
+    keys = [None, "a", "b", "b"]
+    rows = [(dice.choice(keys), at, dice.choice([None, -5, at % 97])) for at in places]
     return spark.createDataFrame(rows, "key STRING, at BIGINT, value BIGINT")
 
 

@@ -5,10 +5,10 @@ import json
 import pytest
 
 from spinledger import cli
-from spinledger.sources.folders import Folder
 from spinledger.streaming.archive import RawArchive
 from spinledger.streaming.leaderboard import LeaderboardFeed
 from spinledger.streaming.windows import WindowReport
+from spinledger.toolkit.folders import Folder
 from tests.support import rows_of
 
 # Made up for the test.
@@ -57,4 +57,5 @@ def test_console_windows(tmp_path, run):
 
 def test_a_named_query_writes_its_result(spark, tmp_path, run, awkward_dir):
     run("query", "top_artists", "--data", awkward_dir, "--output", tmp_path / "result")
-    assert spark.read.parquet(str(tmp_path / "result")).where("pos = 1").first().artist == "Hit Maker"
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert rows_of(result, "pos", "artist")[0] == (1, "Hit Maker")

@@ -60,7 +60,7 @@ def messages(spark, values):
 
 
 def outcomes(decoded):
-    return [reason or ms for _, reason, ms in rows_of(decoded, "seq", "reject_reason", "duration_ms")]
+    return [row.reject_reason or row.duration_ms for row in decoded.orderBy("seq").collect()]
 
 
 def test_durations(spark):
@@ -110,7 +110,7 @@ def test_send_time_beats_play_time_unless_asked_otherwise(spark):
     assert rows_of(by_play_time, "seq", "event_time")[:2] == [(0, "played"), (1, "exported")]
 
 
-def test_damaged_messages_are_judged_as_a_strict_parser_would(spark):
+def test_damaged_messages_are_refused_exactly_as_by_a_strict_parser(spark):
     dice = random.Random(7)
     whole = '{"artist_name": "Zoë \\"Z\\"", "tags": [1.5, {"a": null}], "duration_ms": 10}'.encode()
     damaged = []
@@ -119,7 +119,7 @@ def test_damaged_messages_are_judged_as_a_strict_parser_would(spark):
         noise = bytes(dice.choices(b'{}[]",:\\ 0e.-\xc3\t', k=dice.randrange(3)))
         damaged.append(whole[:start] + noise + whole[start + dice.choice([0, 0, 1, 2, 30]) :])
 
-    def judged(value):
+    def strict_reason(value):
         try:
             return None if isinstance(json.loads(value.decode()), dict) else "not_object"
         except ValueError:
@@ -127,7 +127,7 @@ def test_damaged_messages_are_judged_as_a_strict_parser_would(spark):
 
     parsed = decode.with_fields(messages(spark, damaged), ["artist_name", "duration_ms"])
     found = records(parsed.select("msg_value", decode.unreadable_reason().alias("reason")))
-    assert [row for row in found if row["reason"] != judged(row["msg_value"])] == []
+    assert [row for row in found if row["reason"] != strict_reason(row["msg_value"])] == []
 
 
 def test_the_census_counts_a_repeated_field_once(spark):

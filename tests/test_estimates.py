@@ -18,7 +18,10 @@ from tests.support import records, rows_of, run_sql
 
 
 def test_audiences(spark, tmp_path):
-    crowd = [samples.export_row(n % 30_000, datetime(2024, 1 + n % 7, 1), "Band 1") for n in range(50_000)]
+    crowd = [
+        samples.export_row(n % 30_000, datetime(2024, 1 + n % 7, 1), "Band 1")
+        for n in range(50_000)
+    ]
     samples.write_tables(tmp_path, history_rows=samples.awkward_tables()["history_rows"] + crowd)
     statement = f"""
         WITH {PLAYS}
@@ -67,7 +70,7 @@ def test_heavy_artists_among_far_more_artists_than_counters(spark, tmp_path):
     samples.write_tables(tmp_path, play_events=rows)
 
     found = rows_of(streams.approx_heavy_artists(spark, str(tmp_path)))
-    assert [(artist, total) for artist, _, total in found] == [(None, 30_000), ("Hit Maker", 30_000)]
+    assert {artist: total for artist, _, total in found} == {None: 30_000, "Hit Maker": 30_000}
     assert all(0 <= artists.count(artist) - estimate <= 15 for artist, estimate, _ in found)
 
 

@@ -21,7 +21,10 @@ def test_integer_text(spark):
         "12": 12, " 12 ": 12, "\t12\n": 12, " 12 ": 12, "+5": 5, "-5": -5, "007": 7,
         "0" * 30 + "1": 1, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63),
     }
-    bad = [None, "", " ", "12.0", "2e5", "1,200", "1_000", "3:25", "+-1", "- 1", "١٢", "1\x00", str(2**63)]
+    bad = [
+        None, "", " ", "12.0", "2e5", "1,200", "1_000", "3:25", "+-1", "- 1", "١٢", "1\x00",
+        str(2**63),
+    ]
     expected = good | dict.fromkeys(bad)
     assert apply(spark, text.parse_integer, expected) == expected
 
@@ -44,9 +47,10 @@ def test_times_are_the_wall_clock_as_written(spark):
         "0001-01-01": datetime(1, 1, 1),
     }
     bad = [
-        None, "", "2024", "2024-06", "2024-6-5", "20240615", "2023-02-29", "2024-13-01", "0000-01-01",
-        " 2024-06-15", "2024-06-15\n", "2024-06-15T", "2024-06-15Z", "2024-06-15T24:00",
-        "2024-06-15T14:60", "2024-06-15T14:30:60", "2024-06-15T14:30.5", "2024-06-15T14:30+0530",
+        None, "", "2024", "2024-06", "2024-6-5", "20240615", "2023-02-29", "2024-13-01",
+        "0000-01-01", " 2024-06-15", "2024-06-15\n", "2024-06-15T", "2024-06-15Z",
+        "2024-06-15T24:00", "2024-06-15T14:60", "2024-06-15T14:30:60", "2024-06-15T14:30.5",
+        "2024-06-15T14:30+0530",
     ]
     expected = good | dict.fromkeys(bad)
     assert apply(spark, times.parse_moment, expected) == expected
@@ -60,8 +64,11 @@ def test_hour_keys_ignore_offsets_and_daylight_saving(spark):
         "0999-01-01": "0999-01-01 00:00",
         "bad": None,
     }
-    found = apply(spark, lambda t: times.hour_key(times.hour_number(times.parse_moment(t))), expected)
-    assert found == expected
+
+    def hour_key(written):
+        return times.hour_key(times.hour_number(times.parse_moment(written)))
+
+    assert apply(spark, hour_key, expected) == expected
 
 
 def test_instants_are_cut_in_utc(spark):
@@ -81,8 +88,8 @@ def test_send_time_is_utc_and_defaults_to_now(spark):
 
 
 def test_units_follow_the_exact_value_of_the_double(spark):
-    ms = (F.col("id") * 100).alias("ms")
-    converted = spark.range(-6000, 60_000).select(ms, durations.to_minutes(ms), durations.to_hours(ms))
+    lengths, ms = spark.range(-600_000, 6_000_000, 100), F.col("id")
+    converted = lengths.select(ms, durations.to_minutes(ms), durations.to_hours(ms))
     for total_ms, minutes, hours in converted.collect():
         assert (minutes, hours) == (round(total_ms / 60_000, 2), round(total_ms / 3_600_000, 2))
 
@@ -95,8 +102,9 @@ def test_report_lines_pad_by_code_points_and_never_cut(spark):
         ("%s" * 25, 2**33): ("%s" * 25, "8,589,934,592", "143165.6"),
     }
     frame = spark.createDataFrame(list(cells), "artist STRING, ms BIGINT")
-    lines = [row[0] for row in frame.select(durations.report_line(frame.artist, frame.ms)).collect()]
-    assert lines == ["🎵 Artist: %s | Total ms: %s | Minutes: %s" % row for row in cells.values()]
+    lines = frame.select(durations.report_line(frame.artist, frame.ms)).collect()
+    for (line,), (artist, total, minutes) in zip(lines, cells.values(), strict=True):
+        assert line == f"🎵 Artist: {artist} | Total ms: {total} | Minutes: {minutes}"
 
 
 def test_message_keys(spark):
@@ -105,7 +113,7 @@ def test_message_keys(spark):
 
 
 def test_events_survive_encoding_and_keep_their_nulls(spark):
-    rows = [samples.event(seq, name, duration_ms=2**62) for seq, name in enumerate(samples.ODD_NAMES)]
+    rows = [samples.event(0, name, duration_ms=2**62) for name in samples.ODD_NAMES]
     encoded = samples.frame(spark, "play_events", rows).withColumn("value", messages.encode_event())
     for row in records(encoded.withColumn("event", messages.decode_event(F.col("value")))):
         assert list(json.loads(row["value"])) == list(messages.WIRE_FIELDS)

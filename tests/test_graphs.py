@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from spinledger.operators import graphs
-from spinledger.operators.communities import communities
 from spinledger.plans import discovery
 from spinledger.plans.listeners_sql import ARTIST_TRANSITIONS
+from spinledger.toolkit import graphs
+from spinledger.toolkit.communities import communities
 from tests.support import records, rows_of, run_sql
 
 EDGES = "source BIGINT, target BIGINT, weight BIGINT"
@@ -58,25 +58,28 @@ def louvain(edges):
             for other in around.keys() - {node}:
                 weights[community[other]] += around[other]
             volumes[own] -= strength
-            best = max(weights, key=lambda c: (weights[c] * total - strength * volumes[c], c == own, c))
+            gains = [(weights[c] * total - strength * volumes[c], c == own, c) for c in weights]
+            *_, best = max(gains)
             volumes[best] += strength
             community[node], moving = best, moving or best != own
     if len(set(community.values())) == len(community):
         return community
-    merged = louvain([(community[source], community[target], weight) for source, target, weight in edges])
+    merged = louvain([(community[a], community[b], weight) for a, b, weight in edges])
     return {node: merged[own] for node, own in community.items()}
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(100, 300), 200)
-    links = [*itertools.pairwise(chain), *((50, leaf) for leaf in range(-5, 40)), (50, 7), (999, 999)]
+    star = [(50, leaf) for leaf in range(-5, 40)]
+    links = [*itertools.pairwise(chain), *star, (50, 7), (999, 999)]
     found = graphs.connected_components(spark.createDataFrame(links, "source INT, target INT"))
     expected = dict.fromkeys(range(101, 300), 100) | dict.fromkeys([*range(-4, 40), 50], -5)
     assert rows_of(found) == sorted(expected.items())
 
 
 def test_page_rank_with_a_dead_end_and_a_closed_cycle(spark):
-    edges = [(1, 2, 5), (1, 3, 1), (2, 4, 1), (4, 5, 1), (5, 4, 1), *((n, 1, 1) for n in range(6, 30))]
+    edges = [(1, 2, 5), (1, 3, 1), (2, 4, 1), (4, 5, 1), (5, 4, 1)]
+    edges += [(fan, 1, 1) for fan in range(6, 30)]
     found = dict(rows_of(graphs.page_rank(spark.createDataFrame(edges, EDGES))))
     assert found == pytest.approx(exact_page_rank(edges), rel=0.001)
 

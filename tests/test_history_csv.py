@@ -9,8 +9,8 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from spinledger.sources import history_csv
-from spinledger.sources.folders import Folder
 from spinledger.sources.uploads import unpack_uploads, upload_id
+from spinledger.toolkit.folders import Folder
 from tests import samples, support
 from tests.support import rows_of
 

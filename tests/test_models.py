@@ -1,4 +1,4 @@
-"""The learning jobs, judged on plays that they have not seen, and checked for leaks from them."""
+"""The learning jobs, scored on plays that they have not seen, and checked for leaks from them."""
 
 import itertools
 import math
@@ -36,7 +36,7 @@ def chance_of_winning(winners, losers):
 
 
 def checked_recommendations(spark, data_dir):
-    """Require well-formed lists, and return them with what each listener played before and after."""
+    """Require well-formed lists; return them and what each listener played before and after."""
     before, after, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     for play in plain_plays(data_dir):
         if play["artist_name"] != "Unknown":
@@ -158,7 +158,8 @@ def test_the_forecast_ignores_the_week_that_it_is_for(spark, earlier_days, expec
     rows = [samples.event(seq, "Band", arrived_at=at) for seq, at in enumerate(times)]
     week = forecast.forecast_last_week(samples.frame(spark, "play_events", rows))
     found = rows_of(week, "hour_start", "forecast_plays")
-    assert [plays for _, plays in found] == pytest.approx([expected * (h % 24 == 12) for h in range(168)])
+    only_at_noon = [expected * (hour % 24 == 12) for hour in range(168)]
+    assert [plays for _, plays in found] == pytest.approx(only_at_noon)
 
 
 def test_embeddings_tell_later_successions_from_random_pairs(spark, test_data):
@@ -174,26 +175,29 @@ def test_embeddings_tell_later_successions_from_random_pairs(spark, test_data):
         and (track := (play["artist_name"], play["track_name"])) in vectors
     ]
     pairs = [
-        (vectors[first[2]], vectors[second[2]])
-        for first, second in itertools.pairwise(later)
-        if first[0] == second[0] and second[1] - first[1] <= timedelta(minutes=30) and first[2] != second[2]
+        (vectors[track], vectors[next_track])
+        for (who, at, track), (next_who, next_at, next_track) in itertools.pairwise(later)
+        if who == next_who and next_at - at <= timedelta(minutes=30) and track != next_track
     ]
     firsts, seconds = np.array(pairs).transpose(1, 0, 2)
     shuffled = np.random.default_rng(0).permutation(seconds)
     area = chance_of_winning((firsts * seconds).sum(axis=1), (firsts * shuffled).sum(axis=1))
-    assert area > 0.65
+    assert area > 0.72
 
 
 def test_a_queue_continues_within_its_own_circle_of_tracks(spark, tmp_path):
     dice = random.Random(19)
+    times = [NEW_YEAR + timedelta(minutes=3 * step) for step in range(30)]
     rows = samples.awkward_tables()["history_rows"] + [
-        samples.export_row(100 + n, NEW_YEAR + timedelta(minutes=3 * step), f"Circle {n % 3}", f"Tune {dice.randrange(6)}")
+        samples.export_row(100 + n, at, f"Circle {n % 3} act {dice.randrange(6)}")
         for n in range(12)
-        for step in range(30)
+        for at in times
     ]
-    vectors = discovery.track_embeddings(spark, str(samples.write_tables(tmp_path, history_rows=rows)))
-    following = embeddings.continue_queue(vectors, [("Circle 1", "Tune 0"), ("Circle 1", "Tune 1")], 4)
-    assert rows_of(following, *embeddings.TRACK) == [("Circle 1", f"Tune {n}") for n in range(2, 6)]
+    samples.write_tables(tmp_path, history_rows=rows)
+    vectors = discovery.track_embeddings(spark, str(tmp_path))
+    circle = [(f"Circle 1 act {n}", "Song") for n in range(6)]
+    following = embeddings.continue_queue(vectors, circle[:2], limit=4)
+    assert rows_of(following, *embeddings.TRACK) == circle[2:]
     assert embeddings.continue_queue(vectors, [("Nobody", "Nothing")]).isEmpty()
 
 
@@ -219,7 +223,8 @@ def test_planted_bots_are_flagged_each_for_its_own_reason(spark, test_data):
 
 
 def test_every_listener_of_the_awkward_tables_gets_a_finite_score(spark, awkward_dir):
-    found = rows_of(discovery.unusual_listeners(spark, str(awkward_dir)), "listener_id", "plays", "score")
+    scores = discovery.unusual_listeners(spark, str(awkward_dir))
+    found = rows_of(scores, "listener_id", "plays", "score")
     plays = Counter(play["listener_id"] for play in plain_plays(awkward_dir))
     assert [row[:2] for row in found] == sorted(plays.items())
     assert all(0 <= row[2] < math.inf for row in found)

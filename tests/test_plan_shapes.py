@@ -7,15 +7,14 @@ import pytest
 from spinledger.plans import charts, dashboard, ingest, listeners, messages
 from tests.support import executed_plan, settings
 
+# As a large table would have.
+MANY_SPLITS = {"spark.sql.files.maxPartitionBytes": "100"}
+
 
 @pytest.fixture
 def plan(spark, test_data):
     def plan_of(query):
-        # Many splits, as a large table would have.
-        with settings(
-            spark,
-            {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.maxMetadataStringLength": "999"},
-        ):
+        with settings(spark, MANY_SPLITS | {"spark.sql.maxMetadataStringLength": "1000"}):
             return executed_plan(query(spark, str(test_data / "sf0.01")))
 
     return plan_of
@@ -39,14 +38,20 @@ def test_one_scan_reads_only_the_needed_columns(plan, query, columns):
 
 @pytest.mark.parametrize(
     "query",
-    [messages.normalize_events, messages.artist_duration_pairs, dashboard.timed_events, ingest.ingest_timestamp],
+    [
+        messages.normalize_events,
+        messages.artist_duration_pairs,
+        dashboard.timed_events,
+        ingest.ingest_timestamp,
+    ],
 )
 def test_parsing_needs_no_shuffle_and_no_python(plan, query):
     assert not re.search("Exchange|Python|Pandas", plan(query))
 
 
 @pytest.mark.parametrize(
-    "query", [messages.normalize_events, messages.artist_duration_pairs, messages.path_reconciliation]
+    "query",
+    [messages.normalize_events, messages.artist_duration_pairs, messages.path_reconciliation],
 )
 def test_a_good_message_is_parsed_once(plan, query):
     assert plan(query).count("from_json(StructField(items") == 1
@@ -64,7 +69,8 @@ def test_top_lists_never_sort_everything(plan, query):
 
 
 @pytest.mark.parametrize(
-    "query", [charts.artist_top_tracks, charts.top_tracks_and_albums, listeners.listener_top_artists]
+    "query",
+    [charts.artist_top_tracks, charts.top_tracks_and_albums, listeners.listener_top_artists],
 )
 def test_top_lists_per_group_are_cut_before_the_shuffle(plan, query):
     assert re.search("WindowGroupLimit .* Partial", plan(query))

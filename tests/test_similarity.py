@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from spinledger.operators import similarity
+from spinledger.operators.artist_similarity import similar_artists
 from spinledger.operators.plays import listener_plays
 from spinledger.plans import discovery
 from spinledger.plans.discovery_sql import SIMILAR_ARTISTS
@@ -26,7 +26,7 @@ def test_artists_are_exact_whichever_listeners_become_mask_bits(spark, tmp_path,
     ]
     write_tables(tmp_path, history_rows=rows)
     plays = listener_plays(history_rows(spark, str(tmp_path)))
-    found = similarity.similar_artists(plays, broad_from=broad_from)
+    found = similar_artists(plays, broad_from=broad_from)
     assert_same_table(found.toArrow(), run_sql(SIMILAR_ARTISTS, tmp_path))
 
 
@@ -48,7 +48,8 @@ def test_listeners_are_exact_nearly_complete_and_include_all_copies(spark, tmp_p
         WITH {PLAYS}
         SELECT listener_id, list(DISTINCT to_json([artist_name, track_name])::VARCHAR) AS tracks
         FROM plays WHERE artist_name <> 'Unknown' GROUP BY 1 HAVING len(tracks) >= 10 ORDER BY 1"""
-    owned = {row["listener_id"]: set(row["tracks"]) for row in records(run_sql(statement, tmp_path))}
+    owners = records(run_sql(statement, tmp_path))
+    owned = {owner["listener_id"]: set(owner["tracks"]) for owner in owners}
     compared = [
         (a, b, len(owned[a] & owned[b]), len(owned[a] & owned[b]) / len(owned[a] | owned[b]))
         for a, b in itertools.combinations(owned, 2)
@@ -63,7 +64,7 @@ def test_listeners_are_exact_nearly_complete_and_include_all_copies(spark, tmp_p
 
 def test_a_library_with_more_owners_than_one_tile(spark, tmp_path):
     owners = 520
-    rows = [export_row(n, NOON, "Band", f"Tune {track}") for n in range(owners) for track in range(10)]
+    rows = [export_row(n, NOON, "Band", title) for n in range(owners) for title in "ABCDEFGHIJ"]
     write_tables(tmp_path, history_rows=rows)
     found = discovery.approx_similar_listeners(spark, str(tmp_path))
     assert rows_of(found) == [(*pair, 10, 1.0) for pair in itertools.combinations(range(owners), 2)]

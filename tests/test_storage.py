@@ -1,4 +1,4 @@
-"""Folders, scratch space and stored tables: whole or not at all, once, and never another's files."""
+"""Folders, scratch space and stored tables: written whole, once, and over nobody's files."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spinledger.sources import scratch
 from spinledger.sources.stored import AppendLog, MergedTable, Snapshots
+from spinledger.toolkit import scratch
 from tests.support import rows_of
 
 SCHEMA = "key BIGINT, count BIGINT"

@@ -14,15 +14,21 @@ from spinledger.operators.plays import archived_events
 from spinledger.plans import ingest, streams, streams_sql
 from spinledger.plans.messages_sql import ARTIST_DURATION_PAIRS
 from spinledger.sources import tables
-from spinledger.sources.folders import Folder
 from spinledger.sources.topics import FolderTopic
-from spinledger.streaming import plays, views
+from spinledger.streaming import views
 from spinledger.streaming.archive import RawArchive
 from spinledger.streaming.history_store import HistoryStore
 from spinledger.streaming.ingest import HistoryIngest
 from spinledger.streaming.leaderboard import LeaderboardFeed
+from spinledger.streaming.plays import (
+    ArtistDays,
+    ArtistMilestones,
+    ResendFreeStats,
+    SlidingTopArtists,
+)
 from spinledger.streaming.statistics import EventConsumer, GroupConsumer, ListeningStats
 from spinledger.streaming.windows import WallClockWindows, WindowReport
+from spinledger.toolkit.folders import Folder
 from tests import samples
 from tests.samples import NOON, message
 from tests.support import assert_same_table, records, rows_of, run_sql, wait_until
@@ -89,16 +95,18 @@ def closed_report(job):
         (ListeningStats, "topic_messages", ListeningStats.overview, "LISTENING_STATS_JOB"),
         (LeaderboardFeed, "topic_messages", LeaderboardFeed.newest, "LEADERBOARD_FEED"),
         (WindowReport, "topic_messages", closed_report, "ARTIST_WINDOW_REPORT_JOB"),
-        (plays.ArtistDays, "play_events", plays.ArtistDays.read, "ARTIST_DAILY_UPSERT"),
-        (plays.SlidingTopArtists, "play_events", plays.SlidingTopArtists.read, "SLIDING_TOP_ARTISTS"),
-        (plays.ResendFreeStats, "play_events", plays.ResendFreeStats.read, "RESEND_FREE_ARTIST_STATS"),
-        (plays.ArtistMilestones, "play_events", plays.ArtistMilestones.read, "ARTIST_MILESTONES"),
+        (ArtistDays, "play_events", ArtistDays.read, "ARTIST_DAILY_UPSERT"),
+        (SlidingTopArtists, "play_events", SlidingTopArtists.read, "SLIDING_TOP_ARTISTS"),
+        (ResendFreeStats, "play_events", ResendFreeStats.read, "RESEND_FREE_ARTIST_STATS"),
+        (ArtistMilestones, "play_events", ArtistMilestones.read, "ARTIST_MILESTONES"),
     ],
 )
-def test_a_batch_that_is_run_twice_counts_once(folder, awkward_dir, job_type, table, result, statement):
+def test_a_batch_that_is_run_twice_counts_once(
+    folder, awkward_dir, job_type, table, result, statement
+):
     rows = samples.awkward_tables()[table]
     # Only milestones need their batches in order. All other jobs get them shuffled.
-    if job_type is plays.ArtistMilestones:
+    if job_type is ArtistMilestones:
         rows.sort(key=lambda row: row["seq"])
     inbox = Inbox(folder, table)
     inbox.add(*rows[:200])
@@ -210,7 +218,8 @@ def test_a_group_resumes_from_a_rewind_and_saves_its_new_positions(spark, folder
     commits = [commit("ours", 9, 0), commit("ours", 2, 1), commit("theirs", 0, 2)]
     totals = views.ArtistTotals(folder)
     job = GroupConsumer(folder, [totals], "ours", samples.frame(spark, "offset_commits", commits))
-    inbox.add(play(1, "Read"), play(2, "Unread"), message(3, b""), play(4, "Old", topic_partition=1))
+    inbox.add(play(1, "Read"), play(2, "Unread"), message(3, b""))
+    inbox.add(play(4, "Old", topic_partition=1))
     job.consume(inbox.topic).awaitTermination()
     assert rows_of(job.new_commits.read(), "topic_partition", "next_offset") == [(0, 4), (1, 5)]
 

@@ -7,7 +7,6 @@ from datetime import timedelta
 from spinledger.sources import topics
 from spinledger.sources.topics import FolderTopic, KafkaTopic
 from tests.samples import NOON
-from tests.support import rows_of
 
 
 def outgoing(spark, first, count):
@@ -16,7 +15,7 @@ def outgoing(spark, first, count):
         spark.range(count)
         .repartition(4)
         .selectExpr(
-            "binary(CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN string(id % 7) END) msg_key",
+            "binary(if(id % 3 = 0, 'hot', string(nullif(id % 7, 0)))) msg_key",
             f"binary(string(id + {first})) msg_value",
             "map('row_no', string(id)) headers",
             "id send_order",
@@ -86,5 +85,6 @@ def test_kafka_records_become_messages_in_arrival_order(spark):
     )
     messages = topics.from_kafka_records(records)
     assert messages.dtypes == spark.createDataFrame([], topics.MESSAGE_SCHEMA).dtypes
-    assert [value for _, value in rows_of(messages, "seq", "msg_value")] == [b"first", b"second", b"third"]
-    assert messages.orderBy("seq").first().headers == {"row_no": "1"}
+    in_order = messages.orderBy("seq").collect()
+    assert [message.msg_value for message in in_order] == [b"first", b"second", b"third"]
+    assert in_order[0].headers == {"row_no": "1"}
