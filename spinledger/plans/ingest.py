@@ -17,6 +17,7 @@ from spinledger.streaming.ingest import HistoryIngest, republish_archive
 from spinledger.streaming.replay import BATCHES, replay_uploads
 from spinledger.streaming.system import ListeningSystem
 from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.parallelism import spread
 from spinledger.toolkit.scratch import materialize, materialize_and_measure, scratch_folder
 from spinledger.toolkit.slices import slices_in_order
 
@@ -90,7 +91,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, destination: str | None =
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, sent and failed for every uploaded file. The totals are logged."""
     counts, totals = materialize_and_measure(
-        ingest.counts_per_upload(tables.spread(tables.history_files(spark, data_dir))),
+        ingest.counts_per_upload(spread(tables.history_files(spark, data_dir))),
         **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("rows_read", "sent", "errors")},
     )
     log.info("All uploads: %(rows_read)d rows read, %(sent)d sent, %(errors)d errors", totals)
@@ -112,7 +113,7 @@ def history_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = tables.history_files(spark, data_dir)
     store = HistoryStore(scratch_folder(spark, "history-store"))
     for load in slices_in_order(uploads, "file_id", BATCHES):
-        store.load(tables.spread(spark.read.schema(uploads.schema).parquet(load.path)))
+        store.load(spread(spark.read.schema(uploads.schema).parquet(load.path)))
     return store.plays.read().select(*PLAY_KEY, *DETAILS, "file_id")
 
 
@@ -169,7 +170,7 @@ def _read_back(spark: SparkSession, topic: FolderTopic) -> DataFrame:
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    uploads = tables.spread(tables.history_files(spark, data_dir))
+    uploads = spread(tables.history_files(spark, data_dir))
     return history_csv.split_files(uploads.select("file_id", "csv_text"))
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators import decode, topic_health
-from spinledger.sources.tables import offset_commits, spread, topic_messages
+from spinledger.sources.tables import offset_commits, topic_messages
+from spinledger.toolkit.parallelism import spread
 from spinledger.toolkit.scratch import materialize
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.messages import WIRE_FIELDS
 from spinledger.operators import decode, topic_health
+from spinledger.operators.dashboard import TOP_ARTISTS
 from spinledger.operators.plays import archived_events
 from spinledger.sources.tables import offset_commits, play_events, table_path, topic_messages
 from spinledger.sources.topics import FolderTopic
@@ -15,6 +16,7 @@ from spinledger.streaming.replay import replay_messages, replay_plays
 from spinledger.streaming.statistics import EventConsumer, GroupConsumer, ListeningStats
 from spinledger.streaming.windows import WallClockWindows, WindowReport
 from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.parallelism import leaves_cores_idle
 from spinledger.toolkit.scratch import scratch_folder
 
 STATS_GROUP = "live-stats"
@@ -24,7 +26,7 @@ def raw_message_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic and keep each value as text, with U+FFFD for invalid bytes."""
     text = F.make_valid_utf8(F.col("msg_value").cast("string")).alias("message_text")
     job = TopicCopy(scratch_folder(spark, "texts"), lambda messages: messages.select("seq", text))
-    job.consume(_stored_topic(data_dir)).awaitTermination()
+    job.consume(_stored_topic(spark, data_dir)).awaitTermination()
     return job.read()
 
 
@@ -36,7 +38,7 @@ def json_event_source(spark: SparkSession, data_dir: str) -> DataFrame:
         return objects.select("seq", "object.*").withColumnRenamed("timestamp", "play_time")
 
     job = TopicCopy(scratch_folder(spark, "objects"), wire_fields)
-    job.consume(_stored_topic(data_dir)).awaitTermination()
+    job.consume(_stored_topic(spark, data_dir)).awaitTermination()
     return job.read()
 
 
@@ -49,12 +51,23 @@ def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_window_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's listening time and report line for every minute of arrival."""
-    return _window_report(spark, data_dir).report()
+    job = WindowReport(scratch_folder(spark, "window-report"))
+    job.consume(_stored_topic(spark, data_dir)).awaitTermination()
+    job.close_all()
+    return job.report()
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the minute report's text files. A line break in a name is written as it is."""
-    return _window_report(spark, data_dir).lines.read()
+    """The lines of text that the minute report writes as its windows close, through restarts.
+
+    A line break in an artist's name is written as it is. The replay follows the broker's clock, so
+    no window closes before it is complete.
+    """
+    job = WindowReport(scratch_folder(spark, "window-report"))
+    messages = topic_messages(spark, data_dir).select("arrived_at", "msg_value")
+    replay_messages(messages, job, order=F.unix_seconds("arrived_at"))
+    job.close_all()
+    return job.lines.read()
 
 
 def window_close_emission(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:
@@ -63,7 +76,7 @@ def window_close_emission(spark: SparkSession, data_dir: str, window_seconds: in
     A backfill has to wait for its last window to end, so it uses shorter ones than a live run.
     """
     job = WallClockWindows(scratch_folder(spark, "wall-clock"), window_seconds)
-    job.drain(_stored_topic(data_dir))
+    job.drain(_stored_topic(spark, data_dir))
     return (
         job.emitted()
         .groupBy("artist_name", "window_start")
@@ -77,14 +90,20 @@ def window_close_emission(spark: SparkSession, data_dir: str, window_seconds: in
     )
 
 
-def listening_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def listening_stats_job(
+    spark: SparkSession, data_dir: str, top_limit: int = TOP_ARTISTS
+) -> DataFrame:
     """The top artists, totals, hourly activity and recent events that the statistics publish."""
-    return _listening_stats(spark, data_dir).overview()
+    job = ListeningStats(scratch_folder(spark, "listening-stats"), top_limit)
+    job.consume(_stored_topic(spark, data_dir)).awaitTermination()
+    return job.overview()
 
 
 def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a separate reader, knowing only the folder, finds published as the recent events."""
-    return ListeningStats(_listening_stats(spark, data_dir).folder).results()["recent"]
+    """What a separate reader finds published by the statistics job after several restarts."""
+    folder = scratch_folder(spark, "listening-stats")
+    replay_messages(topic_messages(spark, data_dir), ListeningStats(folder))
+    return ListeningStats(folder).overview()
 
 
 def leaderboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +143,7 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group: str = STATS_G
     folder = scratch_folder(spark, "resumed")
     totals = views.ArtistTotals(folder)
     job = GroupConsumer(folder, [totals], group, offset_commits(spark, data_dir))
-    job.consume(_stored_topic(data_dir)).awaitTermination()
+    job.consume(_stored_topic(spark, data_dir)).awaitTermination()
     return totals.read()
 
 
@@ -165,25 +184,12 @@ def approx_heavy_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.heavy()
 
 
-def _stored_topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(table_path(data_dir, "topic_messages"), name=None)
+def _stored_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """The table of messages as a topic, to be streamed from where it lies."""
+    is_small = leaves_cores_idle(topic_messages(spark, data_dir))
+    return FolderTopic(table_path(data_dir, "topic_messages"), name=None, rebalance=is_small)
 
 
 def _follow_topic(data_dir: str, folder: Folder, view: views.View) -> DataFrame:
     replay_messages(topic_messages(folder.spark, data_dir), EventConsumer(folder, [view]))
     return view.read()
-
-
-def _listening_stats(spark: SparkSession, data_dir: str) -> ListeningStats:
-    job = ListeningStats(scratch_folder(spark, "listening-stats"))
-    replay_messages(topic_messages(spark, data_dir), job)
-    return job
-
-
-def _window_report(spark: SparkSession, data_dir: str) -> WindowReport:
-    """Replay in the order of the broker's clock, so that no window closes before it is complete."""
-    job = WindowReport(scratch_folder(spark, "window-report"))
-    messages = topic_messages(spark, data_dir).select("arrived_at", "msg_value")
-    replay_messages(messages, job, order=F.unix_seconds("arrived_at"))
-    job.close_all()
-    return job

@@ -46,7 +46,7 @@ UNION ALL BY NAME
 SELECT 'recent' AS section, pos, artist_name AS label, seq
 FROM ({sql.recent_events("normalized", 50)})"""
 
-SNAPSHOT_SINK = f"WITH {CONSUMED} {sql.recent_events('normalized', 50)}"
+SNAPSHOT_SINK = LISTENING_STATS_JOB
 
 LEADERBOARD_FEED = f"""
 WITH {CONSUMED} SELECT total, pos, artist, plays FROM ({sql.top_artists("normalized", 5)})"""

@@ -39,15 +39,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Ahead of costly parsing, deal a table out to all cores if it is too small to occupy them.
-
-    A table of any real size has more splits than there are cores and is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages as a subscriber gets them. `seq` is their unique order of arrival."""
     return spark.read.schema(TOPIC_MESSAGES).parquet(table_path(data_dir, "topic_messages"))

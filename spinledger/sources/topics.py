@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spinledger.sources.tables import TOPIC_MESSAGES, empty_table
 from spinledger.toolkit.folders import ANY_FILE_AGE, Folder
+from spinledger.toolkit.parallelism import to_all_cores
 from spinledger.toolkit.slices import slices_in_order
 
 MESSAGE_SCHEMA = f"{TOPIC_MESSAGES}, headers MAP<STRING, STRING>"
@@ -28,6 +29,9 @@ KAFKA_SCHEME = "kafka://"
 SEND_RETRIES = 5
 RETRY_BACKOFF_MS = 500
 
+# A backlog is worked off in batches of this size, each of which is saved before the next begins.
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 _KAFKA_LATEST = -1
 _MESSAGES_PER_TASK = 500_000
 _SEQ_PER_MILLISECOND = 2**21
@@ -37,12 +41,14 @@ _SEQ_PER_MILLISECOND = 2**21
 class FolderTopic:
     """A topic kept as Parquet files, for one publisher at a time and any number of subscribers.
 
-    With `name=None` it reads the messages of all topics that the files hold.
+    With `name=None` it reads the messages of all topics that the files hold. `rebalance` deals each
+    batch out to all cores, for a folder that has too few files to keep them busy.
     """
 
     path: str
     name: str | None = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
+    rebalance: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
@@ -60,15 +66,13 @@ class FolderTopic:
         folder = Folder(spark, self.path)
         if not folder.exists():
             folder.create()
-        messages = self._load(spark.readStream.option("maxFileAge", ANY_FILE_AGE))
-        if positions is None:
-            return messages
-        already_read = F.col("topic_offset") < F.col("next_offset")
-        return (
-            messages.join(positions, PARTITION_KEYS, "left")
-            .where(~already_read.eqNullSafe(True))
-            .select(*messages.columns)
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        messages = self._load(
+            spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
         )
+        if positions is not None:
+            messages = _from_positions(messages, positions)
+        return to_all_cores(messages) if self.rebalance else messages
 
     def publish(self, messages: DataFrame, token: str) -> None:
         """Add all of the messages or none. Publishing under the same `token` again does nothing.
@@ -220,3 +224,9 @@ def to_kafka_records(messages: DataFrame, token: str) -> DataFrame:
             F.map_entries(headers.cast("map<string,binary>")).alias("headers"),
         )
     )
+
+
+def _from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """A partition without a position did not exist when they were taken, and is read in full."""
+    unread = F.col("next_offset").isNull() | (F.col("topic_offset") >= F.col("next_offset"))
+    return messages.join(positions, PARTITION_KEYS, "left").where(unread).select(messages.columns)

@@ -1,4 +1,4 @@
-"""Backfills: running a streaming job over a stored table.
+"""Replaying a stored table through a streaming job, in a chosen order and with stops between.
 
 The table is cut into consecutive slices, which are moved one at a time into a folder that the job
 reads. The job catches up and stops after each, so each slice resumes it from its checkpoint.
@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 
 from spinledger.session import fallback_settings, listing_settings
 from spinledger.sources.history_csv import watch_history
-from spinledger.sources.tables import spread
 from spinledger.sources.topics import FolderTopic
 from spinledger.sources.uploads import unpack_uploads
 from spinledger.streaming.job import StreamJob
 from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.parallelism import spread
 from spinledger.toolkit.scratch import scratch_folder
 from spinledger.toolkit.slices import SliceWriter, slices_in_order, write_parquet
 

@@ -134,6 +134,7 @@ def test_readers_see_no_statistics_of_a_batch_that_stopped_half_way(folder, inbo
     job = ListeningStats(folder, top_limit=1)
     job.consume(inbox.topic).awaitTermination()
     assert rows_of(job.results()["top_artists"]) == [(1, "B", 2, 0.03)]
+    assert rows_of(job.results()["recent"])[0] == (1, 3, "B", "Unknown", 1000, None, "web")
     set_aside = rows_of(job.quarantine.read(), "seq", "msg_key", "msg_value", "reject_reason")
     assert set_aside == [(4, b"k", b"\xff", "malformed_json")]
 
