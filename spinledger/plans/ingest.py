@@ -40,7 +40,9 @@ def history_ingest_job(
     """Publish a folder of the uploaded files to a topic, and return its messages decoded."""
     folder = scratch_folder(spark, "history-ingest")
     topic = FolderTopic((folder / "topic").path)
-    HistoryIngest(folder, topic, clock).publish_folder(_csv_folder(spark, data_dir).path)
+    files = _csv_folder(spark, data_dir)
+    HistoryIngest(folder, topic, clock).publish_folder(files.path)
+    files.discard()
     return _read_back(spark, topic).select(
         upload_id(F.col("headers")["file_path"]).alias("file_id"),
         F.col("headers")["row_no"].cast("bigint").alias("row_no"),
@@ -69,7 +71,9 @@ def history_to_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and both consumers over the uploads; return each artist as both have counted."""
     folder = scratch_folder(spark, "system")
     system = ListeningSystem(folder, FolderTopic((folder / "topic").path))
-    system.run(_csv_folder(spark, data_dir).path)
+    files = _csv_folder(spark, data_dir)
+    system.run(files.path)
+    files.discard()
     return system.artists()
 
 
@@ -119,7 +123,7 @@ def history_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the archive as messages keyed by artist, and return them as read back."""
-    topic = FolderTopic(scratch_folder(spark, "topic").path)
+    topic = FolderTopic((scratch_folder(spark, "republished") / "topic").path)
     republish_archive(tables.play_events(spark, data_dir), topic)
     return _read_back(spark, topic).select(
         F.col("headers")["seq"].cast("bigint").alias("seq"),
@@ -175,6 +179,6 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_folder(spark: SparkSession, data_dir: str) -> Folder:
-    folder = scratch_folder(spark, "uploads") / "files"
-    unpack_uploads(tables.history_files(spark, data_dir), folder)
+    folder = scratch_folder(spark, "uploads")
+    unpack_uploads(tables.history_files(spark, data_dir), folder / "files")
     return folder

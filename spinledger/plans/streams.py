@@ -50,8 +50,11 @@ def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_window_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's listening time and report line for every minute of arrival."""
-    job = WindowReport(scratch_folder(spark, "window-report"))
+    """Each artist's listening time and report line for every minute of arrival.
+
+    A stored table is in no particular order, so no window closes until all of it has been read.
+    """
+    job = WindowReport(scratch_folder(spark, "window-report"), grace_seconds=None)
     job.consume(_stored_topic(spark, data_dir)).awaitTermination()
     job.close_all()
     return job.report()
@@ -134,7 +137,8 @@ def recent_event_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_then_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist statistics rebuilt from the archive and carried on from the topic."""
     folder = scratch_folder(spark, "rebuilt-stats")
-    totals = views.RebuiltArtistTotals(folder, archived_events(play_events(spark, data_dir)))
+    totals = views.RebuiltArtistTotals(folder)
+    totals.seed(archived_events(play_events(spark, data_dir)))
     return _follow_topic(data_dir, folder, totals)
 
 

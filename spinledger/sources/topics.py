@@ -7,10 +7,12 @@ messages with the same key are delivered.
 
 import json
 import math
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spinledger.sources.tables import TOPIC_MESSAGES, empty_table
 from spinledger.toolkit.folders import ANY_FILE_AGE, Folder
@@ -32,6 +34,9 @@ RETRY_BACKOFF_MS = 500
 # A backlog is worked off in batches of this size, each of which is saved before the next begins.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# The name of the folder that holds one publication's messages.
+_PUBLICATION = re.compile(r"(?P<first_seq>\d{19})-(?P<token>.+)")
+
 _KAFKA_LATEST = -1
 _MESSAGES_PER_TASK = 500_000
 _SEQ_PER_MILLISECOND = 2**21
@@ -81,10 +86,10 @@ class FolderTopic:
         the messages of a popular key are written by as many tasks as hold them.
         """
         folder = Folder(messages.sparkSession, self.path)
-        segments = folder.names()
-        if any(segment.partition("-")[2] == token for segment in segments):
+        publications = list(filter(None, map(_PUBLICATION.fullmatch, folder.names())))
+        if any(publication["token"] == token for publication in publications):
             return
-        first_seq = self._seq_after(folder, segments[-1]) if segments else 0
+        first_seq = _next_seq(folder, publications)
         seq = F.col("send_order") + first_seq
         key = F.coalesce("msg_key", seq.cast("string").cast("binary"))
         rows = messages.select(
@@ -99,16 +104,10 @@ class FolderTopic:
         )
         (folder / f"{first_seq:019d}-{token}").write_table(rows)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         messages = reader.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
 
-    @staticmethod
-    def _seq_after(folder: Folder, segment: str) -> int:
-        rows = folder.spark.read.schema("seq BIGINT").parquet((folder / segment).path)
-        last = rows.agg(F.max("seq")).first()[0]
-        return 1 + (int(segment.partition("-")[0]) if last is None else last)
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -226,6 +225,17 @@ def to_kafka_records(messages: DataFrame, token: str) -> DataFrame:
     )
 
 
+def _next_seq(folder: Folder, publications: list[re.Match]) -> int:
+    """A `seq` above all in the folder. The last publication, if there is one, has the highest."""
+    if not folder.exists():
+        return 0
+    newest, floor = folder, -1
+    if publications:
+        newest, floor = folder / publications[-1].string, int(publications[-1]["first_seq"])
+    rows = folder.spark.read.schema("seq BIGINT").parquet(newest.path, recursiveFileLookup=True)
+    return rows.agg(F.greatest(F.max("seq"), F.lit(floor)) + 1).first()[0]
+
+
 def _from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """A partition without a position did not exist when they were taken, and is read in full."""
     unread = F.col("next_offset").isNull() | (F.col("topic_offset") >= F.col("next_offset"))

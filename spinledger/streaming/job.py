@@ -4,6 +4,7 @@ A *live* run looks for new input once a second until it is stopped. A *catch-up*
 is there and ends. Either resumes where the last run in the same folder left off.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,6 +29,9 @@ STREAM_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+# A query copies the session's settings as it starts, and must not get another query's.
+_one_start_at_a_time = threading.Lock()
+
 
 class StreamJob(ABC):
     """One streaming query. Its checkpoint lies beside its tables, so the two cannot drift apart."""
@@ -47,13 +51,13 @@ class StreamJob(ABC):
         """Start a live or a catch-up run and return at once."""
         self.is_live = live
         trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
-        writer = self.writer(stream).trigger(**trigger)
         settings = dict(STREAM_SETTINGS)
         if is_local(self.spark):
             # State is never coalesced, and the default of 200 stores is too many for one machine.
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
-        with fallback_settings(self.spark, settings):
+        with _one_start_at_a_time, fallback_settings(self.spark, settings):
+            writer = self.writer(stream).trigger(**trigger)
             return writer.start(checkpointLocation=self._checkpoint.path)
 
     def catch_up(self, stream: DataFrame) -> None:

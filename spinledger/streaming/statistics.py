@@ -13,7 +13,7 @@ from spinledger.operators.topic_health import saved_positions
 from spinledger.session import run_together
 from spinledger.sources.stored import AppendLog, Snapshots
 from spinledger.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, column_names, empty_table
-from spinledger.sources.topics import PARTITION_KEYS, Topic
+from spinledger.sources.topics import PARTITION_KEYS, POSITION_SCHEMA, Topic
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.streaming.views import RECENT_SCHEMA, ArtistTotals, HourlyCounts, RecentEvents, View
 from spinledger.toolkit.folders import Folder
@@ -132,6 +132,7 @@ class GroupConsumer(EventConsumer):
         super().__init__(folder, views)
         self.group = group
         self._commits = commits
+        self._reached = Snapshots(folder / "reached", {"positions": POSITION_SCHEMA})
         self.new_commits = AppendLog(folder / "offset_commits", OFFSET_COMMITS)
 
     def consume(
@@ -146,10 +147,15 @@ class GroupConsumer(EventConsumer):
         return saved.unionByName(unsaved)
 
     def conclude(self, batch: DataFrame, batch_id: int) -> None:
-        reached = batch.select(*PARTITION_KEYS, (F.col("topic_offset") + 1).alias("next_offset"))
+        earlier = self._reached.read(before=batch_id)["positions"]
         if batch_id == 0 and (began_at := self.began_at()) is not None:
-            reached = reached.unionByName(began_at)
-        commits = reached.groupBy(F.lit(self.group).alias("consumer_group"), *PARTITION_KEYS).agg(
-            F.max("next_offset").alias("next_offset"), F.current_timestamp().alias("committed_at")
+            earlier = began_at
+        reached = (
+            batch.select(*PARTITION_KEYS, (F.col("topic_offset") + 1).alias("next_offset"))
+            .unionByName(earlier)
+            .groupBy(*PARTITION_KEYS)
+            .agg(F.max("next_offset").alias("next_offset"))
         )
-        self.new_commits.append(commits, batch_id)
+        self._reached.publish({"positions": reached}, batch_id)
+        stamp = {"consumer_group": F.lit(self.group), "committed_at": F.current_timestamp()}
+        self.new_commits.append(self._reached.read()["positions"].withColumns(stamp), batch_id)

@@ -20,23 +20,23 @@ class ListeningSystem:
         self.topic = topic
         self.ingest = HistoryIngest(folder / "ingest", topic)
         self.stats = ListeningStats(folder / "stats")
-        self.report = WindowReport(folder / "report")
+        self.minutes = WindowReport(folder / "report", grace_seconds=None)
 
     def run(self, history_path: str) -> None:
         """Publish the files under `history_path`, and let both consumers read to the end."""
         self.ingest.publish_folder(history_path)
         with ExitStack() as running:
             queries = []
-            for consumer in (self.stats, self.report):
+            for consumer in (self.stats, self.minutes):
                 queries.append(consumer.consume(self.topic))
                 running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
-        self.report.close_all()
+        self.minutes.close_all()
 
     def artists(self) -> DataFrame:
         """Each artist's plays and minutes by the statistics, beside their time by the report."""
-        windows = self.report.totals.read().withColumnRenamed("total_ms", "window_ms")
+        windows = self.minutes.report().withColumnRenamed("total_ms", "window_ms")
         return (
             self.stats.artists.read()
             .unionByName(windows, allowMissingColumns=True)

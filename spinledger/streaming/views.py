@@ -91,14 +91,16 @@ class RebuiltArtistTotals(MergedTable):
 
     columns = ArtistTotals.columns
 
-    def __init__(self, folder: Folder, archived_events: DataFrame):
-        """Open the table, and fill it from the archive if it is new."""
+    def __init__(self, folder: Folder):
         super().__init__(
             folder / "rebuilt_artist_totals",
             "artist_name STRING, archive_plays BIGINT, live_plays BIGINT, plays BIGINT, "
             "total_ms BIGINT",
             lambda totals: _summed(totals, "artist_name"),
         )
+
+    def seed(self, archived_events: DataFrame) -> None:
+        """Fill a new table from the archive. A table that holds anything is left as it is."""
         self.upsert(self._credited(archived_events, archived=True), 0)
 
     def update(self, events: DataFrame, batch_id: int) -> None:

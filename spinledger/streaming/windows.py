@@ -5,7 +5,9 @@
 """
 
 import time
-from functools import partial
+from collections.abc import Iterable
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,104 +16,105 @@ from pyspark.sql.streaming import DataStreamWriter
 from spinledger.functions.durations import report_line
 from spinledger.operators import decode
 from spinledger.operators.timeline import WINDOW_SECONDS, window_totals
-from spinledger.session import run_together
-from spinledger.sources.stored import AppendLog, MergedTable, Snapshots
+from spinledger.sources.stored import AppendLog, MergedTable
 from spinledger.sources.topics import Topic
 from spinledger.streaming.job import BatchwiseJob, StreamJob, cached, with_heartbeat
 from spinledger.toolkit.folders import Folder
 
-WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, artist_name STRING, total_ms BIGINT"
 GRACE_SECONDS = 5
 
 _BEFORE_ALL_TIME = -(2**62)
 
 
+class _Closing(NamedTuple):
+    """A batch closed the windows that end by a second. The folder of their lines is named so."""
+
+    through: int
+    batch_id: int
+
+
 class WindowReport(BatchwiseJob):
     """Writes one text line to `lines` for each artist and window of `arrived_at`.
 
     A window closes `grace_seconds` after its end: by the newest arrival while there is a backlog,
-    and by the wall clock while the topic is idle. A watermark would drop a message that comes after
-    that. Here it is reported in `late_lines`, and `totals` counts it with the rest of its window.
+    and by the wall clock while a live topic is idle. With None, it stays open until `close_all`.
+    A watermark would drop a message for a closed window. Here it is reported in `late_lines`, and
+    `report` counts it with the rest of its window.
     """
 
     def __init__(
         self,
         folder: Folder,
         window_seconds: int = WINDOW_SECONDS,
-        grace_seconds: int = GRACE_SECONDS,
+        grace_seconds: int | None = GRACE_SECONDS,
     ):
         super().__init__(folder)
         self.window_seconds = window_seconds
         self.grace_seconds = grace_seconds
         self.lines = AppendLog(folder / "lines", "report_line STRING", "text")
         self.late_lines = AppendLog(folder / "late_lines", "report_line STRING", "text")
-        self.totals = MergedTable(folder / "window_totals", WINDOW_SCHEMA, _summed)
-        self._pending = Snapshots(
-            folder / "pending",
-            {"windows": f"{WINDOW_SCHEMA}, state STRING", "clock": "closed_through BIGINT"},
+        # Ends are stored as epoch seconds, so that Parquet statistics can skip the older windows.
+        self._totals = MergedTable(
+            folder / "window_totals", "ends_at BIGINT, artist_name STRING, total_ms BIGINT", _summed
         )
 
     def report(self) -> DataFrame:
         """All closed windows with their bounds, total and line."""
-        return self.totals.read().withColumn("report_line", _line())
+        ends_at = F.col("ends_at")
+        closed = self._totals.read().where(ends_at <= _latest(self._list_closings()))
+        return closed.select(
+            F.timestamp_seconds(ends_at - self.window_seconds).alias("window_start"),
+            F.timestamp_seconds(ends_at).alias("window_end"),
+            "artist_name",
+            "total_ms",
+            _line(),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pairs = decode.with_pairs(stream).select("arrived_at", "artist_name", "duration_ms")
-        return with_heartbeat(pairs).withColumn("now", F.current_timestamp())
+        return with_heartbeat(pairs)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            times = [F.unix_seconds(F.max(name)) for name in ("arrived_at", "now")]
-            newest, now = batch.agg(*times).first()
-            # Batches take the even steps, and leave the odd ones to `close_all`.
+            arrival = F.unix_seconds("arrived_at")
+            oldest, newest = batch.agg(F.min(arrival), F.max(arrival)).first()
             if newest is not None:
-                sums = window_totals(decode.usable(batch), "arrived_at", self.window_seconds)
-                self._advance(2 * batch_id, self._last_end_due(min(newest, now)), sums)
-            elif self.is_live and now is not None:
-                self._advance(2 * batch_id, self._last_end_due(now))
-        self._write_out(2 * batch_id)
+                self._add(decode.usable(batch), batch_id, oldest)
+        if self.grace_seconds is None or (newest is None and not self.is_live):
+            return
+        now = int(time.time())
+        due = (now if newest is None else min(newest, now)) - self.grace_seconds
+        self._close(due - due % self.window_seconds, batch_id)
 
     def close_all(self) -> None:
         """Close the windows that are still open. Call it when a bounded input has been read."""
-        windows = self._pending.read()["windows"]
-        last_end = windows.agg(F.unix_seconds(F.max("window_end"))).first()[0]
+        last_end = self._totals.read().agg(F.max("ends_at")).first()[0]
         if last_end is not None:
-            step = self._pending.newest_batch() | 1
-            self._advance(step, last_end)
-            self._write_out(step)
-
-    def _last_end_due(self, clock: int) -> int:
-        return (clock - self.grace_seconds) // self.window_seconds * self.window_seconds
-
-    def _advance(self, step: int, through: int, sums: DataFrame | None = None) -> None:
-        """Add `sums` to the open windows, and mark those that end at or before `through`."""
-        before = self._pending.read(before=step)
-        (was_through,) = before["clock"].first() or [_BEFORE_ALL_TIME]
-        through = max(through, was_through)
-        windows = before["windows"].where(F.col("state") == "open").drop("state")
-        if sums is not None:
-            windows = _summed(sums.unionByName(windows))
-        elif through == was_through:
-            return
-        end = F.unix_seconds("window_end")
-        state = F.when(end > through, "open").when(end > was_through, "closed").otherwise("late")
-        clock = self.spark.range(through, through + 1, numPartitions=1).toDF("closed_through")
-        self._pending.publish({"windows": windows.withColumn("state", state), "clock": clock}, step)
-
-    def _write_out(self, step: int) -> None:
-        """Write what the step has marked. That is already stored, so a repeat writes the same."""
-        if self._pending.newest_batch(before=step + 1) != step:
-            return
-        state = F.col("state")
-        finished = self._pending.read(before=step + 1)["windows"].where(state != "open")
-        outputs = {"closed": self.lines, "late": self.late_lines}
-        writes = [
-            partial(outputs[name].append, finished.where(state == name).select(_line()), step)
-            for name in finished.agg(F.collect_set(state)).first()[0]
-        ]
-        if writes:
-            writes.append(partial(self.totals.upsert, finished.drop("state"), step))
-            run_together(self.spark, writes)
+            self._close(last_end, self._totals.next_batch() - 1)
+
+    def _add(self, pairs: DataFrame, batch_id: int, oldest: int) -> None:
+        sums = window_totals(pairs, "arrived_at", self.window_seconds).select(
+            F.unix_seconds("window_end").alias("ends_at"), "artist_name", "total_ms"
+        )
+        self._totals.upsert(sums, batch_id)
+        # A batch that is run again is not late for the windows that it closed itself.
+        closed = _latest(closing for closing in self._closings if closing.batch_id < batch_id)
+        if oldest < closed:
+            self.late_lines.append(sums.where(F.col("ends_at") <= closed).select(_line()), batch_id)
+
+    def _close(self, through: int, batch_id: int) -> None:
+        closed = _latest(self._closings)
+        if through > closed:
+            due = self._totals.read().where(F.col("ends_at").between(closed + 1, through))
+            self.lines.append(due.select(_line()), f"{through}_{batch_id}")
+            self._closings.append(_Closing(through, batch_id))
+
+    @cached_property
+    def _closings(self) -> list[_Closing]:
+        return self._list_closings()
+
+    def _list_closings(self) -> list[_Closing]:
+        return [_Closing(*map(int, name.split("_"))) for name in self.lines.folder.names()]
 
 
 class WallClockWindows(StreamJob):
@@ -146,7 +149,10 @@ class WallClockWindows(StreamJob):
 
     def emitted(self) -> DataFrame:
         """The closed windows, each with the time at which it was emitted."""
-        schema = f"{WINDOW_SCHEMA}, emitted_at TIMESTAMP"
+        schema = (
+            "window_start TIMESTAMP, window_end TIMESTAMP, artist_name STRING, total_ms BIGINT, "
+            "emitted_at TIMESTAMP"
+        )
         return self.spark.read.schema(schema).parquet(self._output.path)
 
 
@@ -155,5 +161,8 @@ def _line() -> Column:
 
 
 def _summed(windows: DataFrame) -> DataFrame:
-    keys = ("window_start", "window_end", "artist_name")
-    return windows.groupBy(*keys).agg(F.sum("total_ms").alias("total_ms"))
+    return windows.groupBy("ends_at", "artist_name").agg(F.sum("total_ms").alias("total_ms"))
+
+
+def _latest(closings: Iterable[_Closing]) -> int:
+    return max((closing.through for closing in closings), default=_BEFORE_ALL_TIME)

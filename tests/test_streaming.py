@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spinledger.operators.plays import archived_events
+from spinledger.operators.topic_health import saved_positions
 from spinledger.plans import ingest, streams, streams_sql
 from spinledger.plans.messages_sql import ARTIST_DURATION_PAIRS
 from spinledger.sources import tables
@@ -177,11 +178,20 @@ def test_the_report_writes_each_line_once_and_keeps_late_messages(folder, inbox)
     assert rows_of(job.report(), "total_ms") == [(7,), (60,)]
 
 
+def test_a_report_batch_that_is_run_twice_writes_its_lines_once(folder, inbox):
+    inbox.add(play(1, "A"), play(2, "A", arrived_at=NOON + timedelta(minutes=2)))
+    with failing_after(WindowReport, "process"):
+        WindowReport(folder).consume(inbox.topic).awaitTermination()
+    job = WindowReport(folder)
+    job.consume(inbox.topic).awaitTermination()
+    assert (job.lines.read().count(), job.late_lines.read().count()) == (1, 0)
+
+
 def test_a_live_report_closes_its_windows_while_the_topic_is_idle(folder, inbox):
     inbox.add(play(1, "A"))
     job = WindowReport(folder)
     with running(job.consume(inbox.topic, live=True, from_start=True)):
-        wait_until(job.totals.folder.names)
+        wait_until(lambda: job.lines.read().count())
     inbox.add(play(2, "A"))
     job.consume(inbox.topic).awaitTermination()
     assert rows_of(job.report(), "artist_name", "total_ms") == [("A", 2000)]
@@ -228,13 +238,16 @@ def test_a_group_resumes_from_a_rewind_and_saves_its_new_positions(spark, folder
     job.consume(inbox.topic).awaitTermination()
     job.consume(inbox.topic).awaitTermination()
     assert rows_of(totals.read(), "artist_name", "plays") == [("New", 1), ("Unread", 1)]
+    saved = saved_positions(job.new_commits.read())
+    assert rows_of(saved) == [("ours", "plays", 0, 4), ("ours", "plays", 1, 6)]
 
 
 def test_the_archive_seeds_the_statistics_only_once(spark, folder, inbox):
     archive = archived_events(samples.frame(spark, "play_events", [samples.event(1, "A")]))
     for seq in (1, 2):
         inbox.add(play(seq, "A"))
-        totals = views.RebuiltArtistTotals(folder, archive)
+        totals = views.RebuiltArtistTotals(folder)
+        totals.seed(archive)
         EventConsumer(folder, [totals]).consume(inbox.topic).awaitTermination()
     assert rows_of(totals.read()) == [("A", 1, 2, 3, 3000)]
 

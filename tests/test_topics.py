@@ -6,7 +6,9 @@ from datetime import timedelta
 
 from spinledger.sources import topics
 from spinledger.sources.topics import FolderTopic, KafkaTopic
+from tests import samples
 from tests.samples import NOON
+from tests.support import rows_of
 
 
 def outgoing(spark, first, count):
@@ -44,6 +46,15 @@ def test_a_folder_topic_keeps_each_key_together_and_in_order(spark, folder):
     assert FolderTopic(topic.path, "another").read(spark).isEmpty()
 
 
+def test_publishing_continues_after_messages_that_were_already_stored(spark, folder):
+    stored = samples.frame(spark, "topic_messages", [samples.message(70, {})])
+    (folder / "stored").write_table(stored)
+    topic = FolderTopic(folder.path)
+    for token in ("first", "second"):
+        topic.publish(outgoing(spark, 0, 1), token)
+    assert rows_of(topic.read(spark), "seq") == [(70,), (71,), (72,)]
+
+
 def test_kafka_sends_are_retried_five_times_half_a_second_apart():
     options = KafkaTopic("broker:9092", "t").write_options()
     assert (options["kafka.retries"], options["kafka.retry.backoff.ms"]) == ("5", "500")
