@@ -1,73 +1,76 @@
 """Recommending artists from the scenes in which a listener spends their time.
 
 An artist's score is the listener's taste for the artist's scene times the artist's share of that
-scene's audience. Within a scene that order is the same for everyone, so a listener's best unplayed
-artists lie at the head of the scene's chart, at most as far down as they have played in it. That
-gives the exact top of all artists with work in proportion to the plays, not listeners by artists.
+scene's audience, or else, if that is more, their share of the whole audience. Within a scene the
+order is the same for everyone, so a listener's best unplayed artists lie at the head of the scene's
+chart, at most as far down as they have played in it. That gives the exact top of all artists, with
+work in proportion to the plays and not to listeners times artists.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.artist_graph import scenes
+from spinledger.operators.artist_graph import step_graph
 from spinledger.operators.plays import of_known_artists
+from spinledger.operators.sessions import artist_steps
+from spinledger.toolkit.communities import communities
 from spinledger.toolkit.joins import lookup
 from spinledger.toolkit.ranking import top_rows_per_group, with_positions
 from spinledger.toolkit.scratch import materialize
 
+# A listener's steps together weigh no more than this many, so no one account shapes the scenes.
+_FULL_WEIGHT_STEPS = 200
 # Rough scenes recommend as well as polished ones.
-_SCENE_TOLERANCE = 0.15
+_SCENE_TOLERANCE = 0.2
 # Added to each scene's audience, so that a large share of a tiny scene counts for little.
 _PRIOR_AUDIENCE = 20
 _PAGE = 10_000
 
 
 def recommend_artists(plays: DataFrame, limit: int = 10, least_artists: int = 5) -> DataFrame:
-    """`limit` unplayed artists for each listener who has played at least `least_artists`.
-
-    A listener whose scenes hold too few gets the rest from the overall chart, with scores below 0.
-    """
+    """`limit` unplayed artists for each listener who has played at least `least_artists`."""
     heard = materialize(of_known_artists(plays).groupBy("listener_id", "artist_name").count())
+    # Every artist also belongs to the null scene, which stands for the whole audience.
     artists = materialize(
         heard.groupBy("artist_name")
         .agg(F.count("*").alias("listeners"))
-        .join(scenes(plays, _SCENE_TOLERANCE), "artist_name", "left")
-        .select("artist_name", "listeners", F.coalesce("community", "artist_name").alias("scene"))
-    )
-    tastes = materialize(
-        lookup(heard, artists, "artist_name")
-        .groupBy("listener_id", "scene")
-        .agg(F.count("*").alias("played"), F.sum(F.sqrt("count")).alias("taste"))
+        .join(_small_scenes(plays), "artist_name", "left")
+        .withColumn("scene", F.explode(F.array_distinct(F.array("scene", F.lit(None)))))
     )
+    per_listener = [F.count("*").alias("played"), F.sum(F.sqrt("count")).alias("taste")]
     listeners = (
-        tastes.groupBy("listener_id")
-        .agg(F.sum("played").alias("played"), F.sum("taste").alias("all_tastes"))
+        heard.groupBy("listener_id")
+        .agg(*per_listener)
         .where(F.col("played") >= least_artists)
+        .select("listener_id", F.col("taste").alias("all_tastes"))
     )
-    wanted = lookup(tastes, listeners.drop("played"), "listener_id", "inner")
-    by_taste = _unplayed(wanted, artists, heard, limit).withColumn(
-        "score", F.col("taste") / F.col("all_tastes") * F.col("share")
-    )
-    lists = materialize(_best(by_taste, limit))
-
-    underserved = listeners.join(lists.where(F.col("pos") == limit), "listener_id", "left_anti")
-    if underserved.isEmpty():
-        return lists
-    one_scene = {"scene": F.lit("all")}
-    by_popularity = _unplayed(
-        underserved.withColumns(one_scene), artists.withColumns(one_scene), heard, limit
-    ).withColumn("score", F.col("share") - 1)
+    in_scenes = lookup(heard, artists, "artist_name")
+    tastes = in_scenes.groupBy("listener_id", "scene").agg(*per_listener)
+    wanted = lookup(tastes, listeners, "listener_id", "inner")
     offers = (
-        lists.unionByName(by_popularity, allowMissingColumns=True)
+        _chart_heads(wanted, artists, limit)
         .groupBy("listener_id", "artist_name")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(F.col("taste") / F.col("all_tastes") * F.col("share")).alias("score"))
+        .join(heard, ["listener_id", "artist_name"], "left_anti")
     )
-    return _best(offers, limit)
+    best = top_rows_per_group(offers, ["listener_id"], [F.desc("score"), "artist_name"], limit)
+    return best.select("listener_id", "pos", "artist_name", "score")
+
 
+def _small_scenes(plays: DataFrame) -> DataFrame:
+    """Only the first level of communities. Later ones merge ever more scenes as the data grows."""
+    steps = materialize(artist_steps(plays))
+    activity = steps.groupBy("listener_id").agg(F.count("*").alias("steps"))
+    # In thousandths, since sums of whole numbers do not depend on their order.
+    weight = F.ceil(1000 * F.least(F.lit(1), _FULL_WEIGHT_STEPS / F.col("steps")))
+    artists, edges = step_graph(lookup(steps, activity, "listener_id"), weight)
+    scenes = communities(edges, _SCENE_TOLERANCE, levels=1)
+    return artists.join(scenes, "node").select("artist_name", F.col("community").alias("scene"))
 
-def _unplayed(wanted: DataFrame, artists: DataFrame, heard: DataFrame, limit: int) -> DataFrame:
-    """For each wanted listener and scene, the unplayed artists at the head of the scene's chart."""
-    chart = materialize(with_positions(artists, ["scene", F.desc("listeners"), "artist_name"]))
+
+def _chart_heads(wanted: DataFrame, artists: DataFrame, limit: int) -> DataFrame:
+    """For each wanted listener and scene, enough of its chart to hold `limit` unplayed artists."""
+    chart = with_positions(artists, ["scene", F.desc("listeners"), "artist_name"])
     extents = chart.groupBy("scene").agg(
         F.min("pos").alias("top"),
         F.max("pos").alias("bottom"),
@@ -81,13 +84,5 @@ def _unplayed(wanted: DataFrame, artists: DataFrame, heard: DataFrame, limit: in
         .repartition("listener_id", "page")
         .withColumn("pos", F.explode(F.sequence("page", F.least(last, F.col("page") + _PAGE - 1))))
     )
-    return (
-        lookup(places, chart.drop("scene"), "pos")
-        .join(heard, ["listener_id", "artist_name"], "left_anti")
-        .withColumn("share", F.col("listeners") / (F.col("audience") + _PRIOR_AUDIENCE))
-    )
-
-
-def _best(offers: DataFrame, limit: int) -> DataFrame:
-    best = top_rows_per_group(offers, ["listener_id"], [F.desc("score"), "artist_name"], limit)
-    return best.select("listener_id", "pos", "artist_name", "score")
+    share = F.col("listeners") / (F.col("audience") + _PRIOR_AUDIENCE)
+    return lookup(places, chart.drop("scene"), "pos").withColumn("share", share)

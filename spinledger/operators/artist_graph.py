@@ -1,6 +1,6 @@
 """Artists as a graph: names that are one artist, where listening flows, and scenes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.aggregates import first_by
@@ -42,13 +42,13 @@ def alias_groups(events: DataFrame) -> DataFrame:
 
 def flow_rank(plays: DataFrame) -> DataFrame:
     """Each artist's incoming and outgoing steps, and their PageRank in the graph of all steps."""
-    artists, edges = _step_graph(plays)
+    artists, edges = step_graph(artist_steps(plays), F.lit(1))
     return artists.join(graphs.page_rank(edges), "node").drop("node")
 
 
 def scenes(plays: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Artists grouped by being played next to each other. A scene goes by its smallest name."""
-    artists, edges = _step_graph(plays)
+    artists, edges = step_graph(artist_steps(plays), F.lit(1))
     members = materialize(artists.join(communities(edges, tolerance), "node"))
     titles = members.groupBy("community").agg(F.min("artist_name").alias("title"))
     return lookup(members, titles, "community").select(
@@ -58,6 +58,25 @@ def scenes(plays: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     )
 
 
+def step_graph(steps: DataFrame, weight: Column) -> tuple[DataFrame, DataFrame]:
+    """The artists with a `node` number each, and the summed steps as edges between the numbers."""
+    sums = materialize(steps.groupBy("from_artist", "to_artist").agg(F.sum(weight).alias("weight")))
+    ends = F.posexplode(F.array("from_artist", "to_artist")).alias("arrives", "artist_name")
+    traffic = (
+        sums.select(ends, "weight")
+        .groupBy("artist_name")
+        .agg(
+            F.sum(F.col("weight") * F.col("arrives")).alias("incoming"),
+            F.sum(F.col("weight") * (1 - F.col("arrives"))).alias("outgoing"),
+        )
+    )
+    artists = materialize(with_positions(traffic, ["artist_name"]).withColumnRenamed("pos", "node"))
+    numbers = artists.select("artist_name", "node")
+    edges = lookup(sums, numbers.toDF("from_artist", "source"), "from_artist")
+    edges = lookup(edges, numbers.toDF("to_artist", "target"), "to_artist")
+    return artists, materialize(edges.select("source", "target", "weight"))
+
+
 def _alias_links(names: DataFrame, credits: DataFrame) -> DataFrame:
     """An edge from each name to the first name with the same recording or the same spelling.
 
@@ -74,24 +93,3 @@ def _alias_links(names: DataFrame, credits: DataFrame) -> DataFrame:
         .where(F.col("names") > 1)
     )
     return lookup(marks, firsts, mark, "inner").select(F.col("node").alias("source"), "target")
-
-
-def _step_graph(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The artists with a number each, and the counted steps as edges between those numbers."""
-    steps = materialize(
-        artist_steps(plays).groupBy("from_artist", "to_artist").agg(F.count("*").alias("weight"))
-    )
-    ends = F.posexplode(F.array("from_artist", "to_artist")).alias("arrives", "artist_name")
-    traffic = (
-        steps.select(ends, "weight")
-        .groupBy("artist_name")
-        .agg(
-            F.sum(F.col("weight") * F.col("arrives")).alias("incoming"),
-            F.sum(F.col("weight") * (1 - F.col("arrives"))).alias("outgoing"),
-        )
-    )
-    artists = materialize(with_positions(traffic, ["artist_name"]).withColumnRenamed("pos", "node"))
-    numbers = artists.select("artist_name", "node")
-    edges = lookup(steps, numbers.toDF("from_artist", "source"), "from_artist")
-    edges = lookup(edges, numbers.toDF("to_artist", "target"), "to_artist")
-    return artists, materialize(edges.select("source", "target", "weight"))

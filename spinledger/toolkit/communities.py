@@ -24,14 +24,17 @@ _MOVING_SHARE = 0.7
 _FRUITLESS_SWEEPS = 3
 
 
-def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def communities(
+    edges: DataFrame, tolerance: float = TOLERANCE, levels: int | None = None
+) -> DataFrame:
     """`(node, community)` for edges `(source, target, weight)`, which are taken as undirected.
 
     Sweeps and levels go on while they raise the modularity by more than the share `tolerance`. The
     bar is relative because in a dense graph the first steps are tiny, and only then gather pace.
+    Stopping after fewer `levels` gives smaller communities.
     """
     edges, membership = undirected(edges), None
-    while True:
+    for level in itertools.count(1):
         graph, nodes, total_weight = _level(edges)
         grouping, has_paid = _settle(graph, nodes, total_weight, tolerance)
         if membership is None:
@@ -39,12 +42,13 @@ def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         else:
             merged = lookup(membership.toDF("member", "node"), grouping, "node")
             membership = merged.select(F.col("member").alias("node"), "community")
-        if not has_paid:
-            return membership
+        if not has_paid or level == levels:
+            break
         edges = graph
         for end in ("source", "target"):
             edges = lookup(edges, grouping.withColumnRenamed("node", end), end)
             edges = edges.drop(end).withColumnRenamed("community", end)
+    return membership
 
 
 def _level(edges: DataFrame) -> tuple[DataFrame, DataFrame, int]:

@@ -70,6 +70,24 @@ def test_recommendations_beat_the_popularity_chart(spark, test_data):
     assert hits > 1.3 * chart_hits
 
 
+def test_one_huge_account_does_not_blur_the_scenes(spark, tmp_path):
+    dice, scenes, size = random.Random(23), 40, 16
+    times = [datetime(2023, 1, 1) + timedelta(minutes=3 * step) for step in range(20_000)]
+    rows = [
+        samples.export_row(listener, at, f"Scene {listener % scenes} act {act}")
+        for listener in range(400)
+        for at, act in zip(times, dice.sample(range(size), 6) * 2, strict=False)
+    ]
+    # A venue that plays, over and over, one act from each scene after another.
+    rows += [
+        samples.export_row(-1, at, f"Scene {step % scenes} act {step // scenes % size}")
+        for step, at in enumerate(times)
+    ]
+    lists, *_ = checked_recommendations(spark, samples.write_tables(tmp_path, history_rows=rows))
+    at_home = [name.startswith(f"Scene {n % scenes} ") for n in range(400) for name in lists[n]]
+    assert np.mean(at_home) > 0.8
+
+
 def test_recommendations_when_few_artists_are_left_to_offer(spark, awkward_dir):
     lists, *_ = checked_recommendations(spark, awkward_dir)
     assert min(map(len, filter(None, lists.values()))) < 10
