@@ -4,25 +4,40 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from spinledger.functions.messages import to_json_with_nulls
-from spinledger.operators import dashboard, decode
+from spinledger.operators import dashboard, decode, documents
 from spinledger.operators.timeline import WINDOW_SECONDS
 from spinledger.plans.catalog import named_queries
 from spinledger.session import build_session
-from spinledger.sources.tables import OFFSET_COMMITS
+from spinledger.sources.tables import HISTORY_FILES, OFFSET_COMMITS, PLAY_EVENTS
 from spinledger.sources.topics import DEFAULT_PARTITIONS, DEFAULT_TOPIC, Topic, open_topic
+from spinledger.streaming import plays
 from spinledger.streaming.archive import RawArchive
+from spinledger.streaming.history_store import HistoryStore
 from spinledger.streaming.ingest import HistoryIngest
 from spinledger.streaming.job import StreamJob
 from spinledger.streaming.leaderboard import LeaderboardFeed
-from spinledger.streaming.statistics import RESULT_SCHEMAS, GroupConsumer, ListeningStats
+from spinledger.streaming.statistics import GroupConsumer, ListeningStats
 from spinledger.streaming.system import ListeningSystem
 from spinledger.streaming.views import ArtistTotals
 from spinledger.streaming.windows import GRACE_SECONDS, WallClockWindows, WindowReport
-from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.folders import ANY_FILE_AGE, Folder
+
+PLAY_JOBS = {
+    "days": plays.ArtistDays,
+    "sliding": plays.SlidingTopArtists,
+    "resend-free": plays.ResendFreeStats,
+    "milestones": plays.ArtistMilestones,
+    "heavy": plays.HeavyArtists,
+}
+DOCUMENTS = {
+    "top_artists": documents.top_artists,
+    "totals": documents.listening_totals,
+    "activity": documents.latest_activity,
+    "recent": documents.recent_events,
+    "leaderboard": documents.leaderboard,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -87,9 +102,29 @@ def _system(spark: SparkSession, args: argparse.Namespace) -> None:
     ListeningSystem(Folder(spark, args.output), _topic(args)).run(args.input)
 
 
+def _plays(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow a growing folder of archived plays with one of the jobs that take them as columns."""
+    reader = spark.readStream.schema(PLAY_EVENTS).option("maxFileAge", ANY_FILE_AGE)
+    job = PLAY_JOBS[args.job](Folder(spark, args.output))
+    job.start(reader.parquet(args.input, recursiveFileLookup=True), args.live).awaitTermination()
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a table of uploads into the table that holds each listener's play once."""
+    uploads = spark.read.schema(HISTORY_FILES).parquet(args.input)
+    HistoryStore(Folder(spark, args.output)).load(uploads)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print, as JSON lines, a result that the stats job has published."""
-    _print(ListeningStats(Folder(spark, args.output)).results()[args.result])
+    """Print a result of the stats or the leaderboard job as the JSON that a dashboard reads."""
+    folder = Folder(spark, args.output)
+    if args.result == "leaderboard":
+        result = LeaderboardFeed(folder).newest()
+    elif args.result == "top_artists" and args.limit is not None:
+        result = ListeningStats(folder).top_artists(args.limit)
+    else:
+        result = ListeningStats(folder).results()[args.result]
+    print(DOCUMENTS[args.result](result).first().body)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,12 +144,6 @@ def _consume(job: StreamJob, args: argparse.Namespace) -> None:
     job.consume(_topic(args), args.live, args.from_start).awaitTermination()
 
 
-def _print(result: DataFrame) -> None:
-    ordered = result.orderBy("pos") if "pos" in result.columns else result
-    for (line,) in ordered.select(to_json_with_nulls(F.struct("*"))).toLocalIterator():
-        print(line)
-
-
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="the job's folder: tables and checkpoint")
@@ -165,7 +194,14 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("--group", required=True, help="the consumer group to take over from")
     resume.add_argument("--commits", required=True, help="the Parquet log of saved positions")
     add("system", _system, files)
-    add("show", _show, output).add_argument("result", choices=RESULT_SCHEMAS)
+    follow = add("plays", _plays, output, live)
+    follow.add_argument("job", choices=PLAY_JOBS)
+    follow.add_argument("--input", required=True, help="a folder of play_events Parquet files")
+    merge = add("merge", _merge, output)
+    merge.add_argument("--input", required=True, help="a history_files Parquet table")
+    show = add("show", _show, output)
+    show.add_argument("result", choices=DOCUMENTS)
+    show.add_argument("--limit", type=int, help="of top_artists; -k gives all but the last k")
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="the folder of the input tables")

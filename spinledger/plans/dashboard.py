@@ -1,10 +1,12 @@
 """The dashboard's results and the minute report, computed in one go from the event archive."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions import durations, times
-from spinledger.operators import dashboard, plays, timeline
+from spinledger.operators import dashboard, documents, plays, timeline
 from spinledger.operators.totals import single_plays
 from spinledger.sources.tables import play_events
 from spinledger.toolkit.scratch import materialize
@@ -86,13 +88,15 @@ def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five results as the nested JSON documents that a dashboard reads."""
     totals = materialize(artist_totals(spark, data_dir))
-    return dashboard.result_documents(
-        top=dashboard.top_artists(totals),
-        totals=dashboard.listening_totals(totals),
-        activity=latest_activity(spark, data_dir),
-        recent=recent_events(spark, data_dir),
-        leaders=dashboard.leaderboard(totals),
-    )
+    rendered = {
+        "top_artists": documents.top_artists(dashboard.top_artists(totals)),
+        "listening_totals": documents.listening_totals(dashboard.listening_totals(totals)),
+        "latest_activity": documents.latest_activity(latest_activity(spark, data_dir)),
+        "recent_events": documents.recent_events(recent_events(spark, data_dir)),
+        "leaderboard_snapshot": documents.leaderboard(dashboard.leaderboard(totals)),
+    }
+    rows = [row.select(F.lit(name).alias("document"), "*") for name, row in rendered.items()]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def tumbling_artist_duration(

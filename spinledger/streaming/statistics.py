@@ -96,6 +96,12 @@ class ListeningStats(EventConsumer):
         no_artists = empty_table(self.spark, self.artists.schema)
         return lists | {"totals": dashboard.listening_totals(no_artists)}
 
+    def top_artists(self, limit: int) -> DataFrame:
+        """The published top list at another length. A limit of -k gives all but the last k."""
+        published = self._published.newest_batch()
+        artists = self.artists.read(before=0 if published is None else published + 1)
+        return dashboard.top_artists(artists, limit)
+
     def overview(self) -> DataFrame:
         """The four results as one table, with a `section` for each."""
         results = self.results()

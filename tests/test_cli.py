@@ -5,11 +5,13 @@ import json
 import pytest
 
 from spinledger import cli
+from spinledger.plans.ingest_sql import HISTORY_MERGE_UPSERT
 from spinledger.streaming.archive import RawArchive
-from spinledger.streaming.leaderboard import LeaderboardFeed
+from spinledger.streaming.history_store import HistoryStore
+from spinledger.streaming.plays import ArtistMilestones
 from spinledger.streaming.windows import WindowReport
 from spinledger.toolkit.folders import Folder
-from tests.support import rows_of
+from tests.support import rows_of, run_sql
 
 # Made up for the test.
 HISTORY = """ts,artist_name,ms_played
@@ -35,15 +37,23 @@ def test_separately_started_jobs_meet_in_the_topic(spark, tmp_path, run, capsys)
         run(name, "--broker", tmp_path / "topic", "--output", tmp_path / name, *options)
         return Folder(spark, tmp_path / name)
 
+    def shown(name, *options):
+        run("show", *options, "--output", tmp_path / name)
+        return json.loads(capsys.readouterr().out)
+
     job("ingest", "--input", tmp_path / "history.csv")
     job("stats", "--by-play-time")
-    run("show", "activity", "--output", tmp_path / "stats")
-    assert list(map(json.loads, capsys.readouterr().out.splitlines())) == [
-        {"pos": 1, "hour_key": "2024-01-01 10:00", "plays": 2},
-        {"pos": 2, "hour_key": "2024-01-01 11:00", "plays": 2},
-    ]
-    leaders = rows_of(LeaderboardFeed(job("leaderboard")).newest())
-    assert leaders == [(4, 1, "Second Band", 2), (4, 2, "First Band", 2)]
+    job("leaderboard")
+    hours = {"2024-01-01 10:00": 2, "2024-01-01 11:00": 2}
+    assert shown("stats", "activity") == {"hourly_activity": hours}
+    leader = {"artist": "Second Band", "plays": 2}
+    assert shown("stats", "top_artists", "--limit", -1) == {
+        "top_artists": [leader | {"total_minutes": 1.5}]
+    }
+    assert shown("leaderboard", "leaderboard") == {
+        "top5": [leader, {"artist": "First Band", "plays": 2}],
+        "total": 4,
+    }
     assert WindowReport(job("report", "--final")).lines.read().count() == 2
     assert RawArchive(job("archive")).read().count() == 4
 
@@ -55,6 +65,16 @@ def test_console_windows(tmp_path, run):
     assert [path.name for path in (tmp_path / "job").iterdir()] == ["checkpoint"]
 
 
+def test_jobs_over_tables(spark, tmp_path, run, awkward_dir):
+    archive, uploads = awkward_dir / "play_events.parquet", awkward_dir / "history_files.parquet"
+    run("plays", "milestones", "--input", archive, "--output", tmp_path / "job")
+    run("merge", "--input", uploads, "--output", tmp_path / "job")
+    folder = Folder(spark, tmp_path / "job")
+    milestones, merged = ArtistMilestones(folder).read(), HistoryStore(folder).plays.read()
+    assert ("Hit Maker", 100) in rows_of(milestones, "artist_name", "milestone")
+    assert merged.count() == len(run_sql(HISTORY_MERGE_UPSERT, awkward_dir))
+
+
 def test_a_named_query_writes_its_result(spark, tmp_path, run, awkward_dir):
     run("query", "top_artists", "--data", awkward_dir, "--output", tmp_path / "result")
     result = spark.read.parquet(str(tmp_path / "result"))
