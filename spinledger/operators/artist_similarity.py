@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.plays import of_known_artists
-from spinledger.toolkit.joins import lookup, matches_within
+from spinledger.toolkit.joins import lookup, matches_within, tiled_join
 from spinledger.toolkit.ranking import top_rows, top_rows_per_group, with_positions
 from spinledger.toolkit.scratch import materialize
 
@@ -88,21 +88,18 @@ def _best_overlaps_of_masks(masks: DataFrame, limit: int, least_shared: int) ->
     bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda i: F.getbit("mask", i) == 1)
     # Masks that share n bits share one beyond the n - 1 broadest, so those need not be searched.
     rarer_bit = F.explode(F.slice(bits, least_shared, _MASK_BITS)).alias("bit")
-    smallest = top_rows_per_group(masks, ["mask"], ["listeners", "artist"], limit + 1).select(
-        rarer_bit,
-        F.col("artist").alias("other"),
-        F.col("listeners").alias("other_listeners"),
-        F.col("mask").alias("other_mask"),
-    )
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
-    is_last_common_bit = F.call_function("shiftright", common, F.col("bit")) == 1
+    kinds = masks.select("mask").distinct()
+    smallest = top_rows_per_group(masks, ["mask"], ["listeners", "artist"], limit + 1)
     partners = (
-        masks.select("mask")
-        .distinct()
-        .select("mask", rarer_bit)
-        .join(smallest, "bit")
-        .where(is_last_common_bit)
-        .select("mask", "other", "other_listeners", F.bit_count(common).alias("shared"))
+        tiled_join(kinds.select("*", rarer_bit), smallest.select("*", rarer_bit), "bit")
+        # Two masks meet at each rarer bit that they share. Keep the meeting at the last.
+        .where("shiftright(a.mask & b.mask, bit) = 1")
+        .selectExpr(
+            "a.mask",
+            "b.artist AS other",
+            "b.listeners AS other_listeners",
+            "bit_count(a.mask & b.mask) AS shared",
+        )
         .where(F.col("shared") >= least_shared)
     )
     best = top_rows_per_group(partners, ["mask", "shared"], ["other_listeners", "other"], limit + 1)

@@ -73,9 +73,12 @@ def _candidates(contents: DataFrame, threshold: float, libraries: int) -> DataFr
         .agg(F.xxhash64(*least).alias("bucket"))
         .drop("band")
     )
+    # Nearly all buckets hold a single library.
+    crowded = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize(lookup(buckets, crowded, "bucket", "left_semi"))
     sizes = F.col("a.size"), F.col("b.size")
     like_size = F.least(*sizes) / F.greatest(*sizes) >= threshold
-    return matches_within(buckets, "bucket", "library").where(like_size).distinct()
+    return matches_within(shared, "bucket", "library").where(like_size).distinct()
 
 
 def _with_shared_tracks(pairs: DataFrame, tracks: DataFrame) -> DataFrame:

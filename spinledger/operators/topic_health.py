@@ -14,6 +14,7 @@ from spinledger.functions.times import (
     utc_floor,
 )
 from spinledger.operators import decode
+from spinledger.session import fallback_settings
 from spinledger.sources.topics import PARTITION_KEYS
 from spinledger.toolkit.columns import with_required
 from spinledger.toolkit.ordered import BLOCK, exact_percentile, magnitude_block, with_running
@@ -51,16 +52,16 @@ def field_census(messages: DataFrame) -> DataFrame:
         F.posexplode_outer(F.when(has_repeats, last_of_each_name).otherwise(entries)),
     )
     # Every object, `{}` too, gives exactly one opening row, so the same pass counts the objects.
-    census = materialize(
-        fields.groupBy(
-            F.col("col.key").alias("field_name"), json_type("col.value").alias("json_type")
-        ).agg(
-            F.count("*").alias("messages"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("openings"),
-        )
+    census = fields.groupBy(
+        F.col("col.key").alias("field_name"), json_type("col.value").alias("json_type")
+    ).agg(
+        F.count("*").alias("messages"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("openings"),
     )
+    with fallback_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        census = materialize(census)
     all_objects = census.select(F.sum("openings")).scalar()
     return (
         census.where(F.col("field_name").isNotNull())

@@ -14,7 +14,7 @@ from spinledger.sources.topics import FolderTopic
 from spinledger.sources.uploads import unpack_uploads, upload_id
 from spinledger.streaming.history_store import DETAILS, PLAY_KEY, HistoryStore
 from spinledger.streaming.ingest import HistoryIngest, republish_archive
-from spinledger.streaming.replay import BATCHES, replay_uploads
+from spinledger.streaming.replay import batches_for, replay_uploads
 from spinledger.streaming.system import ListeningSystem
 from spinledger.toolkit.folders import Folder
 from spinledger.toolkit.parallelism import spread
@@ -116,7 +116,7 @@ def history_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the uploads, load by load, into a table with the latest version of each play."""
     uploads = tables.history_files(spark, data_dir)
     store = HistoryStore(scratch_folder(spark, "history-store"))
-    for load in slices_in_order(uploads, "file_id", BATCHES):
+    for load in slices_in_order(uploads, "file_id", batches_for(uploads)):
         store.load(spread(spark.read.schema(uploads.schema).parquet(load.path)))
     return store.plays.read().select(*PLAY_KEY, *DETAILS, "file_id")
 

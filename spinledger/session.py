@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming and iterative jobs come back to more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -31,9 +31,6 @@ KAFKA_SCHEME = "kafka://"
 SEND_RETRIES = 5
 RETRY_BACKOFF_MS = 500
 
-# A backlog is worked off in batches of this size, each of which is saved before the next begins.
-_BATCH_BYTES_PER_CORE = 256 * 2**20
-
 # The name of the folder that holds one publication's messages.
 _PUBLICATION = re.compile(r"(?P<first_seq>\d{19})-(?P<token>.+)")
 
@@ -46,13 +43,15 @@ _SEQ_PER_MILLISECOND = 2**21
 class FolderTopic:
     """A topic kept as Parquet files, for one publisher at a time and any number of subscribers.
 
-    With `name=None` it reads the messages of all topics that the files hold. `rebalance` deals each
-    batch out to all cores, for a folder that has too few files to keep them busy.
+    With `name=None` it reads the messages of all topics that the files hold. A backlog comes in
+    batches of `batch_bytes_per_core`, or with None in one. `rebalance` deals each batch out to all
+    cores, for a folder that has too few files to keep them busy.
     """
 
     path: str
     name: str | None = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
+    batch_bytes_per_core: int | None = 256 * 2**20
     rebalance: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -71,10 +70,11 @@ class FolderTopic:
         folder = Folder(spark, self.path)
         if not folder.exists():
             folder.create()
-        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        messages = self._load(
-            spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
-        )
+        reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        if self.batch_bytes_per_core:
+            cores = spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes_per_core * cores)
+        messages = self._load(reader)
         if positions is not None:
             messages = _from_positions(messages, positions)
         return to_all_cores(messages) if self.rebalance else messages
@@ -82,8 +82,8 @@ class FolderTopic:
     def publish(self, messages: DataFrame, token: str) -> None:
         """Add all of the messages or none. Publishing under the same `token` again does nothing.
 
-        Offsets rise with `send_order` but need not be consecutive. So no shuffle is needed, and
-        the messages of a popular key are written by as many tasks as hold them.
+        A key's order is that of its offsets, which rise with `send_order` but may have gaps. So no
+        shuffle is needed, and a popular key's messages are written by as many tasks as hold them.
         """
         folder = Folder(messages.sparkSession, self.path)
         publications = list(filter(None, map(_PUBLICATION.fullmatch, folder.names())))
@@ -102,7 +102,7 @@ class FolderTopic:
             "msg_value",
             "headers",
         )
-        (folder / f"{first_seq:019d}-{token}").write_table(rows)
+        (folder / f"{first_seq:019d}-{token}").write_table(rows.sortWithinPartitions("seq"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         messages = reader.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)

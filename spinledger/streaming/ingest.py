@@ -18,8 +18,11 @@ from spinledger.toolkit.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# By default a task takes 32 files at most, however small, and would write a tiny file in turn.
-_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
+# Fill tasks by bytes. By default one takes 32 files at most, however small, and writes a tiny file.
+_SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "16k",
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
 
 
 class HistoryIngest(BatchwiseJob):

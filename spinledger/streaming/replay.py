@@ -1,9 +1,10 @@
 """Replaying a stored table through a streaming job, in a chosen order and with stops between.
 
 The table is cut into consecutive slices, which are moved one at a time into a folder that the job
-reads. The job catches up and stops after each, so each slice resumes it from its checkpoint.
+reads. The job stops after each slice, and resumes from its checkpoint for the next.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,31 +19,34 @@ from spinledger.toolkit.parallelism import spread
 from spinledger.toolkit.scratch import scratch_folder
 from spinledger.toolkit.slices import SliceWriter, slices_in_order, write_parquet
 
-BATCHES = 3
+_FEWEST_BATCHES = 3
+_SPLITS_PER_CORE_AND_BATCH = 8
 
 
-def replay_messages(
-    messages: DataFrame, job: StreamJob, order: str | Column = "seq", batches: int = BATCHES
-) -> None:
+def batches_for(rows: DataFrame) -> int:
+    """Into how many batches to cut a table: a few, or more if it is large for the cluster."""
+    splits = _SPLITS_PER_CORE_AND_BATCH * rows.sparkSession.sparkContext.defaultParallelism
+    return max(_FEWEST_BATCHES, math.ceil(rows.rdd.getNumPartitions() / splits))
+
+
+def replay_messages(messages: DataFrame, job: StreamJob, order: str | Column = "seq") -> None:
     """Feed stored messages, of all topics together, to a consumer."""
-    for inbox in _deliveries(messages, order, batches, _write_for_all_cores):
-        job.consume(FolderTopic(inbox, name=None)).awaitTermination()
+    for inbox in _deliveries(messages, order, _write_for_all_cores):
+        job.consume(FolderTopic(inbox, name=None, batch_bytes_per_core=None)).awaitTermination()
 
 
-def replay_plays(
-    plays: DataFrame, job: StreamJob, order: str | Column = "seq", batches: int = BATCHES
-) -> None:
-    """Feed archived plays to a job that takes them as columns."""
+def replay_plays(plays: DataFrame, job: StreamJob) -> None:
+    """Feed archived plays, in their order of arrival, to a job that takes them as columns."""
     reader = plays.sparkSession.readStream.schema(plays.schema)
-    for inbox in _deliveries(plays, order, batches):
+    for inbox in _deliveries(plays, "seq", write_parquet):
         job.catch_up(reader.parquet(inbox, recursiveFileLookup=True))
 
 
-def replay_uploads(uploads: DataFrame, job: StreamJob, batches: int = BATCHES) -> None:
+def replay_uploads(uploads: DataFrame, job: StreamJob) -> None:
     """Let stored uploads land as CSV files in the folder that an ingest job watches."""
     spark = uploads.sparkSession
     with fallback_settings(spark, listing_settings(spark)):
-        for inbox in _deliveries(uploads, "file_id", batches, unpack_uploads):
+        for inbox in _deliveries(uploads, "file_id", unpack_uploads):
             job.catch_up(watch_history(spark, inbox))
 
 
@@ -50,12 +54,10 @@ def _write_for_all_cores(rows: DataFrame, folder: Folder, subfolders: Sequence[s
     write_parquet(spread(rows), folder, subfolders)
 
 
-def _deliveries(
-    rows: DataFrame, order: str | Column, batches: int, write: SliceWriter = write_parquet
-) -> Iterator[str]:
+def _deliveries(rows: DataFrame, order: str | Column, write: SliceWriter) -> Iterator[str]:
     inbox = scratch_folder(rows.sparkSession, "inbox")
     try:
-        for number, piece in enumerate(slices_in_order(rows, order, batches, write)):
+        for number, piece in enumerate(slices_in_order(rows, order, batches_for(rows), write)):
             piece.move_to(inbox / f"delivery-{number}")
             yield inbox.path
     finally:

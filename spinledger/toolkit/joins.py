@@ -35,26 +35,35 @@ def every_tile(members: Column, tile_size: int = TILE_SIZE) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(members / tile_size) - 1))
 
 
-def matches_within(
-    rows: DataFrame, key: str, member: str, tile_size: int = TILE_SIZE
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, tile_size: int = TILE_SIZE
 ) -> DataFrame:
+    """A many-to-many join, as `key` and the two rows' other columns in the structs `a` and `b`.
+
+    The output of such a join can dwarf its input, which is all that adaptive execution looks at.
+    So each key's work is spread over the cluster in squares of `tile_size` by `tile_size`.
+    """
+    sizes = left.groupBy(key).agg(F.count("*").alias("members"))
+
+    def tiled(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+        row, members = F.struct(*[name for name in rows.columns if name != key]), F.col("members")
+        return lookup(rows, sizes, key, "inner").select(
+            key,
+            row.alias(side),
+            tile_of(row, members, tile_size).alias(f"tile_{side}"),
+            every_tile(members, tile_size).alias(f"tile_{other_side}"),
+        )
+
+    square = [key, "tile_a", "tile_b"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, second = tiled(left, "a", "b").repartition(tasks, *square), tiled(right, "b", "a")
+    return first.join(second.hint("merge"), square).select(key, "a", "b")
+
+
+def matches_within(rows: DataFrame, key: str, member: str, tile_size: int = TILE_SIZE) -> DataFrame:
     """The rows that share `key`, two at a time as structs `a` and `b`, the lower `member` first.
 
-    It is meant for groups that the caller has made small. Should one be large all the same, its
-    work is spread over the cluster in squares of `tile_size` by `tile_size`.
+    It is meant for groups that the caller has made small, and stays parallel if one is not.
     """
-    members, tiles = F.col("members"), [key, "tile_a", "tile_b"]
-    sizes = rows.groupBy(key).agg(F.count("*").alias("members")).where(members > 1)
-    shared = lookup(rows, sizes, key, "inner")
-    own, each = tile_of(F.col(member), members, tile_size), every_tile(members, tile_size)
-    row = F.struct(*[name for name in rows.columns if name != key])
-    first = shared.select(key, own.alias("tile_a"), each.alias("tile_b"), row.alias("a"))
-    second = shared.select(key, each.alias("tile_a"), own.alias("tile_b"), row.alias("b"))
-    # A fixed number of tasks: the input is no measure of the output, so it must not be coalesced.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        first.repartition(tasks, *tiles)
-        .join(second.hint("merge"), tiles)
-        .where(F.col(f"a.{member}") < F.col(f"b.{member}"))
-        .select("a", "b")
-    )
+    is_in_order = F.col(f"a.{member}") < F.col(f"b.{member}")
+    return tiled_join(rows, rows, key, tile_size).where(is_in_order).drop(key)

@@ -131,7 +131,8 @@ def test_damaged_messages_are_refused_exactly_as_by_a_strict_parser(spark):
 
 
 def test_the_census_counts_a_repeated_field_once(spark):
-    census = topic_health.field_census(messages(spark, [b'{"a": 1, "b": [], "a": "x"}', b"{}"]))
+    repetitive = b'{"a": 1, "b": [{"c": 1, "c": 2}], "a": "x"}'
+    census = topic_health.field_census(messages(spark, [repetitive, b"{}"]))
     assert rows_of(census, "field_name", "json_type", "messages", "share") == [
         ("a", "string", 1, 0.5), ("b", "array", 1, 0.5),
     ]

@@ -77,7 +77,7 @@ def test_heavy_artists_among_far_more_artists_than_counters(spark, tmp_path):
 def test_the_heavy_artist_summary_keeps_its_size_and_bound(spark, folder):
     rows = samples.awkward_tables()["play_events"]
     job = HeavyArtists(folder, counters=5)
-    replay_plays(samples.frame(spark, "play_events", rows), job, batches=4)
+    replay_plays(samples.frame(spark, "play_events", rows), job)
 
     estimates = dict(rows_of(job.summary.read()["counters"], "artist_name", "plays"))
     assert len(estimates) == 5

@@ -19,7 +19,7 @@ from spinledger.sources.topics import FolderTopic
 from spinledger.streaming import views
 from spinledger.streaming.archive import RawArchive
 from spinledger.streaming.history_store import HistoryStore
-from spinledger.streaming.ingest import HistoryIngest
+from spinledger.streaming.ingest import HistoryIngest, republish_archive
 from spinledger.streaming.leaderboard import LeaderboardFeed
 from spinledger.streaming.plays import (
     ArtistDays,
@@ -302,6 +302,14 @@ def test_the_republished_archive_reads_back_unchanged(spark, awkward_dir):
     assert not archive
 
 
+def test_the_archive_is_republished_in_its_order_of_arrival(spark, folder, awkward_dir):
+    topic = FolderTopic((folder / "topic").path)
+    republish_archive(tables.play_events(spark, str(awkward_dir)).repartition(3), topic)
+    delivered = topic.read(spark).orderBy("topic_offset").collect()
+    arrived = sorted(row["seq"] for row in samples.awkward_tables()["play_events"])
+    assert [int(row.headers["seq"]) for row in delivered] == arrived
+
+
 def test_the_latest_upload_wins_in_any_order_and_after_a_stopped_load(spark, tmp_path):
     def upload(file_id, listener, day, *records):
         text = "\n".join(["ts,artist_name,ms_played", *records])
