@@ -1,55 +1,73 @@
-"""Finding accounts that play like machines, and would distort the artist charts."""
+"""Finding accounts that play like machines or venues, and would distort the artist charts."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.aggregates import first_by
+from spinledger.toolkit.joins import lookup
 from spinledger.toolkit.scratch import materialize
 
-# Each sign of automation, the measure that shows it, and the least spread that counts as normal.
-# The floor keeps a very uniform population from making small differences look extreme.
-_SIGNS = {
-    "volume": ("ln(plays_per_day)", 0.4),
-    "repetition": ("repeat_chance", 0.03),
-    "around_the_clock": ("hours_per_day", 2.0),
-}
+
+class _Sign(NamedTuple):
+    """A sign of automation, and the SQL that measures it.
+
+    `least_spread` keeps a very uniform population from making small differences look extreme.
+    """
+
+    name: str
+    measure: str
+    least_spread: float
+
+
+_SIGNS = (
+    _Sign("volume", "ln(plays)", 0.5),
+    _Sign("pace", "ln(plays_per_day)", 0.4),
+    _Sign("repetition", "repeat_chance", 0.03),
+    _Sign("around_the_clock", "hours_per_day", 2.0),
+)
 
 
 def score_listeners(plays: DataFrame, threshold: float = 4.0, least_plays: int = 50) -> DataFrame:
-    """One row per listener with three measures, a score for each, and whether they are `unusual`.
+    """One row per listener with four measures, a score for each, and whether they are `unusual`.
 
-    `plays_per_day` and `hours_per_day` (clock hours with a play) are means over active dates.
-    `repeat_chance` is the chance that two of the listener's plays are the same track. Each score is
-    the distance above the median listener, in units of the spread from the median to the 84th
-    percentile, so the outliers themselves cannot widen what counts as normal. `score` is the
-    greatest of them and `reason` names it. Under `least_plays`, a listener is never unusual.
+    `plays_per_day` and `hours_per_day` (clock hours with a play) are means over active dates, and
+    `repeat_chance` is the chance that two of the listener's plays are the same track. `score` is
+    the greatest score and `reason` names it. Under `least_plays`, a listener is never unusual.
+    `top_artist_share` shows the harm: how much of their top artist's plays is theirs alone.
     """
-    measures = materialize(_rhythm(plays).join(_repetition(plays), "listener_id"))
-    established = F.col("plays") >= least_plays
-    percentiles = [
-        F.percentile_approx(F.expr(measure), [0.5, 0.84]).alias(sign)
-        for sign, (measure, _) in _SIGNS.items()
-    ]
-    norms = measures.where(established).agg(*percentiles).first()
-    if norms[0] is None:
-        norms = measures.agg(*percentiles).first()
-
-    scores = {}
-    for sign, (measure, least_spread) in _SIGNS.items():
-        median, high = norms[sign] or (0.0, 0.0)
-        excess = (F.expr(measure) - median) / max(high - median, least_spread)
-        scores[sign] = F.greatest(excess, F.lit(0.0))
-    named = [F.struct(scores[sign].alias("score"), F.lit(sign).alias("sign")) for sign in scores]
+    measures = materialize(_rhythm(plays).join(_choices(plays), "listener_id"))
+    is_established = F.col("plays") >= least_plays
+    established = measures.where(is_established)
+    scores = _scores(measures if established.isEmpty() else established)
+    named = [F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in scores]
     strongest = F.greatest(*named)
     return measures.withColumns(
         {
-            **{f"{sign}_score": score for sign, score in scores.items()},
+            **{f"{name}_score": score for name, score in scores.items()},
             "score": strongest["score"],
-            "reason": F.when(strongest["score"] > 0, strongest["sign"]),
-            "unusual": established & (strongest["score"] >= threshold),
+            "reason": F.when(strongest["score"] > 0, strongest["name"]),
+            "unusual": is_established & (strongest["score"] >= threshold),
         }
     )
 
 
+def _scores(population: DataFrame) -> dict[str, Column]:
+    """For each sign, the distance above the population's median.
+
+    The unit is the spread from the median to the 84th percentile. That is a standard deviation for
+    normal data, but one that the outliers themselves cannot widen.
+    """
+    percentiles = [F.percentile_approx(F.expr(sign.measure), [0.5, 0.84]) for sign in _SIGNS]
+    scores = {}
+    for sign, norm in zip(_SIGNS, population.agg(*percentiles).first(), strict=True):
+        median, high = norm or (0.0, 0.0)
+        excess = (F.expr(sign.measure) - median) / max(high - median, sign.least_spread)
+        scores[sign.name] = F.greatest(excess, F.lit(0.0))
+    return scores
+
+
 def _rhythm(plays: DataFrame) -> DataFrame:
     hours_heard = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(played_at))")))
     return (
@@ -65,12 +83,25 @@ def _rhythm(plays: DataFrame) -> DataFrame:
     )
 
 
-def _repetition(plays: DataFrame) -> DataFrame:
-    count = F.col("count").cast("double")
-    chance = F.try_divide(F.sum(count * (count - 1)), F.sum(count) * (F.sum(count) - 1))
-    return (
+def _choices(plays: DataFrame) -> DataFrame:
+    def pairs(count: Column) -> Column:
+        return count * (count - 1.0)
+
+    heard = materialize(
         plays.groupBy("listener_id", "artist_name", "track_name")
         .count()
-        .groupBy("listener_id")
-        .agg(F.count("*").alias("tracks"), F.coalesce(chance, F.lit(0.0)).alias("repeat_chance"))
+        .groupBy("listener_id", "artist_name")
+        .agg(F.sum("count").alias("plays"), F.sum(pairs(F.col("count"))).alias("repeats"))
+    )
+    repeat_chance = F.try_divide(F.sum("repeats"), pairs(F.sum("plays")))
+    listeners = heard.groupBy("listener_id").agg(
+        F.coalesce(repeat_chance, F.lit(0.0)).alias("repeat_chance"),
+        first_by("artist_name", -F.col("plays"), "artist_name").alias("top_artist"),
+        F.max("plays").alias("own_plays"),
+    )
+    artists = heard.groupBy("artist_name").sum("plays").toDF("top_artist", "all_plays")
+    return (
+        lookup(listeners, artists, "top_artist")
+        .withColumn("top_artist_share", F.col("own_plays") / F.col("all_plays"))
+        .drop("own_plays", "all_plays")
     )

@@ -231,13 +231,16 @@ def test_planted_bots_are_flagged_each_for_its_own_reason(spark, test_data):
         *bot(-1, [n / 5 for n in range(600)], tracks=600),
         *bot(-2, [1440 * n for n in range(60)], tracks=2),
         *bot(-3, [60 * n for n in range(96)], tracks=96),
-        *bot(-4, range(5), tracks=1),
+        *bot(-4, [1440 * (n // 8) + n % 8 for n in range(8000)], tracks=8000),
+        *bot(-5, range(5), tracks=1),
     ]
     people = listener_plays(history_rows(spark, str(test_data / "sf0.01")))
     scores = anomalies.score_listeners(people.unionByName(plays_of(spark, bots)))
     assert rows_of(scores.where("unusual"), "listener_id", "reason") == [
-        (-3, "around_the_clock"), (-2, "repetition"), (-1, "volume"),
+        (-4, "volume"), (-3, "around_the_clock"), (-2, "repetition"), (-1, "pace"),
     ]
+    harm = rows_of(scores.where("listener_id = -4"), "top_artist", "top_artist_share")
+    assert harm == [("Band", 8000 / len(bots))]
 
 
 def test_every_listener_of_the_awkward_tables_gets_a_finite_score(spark, awkward_dir):
