@@ -13,9 +13,11 @@ overlap AS (
     FROM audience AS a JOIN audience AS b USING (listener_id)
     WHERE a.artist_name <> b.artist_name
     GROUP BY a.artist_name, b.artist_name, a.listeners, b.listeners HAVING count(*) >= 3)
-SELECT *, row_number() OVER (
-    PARTITION BY artist_name ORDER BY similarity DESC, shared_listeners DESC, similar_artist) AS pos
-FROM overlap QUALIFY pos <= 10"""
+SELECT artist_name, row_number() OVER closest AS pos, * EXCLUDE (artist_name)
+FROM overlap
+WINDOW closest AS (
+    PARTITION BY artist_name ORDER BY similarity DESC, shared_listeners DESC, similar_artist)
+QUALIFY pos <= 10"""
 
 ARTIST_ALIAS_GROUPS = f"""
 WITH RECURSIVE

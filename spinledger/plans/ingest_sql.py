@@ -51,7 +51,10 @@ sent AS (
 
 HISTORY_CSV_SCAN = f"WITH {_UPLOADED} SELECT * FROM cells"
 
-HISTORY_INGEST_JOB = f"WITH {_UPLOADED} SELECT *, nullif(artist_name, '') AS message_key FROM sent"
+HISTORY_INGEST_JOB = f"""
+WITH {_UPLOADED}
+SELECT file_id, row_no, nullif(artist_name, '') AS message_key, * EXCLUDE (file_id, row_no)
+FROM sent"""
 
 HISTORY_INGEST_STREAM = f"""
 SELECT message_key, count(*) AS messages, sum(duration_ms)::BIGINT AS total_ms,

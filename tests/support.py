@@ -22,9 +22,9 @@ def run_sql(statement: str, data_dir: Path) -> pa.Table:
 
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
-    """Require the same columns, types and rows, in any order."""
-    assert sorted(found.column_names) == sorted(expected.column_names)
-    found, expected = _plain(found), _plain(expected.select(found.column_names))
+    """Require the same columns and types, and the same rows in any order."""
+    assert found.column_names == expected.column_names
+    found, expected = _plain(found), _plain(expected)
     assert found.schema.types == expected.schema.types
     found_rows, expected_rows = _row_counts(found), _row_counts(expected)
     missing, surplus = list(expected_rows - found_rows), list(found_rows - expected_rows)
