@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.session import fallback_settings, listing_settings
+from spinledger.sources.large_csv import records_from_lines
 from spinledger.toolkit.columns import with_computed
 from spinledger.toolkit.folders import ANY_FILE_AGE
-from spinledger.toolkit.ordered import BLOCK, with_running
 from spinledger.toolkit.scratch import materialize
 
 # The headers that are read, in their export and their short spelling, and the column for each.
@@ -39,7 +39,6 @@ FILES_PER_BATCH = 10_000
 # Possessive quantifiers keep matching linear in the length of the text, and off the call stack.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_QUOTES_WITHIN_TEXT = r'(?<=[^,"])"++(?=[^,\r])'
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -59,18 +58,21 @@ def read_history(
 ) -> DataFrame:
     """The records of all files under `paths` as `split_files` gives them, with `file_path`.
 
-    Each file's rows are in order, within and across partitions.
+    `serial` is unique and rises through each file. It is even in ordinary files and odd in large
+    ones, which are numbered apart.
     """
     is_large = F.col("_metadata.file_size") > large_file_bytes
     with fallback_settings(spark, listing_settings(spark)):
         files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         text = F.col("content").cast("string").alias("csv_text")
-        cells = split_files(files.where(~is_large).select(_file_path(), text))
+        ordinary = split_files(files.where(~is_large).select(_file_path(), text))
+        ordinary = ordinary.withColumn("serial", 2 * F.monotonically_increasing_id())
         # Sizes are known from the listing, so this opens no file.
         if files.where(is_large).rdd.getNumPartitions() == 0:
-            return cells
+            return ordinary
         lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return cells.unionByName(_split_lines(lines))
+    large = _split_large_files(lines).withColumn("serial", 2 * F.col("serial") + 1)
+    return ordinary.unionByName(large)
 
 
 def watch_history(
@@ -92,33 +94,13 @@ def read_landed(landed: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     return read_history(landed.sparkSession, paths, large_file_bytes)
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines: one begins at each non-empty line with balanced quotes before it."""
-    quoting = F.regexp_replace("value", _QUOTES_WITHIN_TEXT, "")
-    lines = lines.select(
-        _file_path(),
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.regexp_count(quoting, F.lit('"')).alias("quotes"),
-        "value",
-    )
-    outside = (F.col("running") - F.col("quotes")) % 2 == 0
-    lines = (
-        with_running(lines, F.sum, "quotes", "line_no", ["file_path"])
-        .where(~(outside & F.col("value").isin("", "\r")))
-        .select("file_path", BLOCK, "line_no", "value", outside.cast("int").alias("begins"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "line_no", "value")))["value"]
-    records = materialize(
-        with_running(lines, F.sum, "begins", "line_no", ["file_path"])
-        .groupBy("file_path", (F.col("running") - 1).alias("row_no"))
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"))
-    )
+def _split_large_files(lines: DataFrame) -> DataFrame:
+    block = F.col("_metadata.file_block_start").alias("block")
+    records = records_from_lines(lines.select(_file_path(), block, F.col("value").alias("line")))
     headers = records.where(F.col("row_no") == 0).select(
         "file_path", _header_places(F.col("record")).alias("places")
     )
-    records = records.join(materialize(headers), "file_path").orderBy("file_path", "row_no")
-    return _named_cells(records, ["file_path"])
+    return _named_cells(records.join(materialize(headers), "file_path"), ["file_path", "serial"])
 
 
 def _named_cells(records: DataFrame, others: Sequence[str]) -> DataFrame:

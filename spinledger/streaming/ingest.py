@@ -57,21 +57,20 @@ class HistoryIngest(BatchwiseJob):
         self._publish(read_landed(batch), token=f"{query_id}-{batch_id:012d}")
 
     def _publish(self, cells: DataFrame, token: str) -> Row:
-        numbered = cells.withColumn("send_order", F.monotonically_increasing_id())
         with (
             fallback_settings(cells.sparkSession, _SMALL_FILE_SETTINGS),
-            cached(ingest.read_rows(numbered, self.clock)) as rows,
+            cached(ingest.read_rows(cells, self.clock)) as rows,
         ):
             totals = rows.agg(*ingest.outcome_counts())
             counts = totals.first()
             messages = ingest.keyed_messages(
-                ingest.accepted(rows), F.col("send_order"), ["file_path", "row_no"]
+                ingest.accepted(rows), F.col("serial"), ["file_path", "row_no"]
             )
             run_together(
                 self.spark,
                 [
                     lambda: self.topic.publish(messages, token),
-                    lambda: self.rejected.append(ingest.rejected(rows).drop("send_order"), token),
+                    lambda: self.rejected.append(ingest.rejected(rows).drop("serial"), token),
                     lambda: self.counts.append(totals, token),
                 ],
             )

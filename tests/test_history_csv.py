@@ -70,8 +70,9 @@ def test_folders_read_alike_whole_or_in_pieces(spark, tmp_path, large_file_bytes
 
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         cells = history_csv.read_history(spark, str(tmp_path), large_file_bytes)
-        found = [tuple(row) for row in cells.collect()]
-    # The sort is stable, so this also requires each file's rows to have come in order.
+        found = [tuple(row) for row in cells.orderBy("serial").drop("serial").collect()]
+        assert cells.select("serial").distinct().count() == len(expected)
+    # The sort is stable, so this also requires `serial` to rise through each file.
     assert sorted(found, key=lambda row: row[0]) == sorted(expected)
 
 
@@ -83,6 +84,6 @@ def test_uploads_unpack_to_files_with_the_same_rows(spark, folder, monkeypatch,
     unpack_uploads(uploads, folder / "files")
     assert any(Path(folder.path).rglob("*.csv")) == mounted
 
-    cells = history_csv.read_history(spark, folder.path)
+    cells = history_csv.read_history(spark, folder.path).drop("serial")
     from_files = cells.withColumn("file_path", upload_id(F.col("file_path")))
     assert rows_of(from_files) == rows_of(history_csv.split_files(uploads["file_id", "csv_text"]))
