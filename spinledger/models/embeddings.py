@@ -41,11 +41,11 @@ def track_embeddings(plays: DataFrame, size: int = 32, steps: int = 4) -> DataFr
     )
     edges = materialize(undirected(successions).groupBy("source", "target").count())
 
-    random_start = _array(size, "sign(xxhash64(target.artist, {i})) + sign(xxhash64(target, {i}))")
-    offered = edges.withColumn("embedding", random_start)
+    random_signs = "i -> sign(xxhash64(target.artist, i)) + sign(xxhash64(target, i))"
+    random_start = F.expr(f"transform(sequence(0, {size - 1}), {random_signs})")
+    vectors = edges.select("target").distinct().withColumn("embedding", random_start)
     for _ in range(steps):
-        vectors = _blend(offered, size)
-        offered = lookup(edges, vectors.drop("contexts"), "target")
+        vectors = _blend(lookup(edges, vectors.select("target", "embedding"), "target"), size)
 
     names = named.select(*TRACK).distinct().withColumn("target", _track_id())
     return names.join(vectors, "target").select(*TRACK, "contexts", "embedding")
@@ -89,7 +89,8 @@ def _blend(offered: DataFrame, size: int) -> DataFrame:
         {"common": F.lit(found["common"]).cast("array<double>"), "lent": F.lit(_ARTIST_CONTEXTS)}
     )
     # Without their common part the vectors tell tracks apart, instead of all pointing at the hits.
-    vector = _array(size, "total[{i}] + lent * usual[{i}] - (contexts + lent) * common[{i}]")
+    centred = "(own, i) -> own + lent * usual[i] - (contexts + lent) * common[i]"
+    vector = F.expr(f"transform(total, {centred})")
     return _with_unit_vector(blended, vector).select("target", "contexts", "embedding")
 
 
