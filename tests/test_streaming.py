@@ -1,8 +1,10 @@
 """Streaming jobs through stops, failures, idle spells and late input. All input is made up."""
 
+import itertools
 import json
 import os
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -122,6 +124,20 @@ def test_a_batch_that_is_run_twice_counts_once(
     assert_same_table(result(job_type(folder)).toArrow(), expected)
 
 
+def test_an_unordered_backlog_comes_in_bounded_batches_and_gives_each_line_once(
+    folder, inbox, awkward_dir
+):
+    for rows in itertools.batched(samples.awkward_tables()["topic_messages"], 250):
+        inbox.add(*rows)
+    job = WindowReport(folder, grace_seconds=None)
+    query = job.consume(replace(inbox.topic, batch_bytes_per_core=1))
+    query.awaitTermination()
+    job.close_all()
+
+    assert len(query.recentProgress) == 3 and job.late_lines.read().isEmpty()
+    assert_same_table(job.lines.read().toArrow(), run_sql(streams_sql.REPORT_SINK, awkward_dir))
+
+
 def test_readers_see_no_statistics_of_a_batch_that_stopped_half_way(folder, inbox):
     inbox.add(play(1, "A"))
     ListeningStats(folder).consume(inbox.topic).awaitTermination()
