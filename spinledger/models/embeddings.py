@@ -2,7 +2,7 @@
 
 Every track starts with a random vector and repeatedly takes on those of its neighbours, so tracks
 in like surroundings end up pointing the same way (Chen et al., "Fast and Accurate Network
-Embeddings via Very Sparse Random Projection", 2019). Each step is one join and one sum. Unlike
+Embeddings via Very Sparse Random Projection", 2019). Each step is joins and sums. Unlike
 Word2Vec, it never needs the vocabulary on one machine.
 """
 

@@ -21,7 +21,10 @@ TOLERANCE = 0.05
 
 # If all nodes moved at once, neighbours would keep swapping communities.
 _MOVING_SHARE = 0.7
+# A node that may not make its best move waits, unless another gains this much of it.
+_NEARLY_BEST = 0.9
 _FRUITLESS_SWEEPS = 3
+_NO_GAIN = 1e-9
 
 
 def communities(
@@ -81,9 +84,10 @@ def _settle(
         gain = found["modularity"] - max(modularities, default=float("-inf"))
         modularities.append(found["modularity"])
         best = nodes if gain > 0 else best
-        bar = tolerance * abs(max(modularities)) + 1e-9
+        bar = tolerance * abs(max(modularities)) + _NO_GAIN
         fruitless = fruitless + 1 if gain < bar else 0
-        if found["prospect"] < bar or fruitless == _FRUITLESS_SWEEPS:
+        # A level's first move is tried for any gain, since it is what gathers up the stragglers.
+        if found["prospect"] < (bar if sweep else _NO_GAIN) or fruitless == _FRUITLESS_SWEEPS:
             break
         nodes = moved.select(*nodes.columns)
     return best.select("node", "community"), max(modularities) - modularities[0] >= bar
@@ -124,8 +128,10 @@ def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) ->
     return options.groupBy(F.col("source").alias("node"), "strength").agg(
         F.expr(
             f"""CASE
-                WHEN bool_or(is_own AND is_single)
-                    THEN max_by(community, if(takes_singles, preference, NULL))
+                WHEN bool_or(is_own AND is_single) THEN if(
+                    max(if(takes_singles, gain, NULL)) >= {_NEARLY_BEST} * max(gain),
+                    max_by(community, if(takes_singles, preference, NULL)),
+                    max_by(community, is_own))
                 WHEN max(own_luck) / pow(2, 32) + 0.5 < {_MOVING_SHARE}
                     THEN max_by(community, preference)
                 ELSE max_by(community, is_own) END AS community"""

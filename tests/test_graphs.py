@@ -95,6 +95,12 @@ def test_flow_rank_of_the_awkward_tables(spark, awkward_dir):
         assert row.outgoing == sum(n for source, _, n in edges if source == row.artist_name)
 
 
+def test_a_node_waits_for_its_best_partner(spark):
+    path = spark.createDataFrame([(0, 1, 1), (1, 2, 1), (2, 3, 1)], EDGES)
+    found = dict(rows_of(communities(path)))
+    assert found[0] == found[1] != found[2] == found[3]
+
+
 def test_dense_cliques_are_found_although_the_first_moves_gain_little(spark):
     cliques = [range(start, start + 150) for start in (0, 150, 300)]
     edges = [(*pair, 1) for clique in cliques for pair in itertools.combinations(clique, 2)]
