@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.toolkit.joins import lookup
-from spinledger.toolkit.scratch import materialize, materialize_and_measure
+from spinledger.toolkit.scratch import materialize, materialize_and_measure, release
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     source, target = F.col("source"), F.col("target")
     edges = edges.select(source, target).where(source != target)
+    former_pass = ()
     while True:
         edges = materialize(edges.distinct())
+        release(*former_pass)
         both_ways = undirected(edges)
         least, found = materialize_and_measure(
             both_ways.groupBy(source).agg(
@@ -34,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             ),
             unsettled=F.count_if((F.col("least") < source) & (F.col("degree") > 1)),
         )
+        former_pass = (edges, least)
         if not found["unsettled"]:
+            release(edges)
             return least.where(F.col("least") < source).select(
                 source.alias("node"), F.col("least").alias("component")
             )

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 # The members of a group are dealt into tiles of about this many.
 TILE_SIZE = 500
+BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(table: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Mark a table for broadcast if its measured size allows; otherwise its join will shuffle."""
+    return F.broadcast(table) if (measured_bytes or 0) <= BROADCAST_BYTES else table
 
 
 def lookup(

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +10,8 @@ from spinledger.toolkit.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the session names for checkpoints. Only a local session may lack one."""
@@ -33,9 +36,13 @@ def materialize(rows: DataFrame, destination: str | None = None) -> DataFrame:
     This cuts the lineage and, unlike `checkpoint`, gives the optimizer the true size, so that a
     join broadcasts the table only while it is under the session's threshold.
     """
-    path = destination or (scratch_folder(rows.sparkSession, "table") / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if destination:
+        rows.write.parquet(destination)
+        return rows.sparkSession.read.schema(rows.schema).parquet(destination)
+    folder = scratch_folder(rows.sparkSession, "table")
+    table = materialize(rows, (folder / "rows").path)
+    _folder_of[table] = folder
+    return table
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -43,3 +50,13 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     observation = Observation()
     observed = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
     return materialize(observed), observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch space of tables that `materialize` returned and nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.discard()
