@@ -8,8 +8,12 @@ from spinledger.llm.corpus import read_table
 from spinledger.llm.exact_dedup import DuplicateIndex
 from spinledger.llm.licenses import scan_licenses
 from spinledger.llm.mixing import cycling_weights, plan_mix
+from spinledger.llm.near_dedup import MinHash, near_duplicate_groups
+from spinledger.llm.pieces import PieceCodec, encode_documents
 from spinledger.llm.quality import QualityModel, fit_quality_model
 from spinledger.llm.secret_scan import BASE_DETECTORS, scan_secrets
+from spinledger.llm.templates import extract_main_text
+from spinledger.llm.toxicity import fit_toxicity_model
 from spinledger.sources.tables import table_path
 from spinledger.toolkit.parallelism import spread
 from spinledger.toolkit.scratch import scratch_folder
@@ -23,6 +27,19 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return compression_verdicts(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, disguised or not. A fifth is held out."""
+    held_out = _fold(5) == 0
+    labels = _training_labels(spark, data_dir, "toxic", held_out)
+    model = fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+    return _scored(spark, data_dir, model.score(), held_out)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its host's template and other furniture."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when the sources, in order, weigh 1, 2, 3, 1, 2, 3, ..."""
     docs = read_table(spark, data_dir, "documents")
@@ -84,6 +101,16 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those that have 80% of their four-word shingles in common."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    return encode_documents(spread(read_table(spark, data_dir, "documents")), PieceCodec(spark))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
