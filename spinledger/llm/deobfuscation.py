@@ -41,7 +41,7 @@ LOOK_ALIKES = {
     "*": "aeiou",
 }
 # The channel's log-probabilities. A stray is a digit or sign that touches a word but means itself.
-_SWAPPED, _INSERTED, _REPEATED, _STRAY = -1.5, -1.0, -1.0, -3.0
+_SWAPPED, _INSERTED, _REPEATED, _STRAY = -1.5, -1.0, -1.0, -6.0
 
 # The model's symbols are a word boundary, a to z, and any other letter.
 _SYMBOLS, _ORDER = 28, 4
@@ -56,7 +56,7 @@ _GLYPH = r"[\w@$!|+€]"
 _JOINER = r"[-.*­​-‍]"
 _DISGUISED = re.compile(
     rf"(?<!{_GLYPH})(?:{_GLYPH}(?:[-.*/~ ]{{1,3}}{_GLYPH}(?!{_GLYPH})){{2,}}"
-    rf"|(?=[^\W\d]*+(?:{_GLYPH}|{_JOINER}+{_GLYPH})|\w*?(\w)\1(?:\1|(\w)\2))"
+    rf"|(?=[^\W\d]*+(?:{_GLYPH}|{_JOINER}+{_GLYPH})|\w*?(\w)\1(?:\1|(\w)\2(\w)\3))"
     rf"{_GLYPH}+(?:{_JOINER}+{_GLYPH}+)*)"
 )
 _REMEMBERED_STRETCHES = 100_000

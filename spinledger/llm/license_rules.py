@@ -10,7 +10,7 @@ from typing import NamedTuple
 FAMILIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 
 # Every known sentence holds one of these, so no other sentence need be looked at.
-KEYWORDS = "licen[cs]|right|permi[st]|warrant|redistribut|public\\W+domain|gpl|commons|cc\\W*(?:by|0)"
+KEYWORDS = "licen[cs]|right|permi[st]|redistribut|domain|under|governed|subject"
 
 
 class Rule(NamedTuple):
@@ -98,7 +98,7 @@ SENTENCES = {
     "unlicense_release": "free and unencumbered software released into the public domain",
     "public_domain": "(?:work|file|code|text) is (?:hereby )?(?:in|dedicated to|placed in|released "
     "into) the public domain",
-    "gpl_any_version": _granted(f"(?:gnu )?(?:{_GPL})(?!.{{0,60}}\\d)"),
+    "gpl_any_version": _granted(f"(?:gnu )?(?:{_GPL})(?!.{{0,80}}\\d)"),
     **{f"grant_{license}": sentence for license, _, sentence in _GRANTS},
 }
 

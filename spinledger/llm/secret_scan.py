@@ -140,7 +140,7 @@ def find_candidates(content: bytes) -> list[tuple]:
 def _is_jumbled(value: str) -> bool:
     """Whether capitals, small letters and digits alternate more often than in names and paths."""
     is_mixed = value != value.lower() and value != value.upper() and any(map(str.isdigit, value))
-    return is_mixed and len(_CHARACTER_RUN.findall(value)) * 3.5 >= len(value)
+    return is_mixed and len(_CHARACTER_RUN.findall(value)) * 3 >= len(value)
 
 
 def _looks_live(value: str) -> bool:
