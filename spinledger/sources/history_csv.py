@@ -3,17 +3,18 @@
 Spark's CSV source applies one schema to a whole folder, cannot tell an empty cell from a missing
 column and does not number rows, and ingest needs all three. So the text is split with built-in
 pattern functions. An ordinary file is split in the task that reads it, with no shuffle; a very
-large one is read in pieces by many tasks.
+large one is read in pieces by many tasks, by the same grammar.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.session import fallback_settings, listing_settings
-from spinledger.sources.large_csv import records_from_lines
+from spinledger.sources.large_csv import CELL, RECORD, records_from_lines
 from spinledger.toolkit.columns import with_computed
 from spinledger.toolkit.folders import ANY_FILE_AGE
 from spinledger.toolkit.scratch import materialize
@@ -36,18 +37,19 @@ HEADERS = {
 LARGE_FILE_BYTES = 64 * 2**20
 FILES_PER_BATCH = 10_000
 
-# Possessive quantifiers keep matching linear in the length of the text, and off the call stack.
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """One row per data record of each `csv_text`: the other columns, `row_no` and the cells.
 
     A column that the file lacks is null. An empty cell, or one missing from a short record, is "".
+    Lines end in LF, CRLF or CR, and a byte order mark is no part of the first header.
     """
     others = [name for name in files.columns if name != "csv_text"]
-    records = with_computed(files, "records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
+    text = F.col("csv_text")
+    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    records = with_computed(files, "records", F.regexp_extract_all(text, F.lit(RECORD), 0))
     records = with_computed(records, "places", _header_places(F.get("records", 0)))
     records = records.select(*others, "places", F.posexplode("records").alias("row_no", "record"))
     return _named_cells(records, others)
@@ -90,8 +92,21 @@ def watch_history(
 
 def read_landed(landed: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """`read_history` for one batch of `watch_history`, which names a limited number of files."""
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in landed.collect()]
-    return read_history(landed.sparkSession, paths, large_file_bytes)
+    return read_history(landed.sparkSession, _literal_paths(landed.collect()), large_file_bytes)
+
+
+def read_in_groups(
+    spark: SparkSession, path: str, files_per_group: int = FILES_PER_BATCH
+) -> Iterator[DataFrame]:
+    """`read_history` for groups of files, in the order of their names, that cover all of `path`."""
+    with fallback_settings(spark, listing_settings(spark)):
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
+    for group in batched(files.orderBy("path").toLocalIterator(), files_per_group):
+        yield read_history(spark, _literal_paths(group))
+
+
+def _literal_paths(files: Iterable[Row]) -> list[str]:
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path) for file in files]
 
 
 def _split_large_files(lines: DataFrame) -> DataFrame:
@@ -128,7 +143,7 @@ def _header_places(header: Column) -> Column:
 
 
 def _cells(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CELL}),"), 1)
     plain = F.split(record, ",")
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 

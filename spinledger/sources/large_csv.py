@@ -1,22 +1,27 @@
-"""Finding and numbering the records of CSV files that are too large for one task.
+"""The CSV grammar, and finding the records of files that are too large for one task.
 
-A quoted cell may hold line breaks, so a line begins a record only if the quotes before it in the
-file are balanced. Each *block*, the part of a file that one task reads, finds and numbers its own
-records. It needs just two things from the other blocks: how many quotes and records they hold.
+A quote opens a cell only as its first character, and only if a later quote closes it. Any other
+quote is text, as in `Remix 12"`. A quoted cell may hold line breaks, so what a line means depends
+on whether it starts inside one. Each line, and each *block* that one task reads, therefore works
+out where it ends from either start. Chaining these tells every line where it really starts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spinledger.toolkit.ranking import with_positions
 from spinledger.toolkit.scratch import materialize
 
+# Possessive quantifiers keep matching linear in the length of the text, and off the call stack.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+CELL = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+'
+RECORD = rf"(?=[^\r\n]){CELL}(?:,{CELL})*+"
+_ENDS_INSIDE = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,\r]*+[,\r])*+"{_QUOTED_TEXT}\z'
+_HAS_CLOSING_QUOTE = rf'\A{_QUOTED_TEXT}"'
+
 _BLOCK = ["file_path", "block"]
 _RECORDS_PER_BLOCK = 2**33
 
-# Such as the inch mark in `12" mix`. They neither open nor close a cell.
-_QUOTES_WITHIN_TEXT = r'(?<=[^,"])"++(?=[^,\r])'
-
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Turn `file_path`, `block` and `line`, straight from a scan, into one row per `record`.
@@ -25,55 +30,112 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     """
     pieces = materialize(_pieces(lines))
     number = F.col("number")
-    whole = F.concat_ws("\n", "text", F.when(number == F.col("records"), F.col("continuation")))
+    whole = F.concat_ws("\n", "text", F.when(number == F.col("pieces"), F.col("continuation")))
+    records = F.posexplode(F.regexp_extract_all(whole, F.lit(RECORD), 0)).alias("place", "record")
+    row_no = F.col("records_before") + F.col("records_before_piece") + F.col("place")
     return (
         pieces.where(number > 0)
         .join(materialize(_blocks(pieces)), _BLOCK)
+        .select("*", records)
         .select(
             "file_path",
-            (F.col("records_before") + number - 1).alias("row_no"),
-            (F.col("pos") * _RECORDS_PER_BLOCK + number).alias("serial"),
-            F.regexp_replace(whole, r"\r\z", "").alias("record"),
+            row_no.alias("row_no"),
+            (F.col("first_block") * _RECORDS_PER_BLOCK + row_no).alias("serial"),
+            "record",
         )
     )
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
-    """The `text` of each block's records by `number`. 0 continues an earlier block's last."""
-    quoting = F.regexp_replace("line", _QUOTES_WITHIN_TEXT, "")
-    quotes = F.when(F.col("line").contains('"'), F.regexp_count(quoting, F.lit('"'))).otherwise(0)
-    lines = lines.withColumns({"quotes": quotes, "line_no": F.monotonically_increasing_id()})
-    carried = lines.groupBy(*_BLOCK).agg(_in_earlier_blocks(F.sum("quotes")).alias("carried"))
-
+    """Each block's `text`, cut at line feeds outside quotes. Number 0 continues an earlier block."""
+    line = F.col("line")
+    closes = line.contains('"') & line.rlike(_HAS_CLOSING_QUOTE)
+    lines = lines.withColumns({"closes": closes, "line_no": F.monotonically_increasing_id()})
+    lines = lines.withColumns(
+        {
+            "from_outside": F.col("closes") & line.rlike(_ENDS_INSIDE),
+            "from_inside": ~F.col("closes") | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE),
+        }
+    )
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes_before = F.col("carried") + F.sum("quotes").over(so_far) - F.col("quotes")
-    is_empty_line = F.col("begins") & F.col("line").isin("", "\r")
+    inside, ends_inside, carried = F.col("inside"), F.col("ends_inside"), F.col("carried")
+    is_closed_later = F.col("closed_later") | _any_later("closes", in_block)
+    on_its_own = F.concat_ws("", F.when(inside, '"'), line, F.when(ends_inside, '"'))
     return (
-        lines.join(materialize(carried), _BLOCK)
-        .withColumn("begins", quotes_before % 2 == 0)
-        .where(~is_empty_line)
-        .withColumn("number", F.count_if("begins").over(so_far))
+        lines.join(materialize(_carried(lines)), _BLOCK)
+        .withColumn("ends_inside", _ends_inside(in_block, carried) & is_closed_later)
+        .withColumn("inside", F.coalesce(F.lag(ends_inside).over(in_block), carried))
+        .withColumn("begun", F.regexp_count(on_its_own, F.lit(RECORD)) - inside.cast("int"))
+        .withColumns(
+            {
+                "number": F.count_if(~inside).over(so_far),
+                "before": F.sum("begun").over(so_far) - F.col("begun"),
+            }
+        )
         .groupBy(*_BLOCK, "number")
-        .agg(_joined("line", order="line_no").alias("text"))
+        .agg(
+            _joined("line", order="line_no").alias("text"),
+            F.min("before").alias("records_before_piece"),
+            F.sum("begun").alias("begun"),
+        )
+    )
+
+
+def _carried(lines: DataFrame) -> DataFrame:
+    """Whether each block starts inside quotes, and whether a later one has a closing quote."""
+    step = F.when(F.col("closes"), F.struct("line_no", "from_outside", "from_inside"))
+    steps = F.sort_array(F.collect_list(step))
+
+    def follow(inside: Column, step: Column) -> Column:
+        return F.when(inside, step.from_inside).otherwise(step.from_outside)
+
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.aggregate(steps, F.lit(False), follow).alias("from_outside"),
+            F.aggregate(steps, F.lit(True), follow).alias("from_inside"),
+            F.bool_or("closes").alias("closes"),
+        )
+        .withColumn("closed_later", _any_later("closes", in_file))
+        .withColumn("ends_inside", _ends_inside(in_file, F.lit(False)) & F.col("closed_later"))
+        .select(*_BLOCK, "closed_later", F.lag("ends_inside", 1, False).over(in_file).alias("carried"))
     )
 
 
+def _ends_inside(order: WindowSpec, starts_inside: Column) -> Column:
+    """Whether each part of a text ends inside quotes. A part keeps, swaps or resets that state."""
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    is_swapped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
+    reset = F.last(F.when(from_outside == from_inside, from_inside != is_swapped), ignorenulls=True)
+    return F.coalesce(reset.over(so_far), starts_inside) != is_swapped
+
+
+def _any_later(flag: str, order: WindowSpec) -> Column:
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.count_if(flag).over(so_far) < F.count_if(flag).over(whole)
+
+
 def _blocks(pieces: DataFrame) -> DataFrame:
-    """Each block's place, its `records`, those before it, and the `continuation` of its last."""
-    records = F.max("number")
+    """Each block's `pieces`, the records before it, and the `continuation` of its last piece."""
     blocks = pieces.groupBy(*_BLOCK).agg(
-        records.alias("records"), _in_earlier_blocks(records).alias("records_before")
+        F.max("number").alias("pieces"),
+        _in_earlier_blocks(F.max("number")).alias("pieces_before"),
+        _in_earlier_blocks(F.sum("begun")).alias("records_before"),
     )
-    blocks = with_positions(blocks, _BLOCK)
+    first_block = F.min("pos").over(Window.partitionBy("file_path"))
+    blocks = with_positions(blocks, _BLOCK).withColumn("first_block", first_block)
     continuations = (
         pieces.where(F.col("number") == 0)
         .join(blocks, _BLOCK)
-        .groupBy("file_path", F.col("records_before").alias("last_record"))
+        .groupBy("file_path", F.col("pieces_before").alias("last_piece"))
         .agg(_joined("text", order="block").alias("continuation"))
     )
-    ends = blocks.withColumn("last_record", F.col("records_before") + F.col("records"))
-    return ends.join(continuations, ["file_path", "last_record"], "left")
+    ends = blocks.withColumn("last_piece", F.col("pieces_before") + F.col("pieces"))
+    return ends.join(continuations, ["file_path", "last_piece"], "left")
 
 
 def _in_earlier_blocks(count: Column) -> Column:
@@ -82,5 +144,5 @@ def _in_earlier_blocks(count: Column) -> Column:
 
 
 def _joined(text: str, order: str) -> Column:
-    """Aggregate: the parts of one record, put together again."""
+    """Aggregate: the parts of one piece, put together again."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")

@@ -2,15 +2,13 @@
 
 import csv
 import io
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from spinledger.sources import history_csv
-from spinledger.sources.uploads import unpack_uploads, upload_id
-from spinledger.toolkit.folders import Folder
+from spinledger.sources.uploads import read_uploads, unpack_uploads, upload_id
 from tests import samples, support
 from tests.support import rows_of
 
@@ -76,14 +74,48 @@ def test_folders_read_alike_whole_or_in_pieces(spark, tmp_path, large_file_bytes
     assert sorted(found, key=lambda row: row[0]) == sorted(expected)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_uploads_unpack_to_files_with_the_same_rows(spark, folder, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(Folder, "mounted_at", lambda self: None)
+def read_both_ways(spark, folder, texts, block_bytes):
+    """Each file's rows, having required that reading it whole and in pieces gives the same."""
+    for number, text in enumerate(texts):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        whole, in_pieces = (
+            rows_of(history_csv.read_history(spark, str(folder), large_file_bytes).drop("serial"))
+            for large_file_bytes in (history_csv.LARGE_FILE_BYTES, 0)
+        )
+    assert whole == in_pieces
+    return [[row for row in whole if row[0].endswith(f"/{n}.csv")] for n in range(len(texts))]
+
+
+def test_inch_marks_lone_returns_and_byte_order_marks_lose_no_row(spark, tmp_path):
+    rows = "".join(f"{number},Tune\n" for number in range(1000))
+    texts = [
+        f'ts,track_name\n-1,Remix 12"\n{rows}',
+        f'ts,track_name\n-1,"never closed\n{rows}',
+        f"ts,track_name\n{rows}".replace("\n", "\r"),
+        f"\N{ZERO WIDTH NO-BREAK SPACE}ts,track_name\n{rows}",
+    ]
+    files = read_both_ways(spark, tmp_path, texts, block_bytes=2000)
+    assert [len(rows) for rows in files] == [1001, 1001, 1000, 1000]
+    assert all(rows[-1][2] == "999" for rows in files)
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(strategies.randoms(use_true_random=True))
+def test_any_text_reads_alike_whole_or_in_pieces(spark, tmp_path_factory, dice):
+    bodies = [
+        "".join(dice.choices('a,"\r\né', [6, 4, dice.choice([0.2, 1, 5]), 1, 4, 1], k=150))
+        for _ in range(20)
+    ]
+    texts = [f"ts,platform,ms_played\n{body}" for body in bodies]
+    read_both_ways(spark, tmp_path_factory.mktemp("any"), texts, block_bytes=60)
+
+
+def test_uploads_give_the_same_rows_from_their_table_and_from_files(spark, folder):
     uploads = samples.frame(spark, "history_files", samples.awkward_tables()["history_files"])
     unpack_uploads(uploads, folder / "files")
-    assert any(Path(folder.path).rglob("*.csv")) == mounted
 
-    cells = history_csv.read_history(spark, folder.path).drop("serial")
-    from_files = cells.withColumn("file_path", upload_id(F.col("file_path")))
-    assert rows_of(from_files) == rows_of(history_csv.split_files(uploads["file_id", "csv_text"]))
+    expected = rows_of(history_csv.split_files(uploads["file_id", "csv_text"]))
+    for cells in (history_csv.read_history(spark, folder.path), read_uploads(uploads)):
+        named = cells.drop("serial").withColumn("file_path", upload_id(F.col("file_path")))
+        assert rows_of(named) == expected
