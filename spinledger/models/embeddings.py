@@ -17,9 +17,9 @@ from spinledger.operators.plays import of_known_artists
 from spinledger.operators.sessions import with_previous
 from spinledger.toolkit.columns import with_computed
 from spinledger.toolkit.graphs import undirected
-from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.joins import lookup, repeated_lookup
 from spinledger.toolkit.ranking import top_rows
-from spinledger.toolkit.scratch import materialize, materialize_and_measure
+from spinledger.toolkit.scratch import materialize, materialize_and_measure, release
 
 TRACK = ("artist_name", "track_name")
 
@@ -44,8 +44,13 @@ def track_embeddings(plays: DataFrame, size: int = 32, steps: int = 4) -> DataFr
     random_signs = "i -> sign(xxhash64(target.artist, i)) + sign(xxhash64(target, i))"
     random_start = F.expr(f"transform(sequence(0, {size - 1}), {random_signs})")
     vectors = edges.select("target").distinct().withColumn("embedding", random_start)
-    for _ in range(steps):
-        vectors = _blend(lookup(edges, vectors.select("target", "embedding"), "target"), size)
+    with repeated_lookup(edges, "target") as at_targets:
+        sums = vectors
+        for _ in range(steps):
+            former_step = sums
+            vectors, sums = _blend(at_targets(vectors.select("target", "embedding")), size)
+            release(former_step)
+    release(edges)
 
     names = named.select(*TRACK).distinct().withColumn("target", _track_id())
     return names.join(vectors, "target").select(*TRACK, "contexts", "embedding")
@@ -74,8 +79,8 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _blend(offered: DataFrame, size: int) -> DataFrame:
-    """Each track's next vector, from the `embedding` that each of its edges offers."""
+def _blend(offered: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each track's next vector from the `embedding`s that its edges offer, and the table it reads."""
     mean_neighbour = _array(size, "sum(total[{i}]) / sum(contexts)")
     tracks, found = materialize_and_measure(
         offered.groupBy(F.col("source").alias("target"), F.col("source.artist")).agg(
@@ -91,7 +96,7 @@ def _blend(offered: DataFrame, size: int) -> DataFrame:
     # Without their common part the vectors tell tracks apart, instead of all pointing at the hits.
     centred = "(own, i) -> own + lent * usual[i] - (contexts + lent) * common[i]"
     vector = F.expr(f"transform(total, {centred})")
-    return _with_unit_vector(blended, vector).select("target", "contexts", "embedding")
+    return _with_unit_vector(blended, vector).select("target", "contexts", "embedding"), tracks
 
 
 def _with_unit_vector(rows: DataFrame, vector: Column) -> DataFrame:

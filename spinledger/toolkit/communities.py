@@ -7,13 +7,14 @@ most. When sweeps stop paying, the communities become the nodes of the next, sma
 
 import itertools
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.toolkit.graphs import undirected
-from spinledger.toolkit.joins import lookup
-from spinledger.toolkit.scratch import materialize, materialize_and_measure
+from spinledger.toolkit.joins import lookup, repeated_lookup
+from spinledger.toolkit.scratch import materialize, materialize_and_measure, release
 
 log = logging.getLogger(__name__)
 
@@ -36,21 +37,24 @@ def communities(
     bar is relative because in a dense graph the first steps are tiny, and only then gather pace.
     Stopping after fewer `levels` gives smaller communities.
     """
-    edges, membership = undirected(edges), None
+    edges, membership, former_level = undirected(edges), None, ()
     for level in itertools.count(1):
         graph, nodes, total_weight = _level(edges)
-        grouping, has_paid = _settle(graph, nodes, total_weight, tolerance)
-        if membership is None:
-            membership = grouping
-        else:
-            merged = lookup(membership.toDF("member", "node"), grouping, "node")
-            membership = merged.select(F.col("member").alias("node"), "community")
+        release(*former_level)
+        with repeated_lookup(graph, "target") as at_targets:
+            settled, has_paid = _settle(at_targets, nodes, total_weight, tolerance)
+        grouping = merged = settled.select("node", "community")
+        if membership is not None:
+            merged = lookup(membership.toDF("member", "node"), grouping, "node").drop("node")
+        former_membership, membership = membership, materialize(merged.toDF("node", "community"))
+        former_level = [table for table in (graph, settled, former_membership) if table is not None]
         if not has_paid or level == levels:
             break
         edges = graph
         for end in ("source", "target"):
             edges = lookup(edges, grouping.withColumnRenamed("node", end), end)
             edges = edges.drop(end).withColumnRenamed("community", end)
+    release(*former_level)
     return membership
 
 
@@ -64,36 +68,43 @@ def _level(edges: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         summed.groupBy("source").agg(F.sum("weight").alias("strength")), weight=F.sum("strength")
     )
     loops = strengths.withColumns({"target": F.col("source"), "weight": F.lit(0)})
-    graph = materialize(lookup(summed, strengths, "source")).unionByName(loops)
-    nodes = strengths.selectExpr("source AS node", "strength", "source AS community")
+    graph = materialize(
+        lookup(summed, strengths, "source").unionByName(
+            loops.withColumn("is_node", F.lit(True)), allowMissingColumns=True
+        )
+    )
+    release(summed, strengths)
+    nodes = graph.where("is_node").selectExpr("source AS node", "strength", "source AS community")
     return graph, nodes, found["weight"] or 1
 
 
 def _settle(
-    graph: DataFrame, nodes: DataFrame, total_weight: int, tolerance: float
+    at_targets: Callable, nodes: DataFrame, total_weight: int, tolerance: float
 ) -> tuple[DataFrame, bool]:
     """The best grouping that sweeps reach, and whether it is worth another level."""
     best, modularities, fruitless = nodes, [], 0
     for sweep in itertools.count():
         moved, found = materialize_and_measure(
-            _sweep(graph, nodes, total_weight, sweep),
+            _sweep(at_targets, nodes, total_weight, sweep),
             modularity=F.coalesce(F.sum("modularity"), F.lit(0.0)),
             prospect=F.coalesce(F.sum("prospect"), F.lit(0.0)),
         )
         log.debug("Before sweep %d: %s", sweep, found)
         gain = found["modularity"] - max(modularities, default=float("-inf"))
         modularities.append(found["modularity"])
-        best = nodes if gain > 0 else best
+        best, superseded = (nodes, best) if gain > 0 else (best, nodes)
+        release(superseded)
         bar = tolerance * abs(max(modularities)) + _NO_GAIN
         fruitless = fruitless + 1 if gain < bar else 0
         # A level's first move is tried for any gain, since it is what gathers up the stragglers.
         if found["prospect"] < (bar if sweep else _NO_GAIN) or fruitless == _FRUITLESS_SWEEPS:
             break
-        nodes = moved.select(*nodes.columns)
-    return best.select("node", "community"), max(modularities) - modularities[0] >= bar
+        nodes = moved
+    release(moved)
+    return best, max(modularities) - modularities[0] >= bar
 
 
-def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+def _sweep(at_targets: Callable, nodes: DataFrame, total_weight: int, sweep: int) -> DataFrame:
     """Move nodes once.
 
     Each node also gets its part of the `modularity` before the move, and its `prospect`: what its
@@ -104,7 +115,7 @@ def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) ->
     )
     placed = lookup(nodes.selectExpr("node AS target", "community"), volumes, "community")
     links = (
-        lookup(graph, placed, "target")
+        at_targets(placed)
         .groupBy("source", "strength", "community", "volume", "is_single")
         .agg(
             F.expr("sum(if(source = target, 0, weight)) AS weight"),

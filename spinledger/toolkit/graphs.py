@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.toolkit.joins import lookup
+from spinledger.toolkit.joins import lookup, repeated_lookup
 from spinledger.toolkit.scratch import materialize, materialize_and_measure, release
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     change = score - F.col("former")
 
     def step(scores: DataFrame, jump: float) -> DataFrame:
-        flows = lookup(links, scores.select("source", score), "source")
+        flows = along_links(scores.select("source", score))
         return flows.groupBy(F.col("target").alias("source")).agg(
             (jump + F.sum(F.when(is_self, 0.0).otherwise(F.col("share") * score))).alias("score"),
             F.sum(F.when(is_self, score)).alias("former"),
@@ -80,21 +80,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         )
 
     scores, jump = links.where(is_self).withColumn("score", F.lit(1.0)), 1 - damping
-    while True:
-        # The steps of one pass share a single shuffle of the links.
-        for _ in range(_RANK_STEPS_PER_PASS):
-            scores = step(scores, jump)
-        scores, found = materialize_and_measure(
-            scores,
-            spread=F.max(change) - F.min(change),
-            total=F.sum(score),
-            jump=F.avg(score * F.col("jumping")),
-        )
-        log.debug("After a pass: %s", found)
-        if found["total"] is None or found["spread"] <= jump * tolerance * 0.9:
-            normalized = score / F.lit(found["total"]).cast("double")
-            return scores.select(F.col("source").alias("node"), normalized.alias("score"))
-        jump = found["jump"]
+    with repeated_lookup(links, "source") as along_links:
+        while True:
+            former_pass = scores
+            for _ in range(_RANK_STEPS_PER_PASS):
+                scores = step(scores, jump)
+            scores, found = materialize_and_measure(
+                scores,
+                spread=F.max(change) - F.min(change),
+                total=F.sum(score),
+                jump=F.avg(score * F.col("jumping")),
+            )
+            release(former_pass)
+            log.debug("After a pass: %s", found)
+            if found["total"] is None or found["spread"] <= jump * tolerance * 0.9:
+                break
+            jump = found["jump"]
+    release(links)
+    normalized = score / F.lit(found["total"]).cast("double")
+    return scores.select(F.col("source").alias("node"), normalized.alias("score"))
 
 
 def _walk(edges: DataFrame, damping: float) -> DataFrame:

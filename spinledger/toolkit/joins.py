@@ -1,13 +1,20 @@
 """Joins that stay parallel when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.toolkit.scratch import materialize_and_measure, release
+
 # The members of a group are dealt into tiles of about this many.
 TILE_SIZE = 500
 BROADCAST_BYTES = 32 << 20
+# In a repeated lookup, a key with more rows than this is dealt out in tiles of this many.
+HUB_ROWS = 200_000
+_LEAST_ROWS_PER_TASK = 25_000
 
 
 def broadcast_if_small(table: DataFrame, measured_bytes: int | None) -> DataFrame:
@@ -31,6 +38,45 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a `lookup` of `rows`, whose `key` is never null, for any number of tables.
+
+    The rows are shuffled and sorted once and kept, so that each lookup moves only its table. What
+    a lost executor held is computed again. Only hubs are salted, and only their table rows copied.
+    """
+    members = F.col("members")
+    sizes, found = materialize_and_measure(
+        rows.groupBy(key).agg(F.count("*").alias("members")),
+        total=F.sum(members),
+        hubs=F.count_if(members > HUB_ROWS),
+    )
+    keys = [key, "salt"] if found["hubs"] else [key]
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        if not found["hubs"]:
+            return side
+        sized = lookup(side, sizes.where(members > HUB_ROWS), key).fillna({"members": 1})
+        return sized.withColumn("salt", salt).drop("members")
+
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark does not count a single partition as partitioned by the keys.
+    tasks = max(min(math.ceil((found["total"] or 0) / _LEAST_ROWS_PER_TASK), most_tasks), 2)
+    kept = (
+        salted(rows, tile_of(F.struct(*rows.columns), members, HUB_ROWS))
+        .repartition(tasks, *keys)
+        .sortWithinPartitions(keys)
+        .persist()
+    )
+    try:
+        # Only a filled cache tells later plans how it is partitioned.
+        kept.count()
+        yield lambda table: kept.join(salted(table, every_tile(members, HUB_ROWS)), keys, "left")
+    finally:
+        kept.unpersist()
+        release(sizes)
+
+
 def tile_of(member: Column, members: Column, tile_size: int = TILE_SIZE) -> Column:
     """The tile of one member in a group of `members`."""
     return F.pmod(F.xxhash64(member), F.ceil(members / tile_size))

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,7 @@ from spinledger.toolkit.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -42,6 +46,7 @@ def materialize(rows: DataFrame, destination: str | None = None) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "table")
     table = materialize(rows, (folder / "rows").path)
     _folder_of[table] = folder
+    _scope.get([]).append(table)
     return table
 
 
@@ -60,3 +65,15 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _folder_of.pop(table, None):
             folder.discard()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the block ends, every scratch table that this thread has made within it."""
+    tables = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*tables)

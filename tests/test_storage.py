@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from spinledger.sources.stored import AppendLog, MergedTable, Snapshots
 from spinledger.toolkit import scratch
+from spinledger.toolkit.communities import communities
+from spinledger.toolkit.graphs import connected_components, page_rank
 from tests.support import rows_of
 
 SCHEMA = "key BIGINT, count BIGINT"
@@ -47,6 +49,23 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_scratch_tables_are_released(spark, folder):
+    before = scratch.shared_folder(spark).names()
+    with scratch.scratch_scope():
+        scratch.materialize(counts(spark, 1))
+        kept = scratch.materialize(counts(spark, 2), (folder / "kept").path)
+    scratch.release(kept)
+    assert scratch.shared_folder(spark).names() == before and rows_of(kept) == [(2, 1)]
+
+
+@pytest.mark.parametrize("algorithm", [connected_components, page_rank, communities])
+def test_iterative_jobs_leave_only_their_result(spark, algorithm):
+    before = scratch.shared_folder(spark).names()
+    chain = spark.range(12).selectExpr("id AS source", "id + 1 AS target", "1L AS weight")
+    assert algorithm(chain).count() >= 12
+    assert len(scratch.shared_folder(spark).names()) == len(before) + 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
