@@ -1,14 +1,16 @@
 """Artists that share their audience, by the Jaccard similarity of their sets of listeners."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.plays import of_known_artists
 from spinledger.toolkit.joins import lookup, matches_within, tiled_join
-from spinledger.toolkit.ranking import top_rows, top_rows_per_group, with_positions
-from spinledger.toolkit.scratch import materialize
+from spinledger.toolkit.ranking import top_rows_per_group, with_positions
+from spinledger.toolkit.scratch import materialize, materialize_and_measure
 
-_MASK_BITS = 63
+_WORD_BITS = 63
 
 
 def similar_artists(
@@ -19,6 +21,8 @@ def similar_artists(
     Ordinary listeners are counted pair by pair. The broadest accounts, with over `broad_from`
     artists each, would give pairs by the square of the catalogue, so they are never paired: each
     becomes one bit in a mask on its artists, and two masks show how many of them a pair shares.
+    A mask takes one word of them, and as many more as are needed for all whose own pairs would
+    outnumber the input. There can be only as many of those as the square root of the input.
     """
     heard = materialize(of_known_artists(plays).select("listener_id", "artist_name").distinct())
     sizes = heard.groupBy("artist_name").agg(F.count("*").alias("listeners"))
@@ -26,13 +30,16 @@ def similar_artists(
     artists = materialize(
         with_positions(sizes.where(F.col("listeners") >= least_shared), ["artist_name"])
     ).withColumnRenamed("pos", "artist")
-    audience = materialize(lookup(heard, artists, "artist_name", "inner").drop("artist_name"))
+    audience, found = materialize_and_measure(
+        lookup(heard, artists, "artist_name", "inner").drop("artist_name"), size=F.count("*")
+    )
 
-    ordinary, masks = _without_broad_accounts(audience, broad_from)
+    bits, words = _broad_accounts(audience, broad_from, always_from=math.isqrt(found["size"]))
+    ordinary, masks = _without_broad_accounts(audience, bits, words)
     shared = F.col("shared_listeners")
     overlaps = (
-        _overlaps_with_ordinary_listeners(ordinary, least_shared)
-        .unionByName(_best_overlaps_of_masks(masks, limit, least_shared))
+        _overlaps_with_ordinary_listeners(ordinary, words, least_shared)
+        .unionByName(_best_overlaps_of_masks(masks, words, limit, least_shared))
         .groupBy("artist", "other", "both_audiences")
         .agg(F.max("shared").alias("shared_listeners"))
         .withColumn("similarity", shared / (F.col("both_audiences") - shared))
@@ -45,26 +52,45 @@ def similar_artists(
     )
 
 
-def _without_broad_accounts(audience: DataFrame, broad_from: int) -> tuple[DataFrame, DataFrame]:
-    """The other listeners' rows, each with its artist's `mask`, and the artists that have one."""
+def _broad_accounts(audience: DataFrame, broad_from: int, always_from: int) -> tuple[DataFrame, int]:
+    """Each such account's `bit`, from 0 for the broadest, and the words that a mask needs."""
     breadths = audience.groupBy("listener_id").count().where(F.col("count") > broad_from)
-    broadest = top_rows(breadths, [F.desc("count"), "listener_id"], _MASK_BITS)
-    # At most one row for each bit.
-    bits = F.broadcast(
-        materialize(broadest.selectExpr("listener_id", "shiftleft(1L, int(pos - 1)) AS bit"))
+    bits, found = materialize_and_measure(
+        with_positions(breadths, [F.desc("count"), "listener_id"])
+        .where((F.col("pos") <= _WORD_BITS) | (F.col("count") > always_from))
+        .selectExpr("listener_id", "int(pos - 1) AS bit"),
+        count=F.count("*"),
     )
+    return bits, max(1, math.ceil(found["count"] / _WORD_BITS))
+
+
+def _without_broad_accounts(
+    audience: DataFrame, bits: DataFrame, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The other listeners' rows, each with its artist's `mask`, and the artists that have one."""
+    mask = [
+        F.expr(f"bit_or(if(bit div {_WORD_BITS} = {word}, shiftleft(1L, bit % {_WORD_BITS}), 0))")
+        for word in range(words)
+    ]
     masks = materialize(
-        audience.join(bits, "listener_id")
+        lookup(audience, bits, "listener_id", "inner")
         .groupBy("artist", "listeners")
-        .agg(F.bit_or("bit").alias("mask"))
+        .agg(F.array(*mask).alias("mask"))
     )
-    ordinary = audience.join(bits, "listener_id", "left_anti")
-    return lookup(ordinary, masks.drop("listeners"), "artist").fillna({"mask": 0}), masks
+    ordinary = lookup(lookup(audience, bits, "listener_id", "anti"), masks.drop("listeners"), "artist")
+    no_mask = F.array_repeat(F.lit(0).cast("bigint"), words)
+    return ordinary.withColumn("mask", F.coalesce("mask", no_mask)), masks
+
 
+def _common_words(words: int) -> list[Column]:
+    return [F.col("a.mask")[word].bitwiseAND(F.col("b.mask")[word]) for word in range(words)]
 
-def _overlaps_with_ordinary_listeners(audience: DataFrame, least_shared: int) -> DataFrame:
+
+def _overlaps_with_ordinary_listeners(
+    audience: DataFrame, words: int, least_shared: int
+) -> DataFrame:
     """The full overlap, in both directions, of artists who share at least one ordinary listener."""
-    by_masks = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
+    by_masks = sum(map(F.bit_count, _common_words(words)))
     pairs = (
         matches_within(audience, "listener_id", "artist")
         .groupBy(F.col("a.artist").alias("low"), F.col("b.artist").alias("high"))
@@ -78,27 +104,33 @@ def _overlaps_with_ordinary_listeners(audience: DataFrame, least_shared: int) ->
     return pairs.select(directions, "both_audiences", "shared")
 
 
-def _best_overlaps_of_masks(masks: DataFrame, limit: int, least_shared: int) -> DataFrame:
+def _best_overlaps_of_masks(masks: DataFrame, words: int, limit: int, least_shared: int) -> DataFrame:
     """The only pairs that can make a list by sharing broad accounts and nobody else.
 
     At a given overlap a smaller audience is the more similar one. So for each mask and overlap
     just the `limit` smallest artists matter, and one more in case an artist meets itself.
     """
-    masks = masks.where(F.bit_count("mask") >= least_shared)
-    bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda i: F.getbit("mask", i) == 1)
+    size = words * _WORD_BITS
+    is_set = f"getbit(mask[int(i div {_WORD_BITS})], i % {_WORD_BITS}) = 1"
+    bits = F.expr(f"filter(sequence(0, {size - 1}), i -> {is_set})")
     # Masks that share n bits share one beyond the n - 1 broadest, so those need not be searched.
-    rarer_bit = F.explode(F.slice(bits, least_shared, _MASK_BITS)).alias("bit")
+    rarer_bit = F.explode(F.slice(bits, least_shared, size)).alias("bit")
     kinds = masks.select("mask").distinct()
     smallest = top_rows_per_group(masks, ["mask"], ["listeners", "artist"], limit + 1)
+    # Two masks meet at each rarer bit that they share. Only the meeting at the last counts.
+    common, is_last = _common_words(words), F.when(F.lit(False), False)
+    for word in reversed(range(words)):
+        place = F.col("bit") - word * _WORD_BITS
+        is_highest = F.call_function("shiftright", common[word], place) == 1
+        is_last = is_last.when(common[word] != 0, place.between(0, _WORD_BITS - 1) & is_highest)
     partners = (
         tiled_join(kinds.select("*", rarer_bit), smallest.select("*", rarer_bit), "bit")
-        # Two masks meet at each rarer bit that they share. Keep the meeting at the last.
-        .where("shiftright(a.mask & b.mask, bit) = 1")
-        .selectExpr(
+        .where(is_last)
+        .select(
             "a.mask",
-            "b.artist AS other",
-            "b.listeners AS other_listeners",
-            "bit_count(a.mask & b.mask) AS shared",
+            F.col("b.artist").alias("other"),
+            F.col("b.listeners").alias("other_listeners"),
+            sum(map(F.bit_count, common)).alias("shared"),
         )
         .where(F.col("shared") >= least_shared)
     )

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.plays import of_known_artists
@@ -13,7 +13,8 @@ from spinledger.toolkit.scratch import materialize, materialize_and_measure
 _CHANCE_SIMILARITY = 0.04
 _RECALL = 0.995
 
-_TRACKS_PER_TASK = 100_000
+# With more bins than a signature has values, fewer tracks are hidden behind another in their bin.
+_BINS_PER_VALUE = 4
 
 
 def similar_listeners(
@@ -60,18 +61,31 @@ def _candidates(contents: DataFrame, threshold: float, libraries: int) -> DataFr
     """Libraries of like size that agree in a band of MinHash values.
 
     Bands widen with the number of libraries, so that chance matches stay in proportion to it.
+    One permutation deals the tracks into bins, of which each keeps its least. Each value of the
+    signature comes from the first filled bin in an order of its own (Shrivastava, "Optimal
+    Densification for Fast and Accurate Minwise Hashing", 2017).
     """
     width = max(3, math.ceil(math.log(max(libraries, 1), 1 / _CHANCE_SIMILARITY)))
     miss = 1 - threshold**width
     bands = math.ceil(math.log(1 - _RECALL, miss)) if miss else 1
-    least = [F.min(F.xxhash64("track", F.col("band") * width + row)) for row in range(width)]
-    # With a library's tracks side by side, the bands are reduced before any of them is shuffled.
+    bins = _BINS_PER_VALUE * bands * width
+
+    def value(number: Column) -> Column:
+        ranks = F.transform("minima", lambda track: F.xxhash64(F.pmod(track, bins), number))
+        return F.array_min(F.arrays_zip(ranks, "minima"))
+
     buckets = materialize(
-        contents.repartition("library", tile_of(F.col("track"), F.col("size"), _TRACKS_PER_TASK))
+        contents.groupBy("library", "size", "owners", F.pmod("track", bins))
+        .agg(F.min("track").alias("least"))
+        .groupBy("library", "size", "owners")
+        .agg(F.collect_list("least").alias("minima"))
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .groupBy("library", "size", "owners", "band")
-        .agg(F.xxhash64(*least).alias("bucket"))
-        .drop("band")
+        .select(
+            "library",
+            "size",
+            "owners",
+            F.xxhash64(*[value(F.col("band") * width + row) for row in range(width)]).alias("bucket"),
+        )
     )
     # Nearly all buckets hold a single library.
     crowded = buckets.groupBy("bucket").count().where(F.col("count") > 1)

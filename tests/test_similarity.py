@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from spinledger.operators import artist_similarity
 from spinledger.operators.artist_similarity import similar_artists
 from spinledger.operators.plays import listener_plays
 from spinledger.plans import discovery
@@ -30,6 +31,24 @@ def test_artists_are_exact_whichever_listeners_become_mask_bits(spark, tmp_path,
     assert_same_table(found.toArrow(), run_sql(SIMILAR_ARTISTS, tmp_path))
 
 
+def test_two_hundred_broad_accounts_are_exact_without_being_paired(spark, tmp_path, monkeypatch):
+    def watched(rows, *arguments, pair=artist_similarity.matches_within):
+        assert rows.where("listener_id < 200").isEmpty()
+        return pair(rows, *arguments)
+
+    dice = random.Random(12)
+    breadths = [230] * 200 + [dice.randrange(1, 7) for _ in range(90)]
+    rows = [
+        export_row(listener, NOON, f"Band {artist}")
+        for listener, breadth in enumerate(breadths)
+        for artist in dice.sample(range(300), breadth)
+    ]
+    write_tables(tmp_path, history_rows=rows)
+    monkeypatch.setattr(artist_similarity, "matches_within", watched)
+    found = similar_artists(listener_plays(history_rows(spark, str(tmp_path))), broad_from=100)
+    assert_same_table(found.toArrow(), run_sql(SIMILAR_ARTISTS, tmp_path))
+
+
 def test_listeners_are_exact_nearly_complete_and_include_all_copies(spark, tmp_path):
     dice = random.Random(13)
     libraries = [range(12)] * 6 + [range(1, 12), range(9), range(9)]
