@@ -130,14 +130,13 @@ def artist_play_spikes(
     The first `days` dates of the data have no full period behind them and never qualify.
     """
     dated = events.withColumn("arrival_date", utc_date(F.col("arrived_at")))
-    first_date = dated.select(F.min("arrival_date")).scalar()
+    daily = materialize(dated.groupBy("arrival_date", "artist_name").agg(F.count("*").alias("plays")))
+    first_date = daily.select(F.min("arrival_date")).scalar()
     by_date = Window.partitionBy("artist_name").orderBy(F.unix_date("arrival_date"))
     days_before = by_date.rangeBetween(-days, -1)
     plays, prior = F.col("plays"), F.col("prior_plays")
     return (
-        dated.groupBy("arrival_date", "artist_name")
-        .agg(F.count("*").alias("plays"))
-        .withColumn("prior_plays", F.coalesce(F.sum(plays).over(days_before), F.lit(0)))
+        daily.withColumn("prior_plays", F.coalesce(F.sum(plays).over(days_before), F.lit(0)))
         .where((plays >= least_plays) & (days * plays >= least_lift * prior))
         .where(F.date_diff("arrival_date", first_date) >= days)
         .withColumn("lift", F.try_divide(days * plays, prior))
@@ -152,7 +151,8 @@ def track_skip_rates(archive: DataFrame, skip_ms: int = SKIP_MS) -> DataFrame:
     track, duration = ["artist_name", "track_name"], F.col("duration_ms")
     is_named = (F.col("artist_name") != "") & (F.col("track_name") != "")
     plays = archive.where(is_named & (duration >= 0))
-    lengths = plays.groupBy(*track, duration).count().withColumn(BLOCK, magnitude_block(duration))
+    counts = materialize(plays.groupBy(*track, duration).count())
+    lengths = counts.withColumn(BLOCK, magnitude_block(duration))
     tracks = (
         with_running(lengths, F.sum, "count", "duration_ms", track)
         .groupBy(*track)
@@ -162,8 +162,8 @@ def track_skip_rates(archive: DataFrame, skip_ms: int = SKIP_MS) -> DataFrame:
             exact_percentile("duration_ms", 50).alias("median_ms"),
         )
     )
-    artists = plays.groupBy("artist_name").agg(
-        (F.count_if(duration < skip_ms) / F.count("*")).alias("artist_skip_rate")
+    artists = counts.groupBy("artist_name").agg(
+        (sum_where("count", duration < skip_ms) / F.sum("count")).alias("artist_skip_rate")
     )
     skip_rate = (F.col("skips") / F.col("plays")).alias("skip_rate")
     return lookup(tracks, artists, "artist_name").select(

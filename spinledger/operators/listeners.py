@@ -12,6 +12,7 @@ from spinledger.functions.durations import to_minutes
 from spinledger.operators.dashboard import TOP_ARTISTS
 from spinledger.operators.plays import of_known_artists
 from spinledger.toolkit.ranking import top_rows_per_group
+from spinledger.toolkit.scratch import materialize
 
 RETURN_DAYS = 30
 
@@ -48,10 +49,19 @@ def top_artists_per_listener(plays: DataFrame, limit: int = TOP_ARTISTS) -> Data
 def year_summary(plays: DataFrame) -> DataFrame:
     """Per listener and year: time listened, variety, favourite artist and busiest date."""
     keys = ["listener_id", "play_year"]
-    plays = plays.withColumn("play_year", F.year(_date()))
+    track = ["artist_name", "track_name"]
+    # One pass over the plays gives the totals of both each date and each track.
+    totals = materialize(
+        plays.withColumns({"date": _date(), "play_year": F.year(_date())})
+        .groupingSets([[*keys, "date"], [*keys, *track]], *keys, "date", *track)
+        .agg(
+            F.count("*").alias("plays"),
+            F.sum("duration_ms").alias("day_ms"),
+            F.min("played_at").alias("first_played_at"),
+        )
+    )
     days = (
-        plays.groupBy(*keys, _date().alias("date"))
-        .agg(F.sum("duration_ms").alias("day_ms"))
+        totals.where(F.col("date").isNotNull())
         .groupBy(*keys)
         .agg(
             F.sum("day_ms").alias("total_ms"),
@@ -61,11 +71,12 @@ def year_summary(plays: DataFrame) -> DataFrame:
     )
     favourite = first_by("artist_name", -F.col("plays"), "first_played_at", "artist_name")
     music = (
-        plays.groupBy(*keys, "artist_name")
+        totals.where(F.col("date").isNull())
+        .groupBy(*keys, "artist_name")
         .agg(
-            F.count("*").alias("plays"),
-            F.count_distinct("track_name").alias("tracks"),
-            F.min("played_at").alias("first_played_at"),
+            F.sum("plays").alias("plays"),
+            F.count("*").alias("tracks"),
+            F.min("first_played_at").alias("first_played_at"),
         )
         .groupBy(*keys)
         .agg(

@@ -77,14 +77,13 @@ def lateness_profile(archive: DataFrame) -> DataFrame:
     are not allowed to make every later event look late.
     """
     sent = F.col("sent_us")
-    events = with_equal_blocks(archive.select("seq", "arrived_at", "event_time"), "seq")
-    events = with_computed(events, "sent_us", epoch_micros(parse_moment(F.col("event_time"))))
+    events = with_computed(archive, "sent_us", epoch_micros(parse_moment(F.col("event_time"))))
     events = events.select(
         "seq",
-        BLOCK,
         sent.isNull().alias("untimed"),
         F.when(sent <= F.unix_micros("arrived_at"), sent).alias("sent_us"),
     )
+    events = with_equal_blocks(materialize(events), "seq")
     band = F.when(F.col("untimed"), "untimed").when(sent.isNull(), "future")
     for name, most in LATENESS_BANDS.items():
         band = band.when(F.col("running") - sent <= most, name)
