@@ -19,8 +19,9 @@ from spinledger.streaming.ingest import HistoryIngest
 from spinledger.streaming.job import StreamJob
 from spinledger.streaming.leaderboard import LeaderboardFeed
 from spinledger.streaming.statistics import GroupConsumer, ListeningStats
-from spinledger.streaming.system import ListeningSystem
+from spinledger.streaming.system import ListeningSystem, LiveSystem
 from spinledger.streaming.views import ArtistTotals
+from spinledger.streaming.warehouse import PlayWarehouse
 from spinledger.streaming.windows import GRACE_SECONDS, WallClockWindows, WindowReport
 from spinledger.toolkit.folders import ANY_FILE_AGE, Folder
 
@@ -98,8 +99,18 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _system(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish a folder of history files, then run the statistics and the report over the topic."""
-    ListeningSystem(Folder(spark, args.output), _topic(args)).run(args.input)
+    """Publish a folder of history files, and run the statistics and the report over the topic."""
+    folder = Folder(spark, args.output)
+    if args.live:
+        with LiveSystem(folder, _topic(args), args.input) as system:
+            system.await_termination()
+    else:
+        ListeningSystem(folder, _topic(args)).run(args.input)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load archived plays into the tables of plays, artists and tracks."""
+    PlayWarehouse(Folder(spark, args.output)).load(spark.read.schema(PLAY_EVENTS).parquet(args.input))
 
 
 def _plays(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -185,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     stats.add_argument("--by-play-time", action="store_true", help="hours as played, not as sent")
     report = add("report", _report, windows)
     report.add_argument("--grace-seconds", type=int, default=GRACE_SECONDS)
-    report.add_argument("--final", action="store_true", help="no more input: close all windows")
+    report.add_argument("--final", action="store_true", help="write all lines after catching up")
     wall_clock = add("wall-clock", _wall_clock, windows)
     wall_clock.add_argument("--console", action="store_true", help="print lines, store nothing")
     add("leaderboard", _leaderboard, consumer)
@@ -193,7 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     resume = add("resume", _resume, consumer)
     resume.add_argument("--group", required=True, help="the consumer group to take over from")
     resume.add_argument("--commits", required=True, help="the Parquet log of saved positions")
-    add("system", _system, files)
+    add("system", _system, files, live)
+    warehouse = add("warehouse", _warehouse, output)
+    warehouse.add_argument("--input", required=True, help="a play_events Parquet table")
     follow = add("plays", _plays, output, live)
     follow.add_argument("job", choices=PLAY_JOBS)
     follow.add_argument("--input", required=True, help="a folder of play_events Parquet files")

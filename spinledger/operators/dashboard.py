@@ -4,7 +4,7 @@ Everything derives from three reductions of the events: totals per artist, count
 newest few events.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.durations import to_hours, to_minutes
@@ -41,23 +41,25 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def listening_totals(totals: DataFrame) -> DataFrame:
+def listening_totals(totals: DataFrame, *more: Column) -> DataFrame:
     """One row of hours, minutes and events over all `totals`; zeros if there are none."""
     total_ms = F.coalesce(F.sum("total_ms"), F.lit(0))
     return totals.agg(
         to_hours(total_ms).alias("total_hours"),
         to_minutes(total_ms).alias("total_minutes"),
         F.coalesce(F.sum("plays"), F.lit(0)).alias("total_events"),
+        *more,
     )
 
 
-def top_artists(totals: DataFrame, limit: int = TOP_ARTISTS) -> DataFrame:
+def top_artists(totals: DataFrame, limit: int = TOP_ARTISTS, *more: str) -> DataFrame:
     """The most played artists and their minutes. 0 gives none, and -k all but the last k."""
     return top_rows(totals, most_played(), limit).select(
         "pos",
         F.col("artist_name").alias("artist"),
         "plays",
         to_minutes(F.col("total_ms")).alias("total_minutes"),
+        *more,
     )
 
 

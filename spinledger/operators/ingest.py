@@ -11,8 +11,11 @@ from spinledger.functions.text import UNKNOWN, non_empty, parse_integer
 from spinledger.functions.times import send_time
 from spinledger.sources.history_csv import HEADERS, split_files
 from spinledger.toolkit.columns import with_computed
+from spinledger.toolkit.ordered import BLOCK, with_running
 from spinledger.toolkit.scratch import materialize
 
+_SERIAL_BITS_PER_BLOCK = 20
+
 # The headers that can supply each event field, best first.
 FIELD_HEADERS = {
     "play_time": ("ts", "timestamp"),
@@ -95,6 +98,27 @@ def outcome_counts() -> list[Column]:
     ]
 
 
+def progress_marks(rows: DataFrame, every: int, sent: int = 0, errors: int = 0) -> DataFrame:
+    """The rows, by `serial`, with which the number `sent` reaches each multiple of `every`.
+
+    `errors` counts the rejected rows before each. Both counts go on from the given ones.
+    """
+    is_sent = F.col("duration_ms").isNotNull()
+    counted = rows.select(
+        "file_path",
+        "row_no",
+        "serial",
+        F.shiftright("serial", _SERIAL_BITS_PER_BLOCK).alias(BLOCK),
+        is_sent.cast("int").alias("is_sent"),
+        (~is_sent).cast("int").alias("is_error"),
+    )
+    for name, flag, start in (("sent", "is_sent", sent), ("errors", "is_error", errors)):
+        counted = with_running(counted, F.sum, flag, "serial")
+        counted = counted.withColumn(name, F.col("running") + start).drop("running", "overall")
+    marks = counted.where((F.col("is_sent") == 1) & (F.col("sent") % every == 0))
+    return marks.select("sent", "errors", "file_path", "row_no")
+
+
 def keyed_messages(events: DataFrame, send_order: Column, headers: Sequence[str]) -> DataFrame:
     """Wire events as JSON messages keyed by artist. The `headers` columns name their origin."""
     values = [F.col(name).cast("string") for name in headers]

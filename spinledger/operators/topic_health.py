@@ -17,11 +17,15 @@ from spinledger.operators import decode
 from spinledger.session import fallback_settings
 from spinledger.sources.topics import PARTITION_KEYS
 from spinledger.toolkit.columns import with_required
+from spinledger.toolkit.joins import lookup
 from spinledger.toolkit.ordered import BLOCK, exact_percentile, magnitude_block, with_running
-from spinledger.toolkit.scratch import materialize
+from spinledger.toolkit.scratch import materialize, materialize_and_measure
 
 LATENCY_GOAL_US = 2 * SECOND_US
 RETENTION_HOURS = 24
+OUTAGE_MINUTES = 5
+
+_OFFSET_BITS_PER_BLOCK = 12
 
 
 def unusable_messages(messages: DataFrame) -> DataFrame:
@@ -198,30 +202,82 @@ def consumer_lag(
     """For every group and partition, the messages still to read and those past their retention.
 
     A group without a commit would start at the partition's end, so it has nothing pending.
+    Messages are reduced to blocks of offsets. Only in the block where a group stands are they
+    compared with its position one by one, so no task sees more of a partition than one block.
     """
     positions = materialize(saved_positions(commits))
-    partitions = materialize(
-        messages.groupBy(*PARTITION_KEYS).agg(F.max("arrived_at").alias("newest"))
+    partitions, found = materialize_and_measure(
+        messages.groupBy(*PARTITION_KEYS).agg(F.max(F.unix_micros("arrived_at")).alias("newest")),
+        now_us=F.coalesce(F.max("newest"), F.lit(0)),
+    )
+    is_overdue = F.unix_micros("arrived_at") < found["now_us"] - retention_hours * HOUR_US
+    singles = messages.select(
+        *PARTITION_KEYS,
+        F.shiftright("topic_offset", _OFFSET_BITS_PER_BLOCK).alias(BLOCK),
+        "topic_offset",
+        F.lit(1).alias("pending"),
+        F.col("arrived_at").alias("oldest_pending_at"),
+        is_overdue.cast("int").alias("overdue"),
     )
-    now_us = partitions.select(F.unix_micros(F.max("newest"))).scalar()
-    keys = ["consumer_group", *PARTITION_KEYS]
+    merged = [
+        merge(name).alias(name)
+        for merge, name in ((F.sum, "pending"), (F.min, "oldest_pending_at"), (F.sum, "overdue"))
+    ]
+    own_block = F.shiftright("next_offset", _OFFSET_BITS_PER_BLOCK)
+    block_keys, keys = [*PARTITION_KEYS, BLOCK], ["consumer_group", *PARTITION_KEYS]
+    within = lookup(singles, positions.withColumn(BLOCK, own_block), block_keys, "inner")
+    beyond = lookup(singles.groupBy(block_keys).agg(*merged), positions, PARTITION_KEYS, "inner")
     pending = (
-        messages.join(positions, PARTITION_KEYS)
-        .where(F.col("topic_offset") >= F.col("next_offset"))
-        .withColumn("age_us", now_us - F.unix_micros("arrived_at"))
+        within.where(F.col("topic_offset") >= F.col("next_offset"))
+        .drop("topic_offset")
+        .unionByName(beyond.where(F.col(BLOCK) > own_block))
         .groupBy(*keys)
-        .agg(
-            F.count("*").alias("pending"),
-            F.min("arrived_at").alias("oldest_pending_at"),
-            F.count_if(F.col("age_us") > retention_hours * HOUR_US).alias("overdue"),
-        )
+        .agg(*merged)
     )
-    # Groups are deployed applications; their number does not follow that of the messages.
-    groups = positions.select(F.collect_set("consumer_group")).scalar()
+    # The result is every group with every partition. Neither number follows that of the messages.
     return (
-        partitions.select(*PARTITION_KEYS, groups.alias("groups"))
-        .select(F.explode("groups").alias("consumer_group"), *PARTITION_KEYS)
+        positions.select("consumer_group")
+        .distinct()
+        .join(partitions.select(PARTITION_KEYS))
         .join(positions, keys, "left")
         .join(pending, keys, "left")
         .fillna({"pending": 0, "overdue": 0})
     )
+
+
+def outages(messages: DataFrame, silent_minutes: int = OUTAGE_MINUTES) -> DataFrame:
+    """Each silence of a topic longer than `silent_minutes`, with the traffic on either side of it.
+
+    No such silence fits within a period of that length, so each period is first reduced to its
+    first and last arrival. A silence that lasts to the end of all topics has no `resumed_at`.
+    """
+    span, at = silent_minutes * MINUTE_US, F.col("at")
+    period = (at - F.pmod(at, span)).alias("period")
+    arrivals = messages.select("topic", F.unix_micros("arrived_at").alias("at")).select("*", period)
+    periods, found = materialize_and_measure(
+        arrivals.groupBy("topic", "period").agg(F.min(at).alias("first"), F.max(at).alias("start")),
+        end=F.coalesce(F.max("start"), F.lit(0)),
+    )
+    start, resumed = F.col("start"), F.col("resumed")
+    following = F.lead("first").over(Window.partitionBy("topic").orderBy("period"))
+    silent_us = F.coalesce(resumed, F.lit(found["end"])) - start
+    silences = materialize(
+        periods.select("topic", start, following.alias("resumed"))
+        .where(silent_us > span)
+        .withColumn("silent_us", silent_us)
+    )
+    edges = F.explode(F.array(start - span, start, resumed, resumed + span))
+    nearby = silences.withColumn("at", edges).select(*silences.columns, period)
+    return (
+        lookup(arrivals, nearby, ["topic", "period"], "inner")
+        .groupBy(
+            "topic",
+            F.timestamp_micros(start).alias("silent_from"),
+            F.timestamp_micros(resumed).alias("resumed_at"),
+            "silent_us",
+        )
+        .agg(
+            F.count_if((start - at).between(0, span - 1)).alias("messages_before"),
+            F.count_if((at - resumed).between(0, span - 1)).alias("messages_after"),
+        )
+    )

@@ -1,9 +1,13 @@
 """Getting plays in: from history files and bulk exports to events, the topic and a merged table."""
 
 import logging
-from datetime import datetime
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from functools import reduce
+from itertools import batched
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions import messages
@@ -11,12 +15,12 @@ from spinledger.functions.durations import parse_duration
 from spinledger.operators import ingest
 from spinledger.sources import history_csv, tables
 from spinledger.sources.topics import FolderTopic
-from spinledger.sources.uploads import unpack_uploads, upload_id
+from spinledger.sources.uploads import read_uploads, unpack_uploads, upload_id
 from spinledger.streaming.history_store import DETAILS, PLAY_KEY, HistoryStore
 from spinledger.streaming.ingest import HistoryIngest, republish_archive
 from spinledger.streaming.replay import batches_for, replay_uploads
-from spinledger.streaming.system import ListeningSystem
-from spinledger.toolkit.folders import Folder
+from spinledger.streaming.system import ListeningSystem, LiveSystem
+from spinledger.streaming.warehouse import PlayWarehouse
 from spinledger.toolkit.parallelism import spread
 from spinledger.toolkit.scratch import materialize, materialize_and_measure, scratch_folder
 from spinledger.toolkit.slices import slices_in_order
@@ -25,11 +29,15 @@ log = logging.getLogger(__name__)
 
 # The send time of the queries below, fixed so that their results can be repeated and compared.
 BACKFILL_CLOCK = datetime(2024, 4, 15, 8, 30, 0, 250_000)
+# When the second and the third wave of uploads begin.
+WAVE_STARTS = (datetime(2024, 4, 4, tzinfo=UTC), datetime(2024, 4, 6, tzinfo=UTC))
 
 
 def history_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of every uploaded file, read from a CSV folder, each by its own header."""
-    cells = history_csv.read_history(spark, _csv_folder(spark, data_dir).path)
+    folder = scratch_folder(spark, "uploads") / "files"
+    unpack_uploads(tables.history_files(spark, data_dir), folder)
+    cells = history_csv.read_history(spark, folder.path)
     file_id = upload_id(F.col("file_path")).alias("file_id")
     return cells.select(file_id, "row_no", *history_csv.HEADERS.values())
 
@@ -37,12 +45,13 @@ def history_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_ingest_job(
     spark: SparkSession, data_dir: str, clock: datetime | None = BACKFILL_CLOCK
 ) -> DataFrame:
-    """Publish a folder of the uploaded files to a topic, and return its messages decoded."""
+    """Publish the uploaded files to a topic, and return its messages decoded.
+
+    The job reads them from their table here. `HistoryIngest.publish_folder` reads a folder.
+    """
     folder = scratch_folder(spark, "history-ingest")
     topic = FolderTopic((folder / "topic").path)
-    files = _csv_folder(spark, data_dir)
-    HistoryIngest(folder, topic, clock).publish_folder(files.path)
-    files.discard()
+    HistoryIngest(folder, topic, clock).publish_all(_upload_groups(spark, data_dir), None)
     return _read_back(spark, topic).select(
         upload_id(F.col("headers")["file_path"]).alias("file_id"),
         F.col("headers")["row_no"].cast("bigint").alias("row_no"),
@@ -71,20 +80,62 @@ def history_to_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and both consumers over the uploads; return each artist as both have counted."""
     folder = scratch_folder(spark, "system")
     system = ListeningSystem(folder, FolderTopic((folder / "topic").path))
-    files = _csv_folder(spark, data_dir)
-    system.run(files.path)
-    files.discard()
+    system.ingest.publish_all(_upload_groups(spark, data_dir), None)
+    system.consume_all()
     return system.artists()
 
 
+def live_system_job(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:
+    """Drop the uploads into the running system in three waves; return its outputs after each.
+
+    Each wave waits for its windows to close, so they are shorter than the system's own 60 seconds.
+    """
+    folder = scratch_folder(spark, "live-system")
+    waves, landing = folder / "waves", folder / "landing"
+    later = [(F.col("received_at") >= start).cast("int") for start in WAVE_STARTS]
+    uploads = tables.history_files(spark, data_dir).withColumn("wave", sum(later, F.lit(1)))
+    unpack_uploads(uploads, waves, ["wave"])
+    landing.create()
+    topic, readings = FolderTopic((folder / "topic").path), []
+    with LiveSystem(folder, topic, landing.path, window_seconds) as system:
+        for wave in range(1, len(WAVE_STARTS) + 2):
+            if (files := waves / f"wave={wave}").exists():
+                files.move_to(landing / f"wave-{wave}")
+            system.settle()
+            readings.append(materialize(system.artists().select(F.lit(wave).alias("wave"), "*")))
+    return reduce(DataFrame.union, readings)
+
+
+def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the uploads in the order of their receipt, reporting every 1,000 messages sent."""
+    folder = scratch_folder(spark, "ingest-progress")
+    job = HistoryIngest(folder, FolderTopic((folder / "topic").path))
+    loads = _loads(tables.history_files(spark, data_dir), F.unix_seconds("received_at"))
+    job.publish_all(read_uploads(load.orderBy("received_at", "file_id")) for load in loads)
+    file_id = upload_id(F.col("file_path")).alias("file_id")
+    return job.progress.read().select("kind", "sent", "errors", file_id, "row_no")
+
+
+def play_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive, part by part, into plays with stable artist and track ids."""
+    warehouse = PlayWarehouse(scratch_folder(spark, "warehouse"))
+    for load in _loads(tables.play_events(spark, data_dir), "seq"):
+        warehouse.load(load)
+    return warehouse.named_plays()
+
+
 def history_to_events(
     spark: SparkSession, data_dir: str, clock: datetime | None = BACKFILL_CLOCK
 ) -> DataFrame:
-    """The bulk export rows as typed wire events. How many are accepted and rejected is logged."""
+    """The bulk export rows as typed wire events. How many are accepted and rejected is logged.
+
+    The rows are counted as the events are written, in the same scan.
+    """
     rows = ingest.read_export_rows(tables.history_rows(spark, data_dir), clock)
-    counts = rows.agg(*ingest.outcome_counts()).first()
-    log.info("Export rows: %d accepted, %d rejected", counts.sent, counts.errors)
-    return ingest.accepted(rows)
+    counts = Observation()
+    events = materialize(ingest.accepted(rows.observe(counts, *ingest.outcome_counts())))
+    log.info("Export rows: %(sent)d accepted, %(errors)d rejected", counts.get)
+    return events
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -114,10 +165,9 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the uploads, load by load, into a table with the latest version of each play."""
-    uploads = tables.history_files(spark, data_dir)
     store = HistoryStore(scratch_folder(spark, "history-store"))
-    for load in slices_in_order(uploads, "file_id", batches_for(uploads)):
-        store.load(spread(spark.read.schema(uploads.schema).parquet(load.path)))
+    for load in _loads(tables.history_files(spark, data_dir), "file_id"):
+        store.load(spread(load))
     return store.plays.read().select(*PLAY_KEY, *DETAILS, "file_id")
 
 
@@ -178,7 +228,13 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_csv.split_files(uploads.select("file_id", "csv_text"))
 
 
-def _csv_folder(spark: SparkSession, data_dir: str) -> Folder:
-    folder = scratch_folder(spark, "uploads")
-    unpack_uploads(tables.history_files(spark, data_dir), folder / "files")
-    return folder
+def _upload_groups(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The cells of all uploads, read where they lie, one of the table's files per core at a time."""
+    files = sorted(map(unquote, tables.history_files(spark, data_dir).inputFiles()))
+    for group in batched(files, spark.sparkContext.defaultParallelism):
+        yield read_uploads(spread(spark.read.schema(tables.HISTORY_FILES).parquet(*group)))
+
+
+def _loads(rows: DataFrame, order: str | Column) -> Iterator[DataFrame]:
+    for load in slices_in_order(rows, order, batches_for(rows)):
+        yield rows.sparkSession.read.schema(rows.schema).parquet(load.path)

@@ -145,3 +145,25 @@ FROM history_rows GROUP BY ms_played"""
 INGEST_TIMESTAMP = f"WITH {_UPLOADED} SELECT file_id, row_no, play_time, event_time FROM sent"
 
 MESSAGE_KEY = "SELECT seq, hex(encode(nullif(artist_name, ''))) AS key_hex FROM play_events"
+
+INGEST_PROGRESS = f"""
+WITH {_UPLOADED},
+counted AS (
+    SELECT file_id, row_no, ms, count(ms) OVER so_far AS sent,
+        count(*) OVER so_far - count(ms) OVER so_far AS errors
+    FROM parsed JOIN history_files USING (file_id)
+    WINDOW so_far AS (ORDER BY received_at, file_id, row_no))
+SELECT 'progress' AS kind, sent, errors, file_id, row_no
+FROM counted WHERE ms IS NOT NULL AND sent % 1000 = 0
+UNION ALL SELECT 'done', count(ms), count(*) - count(ms), NULL, NULL FROM parsed"""
+
+LIVE_SYSTEM_JOB = f"""
+WITH {_UPLOADED},
+landed AS (
+    SELECT file_id, 1 + (received_at >= TIMESTAMPTZ '2024-04-04 00:00:00Z')::INT
+        + (received_at >= TIMESTAMPTZ '2024-04-06 00:00:00Z')::INT AS first_wave
+    FROM history_files)
+SELECT wave, artist_name, count(*) AS plays, sum(duration_ms)::BIGINT AS total_ms,
+    total_ms AS window_ms, (sum(count(*)) OVER (PARTITION BY wave))::BIGINT AS feed_total
+FROM sent JOIN landed USING (file_id) JOIN (VALUES (1), (2), (3)) waves(wave) ON wave >= first_wave
+GROUP BY wave, artist_name"""

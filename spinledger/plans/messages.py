@@ -75,5 +75,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each topic fell silent for over five minutes, and how large a burst followed."""
+    return topic_health.outages(topic_messages(spark, data_dir))
+
+
 def _to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(topic_messages(spark, data_dir))

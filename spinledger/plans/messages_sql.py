@@ -106,3 +106,17 @@ SELECT consumer_group, topic, topic_partition, next_offset,
     min(arrived_at) FILTER (topic_offset >= next_offset) AS oldest_pending_at,
     count(*) FILTER (topic_offset >= next_offset AND expired) AS overdue
 FROM seen LEFT JOIN positions USING (consumer_group, topic, topic_partition) GROUP BY ALL"""
+
+TOPIC_OUTAGES = f"""
+WITH {MESSAGES},
+gaps AS (
+    SELECT topic, arrived_at AS silent_from,
+        lead(arrived_at) OVER (PARTITION BY topic ORDER BY arrived_at) AS resumed_at,
+        epoch_us(coalesce(resumed_at, max(arrived_at) OVER ())) - epoch_us(arrived_at) AS silent_us
+    FROM (SELECT DISTINCT topic, arrived_at FROM messages))
+SELECT topic, silent_from, resumed_at, silent_us,
+    count(*) FILTER (arrived_at <= silent_from AND arrived_at > silent_from - INTERVAL 5 MINUTE)
+        AS messages_before,
+    count(*) FILTER (arrived_at >= resumed_at AND arrived_at < resumed_at + INTERVAL 5 MINUTE)
+        AS messages_after
+FROM gaps JOIN messages USING (topic) WHERE silent_us > 300_000_000 GROUP BY ALL"""

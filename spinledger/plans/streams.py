@@ -7,12 +7,14 @@ from spinledger.functions.messages import WIRE_FIELDS
 from spinledger.operators import decode, topic_health
 from spinledger.operators.dashboard import TOP_ARTISTS
 from spinledger.operators.plays import archived_events
+from spinledger.operators.timeline import WINDOW_SECONDS
 from spinledger.sources.tables import offset_commits, play_events, table_path, topic_messages
-from spinledger.sources.topics import FolderTopic
+from spinledger.sources.topics import FolderTopic, with_table_seq
 from spinledger.streaming import plays, views
 from spinledger.streaming.archive import RawArchive, TopicCopy
+from spinledger.streaming.job import StreamJob
 from spinledger.streaming.leaderboard import LeaderboardFeed
-from spinledger.streaming.replay import replay_messages, replay_plays
+from spinledger.streaming.replay import replay, replay_in_order
 from spinledger.streaming.statistics import EventConsumer, GroupConsumer, ListeningStats
 from spinledger.streaming.windows import WallClockWindows, WindowReport
 from spinledger.toolkit.folders import Folder
@@ -27,7 +29,7 @@ def raw_message_source(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.make_valid_utf8(F.col("msg_value").cast("string")).alias("message_text")
     job = TopicCopy(scratch_folder(spark, "texts"), lambda messages: messages.select("seq", text))
     job.consume(_stored_topic(spark, data_dir)).awaitTermination()
-    return job.read()
+    return with_table_seq(job.read())
 
 
 def json_event_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +41,13 @@ def json_event_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
     job = TopicCopy(scratch_folder(spark, "objects"), wire_fields)
     job.consume(_stored_topic(spark, data_dir)).awaitTermination()
-    return job.read()
+    return with_table_seq(job.read())
 
 
 def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw topic into a table by arrival date, and sum up what the table holds."""
     job = RawArchive(scratch_folder(spark, "raw-archive"))
-    replay_messages(topic_messages(spark, data_dir), job)
+    _replay_topic(data_dir, job)
     return topic_health.archive_summary(job.read())
 
 
@@ -54,29 +56,20 @@ def artist_window_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A stored table is in no particular order, so no window closes until all of it has been read.
     """
-    job = WindowReport(scratch_folder(spark, "window-report"), grace_seconds=None)
-    job.consume(_stored_topic(spark, data_dir)).awaitTermination()
-    job.close_all()
-    return job.report()
+    return _closed_report(spark, data_dir).report()
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of text that the minute report writes as its windows close, through restarts.
+    """The lines that the minute report writes, one row for each, even if a name has line breaks."""
+    return _closed_report(spark, data_dir).lines.read().select("report_line")
 
-    A line break in an artist's name is written as it is. The replay follows the broker's clock, so
-    no window closes before it is complete.
-    """
-    job = WindowReport(scratch_folder(spark, "window-report"))
-    messages = topic_messages(spark, data_dir).select("arrived_at", "msg_value")
-    replay_messages(messages, job, order=F.unix_seconds("arrived_at"))
-    job.close_all()
-    return job.lines.read()
 
-
-def window_close_emission(spark: SparkSession, data_dir: str, window_seconds: int = 1) -> DataFrame:
+def window_close_emission(
+    spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
     """Emit wall-clock windows as they close, and sum up per artist what was emitted.
 
-    A backfill has to wait for its last window to end, so it uses shorter ones than a live run.
+    It has to wait for its last window to end, so a backfill does well to ask for short ones.
     """
     job = WallClockWindows(scratch_folder(spark, "wall-clock"), window_seconds)
     job.drain(_stored_topic(spark, data_dir))
@@ -99,20 +92,20 @@ def listening_stats_job(
     """The top artists, totals, hourly activity and recent events that the statistics publish."""
     job = ListeningStats(scratch_folder(spark, "listening-stats"), top_limit)
     job.consume(_stored_topic(spark, data_dir)).awaitTermination()
-    return job.overview()
+    return with_table_seq(job.overview())
 
 
 def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a separate reader finds published by the statistics job after several restarts."""
+    """What a separate reader finds published by the statistics job after several batches."""
     folder = scratch_folder(spark, "listening-stats")
-    replay_messages(topic_messages(spark, data_dir), ListeningStats(folder))
-    return ListeningStats(folder).overview()
+    _replay_topic(data_dir, ListeningStats(folder))
+    return with_table_seq(ListeningStats(folder).overview())
 
 
 def leaderboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last entry of the live feed of the top five artists and the event total."""
     job = LeaderboardFeed(scratch_folder(spark, "leaderboard"))
-    replay_messages(topic_messages(spark, data_dir).select("seq", "msg_value"), job)
+    _replay_topic(data_dir, job, "seq", "msg_value")
     return job.newest()
 
 
@@ -148,43 +141,41 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group: str = STATS_G
     totals = views.ArtistTotals(folder)
     job = GroupConsumer(folder, [totals], group, offset_commits(spark, data_dir))
     job.consume(_stored_topic(spark, data_dir)).awaitTermination()
-    return totals.read()
+    return with_table_seq(totals.read())
 
 
 def artist_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of plays per artist and play date, corrected as late plays arrive."""
     job = plays.ArtistDays(scratch_folder(spark, "artist-days"))
-    archive = play_events(spark, data_dir)
-    replay_plays(archive.select("seq", "play_time", "artist_name", "duration_ms"), job)
+    _replay_archive(data_dir, job, "seq", "play_time", "artist_name", "duration_ms")
     return job.read()
 
 
 def sliding_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played artists of the past hour, for every quarter of an hour."""
     job = plays.SlidingTopArtists(scratch_folder(spark, "sliding-top"))
-    archive = play_events(spark, data_dir)
-    replay_plays(archive.select("seq", "arrived_at", "artist_name", "duration_ms"), job)
+    _replay_archive(data_dir, job, "seq", "arrived_at", "artist_name", "duration_ms")
     return job.read()
 
 
 def resend_free_artist_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's plays with and without the copies that sender retries create."""
     job = plays.ResendFreeStats(scratch_folder(spark, "resend-free"))
-    replay_plays(play_events(spark, data_dir).drop("arrived_at"), job)
+    _replay_archive(data_dir, job)
     return job.read()
 
 
 def artist_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of the plays with which artists reached 10, 100, 1,000 and more plays."""
     job = plays.ArtistMilestones(scratch_folder(spark, "milestones"))
-    replay_plays(play_events(spark, data_dir).select("seq", "arrived_at", "artist_name"), job)
+    replay_in_order(play_events(spark, data_dir).select("seq", "arrived_at", "artist_name"), job)
     return job.read()
 
 
 def approx_heavy_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists with half a percent of all plays or more, tracked in state of a fixed size."""
     job = plays.HeavyArtists(scratch_folder(spark, "heavy-artists"))
-    replay_plays(play_events(spark, data_dir).select("seq", "artist_name"), job)
+    _replay_archive(data_dir, job, "seq", "artist_name")
     return job.heavy()
 
 
@@ -195,5 +186,22 @@ def _stored_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 
 def _follow_topic(data_dir: str, folder: Folder, view: views.View) -> DataFrame:
-    replay_messages(topic_messages(folder.spark, data_dir), EventConsumer(folder, [view]))
-    return view.read()
+    _replay_topic(data_dir, EventConsumer(folder, [view]))
+    return with_table_seq(view.read())
+
+
+def _closed_report(spark: SparkSession, data_dir: str) -> WindowReport:
+    job = WindowReport(scratch_folder(spark, "window-report"))
+    job.consume(_stored_topic(spark, data_dir)).awaitTermination()
+    job.close_all()
+    return job
+
+
+def _replay_topic(data_dir: str, job: StreamJob, *columns: str) -> None:
+    messages = topic_messages(job.spark, data_dir).select(*columns or "*")
+    replay(table_path(data_dir, "topic_messages"), messages, job)
+
+
+def _replay_archive(data_dir: str, job: StreamJob, *columns: str) -> None:
+    events = play_events(job.spark, data_dir).select(*columns or "*")
+    replay(table_path(data_dir, "play_events"), events, job)

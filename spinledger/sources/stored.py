@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from spinledger.session import run_together
 from spinledger.sources.tables import empty_table
 from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.joins import lookup
 
 # For how many batches a superseded folder stays, for the readers that are still on it.
 GRACE_BATCHES = 60
 
 
-def _read(folder: Folder, names: list[str], schema: str) -> DataFrame:
+def read_folders(folder: Folder, names: list[str], schema: str) -> DataFrame:
+    """The rows of some Parquet tables within a folder."""
     if not names:
         return empty_table(folder.spark, schema)
     return folder.spark.read.schema(schema).parquet(*[(folder / name).path for name in names])
@@ -33,23 +35,22 @@ def _batch_name(batch_id: int) -> str:
 class AppendLog:
     """A table to which each batch adds rows."""
 
-    def __init__(self, folder: Folder, schema: str, file_format: str = "parquet"):
+    def __init__(self, folder: Folder, schema: str):
         self.folder = folder
         self.schema = schema
-        self.file_format = file_format
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Add the rows of the batch with this number or name, unless they are already there."""
         target = self.folder / (batch if isinstance(batch, str) else _batch_name(batch))
         if not target.exists():
-            target.write_table(rows, self.file_format)
+            target.write_table(rows)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         if not self.folder.exists():
             return empty_table(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema)
-        return reader.load(self.folder.path, self.file_format, recursiveFileLookup=True)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
 class _Housekeeping:
@@ -102,7 +103,7 @@ class Snapshots:
         batch = self.newest_batch(before)
         snapshots = [] if batch is None else [_batch_name(batch)]
         return {
-            table: _read(self.folder, [f"{name}/{table}" for name in snapshots], schema)
+            table: read_folders(self.folder, [f"{name}/{table}" for name in snapshots], schema)
             for table, schema in self.schemas.items()
         }
 
@@ -156,7 +157,7 @@ class MergedTable:
             absorbed += [old.name for old in peers]
             part = _Part(peers[0].first, batch_id, part.level + 1)
         if absorbed:
-            rows = self._merge(_read(self.folder, absorbed, self.schema).unionByName(rows))
+            rows = self._merge(read_folders(self.folder, absorbed, self.schema).unionByName(rows))
         target = self.folder / part.name
         target.write_table(rows)
         self._housekeeping.record(part.name, target, replaces=absorbed)
@@ -169,9 +170,22 @@ class MergedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """One row per key, as the table stands or as it stood before the batch `before`."""
         parts = self._parts(before)
-        rows = _read(self.folder, [part.name for part in parts], self.schema)
+        rows = read_folders(self.folder, [part.name for part in parts], self.schema)
         return self._merge(rows) if len(parts) > 1 else rows
 
+    def read_touched(self, batch_id: int, keys: list[str], before: int | None = None) -> DataFrame:
+        """Like `read`, for the keys of the folder that a batch wrote and no others.
+
+        Spark knows that folder's size. While it is small enough to broadcast, the rest of the
+        table is filtered as it is scanned, and only the rows of those keys are shuffled.
+        """
+        written = self._parts(before=batch_id + 1)[-1]
+        touched = read_folders(self.folder, [written.name], self.schema)
+        if (parts := self._parts(before)) == [written]:
+            return touched
+        rows = read_folders(self.folder, [part.name for part in parts], self.schema)
+        return self._merge(lookup(rows, touched.select(keys), keys, "semi"))
+
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The folders that cover every batch exactly once, oldest first."""
         parts = []

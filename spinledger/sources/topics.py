@@ -1,14 +1,15 @@
 """The message topic: a Kafka topic, or a folder of Parquet files that stands in for one.
 
-Both give subscribers rows of MESSAGE_SCHEMA. Both take from publishers rows of `msg_key`,
-`msg_value`, `headers` and `send_order`, a unique number from 0 up that fixes the order in which
-messages with the same key are delivered.
+Both give subscribers rows of MESSAGE_SCHEMA, but Kafka's `seq` is of the wider type ANY_SEQ. Both
+take from publishers rows of `msg_key`, `msg_value`, `headers` and `send_order`, a unique number
+from 0 up that fixes the order in which messages with the same key are delivered.
 """
 
 import json
 import math
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from spinledger.toolkit.slices import slices_in_order
 MESSAGE_SCHEMA = f"{TOPIC_MESSAGES}, headers MAP<STRING, STRING>"
 POSITION_SCHEMA = "topic STRING, topic_partition BIGINT, next_offset BIGINT"
 PARTITION_KEYS = ["topic", "topic_partition"]
+# The type as which consumers read back a stored `seq`, from whichever kind of topic it came.
+ANY_SEQ = "DECIMAL(38)"
+STORED_MESSAGES = TOPIC_MESSAGES.replace("seq BIGINT", f"seq {ANY_SEQ}")
 
 DEFAULT_TOPIC = "plays"
 DEFAULT_PARTITIONS = 12
@@ -36,7 +40,17 @@ _PUBLICATION = re.compile(r"(?P<first_seq>\d{19})-(?P<token>.+)")
 
 _KAFKA_LATEST = -1
 _MESSAGES_PER_TASK = 500_000
-_SEQ_PER_MILLISECOND = 2**21
+
+
+class Progress(NamedTuple):
+    """What a subscriber that began at `positions` has read: `last_batch` messages just now, and
+    `arrivals` of those that arrived from the epoch second `since` up to `until`."""
+
+    positions: DataFrame | None
+    last_batch: int
+    since: int
+    until: int
+    arrivals: int
 
 
 @dataclass(frozen=True)
@@ -79,6 +93,14 @@ class FolderTopic:
             messages = _from_positions(messages, positions)
         return to_all_cores(messages) if self.rebalance else messages
 
+    def has_backlog(self, spark: SparkSession, progress: Progress) -> bool:
+        """Whether the files hold arrivals of that time which the subscriber has not read."""
+        messages = self.read(spark)
+        if progress.positions is not None:
+            messages = _from_positions(messages, progress.positions)
+        in_time = F.unix_seconds("arrived_at").between(progress.since, progress.until - 1)
+        return messages.where(in_time).count() > progress.arrivals
+
     def publish(self, messages: DataFrame, token: str) -> None:
         """Add all of the messages or none. Publishing under the same `token` again does nothing.
 
@@ -117,6 +139,7 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
     messages_per_wave: int = 20_000_000
+    messages_per_batch: int = 20_000_000
 
     def end_positions(self, spark: SparkSession) -> DataFrame:
         """No rows: the brokers start a partition that has no position at its end by themselves."""
@@ -127,6 +150,10 @@ class KafkaTopic:
         records = spark.readStream.format("kafka").options(**self.read_options(positions)).load()
         return from_kafka_records(records)
 
+    def has_backlog(self, spark: SparkSession, progress: Progress) -> bool:
+        """Whether the last batch was cut short. Each partition's share of the limit rounds down."""
+        return progress.last_batch >= 0.9 * self.messages_per_batch
+
     def publish(self, messages: DataFrame, token: str) -> None:
         """Send the messages and wait until the brokers have them all.
 
@@ -149,6 +176,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             "startingOffsets": "earliest" if positions is None else self._offsets(positions),
         }
@@ -189,17 +217,24 @@ def open_topic(
     return FolderTopic(location, name, partitions)
 
 
+def with_table_seq(rows: DataFrame) -> DataFrame:
+    """A consumer's rows with each `seq` as the BIGINT that a table or a folder topic gave it."""
+    names = {"seq", "first_seq"}.intersection(rows.columns)
+    return rows.withColumns({name: F.col(name).cast("bigint") for name in names})
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages.
 
-    Kafka has no order across partitions, so `seq` is the broker's clock in milliseconds, with low
-    digits that follow the offset and keep apart the messages of one millisecond.
+    Kafka has no order across partitions, so `seq` orders by the broker's clock, then by partition,
+    then by offset. Its 38 digits hold all of the three, so it is unique within a topic.
     """
-    within = F.pmod(F.col("offset") + F.hash("topic", "partition"), F.lit(_SEQ_PER_MILLISECOND))
+    milliseconds = F.greatest(F.unix_millis("timestamp"), F.lit(0))
+    seq = F.concat(milliseconds, F.lpad("partition", 6, "0"), F.lpad("offset", 19, "0"))
     names = F.col("headers")["key"]
     headers = F.filter("headers", lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
     return records.select(
-        (F.unix_millis("timestamp") * _SEQ_PER_MILLISECOND + within).alias("seq"),
+        seq.cast(ANY_SEQ).alias("seq"),
         "topic",
         F.col("partition").cast("bigint").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),

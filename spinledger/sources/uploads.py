@@ -1,40 +1,28 @@
-"""Turning the table of uploads back into the CSV files that the ingest jobs read."""
+"""The table of uploads as input for ingest: as cells, or as files for a job that watches a folder."""
 
-import uuid
-from collections.abc import Iterable, Sequence
-from pathlib import Path
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.sources.history_csv import split_files
 from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.parallelism import spread
+
+
+def read_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads' records as `read_history` gives those of files, numbered in the order given."""
+    file_path = F.concat(F.lit("uploads/file_id="), "file_id", F.lit("/history.csv"))
+    cells = split_files(uploads.select(file_path.alias("file_path"), "csv_text"))
+    return cells.withColumn("serial", F.monotonically_increasing_id())
 
 
 def unpack_uploads(uploads: DataFrame, folder: Folder, subfolders: Sequence[str] = ()) -> None:
-    """Write each upload's `csv_text` as a file of its own, named for its `file_id`.
-
-    Spark's writer can name a file only by giving it a folder, and those are slow to make and to
-    list. So where the shared folder is mounted, each task writes its files there directly.
-    """
-    files = uploads.select(*subfolders, "file_id", "csv_text")
-    mount = folder.mounted_at()
-    if mount is None:
-        files.write.partitionBy(*subfolders, "file_id").text(folder.path)
-        return
-
-    def write(rows: Iterable[Row]) -> None:
-        for row in rows:
-            parent = Path(mount, *[f"{name}={row[name]}" for name in subfolders])
-            parent.mkdir(parents=True, exist_ok=True)
-            # Hidden until complete, so that a task may fail or run twice.
-            pending = parent / f"_pending-{uuid.uuid4().hex}"
-            pending.write_bytes(row.csv_text)
-            pending.replace(parent / f"file_id={row.file_id}.csv")
-
-    folder.create()
-    files.withColumn("csv_text", F.col("csv_text").cast("binary")).foreachPartition(write)
+    """Write each upload's `csv_text` as a file of its own, in a folder named for its `file_id`."""
+    files = spread(uploads.select(*subfolders, "file_id", "csv_text"))
+    files.write.partitionBy(*subfolders, "file_id").text(folder.path)
 
 
 def upload_id(file_path: Column) -> Column:
-    """The `file_id` of a file that `unpack_uploads` wrote."""
-    return F.regexp_extract(file_path, r"/file_id=(-?\d+)(?:\.csv|/[^/]+)\z", 1).try_cast("bigint")
+    """The `file_id` in a path that `read_uploads` gave or `unpack_uploads` wrote."""
+    return F.regexp_extract(file_path, r"/file_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint")

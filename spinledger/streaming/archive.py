@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spinledger.functions.times import utc_date
 from spinledger.sources.tables import empty_table
-from spinledger.sources.topics import MESSAGE_SCHEMA
+from spinledger.sources.topics import ANY_SEQ, MESSAGE_SCHEMA
 from spinledger.streaming.job import StreamJob
 from spinledger.toolkit.folders import Folder
 
@@ -33,7 +33,8 @@ class TopicCopy(StreamJob):
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        nothing = self._shape(empty_table(self.spark, MESSAGE_SCHEMA))
+        no_messages = empty_table(self.spark, MESSAGE_SCHEMA)
+        nothing = self._shape(no_messages.withColumn("seq", F.col("seq").cast(ANY_SEQ)))
         if not self.output.names():
             return nothing
         return self.spark.read.schema(nothing.schema).parquet(self.output.path)

@@ -2,6 +2,8 @@
 
 import logging
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -10,14 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.operators import ingest
 from spinledger.session import fallback_settings, run_together
-from spinledger.sources.history_csv import read_history, read_landed, watch_history
+from spinledger.sources.history_csv import (
+    FILES_PER_BATCH,
+    read_in_groups,
+    read_landed,
+    watch_history,
+)
 from spinledger.sources.stored import AppendLog
 from spinledger.sources.topics import Topic
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
+PROGRESS_EVERY = 1000
+
 # Fill tasks by bytes. By default one takes 32 files at most, however small, and writes a tiny file.
 _SMALL_FILE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "16k",
@@ -42,10 +52,44 @@ class HistoryIngest(BatchwiseJob):
             "reject_reason STRING",
         )
         self.counts = AppendLog(folder / "counts", "rows_read BIGINT, sent BIGINT, errors BIGINT")
+        self.progress = AppendLog(
+            folder / "progress",
+            "run STRING, kind STRING, sent BIGINT, errors BIGINT, file_path STRING, row_no BIGINT",
+        )
+
+    def publish_folder(self, path: str, files_per_group: int = FILES_PER_BATCH) -> Row:
+        """`publish_all` for the files under `path`, a bounded group at a time."""
+        return self.publish_all(read_in_groups(self.spark, path, files_per_group))
+
+    def publish_all(
+        self, groups: Iterable[DataFrame], progress_every: int | None = PROGRESS_EVERY
+    ) -> Row:
+        """Publish groups of cells in turn; when all is written, return `sent` and `errors`.
+
+        Unless `progress_every` is None, `progress` gains a row for each multiple of it once the
+        group that reaches it has been sent, and at the end one of the kind `done`.
+        """
+        run, sent, errors = uuid.uuid4().hex, 0, 0
+
+        def report(kind: str, rows: DataFrame, name: str) -> None:
+            self.progress.append(rows.withColumns({"run": F.lit(run), "kind": F.lit(kind)}), name)
 
-    def publish_folder(self, path: str) -> Row:
-        """Publish all files under `path`; when all is written, return `sent` and `errors`."""
-        return self._publish(read_history(self.spark, path), token=uuid.uuid4().hex)
+        with scratch_scope():
+            for number, cells in enumerate(groups):
+                token = f"{run}-{number:06d}"
+                with self._parsed(cells) as rows:
+                    counts = self._publish(rows, token)
+                    if progress_every:
+                        marks = ingest.progress_marks(rows, progress_every, sent, errors)
+                        report("progress", marks, token)
+                sent, errors = sent + counts.sent, errors + counts.errors
+                log.info("So far: %d sent, %d errors", sent, errors)
+        if progress_every:
+            totals = self.spark.range(1, numPartitions=1).selectExpr(
+                f"{sent}L AS sent", f"{errors}L AS errors"
+            )
+            report("done", totals, f"{run}-done")
+        return Row(sent=sent, errors=errors)
 
     def watch_folder(self, path: str, live: bool = True) -> StreamingQuery:
         """Publish each file under `path` once, as it lands, across stops and restarts."""
@@ -54,26 +98,31 @@ class HistoryIngest(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint, so a batch that is run again has the same token.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self._publish(read_landed(batch), token=f"{query_id}-{batch_id:012d}")
+        with self._parsed(read_landed(batch)) as rows:
+            self._publish(rows, token=f"{query_id}-{batch_id:012d}")
 
-    def _publish(self, cells: DataFrame, token: str) -> Row:
+    @contextmanager
+    def _parsed(self, cells: DataFrame) -> Iterator[DataFrame]:
         with (
             fallback_settings(cells.sparkSession, _SMALL_FILE_SETTINGS),
             cached(ingest.read_rows(cells, self.clock)) as rows,
         ):
-            totals = rows.agg(*ingest.outcome_counts())
-            counts = totals.first()
-            messages = ingest.keyed_messages(
-                ingest.accepted(rows), F.col("serial"), ["file_path", "row_no"]
-            )
-            run_together(
-                self.spark,
-                [
-                    lambda: self.topic.publish(messages, token),
-                    lambda: self.rejected.append(ingest.rejected(rows).drop("serial"), token),
-                    lambda: self.counts.append(totals, token),
-                ],
-            )
+            yield rows
+
+    def _publish(self, rows: DataFrame, token: str) -> Row:
+        totals = rows.agg(*ingest.outcome_counts())
+        counts = totals.first()
+        messages = ingest.keyed_messages(
+            ingest.accepted(rows), F.col("serial"), ["file_path", "row_no"]
+        )
+        run_together(
+            self.spark,
+            [
+                lambda: self.topic.publish(messages, token),
+                lambda: self.rejected.append(ingest.rejected(rows).drop("serial"), token),
+                lambda: self.counts.append(totals, token),
+            ],
+        )
         log.info("Published to %s: %d sent, %d errors", self.topic.name, counts.sent, counts.errors)
         return counts
 

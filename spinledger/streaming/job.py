@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from spinledger.session import fallback_settings, is_local
 from spinledger.sources.topics import POSITION_SCHEMA, Topic
 from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.scratch import scratch_scope
 
 LIVE_INTERVAL = "1 second"
 
@@ -26,6 +27,7 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # A cached batch lives for seconds, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -41,6 +43,7 @@ class StreamJob(ABC):
         self.folder = folder
         self.spark = folder.spark
         self.is_live = False
+        self.source: Topic | None = None
         self._checkpoint = folder / "checkpoint"
         self._began_at = folder / "start_positions"
 
@@ -73,6 +76,7 @@ class StreamJob(ABC):
         Unless `from_start` says otherwise, a job that first runs live begins at the newest message
         and one that first catches up begins at the oldest. Later runs always resume.
         """
+        self.source = topic
         if from_start is None:
             from_start = not live
         if not (from_start or self._began_at.exists() or self._checkpoint.exists()):
@@ -104,8 +108,11 @@ class BatchwiseJob(StreamJob):
         """Apply one batch. After a failure the same batch comes again, and must count only once."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = self.prepare(stream)
-        return rows.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.process(batch, batch_id)
+
+        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(process)
 
 
 @contextmanager

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators import dashboard
-from spinledger.operators.decode import normalize_events
+from spinledger.operators import dashboard, decode
 from spinledger.operators.totals import leaders_with_total, single_plays, with_group_totals
 from spinledger.sources.stored import AppendLog, Snapshots
+from spinledger.sources.topics import ANY_SEQ
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.toolkit.folders import Folder
 
 ENTRY_SCHEMA = "total BIGINT, pos BIGINT, artist STRING, plays BIGINT"
-_LEADERS_SCHEMA = "total BIGINT, pos BIGINT, artist_name STRING, plays BIGINT, first_seq BIGINT"
+_LEADERS_SCHEMA = f"total BIGINT, pos BIGINT, artist_name STRING, plays BIGINT, first_seq {ANY_SEQ}"
 
 
 class LeaderboardFeed(BatchwiseJob):
@@ -34,7 +34,8 @@ class LeaderboardFeed(BatchwiseJob):
         return dashboard.leaderboard_entry(self._leaders.read()["leaders"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        plays = single_plays(normalize_events(stream), "artist_name")
+        events = decode.with_events(stream, columns={"seq", "artist_name", "duration_ms"})
+        plays = single_plays(decode.usable(events), "artist_name")
         return with_group_totals(plays, [], "artist_name").drop("total_ms")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,6 @@ from spinledger.operators.totals import (
     single_plays,
     with_group_totals,
 )
-from spinledger.session import run_together
 from spinledger.sources.stored import AppendLog, MergedTable, Snapshots
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.toolkit.folders import Folder
@@ -224,20 +223,17 @@ class ArtistMilestones(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            earlier = self._counts.read(before=batch_id).withColumn(BLOCK, F.lit(-1))
-            plays = with_equal_blocks(batch, "seq").unionByName(earlier, allowMissingColumns=True)
+            self._counts.upsert(_count_up(batch), batch_id)
+            earlier = self._counts.read_touched(batch_id, ["artist_name"], before=batch_id)
+            plays = with_equal_blocks(batch, "seq").unionByName(
+                earlier.withColumn(BLOCK, F.lit(-1)), allowMissingColumns=True
+            )
             reached = (
                 with_running(plays, F.sum, "plays", "seq", ["artist_name"])
                 .where(F.col("running").isin(MILESTONES))
                 .select("artist_name", F.col("running").alias("milestone"), "seq", "arrived_at")
             )
-            run_together(
-                self.spark,
-                [
-                    lambda: self._feed.append(reached, batch_id),
-                    lambda: self._counts.upsert(_count_up(batch), batch_id),
-                ],
-            )
+            self._feed.append(reached, batch_id)
 
 
 class HeavyArtists(BatchwiseJob):

@@ -1,21 +1,21 @@
-"""Replaying a stored table through a streaming job, in a chosen order and with stops between.
+"""Replaying a stored table through a streaming job, in several batches.
 
-The table is cut into consecutive slices, which are moved one at a time into a folder that the job
-reads. The job stops after each slice, and resumes from its checkpoint for the next.
+If their order does not matter, the table's files are streamed from where they lie. Otherwise the
+table is cut into consecutive slices, which are moved one at a time into a folder that the job
+reads. The job then stops after each slice, and resumes from its checkpoint for the next.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from spinledger.session import fallback_settings, listing_settings
 from spinledger.sources.history_csv import watch_history
-from spinledger.sources.topics import FolderTopic
 from spinledger.sources.uploads import unpack_uploads
 from spinledger.streaming.job import StreamJob
-from spinledger.toolkit.folders import Folder
-from spinledger.toolkit.parallelism import spread
+from spinledger.toolkit.folders import ANY_FILE_AGE
 from spinledger.toolkit.scratch import scratch_folder
 from spinledger.toolkit.slices import SliceWriter, slices_in_order, write_parquet
 
@@ -29,13 +29,16 @@ def batches_for(rows: DataFrame) -> int:
     return max(_FEWEST_BATCHES, math.ceil(rows.rdd.getNumPartitions() / splits))
 
 
-def replay_messages(messages: DataFrame, job: StreamJob, order: str | Column = "seq") -> None:
-    """Feed stored messages, of all topics together, to a consumer."""
-    for inbox in _deliveries(messages, order, _write_for_all_cores):
-        job.consume(FolderTopic(inbox, name=None, batch_bytes_per_core=None)).awaitTermination()
+def replay(path: str, columns: DataFrame, job: StreamJob) -> None:
+    """Feed a job `columns`, a selection of the columns of the table at `path`, in any order."""
+    with _in_enough_files(path, columns) as (location, files):
+        files_per_batch = max(1, files // batches_for(columns))
+        reader = columns.sparkSession.readStream.schema(columns.schema)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        job.catch_up(reader.parquet(location, recursiveFileLookup=True))
 
 
-def replay_plays(plays: DataFrame, job: StreamJob) -> None:
+def replay_in_order(plays: DataFrame, job: StreamJob) -> None:
     """Feed archived plays, in their order of arrival, to a job that takes them as columns."""
     reader = plays.sparkSession.readStream.schema(plays.schema)
     for inbox in _deliveries(plays, "seq", write_parquet):
@@ -50,11 +53,23 @@ def replay_uploads(uploads: DataFrame, job: StreamJob) -> None:
             job.catch_up(watch_history(spark, inbox))
 
 
-def _write_for_all_cores(rows: DataFrame, folder: Folder, subfolders: Sequence[str]) -> None:
-    write_parquet(spread(rows), folder, subfolders)
+@contextmanager
+def _in_enough_files(path: str, rows: DataFrame) -> Iterator[tuple[str, int]]:
+    """A stream takes whole files, so a table of only one or two is first dealt out into more."""
+    spark = rows.sparkSession
+    if (files := len(rows.inputFiles())) >= _FEWEST_BATCHES:
+        yield path, files
+        return
+    scratch = scratch_folder(spark, "replay")
+    try:
+        files = batches_for(rows) * spark.sparkContext.defaultParallelism
+        rows.repartition(files).write.parquet((scratch / "rows").path)
+        yield (scratch / "rows").path, files
+    finally:
+        scratch.discard()
 
 
-def _deliveries(rows: DataFrame, order: str | Column, write: SliceWriter) -> Iterator[str]:
+def _deliveries(rows: DataFrame, order: str, write: SliceWriter) -> Iterator[str]:
     inbox = scratch_folder(rows.sparkSession, "inbox")
     try:
         for number, piece in enumerate(slices_in_order(rows, order, batches_for(rows), write)):

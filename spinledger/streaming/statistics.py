@@ -13,7 +13,13 @@ from spinledger.operators.topic_health import saved_positions
 from spinledger.session import run_together
 from spinledger.sources.stored import AppendLog, Snapshots
 from spinledger.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, column_names, empty_table
-from spinledger.sources.topics import PARTITION_KEYS, POSITION_SCHEMA, Topic
+from spinledger.sources.topics import (
+    ANY_SEQ,
+    PARTITION_KEYS,
+    POSITION_SCHEMA,
+    STORED_MESSAGES,
+    Topic,
+)
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.streaming.views import RECENT_SCHEMA, ArtistTotals, HourlyCounts, RecentEvents, View
 from spinledger.toolkit.folders import Folder
@@ -27,7 +33,13 @@ RESULT_SCHEMAS = {
     "recent": RECENT_SCHEMA,
 }
 
-QUARANTINE_SCHEMA = f"{TOPIC_MESSAGES}, reject_reason STRING"
+# What the job itself reads back from its last results, to carry them on by one batch.
+_CARRIED_SCHEMAS = {
+    "top_artists": f"artist STRING, plays BIGINT, total_ms BIGINT, first_seq {ANY_SEQ}",
+    "totals": "total_events BIGINT, total_ms BIGINT, top_limit BIGINT",
+}
+
+QUARANTINE_SCHEMA = f"{STORED_MESSAGES}, reject_reason STRING"
 
 
 class EventConsumer(BatchwiseJob):
@@ -70,6 +82,8 @@ class ListeningStats(EventConsumer):
     """Keeps top artists, totals, hourly activity and recent events published for readers.
 
     The four tables are replaced together, so they always describe the same set of events.
+    Plays never fall, so the new top artists are among the last ones and those of the batch, and
+    the totals are the last ones plus the batch's. Only a negative or changed limit ranks them all.
     """
 
     def __init__(
@@ -84,9 +98,22 @@ class ListeningStats(EventConsumer):
         super().__init__(folder, [self.artists, self.hours, self.buffer], time_fields)
         self.top_limit = top_limit
         self._published = Snapshots(folder / "results", RESULT_SCHEMAS)
+        self._carried = Snapshots(folder / "results", _CARRIED_SCHEMAS)
+        self._published_limit = None
 
     def conclude(self, batch: DataFrame, batch_id: int) -> None:
-        self._published.publish(self._current_results(), batch_id)
+        if self._published.newest_batch() == batch_id:
+            return
+        contenders, addends = self._carried_on(decode.usable(batch), batch_id)
+        limit = F.lit(self.top_limit).cast("bigint").alias("top_limit")
+        results = {
+            "top_artists": dashboard.top_artists(contenders, self.top_limit, "total_ms", "first_seq"),
+            "totals": dashboard.listening_totals(addends, F.sum("total_ms").alias("total_ms"), limit),
+            "activity": dashboard.latest_activity(self.hours.read()),
+            "recent": self.buffer.read().where(F.col("pos") <= dashboard.RECENT_EVENTS),
+        }
+        self._published.publish(results, batch_id)
+        self._published_limit = self.top_limit
 
     def results(self) -> dict[str, DataFrame]:
         """The tables last published, by name. Before the first batch: empty lists and zeros."""
@@ -117,14 +144,22 @@ class ListeningStats(EventConsumer):
         ]
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
-    def _current_results(self) -> dict[str, DataFrame]:
-        artists = self.artists.read()
-        return {
-            "top_artists": dashboard.top_artists(artists, self.top_limit),
-            "totals": dashboard.listening_totals(artists),
-            "activity": dashboard.latest_activity(self.hours.read()),
-            "recent": self.buffer.read().where(F.col("pos") <= dashboard.RECENT_EVENTS),
-        }
+    def _carried_on(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The totals of the artists who may now lead, and totals that add up to all events."""
+        leaders, totals = self._carried.read().values()
+        if self._published_limit is None and (published := totals.first()):
+            self._published_limit = published.top_limit
+        if self.top_limit < 0 or self._published_limit != self.top_limit:
+            return (self.artists.read(),) * 2
+        contenders = (
+            self.artists.read_touched(batch_id, ["artist_name"])
+            .union(leaders)
+            .groupBy("artist_name")
+            .agg(F.max("plays"), F.max_by("total_ms", "plays"), F.min("first_seq"))
+            .toDF("artist_name", "plays", "total_ms", "first_seq")
+        )
+        gains = events.select(F.lit(1).alias("plays"), F.col("duration_ms").alias("total_ms"))
+        return contenders, gains.union(totals.drop("top_limit"))
 
 
 class GroupConsumer(EventConsumer):

@@ -1,17 +1,27 @@
 """The whole system in one application: ingest, and both consumers side by side."""
 
+import time
+from collections.abc import Callable
 from contextlib import ExitStack
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.durations import to_minutes
+from spinledger.operators.timeline import WINDOW_SECONDS
+from spinledger.session import fallback_settings, listing_settings, run_together
 from spinledger.sources.topics import Topic
 from spinledger.streaming.ingest import HistoryIngest
+from spinledger.streaming.job import StreamJob
+from spinledger.streaming.leaderboard import LeaderboardFeed
 from spinledger.streaming.statistics import ListeningStats
-from spinledger.streaming.windows import WindowReport
+from spinledger.streaming.windows import WallClockReport, WindowReport
 from spinledger.toolkit.folders import Folder
 
+_POLL_SECONDS = 0.1
+
 
 class ListeningSystem:
     """Three jobs that share nothing but the topic. Each has a folder and a position of its own."""
@@ -20,11 +30,15 @@ class ListeningSystem:
         self.topic = topic
         self.ingest = HistoryIngest(folder / "ingest", topic)
         self.stats = ListeningStats(folder / "stats")
-        self.minutes = WindowReport(folder / "report", grace_seconds=None)
+        self.minutes = WindowReport(folder / "report")
 
     def run(self, history_path: str) -> None:
         """Publish the files under `history_path`, and let both consumers read to the end."""
         self.ingest.publish_folder(history_path)
+        self.consume_all()
+
+    def consume_all(self) -> None:
+        """Let both consumers read the topic to its end, side by side, and close all windows."""
         with ExitStack() as running:
             queries = []
             for consumer in (self.stats, self.minutes):
@@ -47,3 +61,69 @@ class ListeningSystem:
                 F.sum("window_ms").alias("window_ms"),
             )
         )
+
+
+class LiveSystem:
+    """Ingest and all consumers, running side by side within a `with` block.
+
+    The consumers start first, at the newest message unless they have saved positions, so that they
+    miss no file. All parts stop together, and a later start loses and repeats nothing.
+    """
+
+    def __init__(
+        self, folder: Folder, topic: Topic, history_path: str, window_seconds: int = WINDOW_SECONDS
+    ):
+        self.topic, self.history_path = topic, history_path
+        self.ingest = HistoryIngest(folder / "ingest", topic)
+        self.stats = ListeningStats(folder / "stats")
+        self.leaderboard = LeaderboardFeed(folder / "leaderboard")
+        self.minutes = WallClockReport(folder / "report", window_seconds)
+        self._queries, self._running = {}, ExitStack()
+
+    def __enter__(self) -> Self:
+        spark = self.ingest.spark
+        with ExitStack() as running, fallback_settings(spark, listing_settings(spark)):
+            for job in (self.stats, self.leaderboard, self.minutes):
+                self._queries[job] = job.consume(self.topic, live=True)
+                running.callback(self._queries[job].stop)
+            self._queries[self.ingest] = self.ingest.watch_folder(self.history_path)
+            running.callback(self._queries[self.ingest].stop)
+            self._running = running.pop_all()
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._running.close()
+
+    def await_termination(self) -> None:
+        """Return when any part has been stopped, or raise its error if it has failed."""
+        self._wait_for(lambda: False)
+
+    def settle(self) -> None:
+        """Wait until the files that have landed show in all outputs, their windows closed."""
+        self._drain(self.ingest)
+        published_at = time.time()
+        waits = [partial(self._drain, job) for job in (self.stats, self.leaderboard)]
+        run_together(self.ingest.spark, waits)
+        self._wait_for(lambda: self.minutes.settled_since > published_at)
+
+    def artists(self) -> DataFrame:
+        """Each artist's totals by the statistics and by the lines written, and the feed's total."""
+        lines = self.minutes.lines.read().withColumnRenamed("total_ms", "window_ms")
+        feed_total = self.leaderboard.newest().select(F.max("total")).scalar()
+        return (
+            self.stats.artists.read()
+            .unionByName(lines, allowMissingColumns=True)
+            .groupBy("artist_name")
+            .agg(*[F.sum(name).alias(name) for name in ("plays", "total_ms", "window_ms")])
+            .withColumn("feed_total", feed_total)
+        )
+
+    def _drain(self, job: StreamJob) -> None:
+        # The first wait may be ended by a trigger that had looked for input before it began.
+        for _ in range(2):
+            self._queries[job].processAllAvailable()
+
+    def _wait_for(self, condition: Callable[[], bool]) -> None:
+        while not condition():
+            if any(query.awaitTermination(_POLL_SECONDS) for query in self._queries.values()):
+                return

@@ -13,12 +13,13 @@ from spinledger.operators import dashboard
 from spinledger.operators.decode import EVENT_COLUMNS
 from spinledger.operators.totals import merge_totals
 from spinledger.sources.stored import MergedTable, Snapshots
+from spinledger.sources.topics import ANY_SEQ
 from spinledger.toolkit.folders import Folder
 
 BUFFERED_EVENTS = 200
 
 RECENT_SCHEMA = (
-    "pos BIGINT, seq BIGINT, artist_name STRING, track_name STRING, duration_ms BIGINT, "
+    f"pos BIGINT, seq {ANY_SEQ}, artist_name STRING, track_name STRING, duration_ms BIGINT, "
     "event_time STRING, platform STRING"
 )
 
@@ -44,7 +45,7 @@ class ArtistTotals(MergedTable):
     def __init__(self, folder: Folder):
         super().__init__(
             folder / "artist_totals",
-            "artist_name STRING, plays BIGINT, total_ms BIGINT, first_seq BIGINT",
+            f"artist_name STRING, plays BIGINT, total_ms BIGINT, first_seq {ANY_SEQ}",
             lambda totals: merge_totals(totals, "artist_name"),
         )
 

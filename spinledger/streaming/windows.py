@@ -1,7 +1,7 @@
 """Listening time per artist and window, written once when the window has closed.
 
 `WindowReport` goes by the broker's clock, so a backfill gives the same windows as a live run.
-`WallClockWindows` goes by the time of processing and needs no time stamps at all.
+`WallClockReport` and `WallClockWindows` go by the time of processing and need no time stamps.
 """
 
 import time
@@ -16,8 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from spinledger.functions.durations import report_line
 from spinledger.operators import decode
 from spinledger.operators.timeline import WINDOW_SECONDS, window_totals
-from spinledger.sources.stored import AppendLog, MergedTable
-from spinledger.sources.topics import Topic
+from spinledger.session import run_together
+from spinledger.sources.stored import MergedTable
+from spinledger.sources.tables import empty_table
+from spinledger.sources.topics import Progress, Topic
 from spinledger.streaming.job import BatchwiseJob, StreamJob, cached, with_heartbeat
 from spinledger.toolkit.folders import Folder
 
@@ -33,35 +35,67 @@ class _Closing(NamedTuple):
     batch_id: int
 
 
+class ReportLines:
+    """A text output. A name may hold line breaks, so a table beside the text keeps lines apart."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def append(self, totals: DataFrame, name: str) -> None:
+        """Add the lines of some totals in `<name>/text`, unless that name is already there."""
+        if (self.folder / name).exists():
+            return
+        rows = totals.select("ends_at", "artist_name", "total_ms")
+        with (self.folder / name).appearing_whole() as pending:
+            writes = [
+                lambda: rows.select(_line()).write.text((pending / "text").path),
+                lambda: rows.write.parquet((pending / "table").path),
+            ]
+            run_together(self.folder.spark, writes)
+
+    def read(self) -> DataFrame:
+        """One row for each line written: its window's end, artist and total, and the line."""
+        spark, schema = self.folder.spark, "ends_at BIGINT, artist_name STRING, total_ms BIGINT"
+        reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        rows = reader.parquet(self.folder.path) if self.folder.exists() else empty_table(spark, schema)
+        return rows.select("*", _line())
+
+
 class WindowReport(BatchwiseJob):
     """Writes one text line to `lines` for each artist and window of `arrived_at`.
 
-    A window closes `grace_seconds` after its end: by the newest arrival while there is a backlog,
-    and by the wall clock while a live topic is idle. With None, it stays open until `close_all`.
-    A watermark would drop a message for a closed window. Here it is reported in `late_lines`, and
-    `report` counts it with the rest of its window.
+    A backlog may come in any order, so no window closes while one is unread. A catch-up run leaves
+    that to `close_all`. A live run that has caught up closes a window `grace_seconds` after its
+    end, also while the topic is idle. A watermark would drop a message for a closed window. Here
+    it is reported in `late_lines`, and `report` counts it with the rest of its window.
     """
 
     def __init__(
         self,
         folder: Folder,
         window_seconds: int = WINDOW_SECONDS,
-        grace_seconds: int | None = GRACE_SECONDS,
+        grace_seconds: int = GRACE_SECONDS,
     ):
         super().__init__(folder)
         self.window_seconds = window_seconds
         self.grace_seconds = grace_seconds
-        self.lines = AppendLog(folder / "lines", "report_line STRING", "text")
-        self.late_lines = AppendLog(folder / "late_lines", "report_line STRING", "text")
+        self.lines = ReportLines(folder / "lines")
+        self.late_lines = ReportLines(folder / "late_lines")
+        # A live run has read and written all that the topic held at this time, in epoch seconds.
+        self.settled_since = self._last_batch_at = 0.0
         # Ends are stored as epoch seconds, so that Parquet statistics can skip the older windows.
+        # Unreadable messages have no total, but are counted to tell whether a backlog is left.
         self._totals = MergedTable(
-            folder / "window_totals", "ends_at BIGINT, artist_name STRING, total_ms BIGINT", _summed
+            folder / "window_totals",
+            "ends_at BIGINT, artist_name STRING, total_ms BIGINT, messages BIGINT",
+            _summed,
         )
+        self._looked_through, self._has_open_windows = _BEFORE_ALL_TIME, True
 
     def report(self) -> DataFrame:
         """All closed windows with their bounds, total and line."""
         ends_at = F.col("ends_at")
-        closed = self._totals.read().where(ends_at <= _latest(self._list_closings()))
+        closed = _ending(self._totals.read(), _BEFORE_ALL_TIME, _latest(self._list_closings()))
         return closed.select(
             F.timestamp_seconds(ends_at - self.window_seconds).alias("window_start"),
             F.timestamp_seconds(ends_at).alias("window_end"),
@@ -71,43 +105,73 @@ class WindowReport(BatchwiseJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pairs = decode.with_pairs(stream).select("arrived_at", "artist_name", "duration_ms")
-        return with_heartbeat(pairs)
+        second = F.unix_seconds(self._arrival())
+        pairs = decode.with_pairs(stream).select(
+            (second - F.pmod(second, self.window_seconds) + self.window_seconds).alias("ends_at"),
+            "artist_name",
+            F.col("duration_ms").alias("total_ms"),
+            F.lit(1).alias("messages"),
+        )
+        # A batch that is run again keeps its time, so it closes nothing that has arrived since.
+        return with_heartbeat(pairs).withColumn("now", F.current_timestamp().cast("double"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            arrival = F.unix_seconds("arrived_at")
-            oldest, newest = batch.agg(F.min(arrival), F.max(arrival)).first()
-            if newest is not None:
-                self._add(decode.usable(batch), batch_id, oldest)
-        if self.grace_seconds is None or (newest is None and not self.is_live):
-            return
-        now = int(time.time())
-        due = (now if newest is None else min(newest, now)) - self.grace_seconds
-        self._close(due - due % self.window_seconds, batch_id)
+            messages, first_end, now = batch.agg(
+                F.count("messages"), F.min("ends_at"), F.max("now")
+            ).first()
+            if messages:
+                self._add(_summed(batch.dropna(subset="messages")), batch_id, first_end)
+        if self.is_live and now:
+            self._close_due(int(now) - self.grace_seconds, messages, batch_id)
+            if not (messages or self._has_open_windows):
+                self.settled_since = self._last_batch_at
+            self._last_batch_at = time.time()
 
     def close_all(self) -> None:
         """Close the windows that are still open. Call it when a bounded input has been read."""
         last_end = self._totals.read().agg(F.max("ends_at")).first()[0]
-        if last_end is not None:
+        if last_end is not None and last_end > _latest(self._closings):
             self._close(last_end, self._totals.next_batch() - 1)
 
-    def _add(self, pairs: DataFrame, batch_id: int, oldest: int) -> None:
-        sums = window_totals(pairs, "arrived_at", self.window_seconds).select(
-            F.unix_seconds("window_end").alias("ends_at"), "artist_name", "total_ms"
-        )
+    def _arrival(self) -> Column:
+        return F.col("arrived_at")
+
+    def _has_backlog(self, progress: Progress) -> bool:
+        """Only a topic can tell. Any other stream has caught up when a batch is empty."""
+        if not progress.last_batch:
+            return False
+        return self.source is None or self.source.has_backlog(self.spark, progress)
+
+    def _add(self, sums: DataFrame, batch_id: int, first_end: int) -> None:
         self._totals.upsert(sums, batch_id)
+        self._has_open_windows = True
+        self._looked_through = min(self._looked_through, first_end - 1)
         # A batch that is run again is not late for the windows that it closed itself.
         closed = _latest(closing for closing in self._closings if closing.batch_id < batch_id)
-        if oldest < closed:
-            self.late_lines.append(sums.where(F.col("ends_at") <= closed).select(_line()), batch_id)
+        if first_end <= closed:
+            self.late_lines.append(_ending(sums, _BEFORE_ALL_TIME, closed), str(batch_id))
+
+    def _close_due(self, due: int, last_batch: int, batch_id: int) -> None:
+        """Close the windows that ended by `due`, looking at the table only if there may be any."""
+        due -= due % self.window_seconds
+        if not self._has_open_windows or due <= self._looked_through:
+            return
+        ends_at, closed = F.col("ends_at"), _latest(self._closings)
+        still_open = self._totals.read().where(ends_at > closed)
+        arrivals, not_due = still_open.agg(
+            F.sum(F.when(ends_at <= due, F.col("messages"))), F.count_if(ends_at > due)
+        ).first()
+        if arrivals:
+            if self._has_backlog(Progress(self.began_at(), last_batch, closed, due, arrivals)):
+                return
+            self._close(due, batch_id)
+        self._looked_through, self._has_open_windows = due, not_due > 0
 
     def _close(self, through: int, batch_id: int) -> None:
-        closed = _latest(self._closings)
-        if through > closed:
-            due = self._totals.read().where(F.col("ends_at").between(closed + 1, through))
-            self.lines.append(due.select(_line()), f"{through}_{batch_id}")
-            self._closings.append(_Closing(through, batch_id))
+        due = _ending(self._totals.read(), _latest(self._closings), through)
+        self.lines.append(due, f"{through}_{batch_id}")
+        self._closings.append(_Closing(through, batch_id))
 
     @cached_property
     def _closings(self) -> list[_Closing]:
@@ -117,6 +181,19 @@ class WindowReport(BatchwiseJob):
         return [_Closing(*map(int, name.split("_"))) for name in self.lines.folder.names()]
 
 
+class WallClockReport(WindowReport):
+    """The same report over the windows in which messages are processed, so that none is late."""
+
+    def __init__(self, folder: Folder, window_seconds: int = WINDOW_SECONDS):
+        super().__init__(folder, window_seconds, grace_seconds=0)
+
+    def _arrival(self) -> Column:
+        return F.current_timestamp()
+
+    def _has_backlog(self, progress: Progress) -> bool:
+        return False
+
+
 class WallClockWindows(StreamJob):
     """Emits each artist's time in the window in which it was processed, once the window has ended.
 
@@ -136,8 +213,7 @@ class WallClockWindows(StreamJob):
         # Heartbeats have no duration, so a window that holds nothing else has no total.
         closed = window_totals(stamped, "now", self.window_seconds).where("total_ms IS NOT NULL")
         if self.console:
-            lines = closed.select(_line()).writeStream.format("console")
-            return lines.options(truncate=False, numRows=2**30)
+            return closed.select(_line()).writeStream.foreachBatch(_print_lines)
         stored = closed.withColumn("emitted_at", F.current_timestamp())
         return stored.writeStream.format("parquet").option("path", self._output.path)
 
@@ -156,12 +232,23 @@ class WallClockWindows(StreamJob):
         return self.spark.read.schema(schema).parquet(self._output.path)
 
 
+def _print_lines(lines: DataFrame, batch_id: int) -> None:
+    """Fetch one partition at a time, so that any number of lines can be printed."""
+    for (line,) in lines.toLocalIterator():
+        print(line)
+
+
 def _line() -> Column:
     return report_line(F.col("artist_name"), F.col("total_ms")).alias("report_line")
 
 
 def _summed(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("ends_at", "artist_name").agg(F.sum("total_ms").alias("total_ms"))
+    sums = [F.sum(name).alias(name) for name in ("total_ms", "messages")]
+    return windows.groupBy("ends_at", "artist_name").agg(*sums)
+
+
+def _ending(windows: DataFrame, after: int, through: int) -> DataFrame:
+    return windows.where(F.col("ends_at").between(after + 1, through)).dropna(subset="total_ms")
 
 
 def _latest(closings: Iterable[_Closing]) -> int:

@@ -47,11 +47,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def mounted_at(self) -> str | None:
-        """The path for ordinary file operations, or None if only Hadoop's clients can reach it."""
-        uri = self._file_system.makeQualified(self._hadoop_path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def create(self) -> None:
         """Make this folder, which must not exist yet."""
         if self.exists():

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spinledger.plans import charts, dashboard, ingest, listeners, messages
-from tests.support import executed_plan, settings
+from spinledger.toolkit import joins
+from tests.support import executed_plan, rows_of, settings
 
 # As a large table would have.
 MANY_SPLITS = {"spark.sql.files.maxPartitionBytes": "100"}
@@ -74,3 +76,37 @@ def test_top_lists_never_sort_everything(plan, query):
 )
 def test_top_lists_per_group_are_cut_before_the_shuffle(plan, query):
     assert re.search("WindowGroupLimit .* Partial", plan(query))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        charts.track_skip_rates,
+        charts.event_lateness_profile,
+        charts.artist_play_spikes,
+        listeners.listener_year_summary,
+        ingest.history_to_events,
+    ],
+)
+def test_all_steps_together_scan_the_base_table_once(plan, query, monkeypatch):
+    steps = []
+
+    def watched(writer, path, write=DataFrameWriter.parquet):
+        steps.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    steps.append(plan(query))
+    assert len(re.findall(r"FileScan .*/sf0\.01/", "\n".join(steps))) == 1
+
+
+@pytest.mark.parametrize("hub_rows", [100, joins.HUB_ROWS])
+def test_a_repeated_lookup_shuffles_only_its_table(spark, monkeypatch, hub_rows):
+    monkeypatch.setattr(joins, "HUB_ROWS", hub_rows)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id")
+    table = spark.range(40).selectExpr("id AS key", "-id AS value")
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, joins.repeated_lookup(rows, "key") as look_up:
+        found = look_up(table).select("key", "id", "value")
+        assert rows_of(found) == rows_of(joins.lookup(rows, table, "key"))
+        assert "Exchange" not in executed_plan(found).partition("InMemoryTableScan")[0]

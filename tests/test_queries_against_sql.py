@@ -10,6 +10,7 @@ from tests.support import assert_same_table, run_sql
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+OPTIONS = {"window_close_emission": {"window_seconds": 1}}
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +23,8 @@ def results(request, spark, data_dirs):
     """The selected cases' results. Small queries mostly wait, so several are run at a time."""
 
     def run(name, tables):
-        return QUERIES[name](spark.newSession(), str(data_dirs[tables])).toArrow()
+        options = OPTIONS.get(name, {})
+        return QUERIES[name](spark.newSession(), str(data_dirs[tables]), **options).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]

@@ -17,7 +17,7 @@ from spinledger.operators.topic_health import saved_positions
 from spinledger.plans import ingest, streams, streams_sql
 from spinledger.plans.messages_sql import ARTIST_DURATION_PAIRS
 from spinledger.sources import tables
-from spinledger.sources.topics import FolderTopic
+from spinledger.sources.topics import FolderTopic, with_table_seq
 from spinledger.streaming import views
 from spinledger.streaming.archive import RawArchive
 from spinledger.streaming.history_store import HistoryStore
@@ -32,6 +32,7 @@ from spinledger.streaming.plays import (
 from spinledger.streaming.statistics import EventConsumer, GroupConsumer, ListeningStats
 from spinledger.streaming.windows import WallClockWindows, WindowReport
 from spinledger.toolkit.folders import Folder
+from spinledger.toolkit.scratch import shared_folder
 from tests import samples
 from tests.samples import NOON, message
 from tests.support import assert_same_table, records, rows_of, run_sql, wait_until
@@ -121,21 +122,75 @@ def test_a_batch_that_is_run_twice_counts_once(
     job_type(folder).catch_up(inbox.stream())
 
     expected = run_sql(getattr(streams_sql, statement), awkward_dir)
-    assert_same_table(result(job_type(folder)).toArrow(), expected)
+    assert_same_table(with_table_seq(result(job_type(folder))).toArrow(), expected)
 
 
+@pytest.mark.parametrize("live", [False, True])
 def test_an_unordered_backlog_comes_in_bounded_batches_and_gives_each_line_once(
-    folder, inbox, awkward_dir
+    folder, inbox, awkward_dir, live
 ):
     for rows in itertools.batched(samples.awkward_tables()["topic_messages"], 250):
         inbox.add(*rows)
-    job = WindowReport(folder, grace_seconds=None)
-    query = job.consume(replace(inbox.topic, batch_bytes_per_core=1))
-    query.awaitTermination()
+    job = WindowReport(folder)
+    topic = replace(inbox.topic, batch_bytes_per_core=1)
+    with running(job.consume(topic, live, from_start=True)) as query:
+        wait_until(lambda: job.settled_since or not query.isActive)
+    if live:
+        # The third batch already found that nothing was left unread.
+        assert [name.partition("_")[2] for name in job.lines.folder.names()] == ["2"]
     job.close_all()
 
-    assert len(query.recentProgress) == 3 and job.late_lines.read().isEmpty()
-    assert_same_table(job.lines.read().toArrow(), run_sql(streams_sql.REPORT_SINK, awkward_dir))
+    assert sum(batch.numInputRows > 1 for batch in query.recentProgress) == 3
+    lines = job.lines.read().select("report_line").toArrow()
+    assert_same_table(lines, run_sql(streams_sql.REPORT_SINK, awkward_dir))
+    assert job.late_lines.read().isEmpty()
+    text = b"".join(file.read_bytes() for file in Path(job.lines.folder.path).rglob("part*.txt"))
+    expected = "".join(f"{line}\n" for line in lines["report_line"].to_pylist())
+    assert sorted(text.decode().split("\n")) == sorted(expected.split("\n"))
+
+
+def test_a_name_with_a_line_break_is_still_one_record(spark, tmp_path):
+    samples.write_tables(tmp_path, topic_messages=[play(1, "two\nlines")])
+    ((line,),) = rows_of(streams.report_sink(spark, str(tmp_path)))
+    assert "two\nlines" in line and line.endswith("0.0")
+
+
+def test_a_small_batch_shuffles_only_its_own_among_a_million_artists(spark, folder):
+    def messages(first, count, artist):
+        return spark.range(first, first + count).selectExpr(
+            "id AS seq",
+            f"string({artist}) AS artist_name",
+            "'Tune' AS track_name",
+            "60000L AS duration_ms",
+            "string(NULL) AS event_time",
+            "'web' AS platform",
+        )
+
+    def shuffled_bytes():
+        store = spark.sparkContext._jsc.sc().statusStore()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executorList(True).head().totalShuffleWrite()
+
+    job = ListeningStats(folder, top_limit=3)
+    for batch_id, events in enumerate([messages(0, 10**6, "id"), messages(10**6, 10, "777 + id % 2")]):
+        before = shuffled_bytes()
+        for view in job.views:
+            view.update(events, batch_id)
+        job.conclude(events, batch_id)
+    assert shuffled_bytes() - before < 20_000
+    top = [(1, "777", 6, 6.0), (2, "778", 6, 6.0), (3, "0", 1, 1.0)]
+    assert rows_of(job.results()["top_artists"]) == top
+    assert rows_of(job.results()["totals"], "total_minutes", "total_events") == [(1_000_010,) * 2]
+
+
+def test_a_negative_limit_leaves_no_scratch_tables(spark, folder, inbox):
+    before = shared_folder(spark).names()
+    job = ListeningStats(folder, top_limit=-1)
+    for seq, artist in enumerate("AB"):
+        inbox.add(play(seq, artist))
+        job.consume(inbox.topic).awaitTermination()
+    assert rows_of(job.results()["top_artists"], "artist") == [("A",)]
+    assert shared_folder(spark).names() == before
 
 
 def test_readers_see_no_statistics_of_a_batch_that_stopped_half_way(folder, inbox):
@@ -176,31 +231,32 @@ def test_the_report_writes_each_line_once_and_keeps_late_messages(folder, inbox)
         return {"arrived_at": NOON + timedelta(seconds=seconds)}
 
     def totals(log):
-        return sorted(int(line.split("|")[1].split()[-1]) for (line,) in rows_of(log.read()))
+        lines = rows_of(log.read(), "report_line")
+        return sorted(int(line.split("|")[1].split()[-1]) for (line,) in lines)
 
     job = WindowReport(folder, grace_seconds=10)
-    for rows, lines in [
-        ([play(1, "A", 1, **at(0)), play(2, "A", 20, **at(65))], []),
-        ([play(3, "A", 2, **at(59)), play(4, "A", 40, **at(70))], [3]),
-        ([play(5, "A", 4, **at(30))], [3]),
-    ]:
+    for rows in ([play(1, "A", 1, **at(0)), play(2, "A", 20, **at(75))], [play(3, "A", 2, **at(59))]):
         inbox.add(*rows)
         job.consume(inbox.topic).awaitTermination()
-        assert totals(job.lines) == lines
-    job.close_all()
+        assert totals(job.lines) == []
+    with running(job.consume(inbox.topic, live=True)):
+        wait_until(lambda: totals(job.lines))
+        inbox.add(play(4, "A", 4, **at(30)))
+        wait_until(lambda: totals(job.late_lines))
     job.close_all()
 
-    assert (totals(job.lines), totals(job.late_lines)) == ([3, 60], [4])
-    assert rows_of(job.report(), "total_ms") == [(7,), (60,)]
+    assert (totals(job.lines), totals(job.late_lines)) == ([3, 20], [4])
+    assert rows_of(job.report(), "total_ms") == [(7,), (20,)]
 
 
 def test_a_report_batch_that_is_run_twice_writes_its_lines_once(folder, inbox):
     inbox.add(play(1, "A"), play(2, "A", arrived_at=NOON + timedelta(minutes=2)))
     with failing_after(WindowReport, "process"):
-        WindowReport(folder).consume(inbox.topic).awaitTermination()
+        WindowReport(folder).consume(inbox.topic, live=True, from_start=True).awaitTermination()
     job = WindowReport(folder)
-    job.consume(inbox.topic).awaitTermination()
-    assert (job.lines.read().count(), job.late_lines.read().count()) == (1, 0)
+    with running(job.consume(inbox.topic, live=True)):
+        wait_until(lambda: job.settled_since)
+    assert (job.lines.read().count(), job.late_lines.read().count()) == (2, 0)
 
 
 def test_a_live_report_closes_its_windows_while_the_topic_is_idle(folder, inbox):
@@ -233,7 +289,7 @@ def test_wall_clock_windows_add_up_to_each_artists_time(spark, awkward_dir):
     statement = f"""
         SELECT artist_name, sum(duration_ms)::BIGINT AS total_ms, 0::BIGINT AS repeated_windows
         FROM ({ARTIST_DURATION_PAIRS}) GROUP BY artist_name"""
-    found = streams.window_close_emission(spark, str(awkward_dir)).where("window_count >= 1")
+    found = streams.window_close_emission(spark, str(awkward_dir), 1).where("window_count >= 1")
     assert_same_table(found.drop("window_count").toArrow(), run_sql(statement, awkward_dir))
 
 

@@ -5,7 +5,8 @@ from collections import defaultdict
 from datetime import timedelta
 
 from spinledger.sources import topics
-from spinledger.sources.topics import FolderTopic, KafkaTopic
+from spinledger.sources.topics import FolderTopic, KafkaTopic, Progress
+from spinledger.streaming.statistics import ListeningStats
 from tests import samples
 from tests.samples import NOON
 from tests.support import rows_of
@@ -95,7 +96,34 @@ def test_kafka_records_become_messages_in_arrival_order(spark):
         "timestamp TIMESTAMP, headers ARRAY<STRUCT<key: STRING, value: BINARY>>",
     )
     messages = topics.from_kafka_records(records)
-    assert messages.dtypes == spark.createDataFrame([], topics.MESSAGE_SCHEMA).dtypes
+    assert messages.dtypes[1:] == spark.createDataFrame([], topics.MESSAGE_SCHEMA).dtypes[1:]
     in_order = messages.orderBy("seq").collect()
     assert [message.msg_value for message in in_order] == [b"first", b"second", b"third"]
     assert in_order[0].headers == {"row_no": "1"}
+
+
+def test_kafka_messages_of_one_millisecond_keep_a_unique_order_in_a_consumer(spark, folder):
+    offsets = [0, 118_115, 118_116, 2**21 - 1, 2**21, 2**21 + 118_115, 2**63 - 1]
+    places = [(partition, offset) for partition in (0, 1, 999_999) for offset in offsets]
+    records = spark.createDataFrame(places, "partition INT, offset BIGINT").selectExpr(
+        "*",
+        "'t' AS topic",
+        "timestamp_millis(1711929600123) AS timestamp",
+        "binary(NULL) AS key",
+        "binary(to_json(map('artist_name', partition || ' ' || offset))) AS value",
+        "CAST(NULL AS ARRAY<STRUCT<key: STRING, value: BINARY>>) AS headers",
+    )
+    job = ListeningStats(folder)
+    for batch_id, batch in enumerate([records.where("partition = 1"), records.where("partition != 1")]):
+        job.process(job.prepare(topics.from_kafka_records(batch)), batch_id)
+
+    names = [f"{partition} {offset}" for partition, offset in places]
+    assert [name for _, name in rows_of(job.results()["recent"], "pos", "artist_name")] == names[::-1]
+    assert [name for _, name in rows_of(job.results()["top_artists"], "pos", "artist")] == names[:10]
+
+
+def test_a_kafka_backlog_comes_in_bounded_batches(spark):
+    topic = KafkaTopic("broker:9092", messages_per_batch=1000)
+    assert topic.read_options(None)["maxOffsetsPerTrigger"] == "1000"
+    assert topic.has_backlog(spark, Progress(None, 992, 0, 60, 0))
+    assert not topic.has_backlog(spark, Progress(None, 500, 0, 60, 0))
