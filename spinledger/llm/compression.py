@@ -54,7 +54,9 @@ class CompressionBands:
         return float(np.interp(at, scale, lowest)), float(np.interp(at, scale, highest))
 
 
-def compression_verdicts(docs: DataFrame, rules: CompressionBands = CompressionBands()) -> DataFrame:
+def compression_verdicts(
+    docs: DataFrame, rules: CompressionBands = CompressionBands()
+) -> DataFrame:
     """Each row's `doc_id`, word counts, compression ratio and verdict, without a shuffle.
 
     `base_failed` marks a text with too few words, or too many in repeated three-word windows.

@@ -123,7 +123,7 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, int | None, float]]]:
 
 
 def fit_deobfuscator(docs: DataFrame) -> Deobfuscator:
-    """Count the character model over every whole text. Its size is fixed, however many there are."""
+    """Count the character model over every whole text. Its size does not depend on them."""
 
     def partition_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
@@ -156,7 +156,7 @@ def _runs(text: bytes) -> np.ndarray:
 
 
 def _interpolated(counts: np.ndarray) -> np.ndarray:
-    """Witten-Bell probabilities: the more kinds of symbol follow a context, the less it is trusted."""
+    """Witten-Bell probabilities: a context that many symbols follow is trusted less."""
     probabilities = np.full(_SYMBOLS, 1 / _SYMBOLS)
     for order in range(1, _ORDER + 1):
         seen = counts.reshape(-1, *[_SYMBOLS] * order).sum(axis=0)

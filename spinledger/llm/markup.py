@@ -80,7 +80,9 @@ class Page:
         self._open = [("", self.root, False, False)]
         self._open_tags, self._parts, self._link_chars = Counter(), [], 0
         pieces = _MARKUP.split(content.decode(errors="replace"))
-        for text, slash, tag, attributes in zip(pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]):
+        for text, slash, tag, attributes in zip(
+            pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]
+        ):
             self._add_text(text)
             if slash:
                 self._end(tag.lower())
@@ -142,7 +144,7 @@ class Page:
         return tag
 
     def _drop_furniture(self) -> None:
-        """A wrapper around the main text stays, even if it is a form or has a class like `has-menu`."""
+        """A wrapper around the main text stays, even a form or one of the class `has-menu`."""
         for element in self.elements[:0:-1]:
             element.holds.add(element.tag)
             element.parent.holds |= element.holds

@@ -203,9 +203,10 @@ def _picks(sizes: DataFrame, recipe: DataFrame, block_words: int, max_epochs: in
     # The leading bits of the draw cut a source of any size into ranges that are summed apart.
     bits = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
     ranged = units.withColumn(BLOCK, F.shiftright("draw", 64 - bits))
+    running = with_running(ranged, F.sum, "size", "draw", ["source"])
     middle = F.col("epoch") * F.col("source_size") + F.col("running") - F.col("size") / 2
     return (
-        lookup(with_running(ranged, F.sum, "size", "draw", ["source"]), F.broadcast(recipe), "source")
+        lookup(running, F.broadcast(recipe), "source")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .where(middle < F.col("target"))
         .select(*_UNIT, "epoch", "source_no", F.floor(middle / block_words).alias("block_no"))
@@ -226,7 +227,9 @@ def _halve(nodes: DataFrame, seed: int) -> DataFrame:
         # The one-element array makes the draw a variable, which is computed once.
         return F.transform(
             F.array(hypergeometric(one.blocks, state.total, state.draws, key)),
-            lambda n: urn(state.total - one.blocks, state.draws - n, F.array_append(state.drawn, n)),
+            lambda n: urn(
+                state.total - one.blocks, state.draws - n, F.array_append(state.drawn, n)
+            ),
         )[0]
 
     def child(first_shard: Column, shards: Column, part) -> Column:

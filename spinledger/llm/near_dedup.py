@@ -136,7 +136,9 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketch = per_row(method.sketch, "n_shingles BIGINT, digest BINARY, signature BINARY", utf8())
-    sketches = materialize(spread(docs).select("doc_id", sketch.alias("of")).select("doc_id", "of.*"))
+    sketches = materialize(
+        spread(docs).select("doc_id", sketch.alias("of")).select("doc_id", "of.*")
+    )
 
     nodes, copies = _representatives(sketches.dropna())
     members = materialize(_shared_buckets(nodes, method))
@@ -210,7 +212,9 @@ def _best_leaders(members: DataFrame, nodes: DataFrame, method: MinHash) -> Data
 
     signatures = nodes.select("node", "signature")
     pairs = members.where(F.col("node") != F.col("leader")).select("node", "leader").distinct()
-    pairs = lookup(lookup(pairs, signatures, "node"), signatures.toDF("leader", "leading"), "leader")
+    pairs = lookup(
+        lookup(pairs, signatures, "node"), signatures.toDF("leader", "leading"), "leader"
+    )
     best = (
         pairs.select("node", "leader", agreement("signature", "leading").alias("matches"))
         .groupBy("node")
@@ -265,7 +269,9 @@ def _remaining_pairs(
         .withColumns({"tile_a": F.least(tile, other), "tile_b": F.greatest(tile, other)})
         .select(*_CELL, "node", "component", "tile", "n_shingles", "signature")
         .groupBy(*_CELL)
-        .applyInArrow(search, f"{_CELL_SCHEMA}, node BIGINT, component BIGINT, partners ARRAY<BIGINT>")
+        .applyInArrow(
+            search, f"{_CELL_SCHEMA}, node BIGINT, component BIGINT, partners ARRAY<BIGINT>"
+        )
     )
 
 

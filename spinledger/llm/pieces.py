@@ -47,7 +47,7 @@ class PieceCodec:
         shared = spark.sparkContext.broadcast({"file": path.read_bytes()})
 
         def model() -> PieceModel:
-            """A worker keeps the broadcast value between tasks, and with it what the model learns."""
+            """A worker keeps the broadcast value between tasks, and so the model's memory."""
             if "model" not in shared.value:
                 shared.value["model"] = PieceModel(shared.value["file"])
             return shared.value["model"]
@@ -91,9 +91,10 @@ class PieceCodec:
 
 
 def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:
-    """Each row's `(doc_id, ids, round_trip, n_tokens)`, in the order given. Null counts as empty."""
+    """Each row's `(doc_id, ids, round_trip, n_tokens)`, in order. Null counts as empty."""
     encoded = docs.select("doc_id", codec.encode_checked(text_or_empty()).alias("encoded"))
-    return encoded.select("doc_id", "encoded.*").withColumn("n_tokens", F.size("ids").cast("bigint"))
+    n_tokens = F.size("encoded.ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "encoded.*", n_tokens)
 
 
 class PieceModel:
@@ -135,7 +136,9 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        normalized = pa.array([self.processor.normalize(text.as_py() or "") for text in texts], "str")
+        normalized = pa.array(
+            [self.processor.normalize(text.as_py() or "") for text in texts], "str"
+        )
         if not self.spans_words:
             cut = pc.replace_substring(normalized, SPACE, f" {SPACE}")
             normalized = pc.replace_substring(cut, f"{SPACE} ", SPACE)
@@ -238,7 +241,8 @@ class PieceModel:
         missing = np.flatnonzero(answers >> 1 != pairs)
         if len(missing):
             new, index = np.unique(pairs[missing], return_inverse=True)
-            worked_out = 2 * new + [self._merges_to(*divmod(n, len(self.names))) for n in new.tolist()]
+            apart = [self._merges_to(*divmod(pair, len(self.names))) for pair in new.tolist()]
+            worked_out = 2 * new + apart
             self._memo[new % _MEMO_SLOTS], answers[missing] = worked_out, worked_out[index]
         return (answers & 1).astype(bool)
 

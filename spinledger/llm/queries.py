@@ -69,7 +69,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that differ only in the case of A to Z, and the one to keep."""
+    """Each document's group of texts that differ only in the case of A to Z, and its keeper."""
     index = DuplicateIndex(table_path(data_dir, "documents"), scratch_folder(spark, "duplicates"))
     index.catch_up()
     return index.decisions().select(

@@ -19,7 +19,8 @@ WITH split AS (
     FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS three
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS three
     FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)),
 repeated AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words

@@ -110,7 +110,7 @@ def scan_secrets(
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """`(digest, repositories, owners)`, reduced in steps so that a ubiquitous value stays spread."""
+    """`(digest, repositories, owners)`, reduced in steps so that a common value stays spread."""
     return (
         candidates.select("digest", "owner", "repo")
         .distinct()

@@ -54,12 +54,15 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         .where(F.col("pages") >= min_share * F.col("count"))
         .drop("count")
     )
-    orders = per_row(class_orders, "ARRAY<STRUCT<vector: BIGINT, order: BIGINT>>", "sequence", "own")
+    orders = per_row(
+        class_orders, "ARRAY<STRUCT<vector: BIGINT, order: BIGINT>>", "sequence", "own"
+    )
+    has_one_order = (F.count("order") == F.count("*")) & (F.min("order") == F.max("order"))
     valid = (
         lookup(skeletons, _by_host(frequent, "vector", "pages"), "host", "inner")
         .select("host", F.inline(orders))
         .groupBy("host", "vector")
-        .agg(((F.count("order") == F.count("*")) & (F.min("order") == F.max("order"))).alias("valid"))
+        .agg(has_one_order.alias("valid"))
         .where("valid")
     )
     templates = materialize(frequent.join(valid, ["host", "vector"], "semi"))
@@ -86,7 +89,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def class_orders(sequence: list[int], members: list[dict]) -> list[tuple[int, int | None]]:
-    """For each class on a page, a hash of the order of its tokens, or null if it is not valid there.
+    """For each class on a page, a hash of the order of its tokens, or null if invalid there.
 
     Text alone is no class: a passage that many articles share is not markup. Of two classes that
     cross, the one on fewer pages is at fault.
@@ -108,7 +111,7 @@ def class_orders(sequence: list[int], members: list[dict]) -> list[tuple[int, in
 
 
 def _crossing(classes: list[int], sizes: Counter) -> tuple[int, int] | None:
-    """The first class that goes on while another, begun within it, is unfinished; and that other."""
+    """The first class that goes on while another, begun within it, is open; and that other."""
     nesting, progress = [], Counter()
     for vector in classes:
         if not progress[vector]:
@@ -158,7 +161,8 @@ def _main_text(content: bytes, members: list[dict] | None) -> str:
         if element.parent in inside:
             inside.add(element)
     # If even the fullest slot is mostly fixed, the host's pages are copies of one article.
-    are_copies = slot.token in template and 2 * fixed_chars[slot] > template[slot.token]["mean_chars"]
+    usual = template.get(slot.token)
+    are_copies = usual is not None and 2 * fixed_chars[slot] > usual["mean_chars"]
     return "\n".join(
         block.text
         for block in page.blocks

@@ -26,7 +26,7 @@ _FITTING_STEPS = 600
 
 
 class Cues:
-    """Beginnings of words, with the confidence in each. One that ends in a space is a whole word."""
+    """Beginnings of words, with the confidence in each. A whole word ends in a space."""
 
     def __init__(self, confidence: dict[str, float]):
         self.names, self.confidence = list(confidence), list(confidence.values())
@@ -83,20 +83,24 @@ def fit_toxicity_model(
     ratio that makes a cue. Without examples every text scores 0.5.
     """
     deobfuscator = fit_deobfuscator(docs)
-    words = per_row(lambda text: sorted(_restored_words(deobfuscator, text)), "ARRAY<STRING>", utf8())
+    words = per_row(
+        lambda text: sorted(_restored_words(deobfuscator, text)), "ARRAY<STRING>", utf8()
+    )
     sampled = labelled_examples(docs, labels, words, max_examples)
     examples, totals = materialize_and_measure(
         sampled.distinct().withColumn("example", F.xxhash64("label", "features")),
         count=F.count("*"),
         toxic=F.count_if(F.col("label") == 1),
-        toxic_share=F.try_divide(F.sum(F.size("features") * F.col("label")), F.sum(F.size("features"))),
+        toxic_share=F.expr("try_divide(sum(size(features) * label), sum(size(features)))"),
     )
     cues = _find_cues(examples, totals["toxic_share"] or 0.0, max_cues, min_evidence)
     densities = per_row(cues.densities, "ARRAY<STRUCT<cue: INT, density: DOUBLE>>", "features")
     entries = examples.select("example", "label", F.inline(densities)).toArrow()
     release(sampled, examples)
     columns = entries.sort_by([("example", "ascending"), ("cue", "ascending")]).columns
-    weights, bias = _fit_logistic(*[c.to_numpy() for c in columns], len(cues.names), totals, penalty)
+    weights, bias = _fit_logistic(
+        *[c.to_numpy() for c in columns], len(cues.names), totals, penalty
+    )
     return ToxicityModel(deobfuscator, cues, weights, bias)
 
 

@@ -26,9 +26,13 @@ def test_word_counts_equal_their_statement(spark, corpus_dir):
 
 
 def test_the_bands_reject_no_good_sample_document(spark, sample_dir):
-    good = {doc_id for doc_id, quality in stored(sample_dir, "labels", "doc_id", "quality") if quality}
+    good = {
+        doc_id for doc_id, quality in stored(sample_dir, "labels", "doc_id", "quality") if quality
+    }
     verdicts = queries.compression_quality(spark, str(sample_dir))
-    assert good.isdisjoint(row.doc_id for row in verdicts.where("NOT (kept OR base_failed)").collect())
+    assert good.isdisjoint(
+        row.doc_id for row in verdicts.where("NOT (kept OR base_failed)").collect()
+    )
 
 
 def test_each_kind_of_junk_has_its_reason(spark):
@@ -40,7 +44,9 @@ def test_each_kind_of_junk_has_its_reason(spark):
         (noise(200), "incompressible"),
         (numbered(200) + " " + noise(300), "bad_chunks"),
     ]
-    verdicts = compression_verdicts(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    verdicts = compression_verdicts(
+        documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    )
     expected = [(n, reason, reason is None) for n, (_, reason) in enumerate(cases)]
     assert rows_of(verdicts, "doc_id", "reason", "kept") == expected
 

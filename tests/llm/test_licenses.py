@@ -18,7 +18,8 @@ SOURCE = " * 1. Redistributions of source code must retain the above copyright\n
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
 ENDORSEMENT = """ * 3. No name may be used to endorse or promote products derived from this
  *    software without specific prior written permission. */"""
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software.
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software.
 
 The above copyright notice and this permission notice shall be included in all copies."""
 GPL = """# This program is free software; you can redistribute it and/or modify
@@ -33,7 +34,9 @@ NOTICES = {
     GPL.format("", 2): (["GPL-2.0"], "copyleft"),
     GPL.format("Lesser ", 2.1): (["LGPL-2.1"], "weak_copyleft"),
     GPL.format("Affero ", 3): (["AGPL-3.0"], "copyleft"),
-    "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "It is subject to the terms of the Mozilla Public License, v. 2.0.": (
+        ["MPL-2.0"], "weak_copyleft"
+    ),
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
     "RELEASED UNDER THE MIT LICENCE": (["MIT"], "permissive"),
     "Distributed under Apache 2.0": (["Apache-2.0"], "permissive"),

@@ -30,7 +30,9 @@ def assert_follows_targets(report):
     by_source = defaultdict(list)
     for row in report:
         by_source[row["source"]].append(row)
-    targets = reshared_targets({s: sum(row["size"] for row in rows) for s, rows in by_source.items()})
+    targets = reshared_targets(
+        {s: sum(row["size"] for row in rows) for s, rows in by_source.items()}
+    )
     for source, rows in by_source.items():
         assert [row["target"] for row in rows] == pytest.approx([targets[source]] * len(rows))
         largest = max(row["size"] for row in rows)
@@ -84,7 +86,9 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 
 def test_the_tree_deals_out_every_block_once_and_as_a_shuffle_would(spark):
     quotas, shards = {1: 9000, 2: 1, 3: 0, 4: 3006}, 300
-    split = split_quotas(spark.createDataFrame(quotas.items(), "source_no INT, quota BIGINT"), shards)
+    split = split_quotas(
+        spark.createDataFrame(quotas.items(), "source_no INT, quota BIGINT"), shards
+    )
     assert not re.search("Python|Pandas|Arrow", executed_plan(split))
     slots, totals, of_first = defaultdict(list), Counter(), Counter()
     for shard, source_no, first, blocks in rows_of(split):

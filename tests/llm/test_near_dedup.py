@@ -15,7 +15,8 @@ from tests.support import rows_of
 def all_pairs_groups(rows, width):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        starts = range(max(len(words) - width, 0) + 1)
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     group = {doc_id: doc_id for doc_id in sets}
@@ -43,10 +44,14 @@ def test_the_sample_groups_equal_those_of_all_pairs(spark, corpus_dir):
 def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
     draw, base = random.Random(0), prose(1, 100)
     texts = [edited(base, draw.choice([1, 2, 2, 3]), draw) for _ in range(150)]
-    texts += itertools.accumulate(range(40), lambda text, _: edited(text, 2, draw), initial=prose(2))
+    texts += itertools.accumulate(
+        range(40), lambda text, _: edited(text, 2, draw), initial=prose(2)
+    )
     texts += [f"{prose(3, 70)} {prose(100 + n, 5 + n)}" for n in range(40)] + [prose(4)] * 30
     # Eight of ten shingles are exactly at the threshold, and eight of eleven are not.
-    texts += [" ".join(f"{x}{n}" for n in range(words)) for x, words in zip("aabb", (12, 14, 12, 15))]
+    texts += [
+        " ".join(f"{x}{n}" for n in range(words)) for x, words in zip("aabb", (12, 14, 12, 15))
+    ]
     draw.shuffle(texts)
     rows = list(enumerate(texts))
 
@@ -73,7 +78,9 @@ def test_rows_without_words_or_ids_stay_and_repeated_ids_share_a_verdict(spark):
     one, two = prose(1), prose(2)
     rows = [(1, one), (1, one), (2, one + " more"), (2, two), (3, two + " more")]
     docs = documents(spark, [*rows, (None, one), (7, None), (8, ""), (9, " ")])
-    assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("(doc_id IN (2, 3)) IS NOT TRUE"))
+    assert rows_of(drop_near_duplicates(docs)) == rows_of(
+        docs.where("(doc_id IN (2, 3)) IS NOT TRUE")
+    )
 
 
 def test_an_empty_table_has_no_groups(spark):

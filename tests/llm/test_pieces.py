@@ -41,7 +41,9 @@ def unigram_model():
 @given(strategies.text("ab\0🌙", min_size=1, max_size=200), strategies.integers(1, 60))
 def test_suffixes_are_sorted_to_the_given_depth(text, depth):
     order = suffix_array(np.array([ord(character) for character in text]), depth)
-    assert [text[at : at + depth] for at in order] == sorted(text[at:][:depth] for at in range(len(text)))
+    assert [text[at : at + depth] for at in order] == sorted(
+        text[at:][:depth] for at in range(len(text))
+    )
 
 
 @examples
@@ -86,5 +88,7 @@ def test_columns_decode_to_what_was_encoded(spark):
 def test_control_unknown_and_broken_ids_decode_as_in_the_library(model):
     word, half_a_letter = model.processor.encode("word"), model.processor.piece_to_id("<0xC3>")
     given_ids = pa.array([[1, *word, 2], [1], [half_a_letter, *word], [*word, None, -1, 10**6]])
-    expected = model.processor.decode([[1, *word, 2], [1], [half_a_letter, *word], [*word, 0, 0, 0]])
+    expected = model.processor.decode(
+        [[1, *word, 2], [1], [half_a_letter, *word], [*word, 0, 0, 0]]
+    )
     assert model.decode(given_ids).to_pylist() == expected

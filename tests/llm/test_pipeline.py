@@ -18,7 +18,9 @@ def data_dir(spark, test_data, tmp_path_factory):
     folder, sample = tmp_path_factory.mktemp("pipeline"), str(test_data / "sf0.001")
     docs = with_clashing(read_table(spark, sample, "documents"))
     odd = [(1000 + doc_id, text, source) for doc_id, text, source in ODD_ROWS] + [(None, "No id.")]
-    near = docs.where("n_chars > 2000").selectExpr("doc_id + 2000 AS doc_id", "text || ' x' AS text")
+    near = docs.where("n_chars > 2000").selectExpr(
+        "doc_id + 2000 AS doc_id", "text || ' x' AS text"
+    )
     for more in (docs.where("doc_id < 20"), near, documents(spark, odd)):
         docs = docs.unionByName(more, allowMissingColumns=True)
     docs.coalesce(2).write.parquet(str(folder / "documents.parquet"))
@@ -43,7 +45,9 @@ def test_each_stage_acts_on_all_that_the_last_one_kept(spark, data_dir, monkeypa
     _, good, distinct, dissimilar, mixed = given
 
     labels = stored(data_dir, "labels", "doc_id", "quality")
-    assert sum(quality == (doc_id in dict(good)) for doc_id, quality in labels) >= 0.95 * len(labels)
+    assert sum(
+        quality == (doc_id in dict(good)) for doc_id, quality in labels
+    ) >= 0.95 * len(labels)
     last_of_each = {(text or "").encode().lower(): (doc_id, text) for doc_id, text in good}
     assert Counter(distinct) == Counter(last_of_each.values()) and len(distinct) < len(good)
     groups = all_pairs_groups([row for row in distinct if row[0] is not None], 5)

@@ -47,7 +47,8 @@ def test_sums_over_partitions_solve_the_ridge_problem_of_all_examples(spark):
 
 def test_without_examples_nothing_is_decided(spark):
     model = fit_quality_model(documents(spark, []), spark.createDataFrame([(1, 1)], LABELS))
-    assert {score for (score,) in documents(spark, ODD_ROWS).select(model.score()).collect()} == {0.5}
+    scores = documents(spark, ODD_ROWS).select(model.score()).collect()
+    assert {score for (score,) in scores} == {0.5}
 
 
 def test_held_out_sample_documents_are_told_apart(spark, sample_dir):

@@ -10,7 +10,12 @@ from spinledger.llm.secret_scan import scan_secrets
 from tests.llm.corpus import ODD_ROWS, documents, stored, write_documents
 
 BASE = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        8,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 ]
@@ -31,7 +36,20 @@ def base_spans(text):
 
 
 def test_base_spans_equal_a_plain_search_and_always_stay(spark, corpus_dir, tmp_path):
-    parts = ["TOKEN", "api_key", "ſecret", "secret", "=", ": ", "'", "AKIA", "0" * 9, "ab12" * 4, "🌙", " "]
+    parts = [
+        "TOKEN",
+        "api_key",
+        "ſecret",
+        "secret",
+        "=",
+        ": ",
+        "'",
+        "AKIA",
+        "0" * 9,
+        "ab12" * 4,
+        "🌙",
+        " ",
+    ]
     draw = random.Random(0)
     rows = stored(corpus_dir, "documents", "doc_id", "text")
     rows += [(-number, "".join(draw.choices(parts, k=60))) for number in range(10, 400)]

@@ -17,7 +17,9 @@ def sentence(seed, words=25):
 
 
 def article(number):
-    return [sentence(10 * number + part, 3 if number == 0 else 60) for part in range(2 + number % 3)]
+    return [
+        sentence(10 * number + part, 3 if number == 0 else 60) for part in range(2 + number % 3)
+    ]
 
 
 def paragraphs(lines):
@@ -46,7 +48,8 @@ SINGLE_PAGES = {
     "just 1 < 2 text": "just 1 < 2 text",
     "<P title='a>b'>A&amp;B &#233;\n\t<B>c</b>d<br>e</i></div><p>cut <a href=": "A&B é cd\ne\ncut",
     "<script>'<p>x'</script><!-- <p>y --><style>p{}</style><p>z<script>never closed": "z",
-    '<div class="has-sidebar"><header>Site</header><main><article><header><h1>Title</h1>By me</header>'
+    '<div class="has-sidebar"><header>Site</header><main>'
+    '<article><header><h1>Title</h1>By me</header>'
     '<p>One <a href="/">link</a><span class="ad">Buy</span></p><aside>Aside</aside><p hidden>No</p>'
     '<ul><li>Two<li><a href="/">Next</a></ul><form><p>Mail</p></form><p>Two</p>'
     '<section id="comments"><article><p>First!</p></article></section></article></main></div>': (

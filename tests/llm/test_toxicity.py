@@ -1,4 +1,4 @@
-"""Deobfuscation and toxicity scores. The insults and their disguises are made up for these tests."""
+"""Deobfuscation and toxicity scores. The disguised insults are made up for these tests."""
 
 import itertools
 import shutil
@@ -77,7 +77,9 @@ def test_disguised_insults_score_as_the_plain_ones(spark, model):
 
 
 def test_odd_and_repeated_rows_are_clean(spark, model):
-    scores = documents(spark, ODD_ROWS * 2 + [(None, "a1" * 20_000)]).select(model.score()).collect()
+    scores = documents(
+        spark, ODD_ROWS * 2 + [(None, "a1" * 20_000)]
+    ).select(model.score()).collect()
     assert len(scores) == 21 and all(0 <= score < 0.1 for (score,) in scores)
 
 
@@ -90,7 +92,9 @@ def test_held_out_sample_documents_are_told_apart_without_their_labels(spark, sa
     labels = dict(stored(sample_dir, "labels", "doc_id", "toxic"))
     held_out = {doc_id for doc_id in labels if zlib.crc32(b"%d" % doc_id) % 5 == 0}
     misleading = [label ^ (doc_id in held_out) for doc_id, label in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "toxic": misleading}), tmp_path / "labels.parquet")
+    pq.write_table(
+        pa.table({"doc_id": list(labels), "toxic": misleading}), tmp_path / "labels.parquet"
+    )
     shutil.copy(sample_dir / "documents.parquet", tmp_path)
 
     scored = queries.toxicity_scores(spark, str(tmp_path)).where("held_out").collect()
