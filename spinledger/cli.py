@@ -110,7 +110,9 @@ def _system(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load archived plays into the tables of plays, artists and tracks."""
-    PlayWarehouse(Folder(spark, args.output)).load(spark.read.schema(PLAY_EVENTS).parquet(args.input))
+    PlayWarehouse(Folder(spark, args.output)).load(
+        spark.read.schema(PLAY_EVENTS).parquet(args.input)
+    )
 
 
 def _plays(spark: SparkSession, args: argparse.Namespace) -> None:

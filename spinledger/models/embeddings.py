@@ -80,7 +80,7 @@ def dot(left: Column, right: Column) -> Column:
 
 
 def _blend(offered: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """Each track's next vector from the `embedding`s that its edges offer, and the table it reads."""
+    """Each track's next vector from those that its edges offer, and the table it reads."""
     mean_neighbour = _array(size, "sum(total[{i}]) / sum(contexts)")
     tracks, found = materialize_and_measure(
         offered.groupBy(F.col("source").alias("target"), F.col("source.artist")).agg(

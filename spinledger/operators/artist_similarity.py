@@ -52,7 +52,9 @@ def similar_artists(
     )
 
 
-def _broad_accounts(audience: DataFrame, broad_from: int, always_from: int) -> tuple[DataFrame, int]:
+def _broad_accounts(
+    audience: DataFrame, broad_from: int, always_from: int
+) -> tuple[DataFrame, int]:
     """Each such account's `bit`, from 0 for the broadest, and the words that a mask needs."""
     breadths = audience.groupBy("listener_id").count().where(F.col("count") > broad_from)
     bits, found = materialize_and_measure(
@@ -77,7 +79,9 @@ def _without_broad_accounts(
         .groupBy("artist", "listeners")
         .agg(F.array(*mask).alias("mask"))
     )
-    ordinary = lookup(lookup(audience, bits, "listener_id", "anti"), masks.drop("listeners"), "artist")
+    ordinary = lookup(
+        lookup(audience, bits, "listener_id", "anti"), masks.drop("listeners"), "artist"
+    )
     no_mask = F.array_repeat(F.lit(0).cast("bigint"), words)
     return ordinary.withColumn("mask", F.coalesce("mask", no_mask)), masks
 
@@ -104,7 +108,9 @@ def _overlaps_with_ordinary_listeners(
     return pairs.select(directions, "both_audiences", "shared")
 
 
-def _best_overlaps_of_masks(masks: DataFrame, words: int, limit: int, least_shared: int) -> DataFrame:
+def _best_overlaps_of_masks(
+    masks: DataFrame, words: int, limit: int, least_shared: int
+) -> DataFrame:
     """The only pairs that can make a list by sharing broad accounts and nobody else.
 
     At a given overlap a smaller audience is the more similar one. So for each mask and overlap

@@ -130,7 +130,9 @@ def artist_play_spikes(
     The first `days` dates of the data have no full period behind them and never qualify.
     """
     dated = events.withColumn("arrival_date", utc_date(F.col("arrived_at")))
-    daily = materialize(dated.groupBy("arrival_date", "artist_name").agg(F.count("*").alias("plays")))
+    daily = materialize(
+        dated.groupBy("arrival_date", "artist_name").agg(F.count("*").alias("plays"))
+    )
     first_date = daily.select(F.min("arrival_date")).scalar()
     by_date = Window.partitionBy("artist_name").orderBy(F.unix_date("arrival_date"))
     days_before = by_date.rangeBetween(-days, -1)

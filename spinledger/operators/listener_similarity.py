@@ -84,7 +84,9 @@ def _candidates(contents: DataFrame, threshold: float, libraries: int) -> DataFr
             "library",
             "size",
             "owners",
-            F.xxhash64(*[value(F.col("band") * width + row) for row in range(width)]).alias("bucket"),
+            F.xxhash64(
+                *[value(F.col("band") * width + row) for row in range(width)]
+            ).alias("bucket"),
         )
     )
     # Nearly all buckets hold a single library.

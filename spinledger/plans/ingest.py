@@ -229,7 +229,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upload_groups(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    """The cells of all uploads, read where they lie, one of the table's files per core at a time."""
+    """The cells of all uploads, read where they lie, one stored file per core at a time."""
     files = sorted(map(unquote, tables.history_files(spark, data_dir).inputFiles()))
     for group in batched(files, spark.sparkContext.defaultParallelism):
         yield read_uploads(spread(spark.read.schema(tables.HISTORY_FILES).parquet(*group)))

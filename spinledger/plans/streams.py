@@ -67,10 +67,7 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_close_emission(
     spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """Emit wall-clock windows as they close, and sum up per artist what was emitted.
-
-    It has to wait for its last window to end, so a backfill does well to ask for short ones.
-    """
+    """Emit wall-clock windows as they close, and sum up per artist what was emitted."""
     job = WallClockWindows(scratch_folder(spark, "wall-clock"), window_seconds)
     job.drain(_stored_topic(spark, data_dir))
     return (
@@ -86,6 +83,11 @@ def window_close_emission(
     )
 
 
+def window_close_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`window_close_emission` with windows of a second, so as not to wait a minute for the last."""
+    return window_close_emission(spark, data_dir, window_seconds=1)
+
+
 def listening_stats_job(
     spark: SparkSession, data_dir: str, top_limit: int = TOP_ARTISTS
 ) -> DataFrame:

@@ -47,7 +47,7 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
-    """Each block's `text`, cut at line feeds outside quotes. Number 0 continues an earlier block."""
+    """Each block's `text`, cut at line feeds outside quotes. Number 0 continues the last one."""
     line = F.col("line")
     closes = line.contains('"') & line.rlike(_HAS_CLOSING_QUOTE)
     lines = lines.withColumns({"closes": closes, "line_no": F.monotonically_increasing_id()})
@@ -100,7 +100,9 @@ def _carried(lines: DataFrame) -> DataFrame:
         )
         .withColumn("closed_later", _any_later("closes", in_file))
         .withColumn("ends_inside", _ends_inside(in_file, F.lit(False)) & F.col("closed_later"))
-        .select(*_BLOCK, "closed_later", F.lag("ends_inside", 1, False).over(in_file).alias("carried"))
+        .select(
+            *_BLOCK, "closed_later", F.lag("ends_inside", 1, False).over(in_file).alias("carried")
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""The table of uploads as input for ingest: as cells, or as files for a job that watches a folder."""
+"""The table of uploads as input for ingest: as cells, or as files in a watched folder."""
 
 from collections.abc import Sequence
 

@@ -107,8 +107,12 @@ class ListeningStats(EventConsumer):
         contenders, addends = self._carried_on(decode.usable(batch), batch_id)
         limit = F.lit(self.top_limit).cast("bigint").alias("top_limit")
         results = {
-            "top_artists": dashboard.top_artists(contenders, self.top_limit, "total_ms", "first_seq"),
-            "totals": dashboard.listening_totals(addends, F.sum("total_ms").alias("total_ms"), limit),
+            "top_artists": dashboard.top_artists(
+                contenders, self.top_limit, "total_ms", "first_seq"
+            ),
+            "totals": dashboard.listening_totals(
+                addends, F.sum("total_ms").alias("total_ms"), limit
+            ),
             "activity": dashboard.latest_activity(self.hours.read()),
             "recent": self.buffer.read().where(F.col("pos") <= dashboard.RECENT_EVENTS),
         }

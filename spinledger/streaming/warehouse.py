@@ -1,4 +1,4 @@
-"""A table of plays with catalogues of artists and tracks, whose ids stay stable for reporting tools.
+"""A table of plays with catalogues of artists and tracks whose ids stay stable.
 
 Each load adds one folder with its new artists, tracks and plays, which appears whole or not at
 all. So no reader sees a play without its artist and track, and a load that stops can be rerun.

@@ -56,9 +56,10 @@ class ReportLines:
     def read(self) -> DataFrame:
         """One row for each line written: its window's end, artist and total, and the line."""
         spark, schema = self.folder.spark, "ends_at BIGINT, artist_name STRING, total_ms BIGINT"
-        reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        rows = reader.parquet(self.folder.path) if self.folder.exists() else empty_table(spark, schema)
-        return rows.select("*", _line())
+        if not self.folder.exists():
+            return empty_table(spark, schema).select("*", _line())
+        reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
+        return reader.parquet(self.folder.path, recursiveFileLookup=True).select("*", _line())
 
 
 class WindowReport(BatchwiseJob):

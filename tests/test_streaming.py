@@ -172,7 +172,9 @@ def test_a_small_batch_shuffles_only_its_own_among_a_million_artists(spark, fold
         return store.executorList(True).head().totalShuffleWrite()
 
     job = ListeningStats(folder, top_limit=3)
-    for batch_id, events in enumerate([messages(0, 10**6, "id"), messages(10**6, 10, "777 + id % 2")]):
+    for batch_id, events in enumerate(
+        [messages(0, 10**6, "id"), messages(10**6, 10, "777 + id % 2")]
+    ):
         before = shuffled_bytes()
         for view in job.views:
             view.update(events, batch_id)
@@ -235,7 +237,9 @@ def test_the_report_writes_each_line_once_and_keeps_late_messages(folder, inbox)
         return sorted(int(line.split("|")[1].split()[-1]) for (line,) in lines)
 
     job = WindowReport(folder, grace_seconds=10)
-    for rows in ([play(1, "A", 1, **at(0)), play(2, "A", 20, **at(75))], [play(3, "A", 2, **at(59))]):
+    for rows in (
+        [play(1, "A", 1, **at(0)), play(2, "A", 20, **at(75))], [play(3, "A", 2, **at(59))]
+    ):
         inbox.add(*rows)
         job.consume(inbox.topic).awaitTermination()
         assert totals(job.lines) == []

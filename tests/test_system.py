@@ -91,7 +91,9 @@ def test_warehouse_ids_outlast_later_stopped_and_repeated_loads(spark, folder):
 
     assert [table.count() for table in store.tables().values()] == [3, 3, 4]
     assert rows_of(store.named_plays(), "seq", "artist_id", "track_id")[2:] == first
-    assert rows_of(store.named_plays(), "seq", "track_first_seq") == [(1, 1), (2, 2), (5, 1), (6, 6)]
+    assert rows_of(store.named_plays(), "seq", "track_first_seq") == [
+        (1, 1), (2, 2), (5, 1), (6, 6)
+    ]
 
 
 @pytest.mark.parametrize("extra_us", [0, 1])
@@ -99,7 +101,9 @@ def test_an_outage_is_a_silence_of_over_five_minutes(spark, tmp_path, extra_us):
     arrivals = [("a", 0, 0), ("a", 0, 1), ("a", 5, 0), ("b", 9, 0)]
     arrivals += [("a", 10, extra_us), ("a", 15, 0), ("a", 15, extra_us)]
     rows = [
-        message(seq, b"", topic=topic, arrived_at=NOON + timedelta(minutes=minutes, microseconds=us))
+        message(
+            seq, b"", topic=topic, arrived_at=NOON + timedelta(minutes=minutes, microseconds=us)
+        )
         for seq, (topic, minutes, us) in enumerate(arrivals)
     ]
     found = messages.topic_outages(spark, str(samples.write_tables(tmp_path, topic_messages=rows)))

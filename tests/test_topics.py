@@ -114,12 +114,15 @@ def test_kafka_messages_of_one_millisecond_keep_a_unique_order_in_a_consumer(spa
         "CAST(NULL AS ARRAY<STRUCT<key: STRING, value: BINARY>>) AS headers",
     )
     job = ListeningStats(folder)
-    for batch_id, batch in enumerate([records.where("partition = 1"), records.where("partition != 1")]):
+    for batch_id, batch in enumerate(
+        [records.where("partition = 1"), records.where("partition != 1")]
+    ):
         job.process(job.prepare(topics.from_kafka_records(batch)), batch_id)
 
     names = [f"{partition} {offset}" for partition, offset in places]
-    assert [name for _, name in rows_of(job.results()["recent"], "pos", "artist_name")] == names[::-1]
-    assert [name for _, name in rows_of(job.results()["top_artists"], "pos", "artist")] == names[:10]
+    results = job.results()
+    assert [name for _, name in rows_of(results["recent"], "pos", "artist_name")] == names[::-1]
+    assert [name for _, name in rows_of(results["top_artists"], "pos", "artist")] == names[:10]
 
 
 def test_a_kafka_backlog_comes_in_bounded_batches(spark):
