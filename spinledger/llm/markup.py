@@ -48,13 +48,12 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. `chars` is the prose in it, without links and furniture."""
+    """A block-level element. `holds` has its own tag and those of all elements within it."""
 
     tag: str
     token: int
     parent: "Element | None" = None
     is_furniture: bool = False
-    chars: int = 0
     holds: set[str] = field(default_factory=set)
 
 
@@ -95,6 +94,15 @@ class Page:
         self.tokens.append(CLOSES)
         self._drop_furniture()
 
+    def chars_of(self, blocks: list[Block]) -> Counter[Element]:
+        """How much of the text of some blocks lies in each element, at any depth."""
+        chars = Counter()
+        for block in blocks:
+            chars[block.parent] += block.chars
+        for element in self.elements[:0:-1]:
+            chars[element.parent] += chars[element]
+        return chars
+
     def _add_text(self, text: str) -> None:
         _, _, is_hidden, is_link = self._open[-1]
         if text and not is_hidden:
@@ -148,9 +156,11 @@ class Page:
         for element in self.elements[:0:-1]:
             element.holds.add(element.tag)
             element.parent.holds |= element.holds
+        chars = self.chars_of(self.blocks)
         for element in self.elements[1:]:
+            has_article = "article" in element.holds or 2 * chars[element] > chars[self.root]
             is_wrapper = element.tag in CONTAINER_TAGS and (
-                "main" in element.holds or {"h1", "article"} <= element.holds
+                "main" in element.holds or ("h1" in element.holds and has_article)
             )
             own = element.is_furniture and not is_wrapper
             element.is_furniture = own or element.parent.is_furniture
@@ -159,8 +169,6 @@ class Page:
                     element.parent, element.is_furniture = article, article.is_furniture
         self.elements = [element for element in self.elements if not element.is_furniture]
         self.blocks = [block for block in self.blocks if not block.parent.is_furniture]
-        for part in self.blocks + self.elements[:0:-1]:
-            part.parent.chars += part.chars
 
 
 def _token(parent: Element, name: str) -> int:

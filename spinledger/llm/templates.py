@@ -24,7 +24,10 @@ from spinledger.toolkit.scratch import materialize, materialize_and_measure, rel
 _SKELETON = "sequence ARRAY<BIGINT>, tokens ARRAY<STRUCT<token: BIGINT, count: INT, chars: BIGINT>>"
 # What one token of a template takes in a join's hash table.
 _TOKEN_BYTES = 64
-_MAIN_TAGS = frozenset({"article", "h1", "main"})
+# In the search for the article, a container with one of these tags weighs more than its text.
+_MAIN_TAGS, _MAIN_WEIGHT = frozenset({"article", "h1", "main"}), 4
+# Fixed text weighs just enough to decide where there is no other.
+_FIXED_TEXT_WEIGHT = 0.01
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
@@ -139,19 +142,14 @@ def _by_host(tokens: DataFrame, *fields: str) -> DataFrame:
 
 def _skeleton(content: bytes) -> tuple[list[int], list[tuple[int, int, int]]]:
     page, chars = Page(content), Counter()
-    for element in page.elements:
-        chars[element.token] += element.chars
+    for element, count in page.chars_of(page.blocks).items():
+        chars[element.token] += count
     return page.tokens, [(token, n, chars[token]) for token, n in Counter(page.tokens).items()]
 
 
 def _main_text(content: bytes, members: list[dict] | None) -> str:
     page, template = Page(content), {member["token"]: member for member in members or ()}
-    fixed_chars = Counter()
-    for block in page.blocks:
-        fixed_chars[block.parent] += block.chars * (block.token in template)
-    for element in page.elements[:0:-1]:
-        fixed_chars[element.parent] += fixed_chars[element]
-
+    fixed_chars = page.chars_of([block for block in page.blocks if block.token in template])
     slot = _fullest_slot(page, template, fixed_chars)
     inside = {slot}
     if "h1" not in slot.holds:
@@ -179,15 +177,16 @@ def _fullest_slot(page: Page, template: dict[int, dict], fixed_chars: Counter) -
     where the host's long ones are. A container that repeats is one record of a list, such as a
     section, and the descent stops above it.
     """
-    counts, children = Counter(page.tokens), defaultdict(list)
+    counts, chars, children = Counter(page.tokens), page.chars_of(page.blocks), defaultdict(list)
     for element in page.elements[1:]:
         children[element.parent].append(element)
 
     def weight(element: Element) -> float:
         is_known = element.token in template and counts[element.token] == 1
-        chars = template[element.token]["mean_chars"] if is_known else element.chars
+        usual = template[element.token]["mean_chars"] if is_known else chars[element]
         is_main = element.tag in CONTAINER_TAGS and not _MAIN_TAGS.isdisjoint(element.holds)
-        return max(chars - 0.99 * fixed_chars[element], 0) * (4 if is_main else 1)
+        varying = max(usual - (1 - _FIXED_TEXT_WEIGHT) * fixed_chars[element], 0)
+        return varying * _MAIN_WEIGHT if is_main else varying
 
     slot = page.root
     while slot.tag != "article" and children[slot]:
@@ -196,7 +195,7 @@ def _fullest_slot(page: Page, template: dict[int, dict], fixed_chars: Counter) -
             slot = articles[0]
             continue
         fullest = max(children[slot], key=weight)
-        own_chars = slot.chars - sum(child.chars for child in children[slot])
+        own_chars = chars[slot] - sum(chars[child] for child in children[slot])
         prose = own_chars + sum(weight(child) for child in children[slot] if child.tag == "p")
         repeats = template.get(fullest.token, {"repeats": True})["repeats"]
         if (

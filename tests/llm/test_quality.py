@@ -55,5 +55,6 @@ def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     labels = dict(stored(sample_dir, "labels", "doc_id", "quality"))
     scored = queries.quality_scores(spark, str(sample_dir)).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scored)
-    hits = [row.predicted == labels[row.doc_id] for row in scored if row.held_out and row.doc_id in labels]
+    tested = [row for row in scored if row.held_out and row.doc_id in labels]
+    hits = [row.predicted == labels[row.doc_id] for row in tested]
     assert len(hits) > 100 and np.mean(hits) >= 0.98

@@ -55,6 +55,8 @@ SINGLE_PAGES = {
     '<section id="comments"><article><p>First!</p></article></section></article></main></div>': (
         "Title\nOne link\nTwo\nTwo"
     ),
+    "<form><nav>Menu</nav><h1>All</h1><p>in a form</form>": "All\nin a form",
+    "<nav>Only a menu</nav>": "",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p>long</p>" * 20_000: "\n".join(["long"] * 20_000),
 }
