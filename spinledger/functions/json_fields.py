@@ -12,6 +12,8 @@ from spinledger.functions.text import parse_integer
 
 # How the JSON reader prints the values, other than null and "", that count as blank.
 _BLANK_VALUES = "('0', '0.0', '-0.0', 'false', '[]', '{}')"
+# How it prints fractions that are very large or very small.
+_EXPONENT_FORM = "^-?[0-9][.][0-9]+E-?[0-9]+$"
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -70,8 +72,15 @@ class JsonField:
         self._is_string = f"(schema_of_variant({self._typed}) <=> 'STRING')"
 
     def text(self) -> Column:
-        """A string as it is and any other value as JSON text; null if it is null or absent."""
-        return F.col(self._text)
+        """A string as it is and any other value as JSON text; null if it is null or absent.
+
+        The parser would give 0.0001 as 1.0E-4, so a number of that form is read again as a decimal.
+        """
+        text = self._text
+        return F.expr(
+            f"""CASE WHEN {text} < ':' AND contains({text}, 'E') AND {text} RLIKE '{_EXPONENT_FORM}'
+                THEN coalesce(string({self._typed}), {text}) ELSE {text} END"""
+        )
 
     def is_blank(self) -> Column:
         """Whether it is absent, null, false, numeric zero or empty. The text "0" is not blank."""
@@ -106,4 +115,4 @@ class JsonField:
                 WHEN contains({self._text}, '.') AND {fraction} < pow(2, 63)
                     THEN try_cast({fraction} AS BIGINT) END"""
         )
-        return F.coalesce(parse_integer(self.text()), converted)
+        return F.coalesce(parse_integer(F.col(self._text)), converted)

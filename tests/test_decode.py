@@ -143,3 +143,10 @@ def test_invalid_key_bytes_stay_distinct_and_print_as_replacements(spark):
     rows = [samples.message(seq, {}, msg_key=key) for seq, key in enumerate(keys)]
     skew = topic_health.partition_skew(samples.frame(spark, "topic_messages", rows))
     assert rows_of(skew, "distinct_keys", "top_key", "top_key_messages") == [(2, "a�", 2)]
+
+
+def test_fractions_keep_their_plain_notation(spark):
+    values = ["1711929600.5", "-0.0001", "1.5", '"1.0E-4"']
+    rows = [samples.message(seq, f'{{"ts": {value}}}'.encode()) for seq, value in enumerate(values)]
+    events = decode.normalize_events(samples.frame(spark, "topic_messages", rows))
+    assert rows_of(events, "seq", "event_time") == list(enumerate(v.strip('"') for v in values))
