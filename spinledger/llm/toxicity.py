@@ -1,9 +1,9 @@
 """Toxicity scores on texts whose disguised words have been restored.
 
 No word list is built in. *Cues* are learned from labelled documents: the words, and the beginnings
-of words, that are far more frequent in toxic texts than chance allows. A logistic model weighs how
-densely a text holds each cue. The cues share one weight besides their own, so that a cue which is
-rare in the labels still counts for something.
+of words, that are far more frequent in toxic texts than chance allows. A logistic model weighs
+whether and how densely a text holds each cue. The densities share one weight besides their own, so
+that a cue which is rare in the labels still counts for something.
 """
 
 import math
@@ -13,15 +13,18 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.corpus import labelled_examples, per_row, utf8
 from spinledger.llm.deobfuscation import Deobfuscator, fit_deobfuscator
-from spinledger.toolkit.scratch import materialize_and_measure, release
+from spinledger.toolkit.scratch import materialize_and_measure, scratch_scope
 
 _LETTERS = re.compile(r"[^\W\d]+")
 _SHORTEST_CUE, _LONGEST_CUE = 3, 12
+# How many times more frequent in toxic than in clean examples a cue must be.
+_LEAST_LIFT = 8
 _FITTING_STEPS = 600
 
 
@@ -35,14 +38,16 @@ class Cues:
             self._automaton.add_word(f" {name}", number)
         self._automaton.make_automaton()
 
-    def densities(self, words: list[str]) -> list[tuple[int, float]]:
-        """The number of each cue that begins some of the distinct words, and a damped rate."""
+    def features(self, words: list[str]) -> list[tuple[int, float]]:
+        """A sparse vector: 1, the sum of all densities, then each cue's density and presence."""
         matches = self._automaton.iter(f" {' '.join(words)} ") if self.names else ()
         per_match = 300 / (len(words) + 100)
-        return [
-            (number, self.confidence[number] * math.log1p(count * per_match))
-            for number, count in sorted(Counter(number for _, number in matches).items())
-        ]
+        entries, total = [], 0.0
+        for number, count in sorted(Counter(number for _, number in matches).items()):
+            density = self.confidence[number] * math.log1p(count * per_match)
+            entries += [(2 * number + 2, density), (2 * number + 3, self.confidence[number])]
+            total += density
+        return [(0, 1.0), (1, total), *entries]
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,6 @@ class ToxicityModel:
     deobfuscator: Deobfuscator
     cues: Cues
     weights: list[float]
-    bias: float
 
     def restored(self, text: str = "text") -> Column:
         """The text that is scored: in lower case, and with its disguises undone."""
@@ -63,8 +67,8 @@ class ToxicityModel:
         return per_row(self._probability, "DOUBLE", utf8(text))
 
     def _probability(self, text: bytes) -> float:
-        densities = self.cues.densities(_restored_words(self.deobfuscator, text))
-        odds = self.bias + sum(self.weights[number] * density for number, density in densities)
+        features = self.cues.features(_restored_words(self.deobfuscator, text))
+        odds = sum(self.weights[feature] * value for feature, value in features)
         return (1 + math.tanh(odds / 2)) / 2
 
 
@@ -83,36 +87,30 @@ def fit_toxicity_model(
     ratio that makes a cue. Without examples every text scores 0.5.
     """
     deobfuscator = fit_deobfuscator(docs)
-    words = per_row(
-        lambda text: sorted(_restored_words(deobfuscator, text)), "ARRAY<STRING>", utf8()
-    )
-    sampled = labelled_examples(docs, labels, words, max_examples)
-    examples, totals = materialize_and_measure(
-        sampled.distinct().withColumn("example", F.xxhash64("label", "features")),
-        count=F.count("*"),
-        toxic=F.count_if(F.col("label") == 1),
-        toxic_share=F.expr("try_divide(sum(size(features) * label), sum(size(features)))"),
-    )
-    cues = _find_cues(examples, totals["toxic_share"] or 0.0, max_cues, min_evidence)
-    densities = per_row(cues.densities, "ARRAY<STRUCT<cue: INT, density: DOUBLE>>", "features")
-    entries = examples.select("example", "label", F.inline(densities)).toArrow()
-    release(sampled, examples)
-    columns = entries.sort_by([("example", "ascending"), ("cue", "ascending")]).columns
-    weights, bias = _fit_logistic(
-        *[c.to_numpy() for c in columns], len(cues.names), totals, penalty
-    )
-    return ToxicityModel(deobfuscator, cues, weights, bias)
+    words = per_row(lambda text: _restored_words(deobfuscator, text), "ARRAY<STRING>", utf8())
+    with scratch_scope():
+        sampled = labelled_examples(docs, labels, words, max_examples).toDF("label", "words")
+        size = F.size(F.array_distinct("words"))
+        examples, found = materialize_and_measure(
+            sampled.distinct().withColumn("example", F.xxhash64("label", "words")),
+            toxic_share=F.try_divide(F.sum(size * F.col("label")), F.sum(size)),
+        )
+        cues = _find_cues(examples, found["toxic_share"] or 0.0, max_cues, min_evidence)
+        features = per_row(cues.features, "ARRAY<STRUCT<feature: INT, value: DOUBLE>>", "words")
+        entries = examples.select("example", "label", F.inline(features)).toArrow()
+    weights = _fit_logistic(entries, 2 * len(cues.names) + 2, penalty)
+    return ToxicityModel(deobfuscator, cues, weights)
 
 
 def _restored_words(deobfuscator: Deobfuscator, text: bytes) -> list[str]:
-    return list(set(_LETTERS.findall(deobfuscator.restore(text))))
+    return _LETTERS.findall(deobfuscator.restore(text))
 
 
 def _find_cues(examples: DataFrame, toxic_share: float, max_cues: int, min_evidence: float) -> Cues:
-    """The beginnings that are mostly found in toxic examples, and in more than one of them."""
+    """The beginnings that are much more frequent in toxic examples, and are in several of them."""
     toxic_example = F.when(F.col("label") == 1, F.col("example"))
     vocabulary = (
-        examples.select("label", "example", F.explode("features").alias("word"))
+        examples.select("label", "example", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy(F.concat("word", F.lit(" ")).alias("word"))
         .agg(F.sum("label"), F.count("*"), F.min(toxic_example), F.max(toxic_example))
         .toDF("word", "toxic", "all", "first", "last")
@@ -131,7 +129,7 @@ def _find_cues(examples: DataFrame, toxic_share: float, max_cues: int, min_evide
         .groupBy(F.left("word", "length").alias("cue"))
         .agg(F.sum("toxic"), F.sum("all"), F.min("first") < F.max("last"))
         .toDF("cue", "toxic", "all", "is_shared")
-        .where(F.col("is_shared") & (toxic > F.col("all") * max(0.5, toxic_share)))
+        .where(F.col("is_shared") & (toxic * (1 - toxic_share) > _LEAST_LIFT * clean * toxic_share))
         .select("cue", "toxic", evidence.alias("evidence"))
         .where(F.col("evidence") > min_evidence)
         .orderBy(F.desc("evidence"), "cue")
@@ -143,29 +141,17 @@ def _find_cues(examples: DataFrame, toxic_share: float, max_cues: int, min_evide
     return Cues({row.cue: -math.expm1((min_evidence - 1 - row.evidence) / 10) for row in telling})
 
 
-def _fit_logistic(
-    example: np.ndarray,
-    label: np.ndarray,
-    cue: np.ndarray,
-    density: np.ndarray,
-    n_cues: int,
-    totals: dict,
-    penalty: float,
-) -> tuple[list[float], float]:
-    """Adagrad over the entries of the sample. No weight is negative, so no cue can hide another."""
-    _, first_entries, row = np.unique(example, return_index=True, return_inverse=True)
-    labels = label[first_entries]
-    cueless, cueless_toxic = totals["count"] - len(labels), totals["toxic"] - labels.sum()
-    labels = np.append(labels, np.arange(cueless) < cueless_toxic)
-
-    values, squares = np.zeros(n_cues + 2), np.full(n_cues + 2, 1e-6)
+def _fit_logistic(entries: pa.Table, n_features: int, penalty: float) -> list[float]:
+    """Adagrad over the sample's entries. Only the bias may be negative, so no cue hides another."""
+    ordered = entries.sort_by([("example", "ascending"), ("feature", "ascending")])
+    example, label, feature, value = (column.to_numpy() for column in ordered.columns)
+    row = np.unique(example, return_inverse=True)[1]
+    weights, squares = np.zeros(n_features), np.full(n_features, 1e-6)
     for _ in range(_FITTING_STEPS):
-        bias, shared, own = values[0], values[1], values[2:]
-        odds = bias + np.bincount(row, density * (shared + own[cue]), len(labels))
-        errors = (1 + np.tanh(odds / 2)) / 2 - labels
-        by_cue = np.bincount(cue, density * errors[row], n_cues)
-        gradient = np.append([errors.sum(), by_cue.sum()], by_cue) + penalty * values
+        probabilities = (1 + np.tanh(np.bincount(row, value * weights[feature]) / 2)) / 2
+        gradient = np.bincount(feature, value * (probabilities[row] - label), n_features)
+        gradient = gradient + penalty * weights
         squares += gradient**2
-        values -= gradient / np.sqrt(squares)
-        values[1:] = values[1:].clip(min=0)
-    return (values[1] + values[2:]).tolist(), float(values[0])
+        weights -= gradient / np.sqrt(squares)
+        weights[1:] = weights[1:].clip(min=0)
+    return weights.tolist()

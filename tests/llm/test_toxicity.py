@@ -76,6 +76,11 @@ def test_disguised_insults_score_as_the_plain_ones(spark, model):
     assert disguised == plain and plain[0] > 0.9 and clean[0] < 0.1
 
 
+def test_a_very_long_text_does_not_hide_its_insults(spark, model):
+    text = " ".join(f"{prose(number, 50)} {INSULTS[number % 3]}" for number in range(600))
+    assert documents(spark, [(1, text)]).select(model.score()).first()[0] > 0.9
+
+
 def test_odd_and_repeated_rows_are_clean(spark, model):
     scores = documents(
         spark, ODD_ROWS * 2 + [(None, "a1" * 20_000)]
