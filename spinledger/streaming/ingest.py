@@ -1,8 +1,9 @@
 """Publishing to the topic: history files, once or as they land, and the event archive."""
 
+import itertools
 import logging
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -62,7 +63,7 @@ class HistoryIngest(BatchwiseJob):
         return self.publish_all(read_in_groups(self.spark, path, files_per_group))
 
     def publish_all(
-        self, groups: Iterable[DataFrame], progress_every: int | None = PROGRESS_EVERY
+        self, groups: Iterator[DataFrame], progress_every: int | None = PROGRESS_EVERY
     ) -> Row:
         """Publish groups of cells in turn; when all is written, return `sent` and `errors`.
 
@@ -74,8 +75,10 @@ class HistoryIngest(BatchwiseJob):
         def report(kind: str, rows: DataFrame, name: str) -> None:
             self.progress.append(rows.withColumns({"run": F.lit(run), "kind": F.lit(kind)}), name)
 
-        with scratch_scope():
-            for number, cells in enumerate(groups):
+        for number in itertools.count():
+            with scratch_scope():
+                if (cells := next(groups, None)) is None:
+                    break
                 token = f"{run}-{number:06d}"
                 with self._parsed(cells) as rows:
                     counts = self._publish(rows, token)
