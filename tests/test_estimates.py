@@ -12,7 +12,7 @@ from spinledger.operators.plays import listener_plays
 from spinledger.plans import charts, listeners, streams
 from spinledger.plans.shared_sql import PLAYS
 from spinledger.streaming.plays import HeavyArtists
-from spinledger.streaming.replay import replay_plays
+from spinledger.streaming.replay import replay_in_order
 from tests import samples
 from tests.support import records, rows_of, run_sql
 
@@ -77,7 +77,7 @@ def test_heavy_artists_among_far_more_artists_than_counters(spark, tmp_path):
 def test_the_heavy_artist_summary_keeps_its_size_and_bound(spark, folder):
     rows = samples.awkward_tables()["play_events"]
     job = HeavyArtists(folder, counters=5)
-    replay_plays(samples.frame(spark, "play_events", rows), job)
+    replay_in_order(samples.frame(spark, "play_events", rows), job)
 
     estimates = dict(rows_of(job.summary.read()["counters"], "artist_name", "plays"))
     assert len(estimates) == 5
