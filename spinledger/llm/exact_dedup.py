@@ -72,8 +72,9 @@ class DuplicateIndex:
         """Take in the files that are new, in bounded batches and each exactly once."""
         # A stream cannot follow a single file, but can follow a pattern that matches only that.
         parent, slash, name = self.source.rstrip("/").rpartition("/")
-        sightings = self._follow(f"{parent}{slash}{{{name}}}", self.schema).select(
-            F.col("doc_id").cast("bigint"), _locator().alias("locator"), self._digest.alias("digest")
+        docs = self._follow(f"{parent}{slash}{{{name}}}", self.schema)
+        sightings = docs.select(
+            F.col("doc_id").cast("bigint"), _locator(docs), self._digest.alias("digest")
         )
         self._run(sightings.writeStream.option("path", self._path("sightings")), "sightings")
 
@@ -107,7 +108,8 @@ class DuplicateIndex:
         copies, found = materialize_and_measure(
             self.decisions().where(~F.col("kept")).select("locator"), size=F.sum(_row_bytes())
         )
-        stored = packed(self._documents(), locator=_locator())
+        docs = self._documents()
+        stored = packed(docs, locator=_locator(docs))
         kept = stored.join(broadcast_if_small(copies, found["size"]), "locator", "anti")
         return kept.select("row.*")
 
@@ -120,9 +122,9 @@ class DuplicateIndex:
         claimed, hits = materialize_and_measure(
             claimed, count=F.count_if(is_hit), size=F.sum(F.when(is_hit, _row_bytes()))
         )
+        docs = self._documents()
         contents = (
-            self._documents()
-            .select(_locator().alias("locator"), "text")
+            docs.select(_locator(docs), "text")
             .join(broadcast_if_small(claimed.where(is_hit), hits["size"]), "locator")
             .select("doc_id", "locator", "digest", self._content.alias("content"), "group_size")
             .withColumnRenamed("group_size", "claimed_size")
@@ -168,9 +170,10 @@ class DuplicateIndex:
         changed.write.mode("append").parquet(self._path(f"groups/{batch_id}"))
 
 
-def _locator() -> Column:
-    file, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return F.struct(file.alias("file"), position.alias("position"))
+def _locator(docs: DataFrame) -> Column:
+    origin = docs.metadataColumn("_metadata")
+    file, position = origin.file_path.alias("file"), origin.row_index.alias("position")
+    return F.struct(file, position).alias("locator")
 
 
 def _row_bytes() -> Column:

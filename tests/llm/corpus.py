@@ -15,7 +15,7 @@ _SYLLABLES = "ba be di do en er fa gi ho in ka le mu na on pe ra si ta tu ve wo"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row size draw score digest locator content kept node bucket component signature shard "
-    "position label features measures owner repo candidates findings host own licenses encoded"
+    "position label features measures owner repo candidates findings host own licenses _metadata"
 ).split()
 
 
