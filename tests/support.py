@@ -8,6 +8,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("topic_messages", "play_events", "history_files", "history_rows", "offset_commits")
@@ -72,6 +74,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_after(owner, method):
+    """Let the method do all of its work and then fail, as if the application had been lost."""
+    work = getattr(owner, method)
+
+    def work_then_fail(*args):
+        work(*args)
+        raise ConnectionError("made-up failure")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, work_then_fail)
+        with pytest.raises((StreamingQueryException, ConnectionError), match="made-up failure"):
+            yield
+
+
 def _plain(table: pa.Table) -> pa.Table:
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column

@@ -10,7 +10,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from spinledger.operators.plays import archived_events
 from spinledger.operators.topic_health import saved_positions
@@ -35,7 +34,7 @@ from spinledger.toolkit.folders import Folder
 from spinledger.toolkit.scratch import shared_folder
 from tests import samples
 from tests.samples import NOON, message
-from tests.support import assert_same_table, records, rows_of, run_sql, wait_until
+from tests.support import assert_same_table, failing_after, records, rows_of, run_sql, wait_until
 
 
 class Inbox:
@@ -73,21 +72,6 @@ def running(query):
         query.stop()
 
 
-@contextmanager
-def failing_after(owner, method):
-    """Let the method do all of its work and then fail, as if the application had been lost."""
-    work = getattr(owner, method)
-
-    def work_then_fail(*args):
-        work(*args)
-        raise ConnectionError("made-up failure")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(owner, method, work_then_fail)
-        with pytest.raises((StreamingQueryException, ConnectionError), match="made-up failure"):
-            yield
-
-
 def closed_report(job):
     job.close_all()
     return job.report()

@@ -13,8 +13,7 @@ from spinledger.streaming.system import LiveSystem
 from spinledger.streaming.warehouse import PlayWarehouse
 from tests import samples
 from tests.samples import NOON, event, message
-from tests.support import assert_same_table, rows_of, run_sql
-from tests.test_streaming import failing_after
+from tests.support import assert_same_table, failing_after, rows_of, run_sql
 
 
 def test_a_file_that_lands_later_reaches_every_output_once(spark, folder, tmp_path):
