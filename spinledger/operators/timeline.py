@@ -16,7 +16,7 @@ from spinledger.functions.times import (
     parse_moment,
 )
 from spinledger.toolkit.columns import with_computed, with_required
-from spinledger.toolkit.ordered import BLOCK, with_equal_blocks, with_running
+from spinledger.toolkit.ordered import with_equal_blocks, with_running
 from spinledger.toolkit.scratch import materialize
 
 WINDOW_SECONDS = 60

@@ -8,6 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.durations import to_minutes
 from spinledger.operators.timeline import WINDOW_SECONDS
@@ -20,7 +21,8 @@ from spinledger.streaming.statistics import ListeningStats
 from spinledger.streaming.windows import WallClockReport, WindowReport
 from spinledger.toolkit.folders import Folder
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.05
+_PATIENCE_SECONDS = 5
 
 
 class ListeningSystem:
@@ -85,9 +87,9 @@ class LiveSystem:
         with ExitStack() as running, fallback_settings(spark, listing_settings(spark)):
             for job in (self.stats, self.leaderboard, self.minutes):
                 self._queries[job] = job.consume(self.topic, live=True)
-                running.callback(self._queries[job].stop)
+                running.callback(_stop_between_batches, self._queries[job])
             self._queries[self.ingest] = self.ingest.watch_folder(self.history_path)
-            running.callback(self._queries[self.ingest].stop)
+            running.callback(_stop_between_batches, self._queries[self.ingest])
             self._running = running.pop_all()
         return self
 
@@ -127,3 +129,11 @@ class LiveSystem:
         while not condition():
             if any(query.awaitTermination(_POLL_SECONDS) for query in self._queries.values()):
                 return
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Give a running batch a moment to finish. One that is cut off is run again later."""
+    deadline = time.monotonic() + _PATIENCE_SECONDS
+    while query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+    query.stop()
