@@ -12,8 +12,9 @@ from spinledger.functions.text import parse_integer
 
 # How the JSON reader prints the values, other than null and "", that count as blank.
 _BLANK_VALUES = "('0', '0.0', '-0.0', 'false', '[]', '{}')"
-# How it prints fractions that are very large or very small.
-_EXPONENT_FORM = "^-?[0-9][.][0-9]+E-?[0-9]+$"
+# How it prints fractions that are very large or very small, and how they are to be printed.
+_EXPONENT_FORM = "^-?[0-9][.][0-9]+E-?1?[0-9]$"
+_PLAIN_FORM = "0.0" + "#" * 40
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -74,12 +75,13 @@ class JsonField:
     def text(self) -> Column:
         """A string as it is and any other value as JSON text; null if it is null or absent.
 
-        The parser would give 0.0001 as 1.0E-4, so a number of that form is read again as a decimal.
+        The reader turns 0.0001 into 1.0E-4. Such a text is turned back unless the message holds it.
         """
         text = self._text
         return F.expr(
-            f"""CASE WHEN {text} < ':' AND contains({text}, 'E') AND {text} RLIKE '{_EXPONENT_FORM}'
-                THEN coalesce(string({self._typed}), {text}) ELSE {text} END"""
+            f"""if({text} < ':' AND {text} RLIKE '{_EXPONENT_FORM}'
+                AND NOT contains({self._message}, {text}),
+                format_number(try_cast({text} AS DOUBLE), '{_PLAIN_FORM}'), {text})"""
         )
 
     def is_blank(self) -> Column:

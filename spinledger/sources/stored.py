@@ -173,18 +173,22 @@ class MergedTable:
         rows = read_folders(self.folder, [part.name for part in parts], self.schema)
         return self._merge(rows) if len(parts) > 1 else rows
 
-    def read_touched(self, batch_id: int, keys: list[str], before: int | None = None) -> DataFrame:
-        """Like `read`, for the keys of the folder that a batch wrote and no others.
+    def read_touched(
+        self, batch_id: int, key: str, also: DataFrame | None = None, before: int | None = None
+    ) -> DataFrame:
+        """Like `read`, but sure to hold only the keys that a batch wrote and those in `also`.
 
-        Spark knows that folder's size. While it is small enough to broadcast, the rest of the
-        table is filtered as it is scanned, and only the rows of those keys are shuffled.
+        Its shuffle stays in proportion to the batch. A table that is much larger is filtered by
+        the batch's folder, which Spark broadcasts as long as it measures it to be small.
         """
-        written = self._parts(before=batch_id + 1)[-1]
-        touched = read_folders(self.folder, [written.name], self.schema)
-        if (parts := self._parts(before)) == [written]:
-            return touched
-        rows = read_folders(self.folder, [part.name for part in parts], self.schema)
-        return self._merge(lookup(rows, touched.select(keys), keys, "semi"))
+        names = [part.name for part in self._parts(before)]
+        written = self._parts(before=batch_id + 1)[-1].name
+        sizes = {name: (self.folder / name).size() for name in {*names, written}}
+        if sum(sizes.values()) <= 2 * self._fan_in * sizes[written]:
+            return self.read(before)
+        keys = read_folders(self.folder, [written], self.schema).select(key)
+        rows = read_folders(self.folder, names, self.schema)
+        return self._merge(lookup(rows, keys if also is None else keys.union(also), key, "semi"))
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The folders that cover every batch exactly once, oldest first."""

@@ -224,7 +224,7 @@ class ArtistMilestones(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self._counts.upsert(_count_up(batch), batch_id)
-            earlier = self._counts.read_touched(batch_id, ["artist_name"], before=batch_id)
+            earlier = self._counts.read_touched(batch_id, "artist_name", before=batch_id)
             plays = with_equal_blocks(batch, "seq").unionByName(
                 earlier.withColumn(BLOCK, F.lit(-1)), allowMissingColumns=True
             )

@@ -13,13 +13,7 @@ from spinledger.operators.topic_health import saved_positions
 from spinledger.session import run_together
 from spinledger.sources.stored import AppendLog, Snapshots
 from spinledger.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, column_names, empty_table
-from spinledger.sources.topics import (
-    ANY_SEQ,
-    PARTITION_KEYS,
-    POSITION_SCHEMA,
-    STORED_MESSAGES,
-    Topic,
-)
+from spinledger.sources.topics import PARTITION_KEYS, POSITION_SCHEMA, STORED_MESSAGES, Topic
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.streaming.views import RECENT_SCHEMA, ArtistTotals, HourlyCounts, RecentEvents, View
 from spinledger.toolkit.folders import Folder
@@ -35,7 +29,7 @@ RESULT_SCHEMAS = {
 
 # What the job itself reads back from its last results, to carry them on by one batch.
 _CARRIED_SCHEMAS = {
-    "top_artists": f"artist STRING, plays BIGINT, total_ms BIGINT, first_seq {ANY_SEQ}",
+    "top_artists": "artist STRING",
     "totals": "total_events BIGINT, total_ms BIGINT, top_limit BIGINT",
 }
 
@@ -107,9 +101,7 @@ class ListeningStats(EventConsumer):
         contenders, addends = self._carried_on(decode.usable(batch), batch_id)
         limit = F.lit(self.top_limit).cast("bigint").alias("top_limit")
         results = {
-            "top_artists": dashboard.top_artists(
-                contenders, self.top_limit, "total_ms", "first_seq"
-            ),
+            "top_artists": dashboard.top_artists(contenders, self.top_limit),
             "totals": dashboard.listening_totals(
                 addends, F.sum("total_ms").alias("total_ms"), limit
             ),
@@ -155,13 +147,7 @@ class ListeningStats(EventConsumer):
             self._published_limit = published.top_limit
         if self.top_limit < 0 or self._published_limit != self.top_limit:
             return (self.artists.read(),) * 2
-        contenders = (
-            self.artists.read_touched(batch_id, ["artist_name"])
-            .union(leaders)
-            .groupBy("artist_name")
-            .agg(F.max("plays"), F.max_by("total_ms", "plays"), F.min("first_seq"))
-            .toDF("artist_name", "plays", "total_ms", "first_seq")
-        )
+        contenders = self.artists.read_touched(batch_id, "artist_name", also=leaders)
         gains = events.select(F.lit(1).alias("plays"), F.col("duration_ms").alias("total_ms"))
         return contenders, gains.union(totals.drop("top_limit"))
 

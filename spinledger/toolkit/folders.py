@@ -47,6 +47,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files within it."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def create(self) -> None:
         """Make this folder, which must not exist yet."""
         if self.exists():

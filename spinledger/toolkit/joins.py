@@ -44,12 +44,14 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
 
     The rows are shuffled and sorted once and kept, so that each lookup moves only its table. What
     a lost executor held is computed again. Only hubs are salted, and only their table rows copied.
+    Rows that would not fill one tile are not worth keeping.
     """
+    if (total := rows.count()) <= HUB_ROWS:
+        yield lambda table: lookup(rows, table, key)
+        return
     members = F.col("members")
     sizes, found = materialize_and_measure(
-        rows.groupBy(key).agg(F.count("*").alias("members")),
-        total=F.sum(members),
-        hubs=F.count_if(members > HUB_ROWS),
+        rows.groupBy(key).agg(F.count("*").alias("members")), hubs=F.count_if(members > HUB_ROWS)
     )
     keys = [key, "salt"] if found["hubs"] else [key]
 
@@ -61,7 +63,7 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
 
     most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Spark does not count a single partition as partitioned by the keys.
-    tasks = max(min(math.ceil((found["total"] or 0) / _LEAST_ROWS_PER_TASK), most_tasks), 2)
+    tasks = max(min(math.ceil(total / _LEAST_ROWS_PER_TASK), most_tasks), 2)
     kept = (
         salted(rows, tile_of(F.struct(*rows.columns), members, HUB_ROWS))
         .repartition(tasks, *keys)

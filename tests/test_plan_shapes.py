@@ -100,7 +100,7 @@ def test_all_steps_together_scan_the_base_table_once(plan, query, monkeypatch):
     assert len(re.findall(r"FileScan .*/sf0\.01/", "\n".join(steps))) == 1
 
 
-@pytest.mark.parametrize("hub_rows", [100, joins.HUB_ROWS])
+@pytest.mark.parametrize("hub_rows", [100, 2000])
 def test_a_repeated_lookup_shuffles_only_its_table(spark, monkeypatch, hub_rows):
     monkeypatch.setattr(joins, "HUB_ROWS", hub_rows)
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id")

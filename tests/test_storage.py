@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinledger.sources.stored import AppendLog, MergedTable, Snapshots
-from spinledger.toolkit import scratch
+from spinledger.toolkit import joins, scratch
 from spinledger.toolkit.communities import communities
 from spinledger.toolkit.graphs import connected_components, page_rank
 from tests.support import rows_of
@@ -59,7 +59,8 @@ def test_only_scratch_tables_are_released(spark, folder):
 
 
 @pytest.mark.parametrize("algorithm", [connected_components, page_rank, communities])
-def test_iterative_jobs_leave_only_their_result(spark, algorithm):
+def test_iterative_jobs_leave_only_their_result(spark, algorithm, monkeypatch):
+    monkeypatch.setattr(joins, "HUB_ROWS", 2)
     before = scratch.shared_folder(spark).names()
     chain = spark.range(12).selectExpr("id AS source", "id + 1 AS target", "1L AS weight")
     assert algorithm(chain).count() >= 12
