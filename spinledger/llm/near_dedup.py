@@ -30,13 +30,20 @@ from spinledger.llm.corpus import per_row, utf8
 from spinledger.toolkit.graphs import connected_components
 from spinledger.toolkit.joins import broadcast_if_small, lookup
 from spinledger.toolkit.parallelism import spread
-from spinledger.toolkit.scratch import materialize, materialize_and_measure, release
+from spinledger.toolkit.scratch import (
+    materialize,
+    materialize_and_measure,
+    scratch_folder,
+    scratch_scope,
+)
 
 # What one id takes in a join's hash table.
 _ID_BYTES = 32
 # Odd multipliers from the golden ratio, which mix 64 and 32 bits.
 _MIX_64, _MIX_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 _SHINGLES_PER_STEP = 256
+_LINKS_PER_TASK = 1_000_000
+_LINKS = pa.schema({"source": pa.int64(), "target": pa.int64()})
 _CELL = ["bucket", "tile_a", "tile_b"]
 _CELL_SCHEMA = "bucket BIGINT, tile_a BIGINT, tile_b BIGINT"
 
@@ -97,8 +104,20 @@ class MinHash:
             batch = signatures[:, number * self.batch_size : (number + 1) * self.batch_size]
             matches += np.count_nonzero(batch[pairs[:, 0]] == batch[pairs[:, 1]], axis=1)
             pairs, matches = pairs[matches >= least], matches[matches >= least]
+            if not len(pairs):
+                break
         return pairs, matches
 
+    def first_met_in(self, band: int, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """The surviving pairs that share no earlier band, so that each is verified only once."""
+        pairs, _ = self.survivors(signatures, pairs)
+        keys = signatures.reshape(-1, self.bands, self.band_size) @ 257 ** np.arange(self.band_size)
+        for earlier in keys.T[:band]:
+            if not len(pairs):
+                break
+            pairs = pairs[earlier[pairs[:, 0]] != earlier[pairs[:, 1]]]
+        return pairs
+
     @cached_property
     def least_matches(self) -> list[int]:
         """For each batch, the fewest agreeing bytes so far with which a pair is not pruned.
@@ -136,29 +155,25 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketch = per_row(method.sketch, "n_shingles BIGINT, digest BINARY, signature BINARY", utf8())
-    sketches = materialize(
-        spread(docs).select("doc_id", sketch.alias("of")).select("doc_id", "of.*")
-    )
-
-    nodes, copies = _representatives(sketches.dropna())
-    members = materialize(_shared_buckets(nodes, method))
-    texts = _texts_of(docs, members)
-    star_links = materialize(_verified(_best_leaders(members, nodes, method), texts, method))
-    stars = connected_components(star_links)
-    other_links = _verified(_remaining_pairs(members, stars, nodes, method), texts, method)
-    components = connected_components(copies.union(stars).union(other_links))
-
-    component = F.coalesce("component", "doc_id")
-    groups = materialize(
-        lookup(sketches, components.toDF("doc_id", "component"), "doc_id").select(
+    destination = scratch_folder(docs.sparkSession, "near-duplicates") / "groups"
+    with scratch_scope():
+        sketched = spread(docs).select("doc_id", sketch.alias("sketch"))
+        sketches = materialize(sketched.select("doc_id", "sketch.*"))
+        nodes, copies = _representatives(sketches.dropna())
+        members = materialize(_shared_buckets(nodes, method))
+        texts = _texts_of(docs, members)
+        stars = _components(_verified(_best_leaders(members, nodes, method), texts, method))
+        other_links = _verified(_remaining_pairs(members, stars, nodes, method), texts, method)
+        components = _components(copies.union(stars).union(other_links))
+
+        component = F.coalesce("component", "doc_id")
+        groups = lookup(sketches, components.toDF("doc_id", "component"), "doc_id").select(
             "doc_id",
             "n_shingles",
             component.alias("component_id"),
             component.eqNullSafe(F.col("doc_id")).alias("kept"),
         )
-    )
-    release(sketches, nodes, members, texts, star_links)
-    return groups
+        return materialize(groups, destination.path)
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -173,6 +188,31 @@ def _id_set(rows: DataFrame, column: str) -> DataFrame:
     return broadcast_if_small(ids, found["count"] * _ID_BYTES)
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """Connected components. Tasks first make stars of a bounded share each, which saves passes."""
+
+    def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = {}
+        for batch in batches:
+            for ends in zip(*batch.to_pydict().values()):
+                target, source = sorted(_root(merged, end) for end in ends)
+                if source != target:
+                    merged[source] = target
+        yield pa.record_batch([list(merged), [_root(merged, node) for node in merged]], _LINKS)
+
+    links, found = materialize_and_measure(links, count=F.count("*"))
+    shares = links.repartition(1 + found["count"] // _LINKS_PER_TASK)
+    return connected_components(shares.mapInArrow(contracted, links.schema.toNullable()))
+
+
+def _root(merged: dict[int, int], node: int) -> int:
+    """Follow a node to the one into which it has been merged, halving the path on the way."""
+    while node in merged:
+        merged[node] = merged.get(merged[node], merged[node])
+        node = merged[node]
+    return node
+
+
 def _representatives(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One `node` for each distinct set, and links from the other documents with that set."""
     nodes = materialize(
@@ -186,11 +226,11 @@ def _representatives(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """`(bucket, node, leader)` for buckets of two or more. A bucket modulo `bands` is its band."""
+    """The members and `leader` of buckets of two or more. A bucket modulo `bands` is its band."""
     band, size = F.col("band"), method.band_size
     key = F.shiftrightunsigned(F.xxhash64(F.substring("signature", band * size + 1, size)), 12)
     banded = nodes.withColumn("band", F.explode(F.lit(list(range(method.bands))))).select(
-        (key * method.bands + band).alias("bucket"), "node"
+        (key * method.bands + band).alias("bucket"), "node", "n_shingles"
     )
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     return lookup(banded, buckets.where(F.col("n") > 1).drop("n"), "bucket", "inner")
@@ -246,11 +286,8 @@ def _remaining_pairs(
             & (100 * smaller >= method.threshold_percent * larger)
         )
         signatures = _matrix(cell["signature"], method)
-        pairs, _ = method.survivors(signatures, np.column_stack([a[rows, 0], b[columns]]))
-        # A pair that shares several bands is left to the first of them.
-        bands = signatures.view(f"V{method.band_size}")
-        for band in range(bucket % method.bands if len(pairs) else 0):
-            pairs = pairs[bands[pairs[:, 0], band] != bands[pairs[:, 1], band]]
+        pairs = np.column_stack([a[rows, 0], b[columns]])
+        pairs = method.first_met_in(bucket % method.bands, signatures, pairs)
         involved = np.unique(pairs)
         offsets = np.append(np.searchsorted(pairs[:, 0], involved), len(pairs))
         partners = pa.ListArray.from_arrays(offsets, node[pairs[:, 1]])
@@ -258,13 +295,12 @@ def _remaining_pairs(
         return found.append_column("partners", partners)
 
     grouped = lookup(members, stars, "node").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
+        "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component")
     )
-    tiled = _tiles(lookup(grouped, nodes.select("node", "n_shingles"), "node"), method)
     tile, other = F.col("tile"), F.col("other_tile")
     first = F.when(tile < 0, 0).otherwise(-F.col("inside_tiles"))
     return (
-        lookup(tiled, nodes.select("node", "signature"), "node")
+        lookup(_tiles(grouped, method), nodes.select("node", "signature"), "node")
         .withColumn("other_tile", F.explode(F.sequence(first, F.col("outside_tiles") - 1)))
         .withColumns({"tile_a": F.least(tile, other), "tile_b": F.greatest(tile, other)})
         .select(*_CELL, "node", "component", "tile", "n_shingles", "signature")
@@ -316,14 +352,10 @@ def _verified(cells: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
             sets[row["node"]].append(method.shingles(row["text"]))
             component[row["node"]] = row["component"]
 
-        def root(node: int) -> int:
-            while component[node] in merged:
-                component[node] = merged[component[node]]
-            return component[node]
-
         for row in cell:
             for partner in row["partners"]:
-                target, source = sorted((root(row["node"]), root(partner)))
+                ends = component[row["node"]], component[partner]
+                target, source = sorted(_root(merged, end) for end in ends)
                 if source != target and any(
                     method.are_similar(a, b) for a in sets[row["node"]] for b in sets[partner]
                 ):
@@ -331,8 +363,7 @@ def _verified(cells: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
                     yield {"source": source, "target": target}
 
     def verify(cell: pa.Table) -> pa.Table:
-        schema = pa.schema({"source": pa.int64(), "target": pa.int64()})
-        return pa.Table.from_pylist(list(links(cell.to_pylist())), schema)
+        return pa.Table.from_pylist(list(links(cell.to_pylist())), _LINKS)
 
     filled = lookup(cells, texts, "node")
     return filled.groupBy(*_CELL).applyInArrow(verify, "source BIGINT, target BIGINT")
