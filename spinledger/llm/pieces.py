@@ -28,7 +28,7 @@ from spinledger.llm.corpus import text_or_empty
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # These bound a task's memory: the text that is split into words, and that is indexed, at one time.
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _INDEX_CHARACTERS = 1 << 18
 # These bound what a worker remembers: the ids of words, and which pairs of pieces stay apart.
 _KNOWN_WORD_BYTES = 24 << 20
@@ -59,8 +59,8 @@ class PieceCodec:
         model = self._model
 
         @F.arrow_udf("ARRAY<INT>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([model().encode(part) for part in _batches(texts)])
+        def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(model().encode, _batches(texts))
 
         return encoded(F.make_valid_utf8(text))
 
@@ -84,8 +84,8 @@ class PieceCodec:
             return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
 
         @F.arrow_udf("ids ARRAY<INT>, round_trip BOOLEAN")
-        def encoded(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([checked(part) for part in _batches(texts)])
+        def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(checked, _batches(texts))
 
         return encoded(F.make_valid_utf8(text))
 
@@ -166,7 +166,10 @@ class PieceModel:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Only those that earlier batches did not leave are indexed."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        # The batch's words are the fewer, so it is they that are put into a hash table.
+        met = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
         is_new = places < 0
         new = words.filter(is_new)
         parts = _slices(new, pc.utf8_length(new), _INDEX_CHARACTERS)
@@ -314,5 +317,6 @@ def _slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]
     return (values[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
-def _batches(texts: pa.Array) -> Iterator[pa.Array]:
-    return _slices(texts, pc.binary_length(texts), _BATCH_BYTES)
+def _batches(given: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in given:
+        yield from _slices(texts, pc.binary_length(texts), _BATCH_BYTES)
