@@ -82,7 +82,8 @@ class Page:
         for text, slash, tag, attributes in zip(
             pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]
         ):
-            self._add_text(text)
+            if text:
+                self._add_text(text)
             if slash:
                 self._end(tag.lower())
             elif tag:
@@ -105,12 +106,14 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         _, _, is_hidden, is_link = self._open[-1]
-        if text and not is_hidden:
+        if not is_hidden:
             self._parts.append(html.unescape(text))
-            self._link_chars += is_link and len(" ".join(self._parts[-1].split()))
+            self._link_chars += is_link and len(_single_spaced(self._parts[-1]))
 
     def _end_block(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
+        if not self._parts:
+            return
+        if text := _single_spaced("".join(self._parts)):
             parent = self._open[-1][1]
             self.tokens.append(_token(parent, text) + TEXT)
             self.blocks.append(Block(self.tokens[-1], parent, text, len(text) - self._link_chars))
@@ -171,6 +174,11 @@ class Page:
         self.blocks = [block for block in self.blocks if not block.parent.is_furniture]
 
 
+def _single_spaced(text: str) -> str:
+    """Of all white space only the plain space is printable, so most text need not be split."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _token(parent: Element, name: str) -> int:
     return (xxhash.xxh3_64_intdigest(name.encode(errors="replace"), parent.token) >> 3) * KINDS
 

@@ -10,6 +10,7 @@ A vector is never built: its fingerprint is an ordinary aggregate. Pages are che
 one by one, so a host with a third of all pages is no special case.
 """
 
+import json
 from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,6 @@ from spinledger.toolkit.parallelism import spread
 from spinledger.toolkit.scratch import materialize, materialize_and_measure, release
 
 _SKELETON = "sequence ARRAY<BIGINT>, tokens ARRAY<STRUCT<token: BIGINT, count: INT, chars: BIGINT>>"
-# What one token of a template takes in a join's hash table.
-_TOKEN_BYTES = 64
 # In the search for the article, a container with one of these tags weighs more than its text.
 _MAIN_TAGS, _MAIN_WEIGHT = frozenset({"article", "h1", "main"}), 4
 # Fixed text weighs just enough to decide where there is no other.
@@ -58,7 +57,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         .drop("count")
     )
     orders = per_row(
-        class_orders, "ARRAY<STRUCT<vector: BIGINT, order: BIGINT>>", "sequence", "own"
+        lambda sequence, own: class_orders(sequence, json.loads(own)),
+        "ARRAY<STRUCT<vector: BIGINT, order: BIGINT>>",
+        "sequence",
+        "own",
     )
     has_one_order = (F.count("order") == F.count("*")) & (F.min("order") == F.max("order"))
     valid = (
@@ -133,9 +135,9 @@ def _host() -> Column:
 
 
 def _by_host(tokens: DataFrame, *fields: str) -> DataFrame:
-    """`(host, own)`: each host's tokens with some of their fields."""
-    own = F.collect_list(F.struct("token", *fields)).alias("own")
-    size = F.sum(F.size("own").cast("bigint") * _TOKEN_BYTES + F.octet_length("host"))
+    """`(host, own)`: each host's tokens with some of their fields, as JSON, which loads fastest."""
+    own = F.to_json(F.collect_list(F.struct("token", *fields))).alias("own")
+    size = F.sum(F.octet_length("host") + F.octet_length("own"))
     hosts, found = materialize_and_measure(tokens.groupBy("host").agg(own), size=size)
     return broadcast_if_small(hosts, found["size"])
 
@@ -147,8 +149,8 @@ def _skeleton(content: bytes) -> tuple[list[int], list[tuple[int, int, int]]]:
     return page.tokens, [(token, n, chars[token]) for token, n in Counter(page.tokens).items()]
 
 
-def _main_text(content: bytes, members: list[dict] | None) -> str:
-    page, template = Page(content), {member["token"]: member for member in members or ()}
+def _main_text(content: bytes, own: str | None) -> str:
+    page, template = Page(content), {member["token"]: member for member in json.loads(own or "[]")}
     fixed_chars = page.chars_of([block for block in page.blocks if block.token in template])
     slot = _fullest_slot(page, template, fixed_chars)
     inside = {slot}
