@@ -63,10 +63,10 @@ class Mix:
         )
 
     def shards(self) -> DataFrame:
-        """The mixed corpus as `(shard, position, row)`, each shard whole and in order."""
+        """The mixed corpus as `(shard, position, row)`, in that order and in even partitions."""
         rows = packed(self.docs, source=F.col("source"), draw=_draw(self.seed))
         placed = lookup(rows, self.placements, _UNIT, "inner").select("shard", "position", "row")
-        return placed.repartition("shard").sortWithinPartitions("shard", "position")
+        return placed.orderBy("shard", "position")
 
 
 def cycling_weights(weights: Sequence[float]) -> Column:
