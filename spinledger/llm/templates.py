@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.corpus import per_row, text_or_empty, utf8
-from spinledger.llm.markup import CONTAINER_TAGS, KINDS, PROSE_TAGS, TEXT, Element, Page
+from spinledger.llm.markup import CONTAINER_TAGS, KINDS, PROSE_TAGS, TEXT, Block, Element, Page
 from spinledger.toolkit.joins import broadcast_if_small, lookup
 from spinledger.toolkit.parallelism import spread
 from spinledger.toolkit.scratch import materialize, materialize_and_measure, release
@@ -27,6 +27,9 @@ _SKELETON = "sequence ARRAY<BIGINT>, tokens ARRAY<STRUCT<token: BIGINT, count: I
 _MAIN_TAGS, _MAIN_WEIGHT = frozenset({"article", "h1", "main"}), 4
 # Fixed text weighs just enough to decide where there is no other.
 _FIXED_TEXT_WEIGHT = 0.01
+# A reply is a repeating element with one of these tags that opens with a byline, not a heading.
+_REPLY_TAGS, _LONGEST_BYLINE = frozenset({"article", "div", "li", "section"}), 80
+_SECTION_HEADINGS = frozenset({"h1", "h2", "h3"})
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
@@ -80,9 +83,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     The text is the article's blocks in page order, one to a line, with character references decoded
     and white space reduced to single spaces. Whatever the markup declares to be a menu, advert,
-    form, comment or the like is left out too, and for a host with too few pages only that and the
-    page's own proportions decide. Null html gives the empty text, and pages without a host count
-    as one host. Every row is extracted, repeated or not, and other columns are ignored.
+    form, comment or the like is left out too, as are replies that the template lists after the
+    article. For a host with too few pages only the markup and the page's own proportions decide.
+    Null html gives the empty text, and pages without a host count as one host. Every row is
+    extracted, repeated or not, and other columns are ignored.
     """
     templates = deduce_templates(pages) if templates is None else templates
     hosted = spread(pages.select("page_id", "url", "html")).select("*", _host())
@@ -163,15 +167,55 @@ def _main_text(content: bytes, own: str | None) -> str:
     # If even the fullest slot is mostly fixed, the host's pages are copies of one article.
     usual = template.get(slot.token)
     are_copies = usual is not None and 2 * fixed_chars[slot] > usual["mean_chars"]
+    blocks = [block for block in page.blocks if block.parent in inside]
+    replies = _replies(page, blocks, template)
     return "\n".join(
         block.text
-        for block in page.blocks
-        if block.parent in inside
+        for block in blocks
+        if block not in replies
         and (are_copies or block.token not in template)
         and (block.parent.tag in PROSE_TAGS or 4 * block.chars > len(block.text))
     )
 
 
+def _replies(page: Page, blocks: list[Block], template: dict[int, dict]) -> set[Block]:
+    """Those of a slot's blocks that are reader comments, though no markup says so.
+
+    They lie in signed records that the template repeats after the last paragraph, and that it
+    labels with fixed text, such as a heading above them or a link below each.
+    """
+    opening = defaultdict(list)
+    for block in blocks:
+        element = block.parent
+        while element and len(opening[element]) < 2:
+            opening[element].append(block)
+            element = element.parent
+
+    def is_signed_record(element: Element) -> bool:
+        if element.tag not in _REPLY_TAGS or len(opening[element]) < 2:
+            return False
+        byline, body = opening[element]
+        return (
+            template.get(element.token, {"repeats": False})["repeats"]
+            and _SECTION_HEADINGS.isdisjoint(element.holds)
+            and len(byline.text) <= _LONGEST_BYLINE
+            and byline.parent.token != body.parent.token
+        )
+
+    in_records = set()
+    for element in page.elements:
+        if element.parent in in_records or is_signed_record(element):
+            in_records.add(element)
+    replies, is_labelled = set(), False
+    for block in reversed(blocks):
+        if block.parent in in_records:
+            replies.add(block)
+        elif block.parent.tag == "p" and block.token not in template:
+            return replies if is_labelled else set()
+        is_labelled = is_labelled or (bool(replies) and block.token in template)
+    return set()
+
+
 def _fullest_slot(page: Page, template: dict[int, dict], fixed_chars: Counter) -> Element:
     """Descend the nested elements while one container holds most of the text that is not fixed.
 

@@ -1,6 +1,7 @@
 """Template deduction and main-text extraction. The sites are made up for these tests."""
 
 import html
+import itertools
 import re
 
 import pytest
@@ -37,6 +38,28 @@ def unlabelled_page(number):
     )
 
 
+def discussed_page(number):
+    """Reader comments follow the article within its element, and no name gives them away."""
+    replies = "".join(
+        f'<div class="r"><b>reader {number}.{n}</b><p>{sentence(500 + 10 * number + n)}</p></div>'
+        for n in range(number % 4)
+    )
+    return f'<article>{paragraphs(article(number))}<div class="d"><h3>Your say</h3>{replies}</div>'
+
+
+def sections(number):
+    seeds = range(700 + 10 * number, 701 + 10 * number + number % 3)
+    return [(sentence(seed, 3), sentence(seed + 100)) for seed in seeds]
+
+
+def sectioned_page(number):
+    parts = "".join(
+        f'<section><h2>{heading}</h2><p>{text}</p><a href="#">Back to top</a></section>'
+        for heading, text in sections(number)
+    )
+    return f"<article>{paragraphs(article(number))}{parts}</article>"
+
+
 def extracted(spark, rows):
     pages = with_clashing(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING"))
     return rows_of(extract_main_text(pages), "page_id", "text")
@@ -67,6 +90,8 @@ def texts(spark):
     shared = [[*article(n), *["A much quoted passage."] * (n % 2)] for n in range(12)]
     sites = {
         "unlabelled": [unlabelled_page(number) for number in range(8)],
+        "discussed": [discussed_page(number) for number in range(8)],
+        "sectioned": [sectioned_page(number) for number in range(8)],
         "copies": [f"<article>{paragraphs(article(1))}</article><footer>{n}" for n in range(6)],
         "quoting": [f"<article>{paragraphs(lines)}</article>" for lines in shared],
         **{f"single{n}": [page] for n, page in enumerate(SINGLE_PAGES)},
@@ -80,6 +105,12 @@ def test_the_template_alone_shows_where_even_a_short_article_is(texts):
     assert [texts["unlabelled", n].split("\n") for n in range(8)] == [article(n) for n in range(8)]
 
 
+def test_replies_after_the_article_go_but_its_own_sections_stay(texts):
+    for n in range(8):
+        assert texts["discussed", n].split("\n") == article(n)
+        assert texts["sectioned", n].split("\n") == [*article(n), *itertools.chain(*sections(n))]
+
+
 def test_copies_and_shared_passages_are_not_taken_for_template(texts):
     assert texts["copies", 0].split("\n") == article(1)
     assert texts["quoting", 3].split("\n") == [*article(3), "A much quoted passage."]
