@@ -183,9 +183,11 @@ def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) ->
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     )
     cap, weight = F.col("source_size") * max_epochs, F.col("weight")
-    order = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
+    capped_at = F.try_divide(cap, weight)
+    order = Window.orderBy(capped_at.asc_nulls_last(), "source")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    onward = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Spark sums a frame that runs to the end anew for every row, so this one runs backwards.
+    onward = Window.orderBy(capped_at.desc_nulls_first(), F.desc("source"))
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = share * F.sum("source_size").over(whole) - F.coalesce(F.sum(cap).over(before), F.lit(0))
     levels = sources.withColumn("level", F.try_divide(left, F.sum(weight).over(onward)))
