@@ -3,22 +3,25 @@
 The writer meant a likely string of letters, and a channel swapped letters for look-alikes, put
 separators between them or repeated them. Every way to undo that is a path through a lattice, and
 Viterbi decoding finds the best one under a character model that is counted over the whole corpus.
-Text without any sign of disguise has only one path, and is left as it is.
+The model blends runs of four characters, which can spell anything, with the whole spellings of the
+most frequent words. Text without any sign of disguise has only one path, and is left as it is.
 """
 
+import math
 import re
 import string
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.llm.corpus import utf8
+from spinledger.llm.corpus import text_or_empty
 from spinledger.toolkit.parallelism import spread
+from spinledger.toolkit.scratch import materialize, release
 
 # The letters that each glyph may stand for.
 LOOK_ALIKES = {
@@ -40,6 +43,8 @@ LOOK_ALIKES = {
     "€": "e",
     "*": "aeiou",
 }
+# Cyrillic and Greek letters, and the Latin ones that they pass for within a Latin word.
+_FOREIGN_TWINS, _LATIN_TWINS = "аекорсухѕіјαικνορυ", "aekopcyxsijaikvopu"
 # The channel's log-probabilities. A stray is a digit or sign that touches a word but means itself.
 _SWAPPED, _INSERTED, _REPEATED, _STRAY = -1.5, -1.0, -1.0, -6.0
 
@@ -55,27 +60,49 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _GLYPH = r"[\w@$!|+€]"
 _JOINER = r"[-.*­​-‍]"
 _DISGUISED = re.compile(
-    rf"(?<!{_GLYPH})(?:{_GLYPH}(?:[-.*/~ ]{{1,3}}{_GLYPH}(?!{_GLYPH})){{2,}}"
-    rf"|(?=[^\W\d]*+(?:{_GLYPH}|{_JOINER}+{_GLYPH})|\w*?(\w)\1(?:\1|(\w)\2(\w)\3))"
-    rf"{_GLYPH}+(?:{_JOINER}+{_GLYPH}+)*)"
+    rf"(?<!{_GLYPH})(?={_GLYPH})(?:{_GLYPH}(?:[-.*/~ ]{{1,3}}{_GLYPH}(?!{_GLYPH})){{2,}}"
+    rf"|(?=[^\W\d]*+{_JOINER}*+{_GLYPH}|\w*?(\w)\1(?:\1|(\w)\2(\w)\3))"
+    rf"{_GLYPH}++(?:{_JOINER}++{_GLYPH}++)*)"
 )
+_TWINS = f"[{_FOREIGN_TWINS}]"
+_TWINS_BY_LATIN = re.compile(
+    rf"{_TWINS}(?:(?<=[a-z].){_TWINS}*|(?<!{_TWINS}.){_TWINS}*+(?=[a-z]))"
+)
+_TO_LATIN = str.maketrans(_FOREIGN_TWINS, _LATIN_TWINS)
+# Longer words are left to the runs of four, which bounds the size of the model.
+_LONGEST_KNOWN_WORD = 24
 _REMEMBERED_STRETCHES = 100_000
 
 
 class Deobfuscator:
-    """Restores texts under a character model, given as the counts of all runs of four symbols."""
+    """Restores texts, given the counts of all runs of four symbols and of some whole words.
+
+    A word is as likely as the mean of its probability by the runs and its share of all words.
+    """
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, words: Mapping[str, int]):
         self._log_probabilities = array("f", np.log(_interpolated(counts)).ravel())
         self._decoded: dict[str, str] = {}
+        # For the state after each beginning of a known word: its share over its probability.
+        self._known: dict[int, float] = {}
+        all_words = counts[::_SYMBOLS].sum()
+        for word, count in words.items():
+            state = by_runs = 0
+            for symbol in map(_symbol, word):
+                by_runs += self._log_probability(state, symbol)
+                state = state * _SYMBOLS + symbol
+                self._known.setdefault(state, 0.0)
+            by_runs += self._log_probability(state, 0)
+            self._known[state] += float(count / all_words) / max(math.exp(by_runs), 1e-300)
 
     def restore(self, text: bytes) -> str:
         """The whole text in lower case, with every disguised stretch decoded."""
         plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
+        plain = _TWINS_BY_LATIN.sub(lambda twins: twins[0].translate(_TO_LATIN), plain)
         return _DISGUISED.sub(self._restore_stretch, plain.replace("_", "-"))
 
     def decode(self, stretch: str) -> str:
-        """The best path through a stretch's lattice. A state is the last symbols of the word."""
+        """The best path through a stretch's lattice."""
         paths = {0: (0.0, None)}
         for arcs in [*lattice(stretch), [("", 0, 0.0)]]:
             extended = {}
@@ -93,11 +120,21 @@ class Deobfuscator:
         return "".join(reversed(backwards))
 
     def step(self, state: int, symbol: int | None) -> tuple[int, float]:
-        """The state after a symbol, and its log-probability. Boundaries in a row count as one."""
+        """The state after a symbol, and its log-probability. Boundaries in a row count as one.
+
+        A state's digits are the symbols of the word so far. Once that begins no known word, only
+        the last three are kept, and the state is negative.
+        """
         if symbol is None or not (state or symbol):
             return state, 0.0
-        run = state * _SYMBOLS + symbol
-        return (run % _CONTEXTS if symbol else 0), self._log_probabilities[run]
+        gain = self._log_probability(abs(state), symbol)
+        if not symbol:
+            return 0, gain + math.log((1 + self._known.get(state, 0.0)) / 2)
+        longer = abs(state) * _SYMBOLS + symbol
+        return (longer if state >= 0 and longer in self._known else -(longer % _CONTEXTS)), gain
+
+    def _log_probability(self, before: int, symbol: int) -> float:
+        return self._log_probabilities[before % _CONTEXTS * _SYMBOLS + symbol]
 
     def _restore_stretch(self, match: re.Match) -> str:
         stretch = match[0]
@@ -122,37 +159,45 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, int | None, float]]]:
         yield arcs + [("", None, _REPEATED)] if glyph == before else arcs
 
 
-def fit_deobfuscator(docs: DataFrame) -> Deobfuscator:
-    """Count the character model over every whole text. Its size does not depend on them."""
+def fit_deobfuscator(docs: DataFrame, known_words: int = 30_000) -> Deobfuscator:
+    """Count the character model over every whole text. Its size does not depend on them.
+
+    All words give their runs, and the `known_words` most frequent are also remembered whole.
+    """
 
     def partition_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(counts, _runs(text.as_py()), 1)
+            runs, words = _runs(batch["word"].to_pylist())
+            np.add.at(counts, runs, batch["count"].to_numpy()[words])
         runs = np.flatnonzero(counts)
         yield pa.record_batch({"run": runs, "count": counts[runs]})
 
-    texts = spread(docs.select(utf8().alias("text")))
-    partial = texts.mapInArrow(partition_counts, "run BIGINT, count BIGINT")
+    word = F.explode(F.split(F.make_valid_utf8(text_or_empty()), r"\P{L}+")).alias("word")
+    words = spread(docs.select("text")).select(word).where(F.col("word") != "")
+    vocabulary = materialize(words.groupBy(F.lower("word").alias("word")).count())
+    known = vocabulary.where(F.length("word") <= _LONGEST_KNOWN_WORD)
+    frequent = dict(known.orderBy(F.desc("count"), "word").take(known_words))
+    partial = vocabulary.mapInArrow(partition_counts, "run BIGINT, count BIGINT")
     totals = partial.groupBy("run").agg(F.sum("count").alias("count")).toArrow()
+    release(vocabulary)
     counts = np.zeros(_SYMBOLS**_ORDER)
     counts[totals["run"].to_numpy()] = totals["count"].to_numpy()
-    return Deobfuscator(counts)
+    return Deobfuscator(counts, frequent)
 
 
 def _symbol(letter: str) -> int:
     return _SYMBOL_OF_BYTE[min(ord(letter), 255)]
 
 
-def _runs(text: bytes) -> np.ndarray:
-    """Each symbol of a text together with those before it, as one number."""
-    symbols = np.frombuffer((text + b" ").translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES), np.uint8)
-    symbols = symbols[(symbols > 0) | (np.roll(symbols, 1) > 0)].astype(np.int64)
-    runs = symbols.copy()
-    for back in range(1, _ORDER):
-        runs[back:] += symbols[:-back] * _SYMBOLS**back
-    return runs
+def _runs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter and word end with the symbols before it, as one number, and its word's index."""
+    padded = (" " * (_ORDER - 1)).join([*words, ""]).encode()
+    symbols = np.frombuffer(padded.translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES), np.uint8)
+    runs = np.convolve(symbols, _SYMBOLS ** np.arange(_ORDER))
+    runs = runs[runs % _SYMBOLS**2 > 0]
+    is_end = runs % _SYMBOLS == 0
+    return runs, np.cumsum(is_end) - is_end
 
 
 def _interpolated(counts: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import itertools
 import shutil
+import time
 import zlib
 
 import pyarrow as pa
@@ -9,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from spinledger.llm import queries
-from spinledger.llm.deobfuscation import lattice
+from spinledger.llm.corpus import read_table
+from spinledger.llm.deobfuscation import fit_deobfuscator, lattice
 from spinledger.llm.toxicity import fit_toxicity_model
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored
 
@@ -27,6 +29,7 @@ DISGUISES = {
     "st*pid!": "stupid!",
     "lo\N{ZERO WIDTH SPACE}ser": "loser",
     "i d i o t l o s e r": "idiot loser",
+    "\N{CYRILLIC SMALL LETTER DZE}tu\N{GREEK SMALL LETTER RHO}id": "stupid",
 }
 
 
@@ -48,10 +51,23 @@ def test_disguises_are_undone(model, disguised, plain):
 
 
 def test_plain_text_and_numbers_stay(model):
-    text = prose(7, 2000) + " 10.0.0.1 2024 $5"
+    text = prose(7, 2000) + " 10.0.0.1 2024 $5 хорошо νερό"
     assert model.deobfuscator.restore(text.encode()) == text
 
 
+def test_words_unlike_the_rest_of_the_sample_are_restored_whole(spark, sample_dir):
+    deobfuscator = fit_deobfuscator(read_table(spark, str(sample_dir), "documents"))
+    for disguised in ("w o r t h l e s s", "w0r7h1es$", "worthlllessssss", "w.0.r.t.h.1.3.$.s"):
+        assert deobfuscator.restore(f"the {disguised} and".encode()) == "the worthless and"
+
+
+@pytest.mark.parametrize("rule", "-.*")
+def test_a_long_ruled_line_takes_time_in_proportion(model, rule):
+    text, began = f"ba{rule * 200_000} be", time.process_time()
+    assert model.deobfuscator.restore(text.encode()) == text
+    assert time.process_time() - began < 2
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "b-4 d", "l000s3r", "*a|!", "e e e"])
 def test_viterbi_finds_the_best_of_all_paths(model, stretch):
     best = {}
