@@ -10,7 +10,10 @@ No bucket is ever expanded into its pairs:
 1. Documents with equal sets are reduced to one representative.
 2. Each representative is tried against the most similar leader of its buckets. That joins most of
    a group of near copies, however large, with one verification for each member.
-3. Buckets that still hold several groups are searched in bounded tiles for the links between
+3. A passage that many texts share crowds buckets with members that are alike but not linked. There
+   each member's shingles that any other has are counted, and those with too few for a link leave.
+   The rest are tried against the member that has most in common with the crowd.
+4. Buckets that still hold several groups are searched in bounded tiles for the links between
    those groups. The bucket's largest group is not compared with itself.
 """
 
@@ -44,6 +47,7 @@ _MIX_64, _MIX_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 _SHINGLES_PER_STEP = 256
 _LINKS_PER_TASK = 1_000_000
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64()})
+_MEMBER = ["bucket", "node", "n_shingles"]
 _CELL = ["bucket", "tile_a", "tile_b"]
 _CELL_SCHEMA = "bucket BIGINT, tile_a BIGINT, tile_b BIGINT"
 
@@ -53,7 +57,8 @@ class MinHash:
     """What counts as similar, and how it is searched for.
 
     A signature holds one byte of each minimum. With the defaults, a pair exactly at the threshold
-    shares no band with probability 3e-6, and a more similar pair with far less.
+    shares no band with probability 3e-6, and a more similar pair with far less. A bucket is a
+    *crowd* if over `crowd_tiles` tiles lie outside its largest group. Tiles only divide the work.
     """
 
     shingle_words: int = 5
@@ -64,6 +69,7 @@ class MinHash:
     miss_probability: float = 1e-6
     tile_documents: int = 512
     tile_shingles: int = 400_000
+    crowd_tiles: int = 2
     seed: int = 0
 
     def shingles(self, text: bytes) -> set[bytes]:
@@ -77,18 +83,22 @@ class MinHash:
         shared = len(a & b)
         return shared > 0 and 100 * shared >= self.threshold_percent * (len(a) + len(b) - shared)
 
-    def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
-        """The size of a text's set, a digest of the whole set, and its signature."""
+    def hashes(self, text: bytes) -> np.ndarray:
+        """The 64-bit hashes of a text's `shingles`, in order."""
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
         if not len(words):
-            return 0, None, None
+            return words
         width = min(self.shingle_words, len(words))
         hashes = np.zeros(len(words) - width + 1, np.uint64)
         for start in range(width):
             hashes = (hashes ^ (hashes >> 29) ^ words[start : start + len(hashes)]) * _MIX_64
         hashes.sort()
-        hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
+    def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
+        """The size of a text's set, a digest of the whole set, and its signature."""
+        if not len(hashes := self.hashes(text)):
+            return 0, None, None
         keys, (factors, shifts) = (hashes >> 32).astype(np.uint32), self._permutations
         minima = [
             (keys[start : start + _SHINGLES_PER_STEP, None] * factors + shifts).min(axis=0)
@@ -163,7 +173,17 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
         members = materialize(_shared_buckets(nodes, method))
         texts = _texts_of(docs, members)
         stars = _components(_verified(_best_leaders(members, nodes, method), texts, method))
-        other_links = _verified(_remaining_pairs(members, stars, nodes, method), texts, method)
+        is_crowd = F.col("outside_tiles") > method.crowd_tiles
+        tiled, found = materialize_and_measure(
+            _tiles(members, stars, method), crowded=F.count_if(is_crowd)
+        )
+        if found["crowded"]:
+            thinned = materialize(_able_to_link(tiled.where(is_crowd), texts, method))
+            to_centres = _best_leaders(thinned.where("is_apart"), nodes, method)
+            stars = _components(_verified(to_centres, texts, method).union(stars))
+            members = tiled.where(~is_crowd).select(_MEMBER).union(thinned.select(_MEMBER))
+            tiled = _tiles(members, stars, method)
+        other_links = _verified(_remaining_pairs(tiled, nodes, method), texts, method)
         components = _components(copies.union(stars).union(other_links))
 
         component = F.coalesce("component", "doc_id")
@@ -183,9 +203,9 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "anti")
 
 
-def _id_set(rows: DataFrame, column: str) -> DataFrame:
-    ids, found = materialize_and_measure(rows.select(column).distinct(), count=F.count("*"))
-    return broadcast_if_small(ids, found["count"] * _ID_BYTES)
+def _id_set(rows: DataFrame, *columns: str) -> DataFrame:
+    ids, found = materialize_and_measure(rows.select(*columns).distinct(), count=F.count("*"))
+    return broadcast_if_small(ids, found["count"] * len(columns) * _ID_BYTES)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -268,9 +288,43 @@ def _best_leaders(members: DataFrame, nodes: DataFrame, method: MinHash) -> Data
     return cells.toDF(*_CELL, "node", "partners").withColumn("component", F.col("node"))
 
 
-def _remaining_pairs(
-    members: DataFrame, stars: DataFrame, nodes: DataFrame, method: MinHash
-) -> DataFrame:
+def _able_to_link(crowds: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The members that may still link with another component of their bucket, and its `leader`.
+
+    Sets of sizes a and b reach the threshold t if they share t (a + b) / (1 + t) shingles. What a
+    set shares with all other components together thus bounds the size of any partner: its `reach`.
+    No partner is smaller than t a either, so no member that is left out here has a link.
+    """
+    size, reach, percent = F.col("n_shingles"), F.col("reach"), method.threshold_percent
+    able = (
+        lookup(crowds, _shared_counts(crowds, texts, method), "node", "inner")
+        .where(100 * F.col("shared") >= percent * size)
+        .withColumn("reach", (100 + percent) * F.col("shared") / percent - size)
+    )
+    buckets = able.groupBy("bucket").agg(
+        F.min(size).alias("smallest"), F.max(F.struct(reach, "node", "component")).alias("centre")
+    )
+    is_apart = (F.col("component") != F.col("centre.component")).alias("is_apart")
+    return (
+        lookup(able, buckets, "bucket")
+        .where(reach >= F.col("smallest"))
+        .select(*_MEMBER, F.col("centre.node").alias("leader"), is_apart)
+    )
+
+
+def _shared_counts(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """`(node, shared)`: how many of a member's shingles some member of another component has."""
+    hashes = per_row(lambda text: method.hashes(text).view(np.int64), "ARRAY<BIGINT>", "text")
+    shingles = texts.join(_id_set(members, "node", "component"), "node").select(
+        "node", "component", F.explode(hashes).alias("shingle")
+    )
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    shared = _id_set(shingles.groupBy("shingle").agg(is_shared).where("is_shared"), "shingle")
+    counts = shingles.join(shared, "shingle", "semi").groupBy("node").count()
+    return materialize(counts.toDF("node", "shared"))
+
+
+def _remaining_pairs(tiled: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
     """Cells with all the surviving pairs that share a bucket but not yet a component."""
 
     def search(cell: pa.Table) -> pa.Table:
@@ -294,13 +348,10 @@ def _remaining_pairs(
         found = cell.select([*_CELL, "node", "component"]).take(involved)
         return found.append_column("partners", partners)
 
-    grouped = lookup(members, stars, "node").select(
-        "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component")
-    )
     tile, other = F.col("tile"), F.col("other_tile")
     first = F.when(tile < 0, 0).otherwise(-F.col("inside_tiles"))
     return (
-        lookup(_tiles(grouped, method), nodes.select("node", "signature"), "node")
+        lookup(tiled, nodes.select("node", "signature"), "node")
         .withColumn("other_tile", F.explode(F.sequence(first, F.col("outside_tiles") - 1)))
         .withColumns({"tile_a": F.least(tile, other), "tile_b": F.greatest(tile, other)})
         .select(*_CELL, "node", "component", "tile", "n_shingles", "signature")
@@ -311,11 +362,13 @@ def _remaining_pairs(
     )
 
 
-def _tiles(members: DataFrame, method: MinHash) -> DataFrame:
+def _tiles(members: DataFrame, stars: DataFrame, method: MinHash) -> DataFrame:
     """The members of buckets with several components, each in a `tile` of bounded load.
 
     The tiles of a bucket's largest component count down from -1, and the others up from 0.
     """
+    component = F.coalesce("component", "node").alias("component")
+    members = lookup(members, stars, "node").select(*_MEMBER, component)
     least_load = method.tile_shingles // method.tile_documents
 
     def tiles_for(load: Column) -> Column:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from spinledger.llm import queries
+from spinledger.llm import near_dedup, queries
 from spinledger.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, prose, stored
 from tests.support import rows_of
@@ -41,7 +41,8 @@ def test_the_sample_groups_equal_those_of_all_pairs(spark, corpus_dir):
     assert rows_of(queries.near_duplicates(spark, str(corpus_dir))) == expected
 
 
-def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
+@pytest.mark.parametrize("crowd_tiles", [2, 1000])
+def test_crowded_buckets_around_the_threshold_lose_no_link(spark, crowd_tiles):
     draw, base = random.Random(0), prose(1, 100)
     texts = [edited(base, draw.choice([1, 2, 2, 3]), draw) for _ in range(150)]
     texts += itertools.accumulate(
@@ -55,10 +56,26 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
     draw.shuffle(texts)
     rows = list(enumerate(texts))
 
-    found = near_duplicate_groups(documents(spark, rows), MinHash(tile_documents=16))
+    method = MinHash(tile_documents=16, crowd_tiles=crowd_tiles)
+    found = near_duplicate_groups(documents(spark, rows), method)
     assert rows_of(found) == all_pairs_groups(rows, 5)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    def watched(tiled, *arguments, search=near_dedup._remaining_pairs):
+        assert tiled.isEmpty()
+        return search(tiled, *arguments)
+
+    # Two texts are linked if they add 25 words or fewer to the passage's 100 shingles.
+    passage = " ".join(f"common{place}" for place in range(104))
+    endings = [" ".join(f"own{n}x{place}" for place in range(44 - n % 40)) for n in range(400)]
+    rows = [(n, f"{passage} {ending}") for n, ending in enumerate(endings)]
+    monkeypatch.setattr(near_dedup, "_remaining_pairs", watched)
+    found = rows_of(near_duplicate_groups(documents(spark, rows), MinHash(crowd_tiles=0)))
+    assert found == all_pairs_groups(rows, 5)
+    assert sum(not kept for *_, kept in found) == 16 * 10 - 1
+
+
 def test_batches_prune_dissimilar_pairs_early_and_keep_those_at_the_threshold():
     method, words = MinHash(shingle_words=1), [str(number) for number in range(100_000)]
 
