@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spinledger.operators import dashboard, decode
 from spinledger.operators.totals import leaders_with_total, single_plays, with_group_totals
-from spinledger.sources.stored import AppendLog, Snapshots
+from spinledger.sources.stored import MergedTable, Snapshots
 from spinledger.sources.topics import ANY_SEQ
 from spinledger.streaming.job import BatchwiseJob, cached
 from spinledger.toolkit.folders import Folder
@@ -19,6 +19,7 @@ class LeaderboardFeed(BatchwiseJob):
 
     Streaming state holds the counts and passes on only those that changed. Counts never fall, so
     the new leaders are among these and the old leaders, and a batch never reads all artists.
+    Entries come once a second, so older ones are gathered into ever larger folders.
     """
 
     output_mode = "update"
@@ -26,7 +27,7 @@ class LeaderboardFeed(BatchwiseJob):
     def __init__(self, folder: Folder, limit: int = dashboard.LEADERBOARD_ARTISTS):
         super().__init__(folder)
         self.limit = limit
-        self.feed = AppendLog(folder / "feed", ENTRY_SCHEMA)
+        self.feed = MergedTable(folder / "feed", ENTRY_SCHEMA, merge=lambda entries: entries)
         self._leaders = Snapshots(folder / "leaders", {"leaders": _LEADERS_SCHEMA})
 
     def newest(self) -> DataFrame:
@@ -50,4 +51,4 @@ class LeaderboardFeed(BatchwiseJob):
             )
             leaders = leaders_with_total(contenders, [], self.limit)
             self._leaders.publish({"leaders": leaders}, batch_id)
-        self.feed.append(self.newest(), batch_id)
+        self.feed.upsert(self.newest(), batch_id)

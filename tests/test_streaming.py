@@ -212,6 +212,15 @@ def test_a_live_feed_starts_at_the_newest_message_and_speaks_only_on_change(fold
     assert rows_of(LeaderboardFeed(folder).newest()) == entries[2:]
 
 
+def test_the_feed_gathers_its_entries_into_few_folders(spark, folder):
+    feed, entries = LeaderboardFeed(folder).feed, [(total, 1, "A", total) for total in range(1, 10)]
+    for total, *_ in entries:
+        entry = [f"{total}L AS total", "1L AS pos", "'A' AS artist", f"{total}L AS plays"]
+        feed.upsert(spark.range(1, numPartitions=1).selectExpr(*entry), batch_id=3 * total)
+    assert rows_of(feed.read()) == entries
+    assert len({Path(file).parent for file in feed.read().inputFiles()}) == 2
+
+
 def test_the_report_writes_each_line_once_and_keeps_late_messages(folder, inbox):
     def at(seconds):
         return {"arrived_at": NOON + timedelta(seconds=seconds)}
