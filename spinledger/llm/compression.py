@@ -4,22 +4,28 @@ The ratio of a text is its Zstandard size over its UTF-8 size. Repetition pulls
 such as encoded binary data pushes it up. Longer prose compresses better, so the accepted band
 depends on the length. Fixed chunks are judged too, which catches a text whose repetitive and
 random parts would cancel out as a whole.
+
+The bands are fitted to the corpus, around the median ratio of each length and as wide as the median
+deviation from it warrants. Junk hardly moves either as long as it is the minority.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.corpus import per_row, utf8
 from spinledger.toolkit.parallelism import spread
+from spinledger.toolkit.scratch import materialize, release
 
 SYMBOLS = b"#*$%&|<>"
 
 # Length in bytes, with the lowest and highest ratio that prose of this length may have at level 3.
+# Fitted bands stay within these, which alone judge a corpus that is too small to fit.
 PROSE_BANDS = (
     (64, 0.50, 1.25),
     (256, 0.36, 1.00),
@@ -31,14 +37,21 @@ PROSE_BANDS = (
 
 _MEASURES = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
-    "n_repeat_words BIGINT, ratio DOUBLE, lowest_ratio DOUBLE, highest_ratio DOUBLE, "
-    "n_chunks BIGINT, n_repetitive_chunks BIGINT, n_incompressible_chunks BIGINT"
+    "n_repeat_words BIGINT, n_bytes BIGINT, ratio DOUBLE, chunk_ratios ARRAY<DOUBLE>"
 )
+# Lengths and ratios are counted on a grid, whose size does not depend on the number of texts.
+_STEPS_PER_DOUBLING, _RATIO_DIGITS = 4, 3
+# A spread is the median deviation, scaled to be the standard deviation of a normal distribution.
+_SPREAD_PER_DEVIATION, _LEAST_SPREAD = 1.4826, 0.005
 
 
 @dataclass(frozen=True)
 class CompressionBands:
-    """The limits. Between the lengths of `bands` they are interpolated on a logarithmic scale."""
+    """The limits. Between the lengths of `bands` they are interpolated on a logarithmic scale.
+
+    A fitted band reaches `spreads_below` and `spreads_above` its median, which is taken over at
+    least `min_texts`. It reaches further up, where names, numbers and rare words take good prose.
+    """
 
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     level: int = 3
@@ -46,6 +59,9 @@ class CompressionBands:
     max_bad_chunk_share: float = 0.3
     min_words: int = 50
     max_repeat_percent: int = 50
+    spreads_below: float = 3.5
+    spreads_above: float = 7.0
+    min_texts: int = 50
 
     def limits(self, length: int) -> tuple[float, float]:
         """The lowest and highest acceptable ratio for a text of `length` bytes."""
@@ -57,22 +73,35 @@ class CompressionBands:
 def compression_verdicts(
     docs: DataFrame, rules: CompressionBands = CompressionBands()
 ) -> DataFrame:
-    """Each row's `doc_id`, word counts, compression ratio and verdict, without a shuffle.
+    """Each row's `doc_id`, word counts, compression ratio and verdict. No text is shuffled.
 
     `base_failed` marks a text with too few words, or too many in repeated three-word windows.
     `reason` names the first rule that a text breaks, and is null if it is `kept`. A null or empty
-    text has zero counts, a null ratio and too few words. Every row is judged on its own, whatever
-    its id, and other columns are ignored.
+    text has zero counts, a null ratio and too few words. The bands are fitted to all distinct texts
+    that are not `base_failed`. Every row is judged, whatever its id, and other columns are ignored.
     """
 
     def measure(text: bytes) -> tuple:
         return *_word_counts(text), *_ratios(text, rules)
 
-    measured = spread(docs.select("doc_id", "text")).select(
-        "doc_id", per_row(measure, _MEASURES, utf8()).alias("measures")
+    measured = materialize(
+        spread(docs.select("doc_id", "text"))
+        .select("doc_id", F.xxhash64("text"), per_row(measure, _MEASURES, utf8()))
+        .toDF("doc_id", "digest", "measures")
+        .select("doc_id", "digest", "measures.*")
     )
     short = F.col("n_words") < rules.min_words
     repeated = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    fitted, (lowest, highest) = _fit_limits(measured.where(~(short | repeated)), rules)
+    judged = measured.withColumns(
+        {
+            "lowest_ratio": _limit_by_length(fitted, 1),
+            "highest_ratio": _limit_by_length(fitted, 2),
+            "n_chunks": F.size("chunk_ratios").cast("bigint"),
+            "n_repetitive_chunks": _count_chunks(lambda ratio: ratio < lowest),
+            "n_incompressible_chunks": _count_chunks(lambda ratio: ratio > highest),
+        }
+    )
     bad_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     reason = (
         F.when(short, "too_short")
@@ -81,7 +110,7 @@ def compression_verdicts(
         .when(F.col("ratio") > F.col("highest_ratio"), "incompressible")
         .when(bad_chunks > rules.max_bad_chunk_share * F.col("n_chunks"), "bad_chunks")
     )
-    return measured.select("doc_id", "measures.*").select(
+    return judged.select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -98,6 +127,98 @@ def compression_verdicts(
     )
 
 
+def _fit_limits(
+    measured: DataFrame, rules: CompressionBands
+) -> tuple[CompressionBands, tuple[float, float]]:
+    """The bands for whole texts, and the lowest and highest ratio of a chunk."""
+    texts = materialize(measured.select("digest", "n_bytes", "ratio", "chunk_ratios").distinct())
+    step = F.round(F.log2("n_bytes") * _STEPS_PER_DOUBLING)
+    wholes = _histogram(texts.where("n_bytes > 0").select(step, F.round("ratio", _RATIO_DIGITS)))
+    chunks = _histogram(texts.select(F.explode("chunk_ratios")))
+    n_chunked = texts.where(F.col("n_bytes") >= rules.chunk_bytes).count()
+    release(texts)
+    chunk_limits = rules.limits(rules.chunk_bytes)
+    if n_chunked >= rules.min_texts:
+        ratios, counts = chunks
+        centre = _median(ratios, counts)
+        deviation = _median(abs(ratios - centre), counts)
+        chunk_limits = _band(rules.chunk_bytes, centre, deviation, rules)
+    if wholes[-1].sum() < rules.min_texts:
+        return rules, chunk_limits
+    return replace(rules, bands=_fit_bands(*wholes, rules)), chunk_limits
+
+
+def _histogram(rows: DataFrame) -> np.ndarray:
+    """The distinct rows and their counts, column by column."""
+    names = [f"value{number}" for number in range(len(rows.columns))]
+    counted = rows.toDF(*names).groupBy(names).count().collect()
+    return np.array(counted, float).reshape(-1, len(names) + 1).T
+
+
+def _fit_bands(
+    steps: np.ndarray, ratios: np.ndarray, counts: np.ndarray, rules: CompressionBands
+) -> tuple[tuple[int, float, float], ...]:
+    """A band for each bin of neighbouring length steps that together hold `min_texts`."""
+    bins, first = [], steps.min()
+    for step in np.unique(steps):
+        members = (first <= steps) & (steps <= step)
+        if min(counts[members].sum(), counts[steps > step].sum()) >= rules.min_texts:
+            bins.append(members)
+            first = step + 1
+    bins.append(first <= steps)
+
+    def medians(values: np.ndarray) -> list[float]:
+        return [_median(values[members], counts[members]) for members in bins]
+
+    middles = medians(steps)
+    centres = _median_of_three(np.pad(medians(ratios), 1, "edge"))
+    own = medians(abs(ratios - np.interp(steps, middles, centres)))
+    deviations = np.maximum(own, _median_of_three(np.pad(own, 1, "reflect")))
+    lengths = [round(2 ** (middle / _STEPS_PER_DOUBLING)) for middle in middles]
+    bands = [(n, *_band(n, *fit, rules)) for n, *fit in zip(lengths, centres, deviations)]
+
+    def widened(band: tuple[int, float, float], length: int) -> tuple[int, float, float]:
+        """Beyond the lengths of the corpus, a band opens as the outer limits move."""
+        down, up = np.divide(rules.limits(length), np.maximum(rules.limits(band[0]), 1e-9))
+        limits = np.clip([band[1] * min(down, 1), band[2] * max(up, 1)], *rules.limits(length))
+        return length, *limits.tolist()
+
+    shorter = [widened(bands[0], length) for length, *_ in rules.bands if length < lengths[0]]
+    longer = [widened(bands[-1], length) for length, *_ in rules.bands if length > lengths[-1]]
+    return *shorter, *bands, *longer
+
+
+def _band(
+    length: int, centre: float, deviation: float, rules: CompressionBands
+) -> tuple[float, float]:
+    width = max(_SPREAD_PER_DEVIATION * deviation, _LEAST_SPREAD)
+    limits = centre - rules.spreads_below * width, centre + rules.spreads_above * width
+    return tuple(np.clip(limits, *rules.limits(length)).tolist())
+
+
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))
+
+
+def _median_of_three(values: np.ndarray) -> np.ndarray:
+    """Lets its neighbours overrule a bin that is filled by near copies of one text."""
+    return np.median([values[:-2], values[1:-1], values[2:]], axis=0)
+
+
+def _limit_by_length(rules: CompressionBands, side: int) -> Column:
+    """`rules.limits` of `n_bytes` as a column: 1 for the lowest ratio and 2 for the highest."""
+    length = F.col("n_bytes")
+    limit = F.when(length <= rules.bands[0][0], rules.bands[0][side])
+    for left, right in zip(rules.bands, rules.bands[1:]):
+        slope = float((right[side] - left[side]) / np.log(right[0] / left[0]))
+        limit = limit.when(length <= right[0], left[side] + slope * F.log(length / left[0]))
+    return limit.otherwise(rules.bands[-1][side])
+
+
+def _count_chunks(is_counted: Callable[[Column], Column]) -> Column:
+    return F.size(F.filter("chunk_ratios", is_counted)).cast("bigint")
+
+
 def _word_counts(text: bytes) -> tuple[int, ...]:
     words = text.split()
     letters = b"".join(words)
@@ -126,11 +247,4 @@ def _ratios(text: bytes, rules: CompressionBands) -> tuple:
     size = rules.chunk_bytes
     starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) >= size else []
     chunks = [len(compress(text[start : start + size])) / size for start in starts]
-    lowest, highest = rules.limits(size)
-    return (
-        len(compress(text)) / len(text) if text else None,
-        *rules.limits(len(text)),
-        len(chunks),
-        sum(ratio < lowest for ratio in chunks),
-        sum(ratio > highest for ratio in chunks),
-    )
+    return len(text), len(compress(text)) / len(text) if text else None, chunks

@@ -51,6 +51,20 @@ def test_each_kind_of_junk_has_its_reason(spark):
     assert rows_of(verdicts, "doc_id", "reason", "kept") == expected
 
 
+def test_junk_that_passes_the_base_rules_falls_below_the_corpus_band(spark):
+    def littered(seed, words):
+        draw = random.Random(seed)
+        return " ".join(word + 3 * draw.choice("#$%") for word in prose(seed, words).split())
+
+    good = [(n, prose(n, 200 + 4 * n)) for n in range(400)]
+    copies = [(n, prose(0, 700)) for n in range(400, 900)]
+    junk = [(-words, littered(words, words)) for words in (300, 700, 1200)]
+    verdicts = compression_verdicts(documents(spark, good + copies + junk))
+    rejected = verdicts.where("NOT kept").collect()
+    assert {row.doc_id: row.reason for row in rejected} == {n: "repetitive" for n, _ in junk}
+    assert all(row.n_repetitive_chunks == row.n_chunks > 0 for row in rejected)
+
+
 def test_limits_fall_with_the_length_and_level_off():
     limits = [CompressionBands().limits(4**power) for power in range(12)]
     assert limits == sorted(limits, reverse=True) and limits[-1] == limits[-2]
