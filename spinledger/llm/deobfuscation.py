@@ -4,7 +4,10 @@ The writer meant a likely string of letters, and a channel swapped letters for l
 separators between them or repeated them. Every way to undo that is a path through a lattice, and
 Viterbi decoding finds the best one under a character model that is counted over the whole corpus.
 The model blends runs of four characters, which can spell anything, with the whole spellings of the
-most frequent words. Text without any sign of disguise has only one path, and is left as it is.
+most frequent words.
+
+Doubled letters and blanks, as in `iddiiot` or `id iot`, are common in plain text too. They are
+decoded in a second pass, in which a word also pays for being disguised at all.
 """
 
 import math
@@ -12,7 +15,8 @@ import re
 import string
 import unicodedata
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +51,12 @@ LOOK_ALIKES = {
 _FOREIGN_TWINS, _LATIN_TWINS = "аекорсухѕіјαικνορυ", "aekopcyxsijaikvopu"
 # The channel's log-probabilities. A stray is a digit or sign that touches a word but means itself.
 _SWAPPED, _INSERTED, _REPEATED, _STRAY = -1.5, -1.0, -1.0, -6.0
+# The log-odds that a word is disguised, though it shows no more than doubled letters or blanks.
+_COVERT = -3.0
 
 # The model's symbols are a word boundary, a to z, and any other letter.
 _SYMBOLS, _ORDER = 28, 4
-_CONTEXTS = _SYMBOLS ** (_ORDER - 1)
+_CONTEXTS, _RUNS = _SYMBOLS ** (_ORDER - 1), _SYMBOLS**_ORDER
 _SYMBOL_OF_BYTE = bytes(
     string.ascii_lowercase.find(chr(byte).lower()) + 1 if byte < 128 else _SYMBOLS - 1
     for byte in range(256)
@@ -64,6 +70,8 @@ _DISGUISED = re.compile(
     rf"|(?=[^\W\d]*+{_JOINER}*+{_GLYPH}|\w*?(\w)\1(?:\1|(\w)\2(\w)\3))"
     rf"{_GLYPH}++(?:{_JOINER}++{_GLYPH}++)*)"
 )
+_WORD = re.compile(r"([^\W\d]+)")
+_REPEAT = re.compile(r"(.)(?=\1)")
 _TWINS = f"[{_FOREIGN_TWINS}]"
 _TWINS_BY_LATIN = re.compile(
     rf"{_TWINS}(?:(?<=[a-z].){_TWINS}*|(?<!{_TWINS}.){_TWINS}*+(?=[a-z]))"
@@ -71,6 +79,7 @@ _TWINS_BY_LATIN = re.compile(
 _TO_LATIN = str.maketrans(_FOREIGN_TWINS, _LATIN_TWINS)
 # Longer words are left to the runs of four, which bounds the size of the model.
 _LONGEST_KNOWN_WORD = 24
+_UNKNOWN = (0.0, 0.0)
 _REMEMBERED_STRETCHES = 100_000
 
 
@@ -82,81 +91,155 @@ class Deobfuscator:
 
     def __init__(self, counts: np.ndarray, words: Mapping[str, int]):
         self._log_probabilities = array("f", np.log(_interpolated(counts)).ravel())
-        self._decoded: dict[str, str] = {}
-        # For the state after each beginning of a known word: its share over its probability.
-        self._known: dict[int, float] = {}
-        all_words = counts[::_SYMBOLS].sum()
+        self._decoded: dict[tuple[str, float], str] = {}
+        self._described: dict[str, tuple[str, float, bool]] = {}
+        # For the state after each beginning of a known word: its share over its probability, with
+        # all of its occurrences and with one left out.
+        self._known: dict[int, tuple[float, float]] = {}
+        all_words = float(counts[::_SYMBOLS].sum())
         for word, count in words.items():
             state = by_runs = 0
-            for symbol in map(_symbol, word):
+            for symbol in _symbols(word):
                 by_runs += self._log_probability(state, symbol)
                 state = state * _SYMBOLS + symbol
-                self._known.setdefault(state, 0.0)
+                self._known.setdefault(state, _UNKNOWN)
             by_runs += self._log_probability(state, 0)
-            self._known[state] += float(count / all_words) / max(math.exp(by_runs), 1e-300)
+            each, others = 1 / all_words / max(math.exp(by_runs), 1e-300), self._known[state][0]
+            self._known[state] = (others + count * each, others + (count - 1) * each)
+        # A stem is a word without its repeats. For each beginning of one: the log-probability of
+        # the likeliest known word with just that stem.
+        self._stems: dict[str, float] = {}
+        for word in words:
+            stem, likelihood, _ = self._describe(word, as_written=False)
+            for end in range(1, len(stem)):
+                self._stems.setdefault(stem[:end], -math.inf)
+            self._stems[stem] = max(self._stems.get(stem, -math.inf), likelihood)
 
     def restore(self, text: bytes) -> str:
         """The whole text in lower case, with every disguised stretch decoded."""
         plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
         plain = _TWINS_BY_LATIN.sub(lambda twins: twins[0].translate(_TO_LATIN), plain)
-        return _DISGUISED.sub(self._restore_stretch, plain.replace("_", "-"))
+        plain = _DISGUISED.sub(lambda hit: self._restore_stretch(hit[0]), plain.replace("_", "-"))
+        parts = _WORD.split(plain)
+        for first, last in self._doubtful_runs(parts[1::2], parts[2:-1:2]):
+            run = slice(2 * first + 1, 2 * last + 2)
+            restored = self._restore_stretch("".join(parts[run]), _COVERT)
+            parts[run] = [restored, *[""] * (2 * (last - first))]
+        return "".join(parts)
 
-    def decode(self, stretch: str) -> str:
-        """The best path through a stretch's lattice."""
-        paths = {0: (0.0, None)}
+    def decode(self, stretch: str, onset: float = 0.0) -> str:
+        """The best path through a stretch's lattice. A word that drops glyphs pays `onset` once."""
+        paths, letters, symbols = {(0, onset): (0.0, None)}, "", []
         for arcs in [*lattice(stretch), [("", 0, 0.0)]]:
+            # Letters with one reading are spelt together, just before the next choice.
+            if len(arcs) == 1 and arcs[0][1]:
+                letters += arcs[0][0]
+                symbols.append(arcs[0][1])
+                continue
             extended = {}
-            for state, (score, trail) in paths.items():
+            for (state, owed), (score, trail) in paths.items():
+                state, spelt = self._spell(state, symbols)
                 for written, symbol, channel in arcs:
-                    following, gain = self.step(state, symbol)
-                    total = score + channel + gain
-                    if following not in extended or total > extended[following][0]:
-                        extended[following] = (total, (written, trail))
-            paths = extended
-        backwards, trail = [], paths[0][1]
+                    following, gain = self.step(state, symbol, owed < 0)
+                    total = score + spelt + channel + gain + (owed if symbol is None else 0.0)
+                    key = following, (0.0 if symbol is None else owed if symbol else onset)
+                    if key not in extended or total > extended[key][0]:
+                        extended[key] = (total, (letters + written, trail))
+            paths, letters, symbols = extended, "", []
+        backwards, trail = [], paths[0, onset][1]
         while trail:
             written, trail = trail
             backwards.append(written)
         return "".join(reversed(backwards))
 
-    def step(self, state: int, symbol: int | None) -> tuple[int, float]:
+    def step(self, state: int, symbol: int | None, as_written: bool = False) -> tuple[int, float]:
         """The state after a symbol, and its log-probability. Boundaries in a row count as one.
 
         A state's digits are the symbols of the word so far. Once that begins no known word, only
-        the last three are kept, and the state is negative.
+        the last three are kept, and the state is negative. A word that is taken `as_written` is
+        counted once less, so that a disguise in the corpus does not vouch for itself.
         """
         if symbol is None or not (state or symbol):
             return state, 0.0
-        gain = self._log_probability(abs(state), symbol)
-        if not symbol:
-            return 0, gain + math.log((1 + self._known.get(state, 0.0)) / 2)
-        longer = abs(state) * _SYMBOLS + symbol
-        return (longer if state >= 0 and longer in self._known else -(longer % _CONTEXTS)), gain
+        if symbol:
+            return self._spell(state, (symbol,))
+        whole = self._known.get(state, _UNKNOWN)[as_written]
+        return 0, self._log_probability(abs(state), 0) + math.log((1 + whole) / 2)
+
+    def _spell(self, state: int, letters: Iterable[int]) -> tuple[int, float]:
+        total, known, log_probabilities = 0.0, self._known, self._log_probabilities
+        for symbol in letters:
+            longer = abs(state) * _SYMBOLS + symbol
+            total += log_probabilities[longer % _RUNS]
+            state = longer if state >= 0 and longer in known else -(longer % _CONTEXTS)
+        return state, total
 
     def _log_probability(self, before: int, symbol: int) -> float:
         return self._log_probabilities[before % _CONTEXTS * _SYMBOLS + symbol]
 
-    def _restore_stretch(self, match: re.Match) -> str:
-        stretch = match[0]
-        if stretch not in self._decoded:
+    def _describe(self, word: str, as_written: bool) -> tuple[str, float, bool]:
+        """A word's stem and log-probability, and whether it is unknown."""
+        state, spelt = self._spell(0, _symbols(word))
+        is_unknown = not self._known.get(state, _UNKNOWN)[as_written]
+        return _REPEAT.sub("", word), spelt + self.step(state, 0, as_written)[1], is_unknown
+
+    def _doubtful_runs(self, words: list[str], gaps: list[str]) -> Iterator[tuple[int, int]]:
+        """The first and last word of each stretch that may hide a disguise.
+
+        These are all words with a repeated letter, all unknown words with only blanks between
+        them, and all fragments, known or not, that would be likelier as one known word.
+        """
+        described, stems = self._described, self._stems
+        if len(described) >= _REMEMBERED_STRETCHES:
+            described.clear()
+        facts = [
+            described.get(word) or described.setdefault(word, self._describe(word, as_written=True))
+            for word in words
+        ]
+        is_open = [*(not gap.strip(" \t") for gap in gaps), False]
+        first = reach = 0
+        for at, (stem, apart, is_unknown) in enumerate(facts):
+            if is_unknown and reach <= at and is_open[at] and facts[at + 1][2]:
+                reach = at + 1
+            joined, last, likelihood = stem, at, stems.get(stem)
+            while likelihood is not None and is_open[last]:
+                last += 1
+                fragment, alone, _ = facts[last]
+                joined += fragment.removeprefix(joined[-1])
+                apart += alone - _INSERTED
+                likelihood = stems.get(joined)
+                if likelihood is not None and likelihood + _COVERT > apart:
+                    reach = max(reach, last)
+            if reach <= at:
+                if first < at or stem != words[at]:
+                    yield first, at
+                first = at + 1
+
+    def _restore_stretch(self, stretch: str, onset: float = 0.0) -> str:
+        key = stretch, onset
+        if key not in self._decoded:
             if len(self._decoded) >= _REMEMBERED_STRETCHES:
                 self._decoded.clear()
             has_letter = any(map(str.isalpha, stretch))
-            self._decoded[stretch] = self.decode(stretch) if has_letter else stretch
-        return self._decoded[stretch]
+            self._decoded[key] = self.decode(stretch, onset) if has_letter else stretch
+        return self._decoded[key]
 
 
-def lattice(stretch: str) -> Iterator[list[tuple[str, int | None, float]]]:
+def lattice(stretch: str) -> Iterator[tuple[tuple[str, int | None, float], ...]]:
     """Each glyph's readings: what is written, its symbol if any, and the channel's log-odds."""
-    for before, glyph in zip("\0" + stretch, stretch):
-        if glyph.isalpha():
-            arcs = [(glyph, _symbol(glyph), 0.0)]
-        else:
-            is_stray = glyph.isdigit() or glyph in "@$€"
-            arcs = [(glyph, 0, _STRAY if is_stray else 0.0)]
-            arcs += [(letter, _symbol(letter), _SWAPPED) for letter in LOOK_ALIKES.get(glyph, "")]
-            arcs += [] if is_stray else [("", None, _INSERTED)]
-        yield arcs + [("", None, _REPEATED)] if glyph == before else arcs
+    return map(_readings, "\0" + stretch, stretch)
+
+
+@lru_cache(maxsize=_REMEMBERED_STRETCHES)
+def _readings(before: str, glyph: str) -> tuple[tuple[str, int | None, float], ...]:
+    if glyph.isalpha():
+        arcs = [(glyph, _symbol(glyph), 0.0)]
+    else:
+        is_stray = glyph.isdigit() or glyph in "@$€"
+        arcs = [(glyph, 0, _STRAY if is_stray else 0.0)]
+        arcs += [(letter, _symbol(letter), _SWAPPED) for letter in LOOK_ALIKES.get(glyph, "")]
+        arcs += [] if is_stray else [("", None, _INSERTED)]
+    return (*arcs, ("", None, _REPEATED)) if glyph == before else tuple(arcs)
 
 
 def fit_deobfuscator(docs: DataFrame, known_words: int = 30_000) -> Deobfuscator:
@@ -190,6 +273,10 @@ def _symbol(letter: str) -> int:
     return _SYMBOL_OF_BYTE[min(ord(letter), 255)]
 
 
+def _symbols(word: str) -> bytes:
+    return word.encode().translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES)
+
+
 def _runs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each letter and word end with the symbols before it, as one number, and its word's index."""
     padded = (" " * (_ORDER - 1)).join([*words, ""]).encode()

@@ -31,6 +31,18 @@ DISGUISES = {
     "i d i o t l o s e r": "idiot loser",
     "\N{CYRILLIC SMALL LETTER DZE}tu\N{GREEK SMALL LETTER RHO}id": "stupid",
 }
+COVERT_DISGUISES = {
+    "iddiiot": "idiot",
+    "stuuppid": "stupid",
+    "stuupiid": "stupid",
+    "loosser": "loser",
+    "loserr": "loser",
+    "id iot": "idiot",
+    "i d iot": "idiot",
+    "i di ot": "idiot",
+    "st up id": "stupid",
+    "stuu  pid": "stupid",
+}
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +62,20 @@ def test_disguises_are_undone(model, disguised, plain):
     assert model.deobfuscator.restore(f"Tuba {disguised}, dina.".encode()) == f"tuba {plain}, dina."
 
 
+@pytest.mark.parametrize(("disguised", "plain"), COVERT_DISGUISES.items())
+def test_doubled_letters_and_blanks_are_undone(model, disguised, plain):
+    assert model.deobfuscator.restore(f"Tuba {disguised} dina.".encode()) == f"tuba {plain} dina."
+
+
+def test_disguises_in_the_corpus_do_not_vouch_for_themselves(spark):
+    plain = "to be too good to god in to into"
+    rows = [(n, f"{prose(n)} {plain} {' '.join(INSULTS)} moron") for n in range(100)]
+    disguises = COVERT_DISGUISES | {"mooroon": "moron"}
+    text = ", ".join([plain, *disguises])
+    deobfuscator = fit_deobfuscator(documents(spark, [*rows, (100, text)]))
+    assert deobfuscator.restore(text.encode()) == ", ".join([plain, *disguises.values()])
+
+
 def test_plain_text_and_numbers_stay(model):
     text = prose(7, 2000) + " 10.0.0.1 2024 $5 хорошо νερό"
     assert model.deobfuscator.restore(text.encode()) == text
