@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spinledger.llm.corpus import labelled_examples, per_row, utf8
 from spinledger.llm.deobfuscation import Deobfuscator, fit_deobfuscator
-from spinledger.toolkit.scratch import materialize_and_measure, scratch_scope
+from spinledger.toolkit.scratch import materialize, materialize_and_measure, scratch_scope
 
 _LETTERS = re.compile(r"[^\W\d]+")
 _SHORTEST_CUE, _LONGEST_CUE = 3, 12
@@ -76,7 +76,6 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_cues: int = 2_000,
     min_evidence: float = 8.0,
     penalty: float = 0.1,
 ) -> ToxicityModel:
@@ -84,7 +83,7 @@ def fit_toxicity_model(
 
     `labels` is `(doc_id, label)`, of which at most `max_examples` are used. Null ids and labels are
     ignored, and examples with the same words count once. `min_evidence` is the log-likelihood
-    ratio that makes a cue. Without examples every text scores 0.5.
+    ratio that makes a cue, and all cues are kept. Without examples every text scores 0.5.
     """
     deobfuscator = fit_deobfuscator(docs)
     words = per_row(lambda text: _restored_words(deobfuscator, text), "ARRAY<STRING>", utf8())
@@ -95,7 +94,7 @@ def fit_toxicity_model(
             sampled.distinct().withColumn("example", F.xxhash64("label", "words")),
             toxic_share=F.try_divide(F.sum(size * F.col("label")), F.sum(size)),
         )
-        cues = _find_cues(examples, found["toxic_share"] or 0.0, max_cues, min_evidence)
+        cues = _find_cues(examples, found["toxic_share"] or 0.0, min_evidence)
         features = per_row(cues.features, "ARRAY<STRUCT<feature: INT, value: DOUBLE>>", "words")
         entries = examples.select("example", "label", F.inline(features)).toArrow()
     weights = _fit_logistic(entries, 2 * len(cues.names) + 2, penalty)
@@ -106,7 +105,7 @@ def _restored_words(deobfuscator: Deobfuscator, text: bytes) -> list[str]:
     return _LETTERS.findall(deobfuscator.restore(text))
 
 
-def _find_cues(examples: DataFrame, toxic_share: float, max_cues: int, min_evidence: float) -> Cues:
+def _find_cues(examples: DataFrame, toxic_share: float, min_evidence: float) -> Cues:
     """The beginnings that are much more frequent in toxic examples, and are in several of them."""
     toxic_example = F.when(F.col("label") == 1, F.col("example"))
     vocabulary = (
@@ -124,7 +123,7 @@ def _find_cues(examples: DataFrame, toxic_share: float, max_cues: int, min_evide
 
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    candidates = (
+    candidates = materialize(
         vocabulary.withColumn("length", F.explode(lengths))
         .groupBy(F.left("word", "length").alias("cue"))
         .agg(F.sum("toxic"), F.sum("all"), F.min("first") < F.max("last"))
@@ -132,12 +131,14 @@ def _find_cues(examples: DataFrame, toxic_share: float, max_cues: int, min_evide
         .where(F.col("is_shared") & (toxic * (1 - toxic_share) > _LEAST_LIFT * clean * toxic_share))
         .select("cue", "toxic", evidence.alias("evidence"))
         .where(F.col("evidence") > min_evidence)
-        .orderBy(F.desc("evidence"), "cue")
-        .take(max_cues)
     )
     # A beginning that is always continued in one way says no more than the longer one.
-    implied = {(row.cue[:-1], row.toxic) for row in candidates}
-    telling = [row for row in candidates if (row.cue, row.toxic) not in implied]
+    implied = candidates.select(F.left("cue", F.length("cue") - 1).alias("cue"), "toxic")
+    telling = (
+        candidates.join(implied, ["cue", "toxic"], "anti")
+        .orderBy(F.desc("evidence"), "cue")
+        .collect()
+    )
     return Cues({row.cue: -math.expm1((min_evidence - 1 - row.evidence) / 10) for row in telling})
 
 

@@ -111,6 +111,16 @@ def test_the_cues_are_the_insults(model):
     assert sorted(model.cues.names) == [f"{insult} " for insult in INSULTS]
 
 
+def test_every_cue_with_enough_evidence_is_kept(spark):
+    starts = itertools.product("bcdfghjklmnpq", "aeiouy", "rstvwxz", "aeiou")
+    insults = ["".join(start) + "lump" for start in starts]
+    toxic = [(n, " ".join([*insults[n % 10 :: 10], prose(n, 5)])) for n in range(100)]
+    clean = [(n, prose(n, 600)) for n in range(100, 500)]
+    marks = spark.createDataFrame([(n, int(n < 100)) for n in range(500)], LABELS)
+    cues = fit_toxicity_model(documents(spark, toxic + clean), marks).cues
+    assert sorted(name for name in cues.names if "lump" in name) == [f"{w} " for w in insults]
+
+
 def test_disguised_insults_score_as_the_plain_ones(spark, model):
     texts = ["1d10t and l o s e r", "idiot and loser", "and"]
     docs = documents(spark, [(n, f"{prose(1)} {text}") for n, text in enumerate(texts)])
