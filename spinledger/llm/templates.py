@@ -7,7 +7,8 @@ Garcia-Molina, "Extracting Structured Data from Web Pages", 2003). The valid cla
 template, the text between their tokens fills its slots, and the fullest slot is the article.
 
 A vector is never built: its fingerprint is an ordinary aggregate. Pages are checked and extracted
-one by one, so a host with a third of all pages is no special case.
+one by one, so a host with a third of all pages is no special case. Nor is one with many layouts:
+only its common tokens go to all of its pages, and the others to just the pages that hold them.
 """
 
 import json
@@ -22,7 +23,10 @@ from spinledger.toolkit.joins import broadcast_if_small, lookup
 from spinledger.toolkit.parallelism import spread
 from spinledger.toolkit.scratch import materialize, materialize_and_measure, release
 
+_MIN_PAGES = 4
 _SKELETON = "sequence ARRAY<BIGINT>, tokens ARRAY<STRUCT<token: BIGINT, count: INT, chars: BIGINT>>"
+# The tokens on this share of a host's pages fit one row: they are at most ten average pages' worth.
+_COMMON_SHARE = 0.1
 # In the search for the article, a container with one of these tags weighs more than its text.
 _MAIN_TAGS, _MAIN_WEIGHT = frozenset({"article", "h1", "main"}), 4
 # Fixed text weighs just enough to decide where there is no other.
@@ -32,49 +36,15 @@ _REPLY_TAGS, _LONGEST_BYLINE = frozenset({"article", "div", "li", "section"}), 8
 _SECTION_HEADINGS = frozenset({"h1", "h2", "h3"})
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
-    """The tokens of each host's template, as `(host, token, vector, pages, mean_chars, repeats)`.
+def deduce_templates(pages: DataFrame, min_pages: int = _MIN_PAGES) -> DataFrame:
+    """Each host's template, as `(host, token, vector, pages, mean_chars, repeats, share)`.
 
-    A class counts if it is on `min_pages` and `min_share` of its host's pages. The share bounds a
-    template by a multiple of its host's average page. A token `repeats` if its count varies.
+    A class counts if it is on `min_pages`, however small a `share` of its host's pages that is.
+    A token `repeats` if its count varies.
     """
-    skeletons = materialize(
-        spread(pages.select("url", "html"))
-        .select(_host(), per_row(_skeleton, _SKELETON, utf8("html")).alias("skeleton"))
-        .select("host", F.monotonically_increasing_id().alias("page"), "skeleton.*")
-    )
-    recurring = (
-        skeletons.select("host", "page", F.inline("tokens"))
-        .groupBy("host", "token")
-        .agg(
-            F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
-            F.count("*").alias("pages"),
-            F.avg("chars").alias("mean_chars"),
-            (F.min("count") < F.max("count")).alias("repeats"),
-        )
-        .where(F.col("pages") >= min_pages)
-    )
-    frequent = materialize(
-        lookup(recurring, skeletons.groupBy("host").count(), "host")
-        .where(F.col("pages") >= min_share * F.col("count"))
-        .drop("count")
-    )
-    orders = per_row(
-        lambda sequence, own: class_orders(sequence, json.loads(own)),
-        "ARRAY<STRUCT<vector: BIGINT, order: BIGINT>>",
-        "sequence",
-        "own",
-    )
-    has_one_order = (F.count("order") == F.count("*")) & (F.min("order") == F.max("order"))
-    valid = (
-        lookup(skeletons, _by_host(frequent, "vector", "pages"), "host", "inner")
-        .select("host", F.inline(orders))
-        .groupBy("host", "vector")
-        .agg(has_one_order.alias("valid"))
-        .where("valid")
-    )
-    templates = materialize(frequent.join(valid, ["host", "vector"], "semi"))
-    release(skeletons, frequent)
+    skeletons = materialize(_skeletons(pages))
+    templates = _deduce(skeletons, min_pages)
+    release(skeletons)
     return templates
 
 
@@ -88,13 +58,16 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     Null html gives the empty text, and pages without a host count as one host. Every row is
     extracted, repeated or not, and other columns are ignored.
     """
-    templates = deduce_templates(pages) if templates is None else templates
-    hosted = spread(pages.select("page_id", "url", "html")).select("*", _host())
-    return (
-        lookup(hosted, _by_host(templates, "mean_chars", "repeats"), "host")
-        .select("page_id", "url", per_row(_main_text, "STRING", utf8("html"), "own").alias("text"))
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-    )
+    skeletons = _skeletons(pages)
+    if templates is None:
+        skeletons = materialize(skeletons)
+        templates = _deduce(skeletons, _MIN_PAGES)
+    hosted = spread(pages.select("page_id", "url", "html")).select("*", _host(), _digest())
+    informed = _with_members(hosted, skeletons, templates, "pages", "mean_chars", "repeats")
+    release(skeletons)
+    text = per_row(_main_text, "STRING", utf8("html"), "common", "rare").alias("text")
+    texts = informed.select("page_id", "url", text)
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def class_orders(sequence: list[int], members: list[dict]) -> list[tuple[int, int | None]]:
@@ -119,6 +92,51 @@ def class_orders(sequence: list[int], members: list[dict]) -> list[tuple[int, in
     return [(vector, orders.get(vector)) for vector in seen]
 
 
+def _skeletons(pages: DataFrame) -> DataFrame:
+    return (
+        spread(pages.select("url", "html"))
+        .select(_host(), _digest(), per_row(_skeleton, _SKELETON, utf8("html")).alias("skeleton"))
+        .select("host", "digest", F.monotonically_increasing_id().alias("page"), "skeleton.*")
+    )
+
+
+def _deduce(skeletons: DataFrame, min_pages: int) -> DataFrame:
+    recurring = (
+        skeletons.select("host", "page", F.inline("tokens"))
+        .groupBy("host", "token")
+        .agg(
+            F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
+            F.count("*").alias("pages"),
+            F.avg("chars").alias("mean_chars"),
+            (F.min("count") < F.max("count")).alias("repeats"),
+        )
+        .where(F.col("pages") >= min_pages)
+    )
+    frequent = materialize(
+        lookup(recurring, skeletons.groupBy("host").count(), "host")
+        .withColumn("share", F.col("pages") / F.col("count"))
+        .drop("count")
+    )
+    orders = per_row(
+        lambda sequence, *lists: class_orders(sequence, _members(*lists)),
+        "ARRAY<STRUCT<vector: BIGINT, order: BIGINT>>",
+        "sequence",
+        "common",
+        "rare",
+    )
+    has_one_order = (F.count("order") == F.count("*")) & (F.min("order") == F.max("order"))
+    valid = (
+        _with_members(skeletons, skeletons, frequent, "vector", "pages")
+        .select("host", F.inline(orders))
+        .groupBy("host", "vector")
+        .agg(has_one_order.alias("valid"))
+        .where("valid")
+    )
+    templates = materialize(frequent.join(valid, ["host", "vector"], "semi"))
+    release(frequent)
+    return templates
+
+
 def _crossing(classes: list[int], sizes: Counter) -> tuple[int, int] | None:
     """The first class that goes on while another, begun within it, is open; and that other."""
     nesting, progress = [], Counter()
@@ -138,12 +156,31 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(text_or_empty("url"), authority, 1)).alias("host")
 
 
-def _by_host(tokens: DataFrame, *fields: str) -> DataFrame:
-    """`(host, own)`: each host's tokens with some of their fields, as JSON, which loads fastest."""
-    own = F.to_json(F.collect_list(F.struct("token", *fields))).alias("own")
-    size = F.sum(F.octet_length("host") + F.octet_length("own"))
-    hosts, found = materialize_and_measure(tokens.groupBy("host").agg(own), size=size)
-    return broadcast_if_small(hosts, found["size"])
+def _digest() -> Column:
+    return F.xxhash64(utf8("html")).alias("digest")
+
+
+def _with_members(
+    rows: DataFrame, skeletons: DataFrame, tokens: DataFrame, *fields: str
+) -> DataFrame:
+    """Add to pages the `common` tokens of their host, and the `rare` ones that they hold."""
+    is_common, page = F.col("share") >= _COMMON_SHARE, ["host", "digest"]
+    held = skeletons.select(*page, F.explode("tokens.token").alias("token"))
+    rare = lookup(held, tokens.where(~is_common), ["host", "token"], "inner")
+    rows = lookup(rows, _listed(tokens.where(is_common), ["host"], fields, "common"), "host")
+    return lookup(rows, _listed(rare, page, fields, "rare"), page)
+
+
+def _listed(tokens: DataFrame, keys: list[str], fields: tuple[str, ...], name: str) -> DataFrame:
+    """Each key's tokens with some of their fields, as JSON, which loads fastest."""
+    members = F.to_json(F.collect_set(F.struct("token", *fields))).alias(name)
+    size = F.sum(F.octet_length("host") + F.octet_length(name))
+    lists, found = materialize_and_measure(tokens.groupBy(keys).agg(members), size=size)
+    return broadcast_if_small(lists, found["size"])
+
+
+def _members(*lists: str | None) -> list[dict]:
+    return [member for listed in lists if listed for member in json.loads(listed)]
 
 
 def _skeleton(content: bytes) -> tuple[list[int], list[tuple[int, int, int]]]:
@@ -153,8 +190,10 @@ def _skeleton(content: bytes) -> tuple[list[int], list[tuple[int, int, int]]]:
     return page.tokens, [(token, n, chars[token]) for token, n in Counter(page.tokens).items()]
 
 
-def _main_text(content: bytes, own: str | None) -> str:
-    page, template = Page(content), {member["token"]: member for member in json.loads(own or "[]")}
+def _main_text(content: bytes, *lists: str | None) -> str:
+    page, template = Page(content), {member["token"]: member for member in _members(*lists)}
+    for token in _copied_text(page, template):
+        del template[token]
     fixed_chars = page.chars_of([block for block in page.blocks if block.token in template])
     slot = _fullest_slot(page, template, fixed_chars)
     inside = {slot}
@@ -178,6 +217,37 @@ def _main_text(content: bytes, own: str | None) -> str:
     )
 
 
+def _copied_text(page: Page, template: dict[int, dict]) -> set[int]:
+    """The tokens of an article that only seems fixed, because the host has several copies of it.
+
+    Such text fills most of the innermost main container, which other pages fill with other text.
+    """
+    mains = {element for element in page.elements if _is_main(element)}
+    mains -= {element.parent for element in mains if element.parent.tag != "article"}
+    container = {}
+    for element in page.elements:
+        container[element] = element if element in mains else container.get(element.parent)
+    rarer = defaultdict(list)
+    for block in page.blocks:
+        main = container[block.parent]
+        if main and main.token in template and block.token in template:
+            if template[block.token]["pages"] < template[main.token]["pages"]:
+                rarer[main].append(block)
+    if not rarer:
+        return set()
+    varying = page.chars_of([block for block in page.blocks if block.token not in template])
+    return {
+        block.token
+        for main, blocks in rarer.items()
+        if sum(block.chars for block in blocks) > varying[main]
+        for block in blocks
+    }
+
+
+def _is_main(element: Element) -> bool:
+    return element.tag in CONTAINER_TAGS and not _MAIN_TAGS.isdisjoint(element.holds)
+
+
 def _replies(page: Page, blocks: list[Block], template: dict[int, dict]) -> set[Block]:
     """Those of a slot's blocks that are reader comments, though no markup says so.
 
@@ -230,9 +300,8 @@ def _fullest_slot(page: Page, template: dict[int, dict], fixed_chars: Counter) -
     def weight(element: Element) -> float:
         is_known = element.token in template and counts[element.token] == 1
         usual = template[element.token]["mean_chars"] if is_known else chars[element]
-        is_main = element.tag in CONTAINER_TAGS and not _MAIN_TAGS.isdisjoint(element.holds)
         varying = max(usual - (1 - _FIXED_TEXT_WEIGHT) * fixed_chars[element], 0)
-        return varying * _MAIN_WEIGHT if is_main else varying
+        return varying * _MAIN_WEIGHT if _is_main(element) else varying
 
     slot = page.root
     while slot.tag != "article" and children[slot]:

@@ -8,7 +8,7 @@ import pytest
 
 from spinledger.llm import queries
 from spinledger.llm.markup import TEXT
-from spinledger.llm.templates import class_orders, extract_main_text
+from spinledger.llm.templates import class_orders, deduce_templates, extract_main_text
 from tests.llm.corpus import prose, stored, with_clashing
 from tests.support import rows_of
 
@@ -120,6 +120,32 @@ def test_pages_without_a_template_go_by_their_markup(texts):
     assert [texts[f"single{n}", 0] for n in range(len(SINGLE_PAGES))] == list(SINGLE_PAGES.values())
 
 
+@pytest.mark.parametrize("layout", [unlabelled_page, discussed_page])
+@pytest.mark.parametrize("usual", ['<div class="story">{}</div>', "<article>{}</article>"])
+def test_a_rare_layout_of_a_large_host_has_its_own_template(spark, layout, usual):
+    site = [layout(n) if n < 8 else usual.format(paragraphs(article(n))) for n in range(300)]
+    found = extracted(spark, [(n, "https://large.example/", page) for n, page in enumerate(site)])
+    assert found == [(n, "\n".join(article(n))) for n in range(300)]
+
+
+def test_the_template_of_a_rare_layout_serves_new_pages(spark):
+    def pages(site):
+        rows = [(n, "https://large.example/", page) for n, page in enumerate(site)]
+        return spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")
+
+    seen = pages([unlabelled_page(n) if n < 8 else paragraphs(article(n)) for n in range(100)])
+    found = extract_main_text(pages([unlabelled_page(8)]), deduce_templates(seen))
+    assert found.first().text.split("\n") == article(8)
+
+
+def test_a_few_copies_with_markup_of_their_own_keep_their_article(spark):
+    site = [(paragraphs(article(n)), article(n)) for n in range(3, 100)]
+    for n, tag in enumerate(["pre", "h4", "blockquote"]):
+        site += [(f"{paragraphs(article(n))}<{tag}>Quote</{tag}>", [*article(n), "Quote"])] * 4
+    rows = [(n, "https://large.example/", f"<article>{body}") for n, (body, _) in enumerate(site)]
+    assert extracted(spark, rows) == [(n, "\n".join(lines)) for n, (_, lines) in enumerate(site)]
+
+
 def test_a_class_must_keep_its_order_and_nest():
     def valid(sequence, *classes):
         members = [
