@@ -13,10 +13,13 @@ decoded in a second pass, in which a word also pays for being disguised at all.
 import math
 import re
 import string
+import sys
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import compress
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +73,11 @@ _DISGUISED = re.compile(
     rf"|(?=[^\W\d]*+{_JOINER}*+{_GLYPH}|\w*?(\w)\1(?:\1|(\w)\2(\w)\3))"
     rf"{_GLYPH}++(?:{_JOINER}++{_GLYPH}++)*)"
 )
-_WORD = re.compile(r"([^\W\d]+)")
+_WORD = re.compile(r"[^\W\d]+")
+_BLANK, _TAB = b" \t"
+# Every glyph that may have several readings: all but Latin letters, and those where they repeat.
+_CHOICE = re.compile(r"([^a-zß-öø-ÿ]|(?<=(.))\2)")
+_END = (("", 0, 0.0),)
 _REPEAT = re.compile(r"(.)(?=\1)")
 _TWINS = f"[{_FOREIGN_TWINS}]"
 _TWINS_BY_LATIN = re.compile(
@@ -91,8 +98,7 @@ class Deobfuscator:
 
     def __init__(self, counts: np.ndarray, words: Mapping[str, int]):
         self._log_probabilities = array("f", np.log(_interpolated(counts)).ravel())
-        self._decoded: dict[tuple[str, float], str] = {}
-        self._described: dict[str, tuple[str, float, bool]] = {}
+        self._decoded: dict[float, dict[str, str]] = {0.0: {}, _COVERT: {}}
         # For the state after each beginning of a known word: its share over its probability, with
         # all of its occurrences and with one left out.
         self._known: dict[int, tuple[float, float]] = {}
@@ -110,42 +116,46 @@ class Deobfuscator:
         # the likeliest known word with just that stem.
         self._stems: dict[str, float] = {}
         for word in words:
-            stem, likelihood, _ = self._describe(word, as_written=False)
+            stem, likelihood = _REPEAT.sub("", word), self._likelihood(word, as_written=False)
             for end in range(1, len(stem)):
                 self._stems.setdefault(stem[:end], -math.inf)
             self._stems[stem] = max(self._stems.get(stem, -math.inf), likelihood)
+        self._plain = {word: self._likelihood(word) for word, count in words.items() if count > 1}
 
     def restore(self, text: bytes) -> str:
         """The whole text in lower case, with every disguised stretch decoded."""
         plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
         plain = _TWINS_BY_LATIN.sub(lambda twins: twins[0].translate(_TO_LATIN), plain)
         plain = _DISGUISED.sub(lambda hit: self._restore_stretch(hit[0]), plain.replace("_", "-"))
-        parts = _WORD.split(plain)
-        for first, last in self._doubtful_runs(parts[1::2], parts[2:-1:2]):
-            run = slice(2 * first + 1, 2 * last + 2)
-            restored = self._restore_stretch("".join(parts[run]), _COVERT)
-            parts[run] = [restored, *[""] * (2 * (last - first))]
-        return "".join(parts)
+        parts, done = [], 0
+        for start, end in self._doubtful_spans(plain):
+            parts += plain[done:start], self._restore_stretch(plain[start:end], _COVERT)
+            done = end
+        return "".join(parts) + plain[done:]
 
     def decode(self, stretch: str, onset: float = 0.0) -> str:
-        """The best path through a stretch's lattice. A word that drops glyphs pays `onset` once."""
-        paths, letters, symbols = {(0, onset): (0.0, None)}, "", []
-        for arcs in [*lattice(stretch), [("", 0, 0.0)]]:
-            # Letters with one reading are spelt together, just before the next choice.
-            if len(arcs) == 1 and arcs[0][1]:
-                letters += arcs[0][0]
-                symbols.append(arcs[0][1])
-                continue
-            extended = {}
+        """The best path through a stretch's lattice.
+
+        A word pays `onset` once for all the letters that it drops. It pays for every blank, or a
+        long run of unknown words would be cheaper as one.
+        """
+        paths, pieces, before = {(0, onset): (0.0, None)}, _CHOICE.split(stretch), "\0"
+        # Letters with one reading are spelt together, just before the next choice.
+        for letters, glyph in zip(pieces[::3], [*pieces[1::3], ""]):
+            arcs = _readings(letters[-1:] or before, glyph) if glyph else _END
+            extended, symbols, before = {}, _symbols(letters), glyph
             for (state, owed), (score, trail) in paths.items():
                 state, spelt = self._spell(state, symbols)
                 for written, symbol, channel in arcs:
-                    following, gain = self.step(state, symbol, owed < 0)
-                    total = score + spelt + channel + gain + (owed if symbol is None else 0.0)
-                    key = following, (0.0 if symbol is None else owed if symbol else onset)
+                    if symbol is None:
+                        key, gain = (state, 0.0), owed if arcs[0][1] else onset
+                    else:
+                        following, gain = self.step(state, symbol, owed < 0)
+                        key = following, owed if symbol else onset
+                    total = score + spelt + channel + gain
                     if key not in extended or total > extended[key][0]:
                         extended[key] = (total, (letters + written, trail))
-            paths, letters, symbols = extended, "", []
+            paths = extended
         backwards, trail = [], paths[0, onset][1]
         while trail:
             written, trail = trail
@@ -168,61 +178,76 @@ class Deobfuscator:
 
     def _spell(self, state: int, letters: Iterable[int]) -> tuple[int, float]:
         total, known, log_probabilities = 0.0, self._known, self._log_probabilities
+        run = abs(state)
         for symbol in letters:
-            longer = abs(state) * _SYMBOLS + symbol
-            total += log_probabilities[longer % _RUNS]
-            state = longer if state >= 0 and longer in known else -(longer % _CONTEXTS)
-        return state, total
+            run = run % _CONTEXTS * _SYMBOLS + symbol
+            total += log_probabilities[run]
+            if state >= 0 and (state := state * _SYMBOLS + symbol) not in known:
+                state = -1
+        return (state if state >= 0 else -(run % _CONTEXTS)), total
 
     def _log_probability(self, before: int, symbol: int) -> float:
         return self._log_probabilities[before % _CONTEXTS * _SYMBOLS + symbol]
 
-    def _describe(self, word: str, as_written: bool) -> tuple[str, float, bool]:
-        """A word's stem and log-probability, and whether it is unknown."""
+    def _likelihood(self, word: str, as_written: bool = True) -> float:
         state, spelt = self._spell(0, _symbols(word))
-        is_unknown = not self._known.get(state, _UNKNOWN)[as_written]
-        return _REPEAT.sub("", word), spelt + self.step(state, 0, as_written)[1], is_unknown
+        return spelt + self.step(state, 0, as_written)[1]
 
-    def _doubtful_runs(self, words: list[str], gaps: list[str]) -> Iterator[tuple[int, int]]:
-        """The first and last word of each stretch that may hide a disguise.
+    def _doubtful_spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and end of each stretch that may hide a disguise.
 
         These are all words with a repeated letter, all unknown words with only blanks between
         them, and all fragments, known or not, that would be likelier as one known word.
         """
-        described, stems = self._described, self._stems
-        if len(described) >= _REMEMBERED_STRETCHES:
-            described.clear()
-        facts = [
-            described.get(word) or described.setdefault(word, self._describe(word, as_written=True))
-            for word in words
-        ]
-        is_open = [*(not gap.strip(" \t") for gap in gaps), False]
-        first = reach = 0
-        for at, (stem, apart, is_unknown) in enumerate(facts):
-            if is_unknown and reach <= at and is_open[at] and facts[at + 1][2]:
-                reach = at + 1
-            joined, last, likelihood = stem, at, stems.get(stem)
-            while likelihood is not None and is_open[last]:
+        codes = _codes(f".{text}.")
+        letters = _letters_or_blanks().take(codes)
+        is_letter = letters != _BLANK
+        edges = (is_letter[1:] != is_letter[:-1]).nonzero()[0]
+        starts, ends = edges[::2], edges[1::2]
+        is_repeat = is_letter[1:] & (codes[1:] == codes[:-1])
+        # Gap n lies before word n, and is open if it holds nothing but blanks.
+        is_open = np.ones(len(starts) + 1, bool)
+        is_open[starts.searchsorted(((codes != letters) & (codes != _TAB)).nonzero()[0])] = False
+
+        words, stems = _split(letters), _split(letters[1:][~is_repeat])
+        sequels = stems[1:]
+        for at in (codes[starts[1:] + 1] == codes[ends[:-1]]).nonzero()[0].tolist():
+            sequels[at] = sequels[at][1:]
+        is_known = np.frombuffer(bytes(map(self._plain.__contains__, words)), bool)
+        is_linked = is_open.copy()
+        is_linked[1:-1] &= ~(is_known[1:] | is_known[:-1])
+        for first, last in self._likely_joins(words, stems, sequels, is_open.tolist()):
+            is_linked[first + 1 : last + 1] = True
+
+        is_doubtful = is_linked[:-1] | is_linked[1:]
+        is_doubtful[ends.searchsorted(is_repeat.nonzero()[0])] = True
+        firsts, lasts = is_doubtful & ~is_linked[:-1], is_doubtful & ~is_linked[1:]
+        return zip(starts[firsts].tolist(), ends[lasts].tolist())
+
+    def _likely_joins(
+        self, words: list[str], stems: list[str], sequels: list[str], is_open: list[bool]
+    ) -> Iterator[tuple[int, int]]:
+        """The first and last fragment of each. A sequel is what the next word adds to a stem."""
+        known, plain = self._stems, self._plain
+        for first in compress(range(len(words)), map(known.__contains__, map(add, stems, sequels))):
+            joined, last = stems[first], first
+            while is_open[last + 1] and (whole := known.get(joined := joined + sequels[last])):
                 last += 1
-                fragment, alone, _ = facts[last]
-                joined += fragment.removeprefix(joined[-1])
-                apart += alone - _INSERTED
-                likelihood = stems.get(joined)
-                if likelihood is not None and likelihood + _COVERT > apart:
-                    reach = max(reach, last)
-            if reach <= at:
-                if first < at or stem != words[at]:
-                    yield first, at
-                first = at + 1
+                if whole > -math.inf:
+                    gain = whole + (last - first) * (_COVERT + _INSERTED)
+                    for word in words[first : last + 1]:
+                        gain -= plain.get(word) or self._likelihood(word)
+                    if gain > 0:
+                        yield first, last
 
     def _restore_stretch(self, stretch: str, onset: float = 0.0) -> str:
-        key = stretch, onset
-        if key not in self._decoded:
-            if len(self._decoded) >= _REMEMBERED_STRETCHES:
-                self._decoded.clear()
+        decoded = self._decoded[onset]
+        if stretch not in decoded:
+            if len(decoded) >= _REMEMBERED_STRETCHES:
+                decoded.clear()
             has_letter = any(map(str.isalpha, stretch))
-            self._decoded[key] = self.decode(stretch, onset) if has_letter else stretch
-        return self._decoded[key]
+            decoded[stretch] = self.decode(stretch, onset) if has_letter else stretch
+        return decoded[stretch]
 
 
 def lattice(stretch: str) -> Iterator[tuple[tuple[str, int | None, float], ...]]:
@@ -269,6 +294,29 @@ def fit_deobfuscator(docs: DataFrame, known_words: int = 30_000) -> Deobfuscator
     return Deobfuscator(counts, frequent)
 
 
+def letter_runs(text: str) -> list[str]:
+    """The words of a text, taken as runs of letters."""
+    return _split(_letters_or_blanks().take(_codes(text)))
+
+
+@cache
+def _letters_or_blanks() -> np.ndarray:
+    """For each code point, itself if it is a letter and otherwise a blank."""
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    table = np.full_like(codes, _BLANK)
+    for letters in _WORD.finditer(codes.tobytes().decode("utf-32-le", "surrogatepass")):
+        table[letters.start() : letters.end()] = codes[letters.start() : letters.end()]
+    return table
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _split(codes: np.ndarray) -> list[str]:
+    return codes.tobytes().decode("utf-32-le").split()
+
+
 def _symbol(letter: str) -> int:
     return _SYMBOL_OF_BYTE[min(ord(letter), 255)]
 

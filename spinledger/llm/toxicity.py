@@ -7,7 +7,6 @@ that a cue which is rare in the labels still counts for something.
 """
 
 import math
-import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -18,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.corpus import labelled_examples, per_row, utf8
-from spinledger.llm.deobfuscation import Deobfuscator, fit_deobfuscator
+from spinledger.llm.deobfuscation import Deobfuscator, fit_deobfuscator, letter_runs
 from spinledger.toolkit.scratch import materialize, materialize_and_measure, scratch_scope
 
-_LETTERS = re.compile(r"[^\W\d]+")
 _SHORTEST_CUE, _LONGEST_CUE = 3, 12
 # How many times more frequent in toxic than in clean examples a cue must be.
 _LEAST_LIFT = 8
@@ -102,7 +100,7 @@ def fit_toxicity_model(
 
 
 def _restored_words(deobfuscator: Deobfuscator, text: bytes) -> list[str]:
-    return _LETTERS.findall(deobfuscator.restore(text))
+    return letter_runs(deobfuscator.restore(text))
 
 
 def _find_cues(examples: DataFrame, toxic_share: float, min_evidence: float) -> Cues:

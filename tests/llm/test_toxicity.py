@@ -81,6 +81,12 @@ def test_plain_text_and_numbers_stay(model):
     assert model.deobfuscator.restore(text.encode()) == text
 
 
+def test_a_long_run_of_unknown_words_is_not_joined(spark):
+    text = " ".join(map("".join, itertools.permutations("бгджлф")))
+    deobfuscator = fit_deobfuscator(documents(spark, [(1, prose(1, 2000)), (2, text)]))
+    assert deobfuscator.restore(text.encode()) == text
+
+
 def test_words_unlike_the_rest_of_the_sample_are_restored_whole(spark, sample_dir):
     deobfuscator = fit_deobfuscator(read_table(spark, str(sample_dir), "documents"))
     for disguised in ("w o r t h l e s s", "w0r7h1es$", "worthlllessssss", "w.0.r.t.h.1.3.$.s"):
