@@ -64,8 +64,10 @@ _SYMBOL_OF_BYTE = bytes(
     string.ascii_lowercase.find(chr(byte).lower()) + 1 if byte < 128 else _SYMBOLS - 1
     for byte in range(256)
 )
+_SYMBOL_OF_LETTER = bytes(symbol or _SYMBOLS - 1 for symbol in _SYMBOL_OF_BYTE)
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+_LETTER = r"[^\W\d]"
 _GLYPH = r"[\w@$!|+€]"
 _JOINER = r"[-.*­​-‍]"
 _DISGUISED = re.compile(
@@ -73,7 +75,6 @@ _DISGUISED = re.compile(
     rf"|(?=[^\W\d]*+{_JOINER}*+{_GLYPH}|\w*?(\w)\1(?:\1|(\w)\2(\w)\3))"
     rf"{_GLYPH}++(?:{_JOINER}++{_GLYPH}++)*)"
 )
-_WORD = re.compile(r"[^\W\d]+")
 _BLANK, _TAB = b" \t"
 # Every glyph that may have several readings: all but Latin letters, and those where they repeat.
 _CHOICE = re.compile(r"([^a-zß-öø-ÿ]|(?<=(.))\2)")
@@ -126,12 +127,9 @@ class Deobfuscator:
         """The whole text in lower case, with every disguised stretch decoded."""
         plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
         plain = _TWINS_BY_LATIN.sub(lambda twins: twins[0].translate(_TO_LATIN), plain)
-        plain = _DISGUISED.sub(lambda hit: self._restore_stretch(hit[0]), plain.replace("_", "-"))
-        parts, done = [], 0
-        for start, end in self._doubtful_spans(plain):
-            parts += plain[done:start], self._restore_stretch(plain[start:end], _COVERT)
-            done = end
-        return "".join(parts) + plain[done:]
+        plain = plain.replace("_", "-")
+        plain = self._restore_spans(plain, _overt_spans(plain), 0.0)
+        return self._restore_spans(plain, self._doubtful_spans(plain), _COVERT)
 
     def decode(self, stretch: str, onset: float = 0.0) -> str:
         """The best path through a stretch's lattice.
@@ -240,14 +238,45 @@ class Deobfuscator:
                     if gain > 0:
                         yield first, last
 
-    def _restore_stretch(self, stretch: str, onset: float = 0.0) -> str:
-        decoded = self._decoded[onset]
-        if stretch not in decoded:
-            if len(decoded) >= _REMEMBERED_STRETCHES:
-                decoded.clear()
-            has_letter = any(map(str.isalpha, stretch))
-            decoded[stretch] = self.decode(stretch, onset) if has_letter else stretch
-        return decoded[stretch]
+    def _restore_spans(self, text: str, spans: Iterable[tuple[int, int]], onset: float) -> str:
+        decoded, parts, done = self._decoded[onset], [], 0
+        for start, end in spans:
+            stretch = text[start:end]
+            if (restored := decoded.get(stretch)) is None:
+                if len(decoded) >= _REMEMBERED_STRETCHES:
+                    decoded.clear()
+                has_letter = any(map(str.isalpha, stretch))
+                restored = decoded[stretch] = self.decode(stretch, onset) if has_letter else stretch
+            if restored != stretch:
+                parts += text[done:start], restored
+                done = end
+        return "".join(parts) + text[done:]
+
+
+def _overt_spans(text: str) -> Iterator[tuple[int, int]]:
+    """All matches of `_DISGUISED`. Each has a sign before its first blank, so searches start there.
+
+    The signs are three lone glyphs in a row, a glyph that is no letter or follows a joiner, and a
+    glyph that is tripled or begins three doubles.
+    """
+    codes = _codes(f" {text}     ")
+    is_glyph, is_letter, is_joiner = (
+        _matches(kind).take(codes) for kind in (_GLYPH, _LETTER, _JOINER)
+    )
+    same = codes[1:] == codes[:-1]
+    is_sign = ~is_letter
+    is_sign[1:] |= is_joiner[:-1]
+    is_sign[:-5] |= same[:-4] & (same[1:-3] | same[2:-2] & same[4:])
+    edges = (is_glyph[1:] != is_glyph[:-1]).nonzero()[0]
+    is_lone = edges[1::2] - edges[::2] == 1
+    is_sign[edges[1:-4:2][is_lone[:-2] & is_lone[1:-1] & is_lone[2:]]] = True
+    done = 0
+    for sign in (is_sign & is_glyph)[1:].nonzero()[0].tolist():
+        if sign >= done:
+            if not (hit := _DISGUISED.search(text, max(text.rfind(" ", done, sign), done))):
+                return
+            yield hit.span()
+            done = hit.end()
 
 
 def lattice(stretch: str) -> Iterator[tuple[tuple[str, int | None, float], ...]]:
@@ -300,15 +329,21 @@ def letter_runs(text: str) -> list[str]:
 
 
 @cache
-def _letters_or_blanks() -> np.ndarray:
-    """For each code point, itself if it is a letter and otherwise a blank."""
+def _matches(kind: str) -> np.ndarray:
+    """For each code point, whether it is in a character class."""
     codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-    table = np.full_like(codes, _BLANK)
-    for letters in _WORD.finditer(codes.tobytes().decode("utf-32-le", "surrogatepass")):
-        table[letters.start() : letters.end()] = codes[letters.start() : letters.end()]
+    table = np.zeros(len(codes), bool)
+    for run in re.finditer(f"{kind}+", codes.tobytes().decode("utf-32-le", "surrogatepass")):
+        table[run.start() : run.end()] = True
     return table
 
 
+@cache
+def _letters_or_blanks() -> np.ndarray:
+    """For each code point, itself if it is a letter and otherwise a blank."""
+    return np.where(_matches(_LETTER), np.arange(sys.maxunicode + 1), _BLANK).astype("<u4")
+
+
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
@@ -322,7 +357,7 @@ def _symbol(letter: str) -> int:
 
 
 def _symbols(word: str) -> bytes:
-    return word.encode().translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES)
+    return word.encode("ascii", "replace").translate(_SYMBOL_OF_LETTER)
 
 
 def _runs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
