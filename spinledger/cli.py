@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from spinledger.operators import dashboard, decode, documents
 from spinledger.operators.timeline import WINDOW_SECONDS
 from spinledger.plans.catalog import named_queries
-from spinledger.session import build_session
+from spinledger.session import build_session, fallback_settings
+from spinledger.sources.history_csv import watch_settings
 from spinledger.sources.tables import HISTORY_FILES, OFFSET_COMMITS, PLAY_EVENTS
 from spinledger.sources.topics import DEFAULT_PARTITIONS, DEFAULT_TOPIC, Topic, open_topic
 from spinledger.streaming import plays
@@ -53,7 +54,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every valid row of a folder of history CSV files to the topic."""
     job = HistoryIngest(Folder(spark, args.output), _topic(args))
     if args.live or args.new_only:
-        job.watch_folder(args.input, args.live).awaitTermination()
+        with fallback_settings(spark, watch_settings(spark, args.input)):
+            job.watch_folder(args.input, args.live).awaitTermination()
     else:
         job.publish_folder(args.input)
 

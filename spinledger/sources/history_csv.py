@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spinledger.session import fallback_settings, listing_settings
 from spinledger.sources.large_csv import CELL, RECORD, records_from_lines
 from spinledger.toolkit.columns import with_computed
-from spinledger.toolkit.folders import ANY_FILE_AGE
+from spinledger.toolkit.folders import ANY_FILE_AGE, Folder
 from spinledger.toolkit.scratch import materialize
 
 # The headers that are read, in their export and their short spelling, and the column for each.
@@ -37,6 +37,7 @@ HEADERS = {
 LARGE_FILE_BYTES = 64 * 2**20
 FILES_PER_BATCH = 10_000
 
+_ANY_NUMBER = 2**31 - 1
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -80,16 +81,32 @@ def read_history(
 def watch_history(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the `path` of each file that lands in a folder, however old its time stamp."""
+    """A stream of the `path` of each file that lands in a folder, however old its time stamp.
+
+    A backlog is listed once, however many batches it fills. Run the stream in `watch_settings`.
+    """
     return (
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .option("maxCachedFiles", _ANY_NUMBER)
         .load(path, recursiveFileLookup=True)
         .select("path")
     )
 
 
+def watch_settings(spark: SparkSession, *paths: str) -> dict[str, str]:
+    """Settings to hold for as long as `paths` are watched: a stream reads them at every trigger.
+
+    Beyond 32 subfolders Spark lists by a job, whose tasks send back the status of every file that
+    has ever landed, at each trigger anew. A mounted folder is listed much faster without one.
+    """
+    settings = listing_settings(spark)
+    if all(Folder(spark, path).mounted_path() for path in paths):
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = str(_ANY_NUMBER)
+    return settings
+
+
 def read_landed(landed: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """`read_history` for one batch of `watch_history`, which names a limited number of files."""
     return read_history(landed.sparkSession, _literal_paths(landed.collect()), large_file_bytes)

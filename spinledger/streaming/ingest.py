@@ -95,7 +95,10 @@ class HistoryIngest(BatchwiseJob):
         return Row(sent=sent, errors=errors)
 
     def watch_folder(self, path: str, live: bool = True) -> StreamingQuery:
-        """Publish each file under `path` once, as it lands, across stops and restarts."""
+        """Publish each file under `path` once, as it lands, across stops and restarts.
+
+        If there are many files, hold `watch_settings` while the query runs.
+        """
         return self.start(watch_history(self.spark, path), live)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -11,8 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from spinledger.session import fallback_settings, listing_settings
-from spinledger.sources.history_csv import watch_history
+from spinledger.session import fallback_settings
+from spinledger.sources.history_csv import watch_history, watch_settings
 from spinledger.sources.uploads import unpack_uploads
 from spinledger.streaming.job import StreamJob
 from spinledger.toolkit.folders import ANY_FILE_AGE
@@ -48,8 +48,8 @@ def replay_in_order(plays: DataFrame, job: StreamJob) -> None:
 def replay_uploads(uploads: DataFrame, job: StreamJob) -> None:
     """Let stored uploads land as CSV files in the folder that an ingest job watches."""
     spark = uploads.sparkSession
-    with fallback_settings(spark, listing_settings(spark)):
-        for inbox in _deliveries(uploads, "file_id", unpack_uploads):
+    for inbox in _deliveries(uploads, "file_id", unpack_uploads):
+        with fallback_settings(spark, watch_settings(spark, inbox)):
             job.catch_up(watch_history(spark, inbox))
 
 

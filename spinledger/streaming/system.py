@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.durations import to_minutes
 from spinledger.operators.timeline import WINDOW_SECONDS
-from spinledger.session import fallback_settings, listing_settings, run_together
-from spinledger.sources.topics import Topic
+from spinledger.session import fallback_settings, run_together
+from spinledger.sources.history_csv import watch_settings
+from spinledger.sources.topics import FolderTopic, Topic
 from spinledger.streaming.ingest import HistoryIngest
 from spinledger.streaming.job import StreamJob
 from spinledger.streaming.leaderboard import LeaderboardFeed
@@ -84,7 +85,10 @@ class LiveSystem:
 
     def __enter__(self) -> Self:
         spark = self.ingest.spark
-        with ExitStack() as running, fallback_settings(spark, listing_settings(spark)):
+        topic_paths = [self.topic.path] if isinstance(self.topic, FolderTopic) else []
+        settings = watch_settings(spark, self.history_path, *topic_paths)
+        with ExitStack() as running:
+            running.enter_context(fallback_settings(spark, settings))
             for job in (self.stats, self.leaderboard, self.minutes):
                 self._queries[job] = job.consume(self.topic, live=True)
                 running.callback(_stop_between_batches, self._queries[job])

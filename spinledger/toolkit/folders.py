@@ -35,6 +35,11 @@ class Folder:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def mounted_path(self) -> str | None:
+        """Its path for the operating system, or None if it is in a store such as HDFS or S3."""
+        uri = self._file_system.makeQualified(self._hadoop_path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)

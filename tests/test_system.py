@@ -42,6 +42,30 @@ def test_a_file_that_lands_later_reaches_every_output_once(spark, folder, tmp_pa
     assert rows_of(running.ingest.rejected.read(), "bad_value") == [("oops",)]
 
 
+def test_files_already_published_cost_the_idle_watcher_no_job(spark, folder, tmp_path):
+    landing = tmp_path / "landing"
+    for number in range(40):
+        (landing / f"listener-{number}").mkdir(parents=True)
+        (landing / f"listener-{number}" / "plays.csv").write_text("artist_name,ms_played\nA,10\n")
+    jobs_of = spark.sparkContext.statusTracker().getJobIdsForGroup
+    topic = FolderTopic((folder / "topic").path)
+
+    with LiveSystem(folder / "jobs", topic, str(landing), 1) as running:
+        running.settle()
+        (watcher,) = (
+            str(query.runId)
+            for query in spark.streams.active
+            if str(landing) in query.lastProgress.sources[0].description
+        )
+        publishing = set(jobs_of(watcher))
+        running.settle()
+        assert publishing
+        assert not set(jobs_of(watcher)) - publishing
+
+    assert rows_of(running.artists()) == [("A", 40, 400, 400, 40)]
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", None) is None
+
+
 def test_progress_is_reported_while_sending_and_never_ahead(spark, folder, tmp_path, monkeypatch):
     files = tmp_path / "files"
     files.mkdir()
