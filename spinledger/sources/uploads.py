@@ -1,14 +1,19 @@
 """The table of uploads as input for ingest: as cells, or as files in a watched folder."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinledger.sources.history_csv import split_files
 from spinledger.toolkit.folders import Folder
 from spinledger.toolkit.parallelism import spread
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads' records as `read_history` gives those of files, numbered in the order given."""
@@ -18,11 +23,45 @@ def read_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def unpack_uploads(uploads: DataFrame, folder: Folder, subfolders: Sequence[str] = ()) -> None:
-    """Write each upload's `csv_text` as a file of its own, in a folder named for its `file_id`."""
+    """Write each upload's `csv_text` into a new folder as a file whose path names its `file_id`.
+
+    Spark's writer can name only folders, so it makes one for each upload. On a mounted file system
+    it also starts several `chmod` processes for each, so there the tasks write the files directly.
+    """
     files = spread(uploads.select(*subfolders, "file_id", "csv_text"))
-    files.write.partitionBy(*subfolders, "file_id").text(folder.path)
+    if not folder.mounted_path():
+        files.write.partitionBy(*subfolders, "file_id").text(folder.path)
+        return
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    stem = F.concat_ws("/", *map(_path_part, [*subfolders, "file_id"]))
+    content = F.concat_ws("", "csv_text", F.lit("\n")).cast("binary")
+    with folder.appearing_whole() as pending:
+        pending.create()
+        _write_files(files.select(stem, content), Path(pending.mounted_path()))
 
 
 def upload_id(file_path: Column) -> Column:
     """The `file_id` in a path that `read_uploads` gave or `unpack_uploads` wrote."""
-    return F.regexp_extract(file_path, r"/file_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint")
+    return F.regexp_extract(file_path, r"/file_id=(-?\d+)[/.][^/]+\z", 1).try_cast("bigint")
+
+
+def _path_part(column: str) -> Column:
+    value = F.coalesce(F.url_encode(F.col(column).cast("string")), F.lit(_NULL_PARTITION))
+    return F.concat(F.lit(f"{column}="), value)
+
+
+def _write_files(files: DataFrame, root: Path) -> None:
+    """Write rows of a stem and bytes. A task that is run again replaces its own files."""
+
+    def write(rows: Iterable[Row]) -> None:
+        task, repeats = TaskContext.get(), Counter()
+        unfinished = root / f"_attempt-{task.taskAttemptId()}"
+        for stem, content in rows:
+            path = root / f"{stem}.{task.partitionId()}-{repeats[stem]}.csv"
+            repeats[stem] += 1
+            unfinished.write_bytes(content)
+            path.parent.mkdir(parents=True, exist_ok=True)
+            unfinished.replace(path)
+
+    files.foreachPartition(write)

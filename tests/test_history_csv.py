@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spinledger.sources import history_csv
 from spinledger.sources.uploads import read_uploads, unpack_uploads, upload_id
+from spinledger.toolkit.folders import Folder
 from tests import samples, support
 from tests.support import rows_of
 
@@ -119,3 +120,26 @@ def test_uploads_give_the_same_rows_from_their_table_and_from_files(spark, folde
     for cells in (history_csv.read_history(spark, folder.path), read_uploads(uploads)):
         named = cells.drop("serial").withColumn("file_path", upload_id(F.col("file_path")))
         assert rows_of(named) == expected
+
+
+def test_each_upload_is_unpacked_as_one_file_and_nothing_else(spark, tmp_path):
+    rows = [(1, -1, "ts\r\né"), (1, 2, "ts\na"), (1, 2, "ts\nb"), (2, None, "ts\nc"), (2, 3, None)]
+    uploads = spark.createDataFrame(rows * 20, "wave INT, file_id BIGINT, csv_text STRING")
+    target = tmp_path / "my 100% files"
+    unpack_uploads(uploads, Folder(spark, f"file://{target}"), ["wave"])
+
+    assert {path.name for path in target.rglob("*") if path.is_dir()} == {"wave=1", "wave=2"}
+    found = [(path.parent.name, path.read_bytes()) for path in target.rglob("*") if path.is_file()]
+    expected = [(f"wave={wave}", f"{text or ''}\n".encode()) for wave, _, text in rows * 20]
+    assert sorted(found) == sorted(expected)
+
+
+def test_uploads_are_unpacked_into_a_store_that_is_not_mounted(spark, tmp_path):
+    link = "fs.viewfs.mounttable.uploads.link./store"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    target = Folder(spark, "viewfs://uploads/store/files")
+    uploads = spark.createDataFrame([(-1, "ts\na"), (2, "ts\nb")], "file_id INT, csv_text STRING")
+    unpack_uploads(uploads, target)
+
+    cells = history_csv.read_history(spark, target.path)
+    assert rows_of(cells.select(upload_id(F.col("file_path")), "ts")) == [(-1, "a"), (2, "b")]
