@@ -52,6 +52,18 @@ def per_row(function: Callable, result_type: str, *columns: Column | str) -> Col
     return each_row(*columns)
 
 
+def per_batch(function: Callable, result_type: str, column: Column | str) -> Column:
+    """Apply `function` to an iterator over each Arrow batch's values, to get a result for each."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    @F.arrow_udf(spark_type)
+    def each_batch(batch: pa.Array) -> pa.Array:
+        return pa.array(list(function(value.as_py() for value in batch)), arrow_type)
+
+    return each_batch(column)
+
+
 def packed(rows: DataFrame, **computed: Column) -> DataFrame:
     """Whole rows as the struct `row`, beside computed columns whose names thus cannot clash."""
     return rows.select(F.struct("*").alias("row"), *[c.alias(n) for n, c in computed.items()])

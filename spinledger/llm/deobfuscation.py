@@ -17,11 +17,10 @@ import sys
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator, Mapping
-from functools import cache, lru_cache
-from itertools import compress
-from operator import add
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +88,66 @@ _TO_LATIN = str.maketrans(_FOREIGN_TWINS, _LATIN_TWINS)
 _LONGEST_KNOWN_WORD = 24
 _UNKNOWN = (0.0, 0.0)
 _REMEMBERED_STRETCHES = 100_000
+# Whole texts are gathered until they have this many characters, and then searched together.
+_SEARCHED_TOGETHER = 1 << 18
+# No normalised text holds this character, and no stretch reaches across it.
+_BETWEEN_TEXTS = "\N{NO-BREAK SPACE}"
+_CHECKSUM_BITS, _SCRAMBLER = 20, np.uint32(0x9E3779B9)
+_PACKED_MASKS = np.array([256**length - 1 for length in range(9)] + [0], np.uint64)
+
+
+class _Letters:
+    """Letters without gaps, of which many slices are handled at once, by their starts and ends."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes, self._text = codes, codes.tobytes().decode("utf-32-le")
+        scrambled = codes * _SCRAMBLER
+        self._sums = np.zeros(len(codes) + 1, np.uint32)
+        np.cumsum(scrambled ^ (scrambled >> 15), dtype=np.uint32, out=self._sums[1:])
+        padded = codes.clip(max=255).astype(np.uint8).tobytes() + bytes(8)
+        self._next_eight = np.ndarray(len(codes), "<u8", padded, strides=(1,))
+
+    def cut(self, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+        return [self._text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
+    def checksums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) >> (32 - _CHECKSUM_BITS)
+
+    def packed(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Each slice as a number, or 0 beyond eight letters. Code points from 255 up look alike."""
+        return self._next_eight[starts] & _PACKED_MASKS.take(ends - starts, mode="clip")
+
+
+class _Lexicon:
+    """A number for each of some words, looked up exactly for many slices at once.
+
+    Most slices never become strings: a checksum rules them out, or they equal a packed word.
+    """
+
+    def __init__(self, numbers: dict[str, float]):
+        self._by_word = numbers
+        letters, edges = _Letters(_codes("".join(numbers))), np.cumsum([0, *map(len, numbers)])
+        self._has_checksum = np.zeros(1 << _CHECKSUM_BITS, bool)
+        self._has_checksum[letters.checksums(edges[:-1], edges[1:])] = True
+        # NaN marks a packed form that several words could share, and leaves it to their strings.
+        by_packed = {
+            packed: numbers[word] if packed and max(word) < "\xff" else math.nan
+            for word, packed in zip(numbers, letters.packed(edges[:-1], edges[1:]).tolist())
+        }
+        self._packed = pd.Index(np.array(list(by_packed), np.uint64))
+        self._numbers = np.array(list(by_packed.values()))
+
+    def find(self, letters: _Letters, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each slice, or NaN if it is not one of the words."""
+        found = np.full(len(starts), math.nan)
+        at = self._has_checksum.take(letters.checksums(starts, ends)).nonzero()[0]
+        slots = self._packed.get_indexer(letters.packed(starts[at], ends[at]))
+        at = at[slots >= 0]
+        found[at] = self._numbers[slots[slots >= 0]]
+        at = at[np.isnan(found[at])]
+        others = letters.cut(starts[at], ends[at])
+        found[at] = [self._by_word.get(word, math.nan) for word in others]
+        return found
 
 
 class Deobfuscator:
@@ -100,36 +159,56 @@ class Deobfuscator:
     def __init__(self, counts: np.ndarray, words: Mapping[str, int]):
         self._log_probabilities = array("f", np.log(_interpolated(counts)).ravel())
         self._decoded: dict[float, dict[str, str]] = {0.0: {}, _COVERT: {}}
-        # For the state after each beginning of a known word: its share over its probability, with
-        # all of its occurrences and with one left out.
-        self._known: dict[int, tuple[float, float]] = {}
+        # There is a state for each context, and then one for each beginning of a known word, which
+        # is entered by one state and symbol. A state's row is where its log-probabilities start.
+        self._rows, entered = array("i", range(0, _RUNS, _SYMBOLS)), {}
+        # For the state after each known word: its share over its probability, with all of its
+        # occurrences and with one left out.
+        shares: dict[int, tuple[float, float]] = {}
         all_words = float(counts[::_SYMBOLS].sum())
         for word, count in words.items():
             state = by_runs = 0
             for symbol in _symbols(word):
-                by_runs += self._log_probability(state, symbol)
-                state = state * _SYMBOLS + symbol
-                self._known.setdefault(state, _UNKNOWN)
-            by_runs += self._log_probability(state, 0)
-            each, others = 1 / all_words / max(math.exp(by_runs), 1e-300), self._known[state][0]
-            self._known[state] = (others + count * each, others + (count - 1) * each)
+                by_runs += self._log_probabilities[run := self._rows[state] + symbol]
+                state = entered.setdefault(state * _SYMBOLS + symbol, len(self._rows))
+                if state == len(self._rows):
+                    self._rows.append(run % _CONTEXTS * _SYMBOLS)
+            by_runs += self._log_probabilities[self._rows[state]]
+            each = 1 / all_words / max(math.exp(by_runs), 1e-300)
+            others = shares.get(state, _UNKNOWN)[0]
+            shares[state] = (others + count * each, others + (count - 1) * each)
+        self._entrances = np.array(list(entered), int)
+        # The log-probability that the word ends in each state, by either of those shares.
+        self._endings = array("d", [0.0]), array("d", [0.0])
+        for state, row in enumerate(self._rows[1:], 1):
+            for ending, share in zip(self._endings, shares.get(state, _UNKNOWN)):
+                ending.append(self._log_probabilities[row] + math.log((1 + share) / 2))
         # A stem is a word without its repeats. For each beginning of one: the log-probability of
         # the likeliest known word with just that stem.
-        self._stems: dict[str, float] = {}
+        stems: dict[str, float] = {}
         for word in words:
             stem, likelihood = _REPEAT.sub("", word), self._likelihood(word, as_written=False)
             for end in range(1, len(stem)):
-                self._stems.setdefault(stem[:end], -math.inf)
-            self._stems[stem] = max(self._stems.get(stem, -math.inf), likelihood)
-        self._plain = {word: self._likelihood(word) for word, count in words.items() if count > 1}
+                stems.setdefault(stem[:end], -math.inf)
+            stems[stem] = max(stems.get(stem, -math.inf), likelihood)
+        plain = {word: self._likelihood(word) for word, count in words.items() if count > 1}
+        self._stems, self._plain = _Lexicon(stems), _Lexicon(plain)
 
     def restore(self, text: bytes) -> str:
         """The whole text in lower case, with every disguised stretch decoded."""
-        plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
-        plain = _TWINS_BY_LATIN.sub(lambda twins: twins[0].translate(_TO_LATIN), plain)
-        plain = plain.replace("_", "-")
-        plain = self._restore_spans(plain, _overt_spans(plain), 0.0)
-        return self._restore_spans(plain, self._doubtful_spans(plain), _COVERT)
+        return next(self.restore_all([text]))
+
+    def restore_all(self, texts: Iterable[bytes]) -> Iterator[str]:
+        """`restore` for each text, but faster, since the words of many are looked up together."""
+        gathered, size = [], 0
+        for text in texts:
+            gathered.append(self._restore_overt(text))
+            size += len(gathered[-1]) + 1
+            if size >= _SEARCHED_TOGETHER:
+                yield from self._restore_covert(gathered)
+                gathered, size = [], 0
+        if gathered:
+            yield from self._restore_covert(gathered)
 
     def decode(self, stretch: str, onset: float = 0.0) -> str:
         """The best path through a stretch's lattice.
@@ -137,24 +216,32 @@ class Deobfuscator:
         A word pays `onset` once for all the letters that it drops. It pays for every blank, or a
         long run of unknown words would be cheaper as one.
         """
-        paths, pieces, before = {(0, onset): (0.0, None)}, _CHOICE.split(stretch), "\0"
+        following, rows, gains = self._following, self._rows, self._log_probabilities
+        # A path's key is twice its state, plus one as long as its word has yet to pay the onset.
+        start = int(onset < 0)
+        paths, pieces, before = {start: (0.0, None)}, _CHOICE.split(stretch), "\0"
         # Letters with one reading are spelt together, just before the next choice.
         for letters, glyph in zip(pieces[::3], [*pieces[1::3], ""]):
             arcs = _readings(letters[-1:] or before, glyph) if glyph else _END
             extended, symbols, before = {}, _symbols(letters), glyph
-            for (state, owed), (score, trail) in paths.items():
-                state, spelt = self._spell(state, symbols)
+            for key, (score, trail) in paths.items():
+                state, owes, spelt = key >> 1, key & 1, 0.0
+                for symbol in symbols:
+                    spelt += gains[rows[state] + symbol]
+                    state = following[state * _SYMBOLS + symbol]
                 for written, symbol, channel in arcs:
-                    if symbol is None:
-                        key, gain = (state, 0.0), owed if arcs[0][1] else onset
+                    if symbol:
+                        key = 2 * following[state * _SYMBOLS + symbol] + owes
+                        gain = gains[rows[state] + symbol]
+                    elif symbol is None:
+                        key, gain = 2 * state, onset if owes or not arcs[0][1] else 0.0
                     else:
-                        following, gain = self.step(state, symbol, owed < 0)
-                        key = following, owed if symbol else onset
+                        key, gain = start, self._endings[owes][state]
                     total = score + spelt + channel + gain
                     if key not in extended or total > extended[key][0]:
                         extended[key] = (total, (letters + written, trail))
             paths = extended
-        backwards, trail = [], paths[0, onset][1]
+        backwards, trail = [], paths[start][1]
         while trail:
             written, trail = trail
             backwards.append(written)
@@ -163,33 +250,46 @@ class Deobfuscator:
     def step(self, state: int, symbol: int | None, as_written: bool = False) -> tuple[int, float]:
         """The state after a symbol, and its log-probability. Boundaries in a row count as one.
 
-        A state's digits are the symbols of the word so far. Once that begins no known word, only
-        the last three are kept, and the state is negative. A word that is taken `as_written` is
-        counted once less, so that a disguise in the corpus does not vouch for itself.
+        A state stands for the word so far, or for its last three symbols once it begins no known
+        word. A word that is taken `as_written` is counted once less, so that a disguise in the
+        corpus does not vouch for itself.
         """
-        if symbol is None or not (state or symbol):
+        if symbol is None:
             return state, 0.0
-        if symbol:
-            return self._spell(state, (symbol,))
-        whole = self._known.get(state, _UNKNOWN)[as_written]
-        return 0, self._log_probability(abs(state), 0) + math.log((1 + whole) / 2)
-
-    def _spell(self, state: int, letters: Iterable[int]) -> tuple[int, float]:
-        total, known, log_probabilities = 0.0, self._known, self._log_probabilities
-        run = abs(state)
-        for symbol in letters:
-            run = run % _CONTEXTS * _SYMBOLS + symbol
-            total += log_probabilities[run]
-            if state >= 0 and (state := state * _SYMBOLS + symbol) not in known:
-                state = -1
-        return (state if state >= 0 else -(run % _CONTEXTS)), total
-
-    def _log_probability(self, before: int, symbol: int) -> float:
-        return self._log_probabilities[before % _CONTEXTS * _SYMBOLS + symbol]
+        if not symbol:
+            return 0, self._endings[as_written][state]
+        gain = self._log_probabilities[self._rows[state] + symbol]
+        return self._following[state * _SYMBOLS + symbol], gain
+
+    def __getstate__(self) -> dict:
+        """Leave out the largest table, which each task builds again from the others."""
+        return {name: value for name, value in vars(self).items() if name != "_following"}
+
+    @cached_property
+    def _following(self) -> array:
+        """For each state and letter, the next state."""
+        following = array("i", [0]) * (len(self._rows) * _SYMBOLS)
+        table = np.asarray(following).reshape(-1, _SYMBOLS)
+        np.add.outer(np.asarray(self._rows) % _CONTEXTS, np.arange(_SYMBOLS, dtype="i"), out=table)
+        table.put(self._entrances, np.arange(_CONTEXTS, len(self._rows), dtype="i"))
+        return following
 
     def _likelihood(self, word: str, as_written: bool = True) -> float:
-        state, spelt = self._spell(0, _symbols(word))
-        return spelt + self.step(state, 0, as_written)[1]
+        state, spelt = 0, 0.0
+        for symbol in _symbols(word):
+            spelt += self._log_probabilities[self._rows[state] + symbol]
+            state = self._following[state * _SYMBOLS + symbol]
+        return spelt + self._endings[as_written][state]
+
+    def _restore_overt(self, text: bytes) -> str:
+        plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
+        plain = _TWINS_BY_LATIN.sub(lambda twins: twins[0].translate(_TO_LATIN), plain)
+        plain = plain.replace("_", "-")
+        return self._restore_spans(plain, _overt_spans(plain), 0.0)
+
+    def _restore_covert(self, texts: list[str]) -> list[str]:
+        text = _BETWEEN_TEXTS.join(texts)
+        return self._restore_spans(text, self._doubtful_spans(text), _COVERT).split(_BETWEEN_TEXTS)
 
     def _doubtful_spans(self, text: str) -> Iterator[tuple[int, int]]:
         """The start and end of each stretch that may hide a disguise.
@@ -207,14 +307,11 @@ class Deobfuscator:
         is_open = np.ones(len(starts) + 1, bool)
         is_open[starts.searchsorted(((codes != letters) & (codes != _TAB)).nonzero()[0])] = False
 
-        words, stems = _split(letters), _split(letters[1:][~is_repeat])
-        sequels = stems[1:]
-        for at in (codes[starts[1:] + 1] == codes[ends[:-1]]).nonzero()[0].tolist():
-            sequels[at] = sequels[at][1:]
-        is_known = np.frombuffer(bytes(map(self._plain.__contains__, words)), bool)
+        words, offsets = _Letters(codes[is_letter]), np.append(0, (ends - starts).cumsum())
+        plain = self._plain.find(words, offsets[:-1], offsets[1:])
         is_linked = is_open.copy()
-        is_linked[1:-1] &= ~(is_known[1:] | is_known[:-1])
-        for first, last in self._likely_joins(words, stems, sequels, is_open.tolist()):
+        is_linked[1:-1] &= np.isnan(plain[1:]) & np.isnan(plain[:-1])
+        for first, last in self._likely_joins(words, offsets, plain, is_open):
             is_linked[first + 1 : last + 1] = True
 
         is_doubtful = is_linked[:-1] | is_linked[1:]
@@ -223,20 +320,35 @@ class Deobfuscator:
         return zip(starts[firsts].tolist(), ends[lasts].tolist())
 
     def _likely_joins(
-        self, words: list[str], stems: list[str], sequels: list[str], is_open: list[bool]
+        self, words: _Letters, offsets: np.ndarray, plain: np.ndarray, is_open: np.ndarray
     ) -> Iterator[tuple[int, int]]:
-        """The first and last fragment of each. A sequel is what the next word adds to a stem."""
-        known, plain = self._stems, self._plain
-        for first in compress(range(len(words)), map(known.__contains__, map(add, stems, sequels))):
-            joined, last = stems[first], first
-            while is_open[last + 1] and (whole := known.get(joined := joined + sequels[last])):
-                last += 1
-                if whole > -math.inf:
-                    gain = whole + (last - first) * (_COVERT + _INSERTED)
-                    for word in words[first : last + 1]:
-                        gain -= plain.get(word) or self._likelihood(word)
-                    if gain > 0:
-                        yield first, last
+        """The first and last fragment of each, given the likelihoods of the words that are known.
+
+        All joins grow side by side, a fragment at a time, for as long as they begin a known stem.
+        """
+
+        def likelihoods(at: np.ndarray) -> np.ndarray:
+            found = plain[at]
+            is_unknown = np.isnan(found)
+            unknown = words.cut(offsets[at[is_unknown]], offsets[at[is_unknown] + 1])
+            found[is_unknown] = list(map(self._likelihood, unknown))
+            return found
+
+        # With all gaps and repeats taken out of the text, the stem of any join is a slice of it.
+        is_new = np.diff(words.codes, prepend=np.uint32(0)) != 0
+        stems, positions = _Letters(words.codes[is_new]), is_new.cumsum()
+        starts, ends = positions[offsets[:-1]] - 1, positions[offsets[1:] - 1]
+
+        lasts, apart, gaps = np.arange(len(plain)), np.zeros(len(plain)), 0
+        while (goes_on := is_open[lasts + 1]).any():
+            lasts, apart, gaps = lasts[goes_on] + 1, apart[goes_on], gaps + 1
+            whole = self._stems.find(stems, starts[lasts - gaps], ends[lasts])
+            kept = (~np.isnan(whole)).nonzero()[0]
+            lasts = lasts[kept]
+            apart = apart[kept] + likelihoods(lasts - 1)
+            gain = whole[kept] + gaps * (_COVERT + _INSERTED) - apart - likelihoods(lasts)
+            for last in lasts[gain > 0].tolist():
+                yield last - gaps, last
 
     def _restore_spans(self, text: str, spans: Iterable[tuple[int, int]], onset: float) -> str:
         decoded, parts, done = self._decoded[onset], [], 0

@@ -8,6 +8,7 @@ that a cue which is rare in the labels still counts for something.
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.llm.corpus import labelled_examples, per_row, utf8
+from spinledger.llm.corpus import labelled_examples, per_batch, per_row, utf8
 from spinledger.llm.deobfuscation import Deobfuscator, fit_deobfuscator, letter_runs
 from spinledger.toolkit.scratch import materialize, materialize_and_measure, scratch_scope
 
@@ -58,16 +59,16 @@ class ToxicityModel:
 
     def restored(self, text: str = "text") -> Column:
         """The text that is scored: in lower case, and with its disguises undone."""
-        return per_row(self.deobfuscator.restore, "STRING", utf8(text))
+        return per_batch(self.deobfuscator.restore_all, "STRING", utf8(text))
 
     def score(self, text: str = "text") -> Column:
         """The probability of label 1. An empty text scores like any other without a cue."""
-        return per_row(self._probability, "DOUBLE", utf8(text))
+        return per_batch(self._probabilities, "DOUBLE", utf8(text))
 
-    def _probability(self, text: bytes) -> float:
-        features = self.cues.features(_restored_words(self.deobfuscator, text))
-        odds = sum(self.weights[feature] * value for feature, value in features)
-        return (1 + math.tanh(odds / 2)) / 2
+    def _probabilities(self, texts: Iterable[bytes]) -> Iterator[float]:
+        for features in map(self.cues.features, _restored_words(self.deobfuscator, texts)):
+            odds = sum(self.weights[feature] * value for feature, value in features)
+            yield (1 + math.tanh(odds / 2)) / 2
 
 
 def fit_toxicity_model(
@@ -84,7 +85,7 @@ def fit_toxicity_model(
     ratio that makes a cue, and all cues are kept. Without examples every text scores 0.5.
     """
     deobfuscator = fit_deobfuscator(docs)
-    words = per_row(lambda text: _restored_words(deobfuscator, text), "ARRAY<STRING>", utf8())
+    words = per_batch(lambda texts: _restored_words(deobfuscator, texts), "ARRAY<STRING>", utf8())
     with scratch_scope():
         sampled = labelled_examples(docs, labels, words, max_examples).toDF("label", "words")
         size = F.size(F.array_distinct("words"))
@@ -99,8 +100,8 @@ def fit_toxicity_model(
     return ToxicityModel(deobfuscator, cues, weights)
 
 
-def _restored_words(deobfuscator: Deobfuscator, text: bytes) -> list[str]:
-    return letter_runs(deobfuscator.restore(text))
+def _restored_words(deobfuscator: Deobfuscator, texts: Iterable[bytes]) -> Iterator[list[str]]:
+    return map(letter_runs, deobfuscator.restore_all(texts))
 
 
 def _find_cues(examples: DataFrame, toxic_share: float, min_evidence: float) -> Cues:

@@ -1,5 +1,6 @@
 """Deobfuscation and toxicity scores. The disguised insults are made up for these tests."""
 
+import cProfile
 import itertools
 import shutil
 import time
@@ -100,6 +101,35 @@ def test_a_long_ruled_line_takes_time_in_proportion(model, rule):
     assert time.process_time() - began < 2
 
 
+def calls_made(function, *arguments) -> int:
+    """A measure of the interpreter's work that does not depend on the machine's speed."""
+    function(*arguments)
+    with cProfile.Profile() as profile:
+        function(*arguments)
+    return sum(entry.callcount for entry in profile.getstats())
+
+
+def test_neighbours_that_stay_apart_are_weighed_without_a_call_for_each(spark):
+    rows = [(n, f"{prose(n)} {'in to ' * 50}") for n in range(20)] + [(20, "into into")]
+    deobfuscator, text = fit_deobfuscator(documents(spark, rows)), "in to " * 10_000
+    assert deobfuscator.restore(text.encode()) == text
+    assert calls_made(deobfuscator.restore, text.encode()) < 1000
+
+
+def test_decoding_makes_no_call_for_each_path(model):
+    stretch = "1d10t*" * 100
+    assert calls_made(model.deobfuscator.decode, stretch) < 6 * len(stretch)
+
+
+def test_texts_restored_together_do_not_affect_each_other(model):
+    texts = ["id", "iot", "", "i d", "i o t", "stu", "upid", "\N{NO-BREAK SPACE}", "id\niot", " "]
+    texts = [text.encode() for text in [*texts, *DISGUISES, *COVERT_DISGUISES]] + [b"\xc2", b"\xa0"]
+    texts = [*texts, f"{prose(1, 2000)} id iot ".encode() * 150, *texts]
+    restored = list(model.deobfuscator.restore_all(texts))
+    assert restored == [model.deobfuscator.restore(text) for text in texts]
+    assert restored[:3] == ["id", "iot", ""] and restored[len(texts) // 2].count(" idiot ") == 150
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "b-4 d", "l000s3r", "*a|!", "e e e"])
 def test_viterbi_finds_the_best_of_all_paths(model, stretch):
     best = {}
